@@ -31,6 +31,13 @@ def helpful_vote_distribution(reviews: DataFrame) -> DataFrame:
     return value_distribution(reviews.filter(is_helpful()), "helpful_vote", count_col="review_count")
 
 
+def rating_counts(reviews: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The number of reviews per rating, and of verified purchases among them."""
+    return reviews.groupBy(*by, nan_to_null("rating").alias("rating")).agg(
+        F.count("*").alias("review_count"), F.count_if("verified_purchase").alias("verified_count")
+    )
+
+
 def rating_by_verified(reviews: DataFrame) -> DataFrame:
     """The number of reviews per `verified_purchase` and rating."""
     return value_distribution(reviews, "rating", ["verified_purchase"], "review_count")

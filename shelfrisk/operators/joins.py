@@ -11,10 +11,7 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 
 def broadcast_if_few(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcast if counting shows it to be small.
-
-    Spark cannot tell the size of a checkpoint, and would shuffle the other side of the join to find out.
-    """
+    """Mark a stored table of short keys for broadcast if it has few enough rows; else leave the choice to Spark."""
     return F.broadcast(df) if df.count() <= max_rows else df
 
 

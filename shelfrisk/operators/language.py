@@ -1,5 +1,6 @@
 """Tell the language of reviews, put them into English and drop stop words."""
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -14,12 +15,13 @@ from shelfrisk.operators.duplicates import dedup_by_keys
 from shelfrisk.operators.filters import filter_nonblank
 from shelfrisk.operators.joins import left_join_skewed
 from shelfrisk.operators.lookups import drop_listed_words, look_up_words, vote_by_words
-from shelfrisk.sources.workspace import checkpoint
+from shelfrisk.sources.workspace import materialize
 
 ENGLISH = "en"
 REPOST_KEY = ("user_id", "asin", "title", "text")
+MAX_MODEL_WORDS = 1_000_000
 
-# Takes reviews with a `detected_language` and returns them with their `review_text` in English.
+# Takes reviews with a `detected_language` and returns them with their text in English.
 Translator = Callable[[DataFrame], DataFrame]
 # Takes texts and their common language and returns one English text for each.
 TranslationModel = Callable[[Sequence[str], str], Sequence[str]]
@@ -83,8 +85,10 @@ def glossary_translator(glossary: DataFrame) -> Translator:
     return translate
 
 
-def model_translator(load_model: Callable[[], TranslationModel], batch_size: int = 64) -> Translator:
-    """Translate with the caller's model, which is loaded once per task and sees each distinct text once."""
+def model_translator(
+    load_model: Callable[[], TranslationModel], col: str = "review_text", batch_size: int = 64
+) -> Translator:
+    """Translate `col` with the caller's model, which is loaded once per task and sees each distinct text once."""
 
     def translate_batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = None
@@ -93,20 +97,37 @@ def model_translator(load_model: Callable[[], TranslationModel], batch_size: int
             for language, texts in frame.groupby("detected_language"):
                 for start in range(0, len(texts), batch_size):
                     batch = texts.iloc[start : start + batch_size]
-                    yield batch[["_text_key"]].assign(_english=list(model(batch["review_text"].tolist(), language)))
+                    yield batch[["_text_key"]].assign(_english=list(model(batch[col].tolist(), language)))
 
     def translate(foreign: DataFrame) -> DataFrame:
-        keyed = foreign.withColumn("_text_key", F.md5(F.concat("detected_language", F.lit(" "), "review_text")))
-        texts = checkpoint(keyed.groupBy("_text_key", "detected_language", "review_text").count())
+        keyed = foreign.withColumn("_text_key", F.md5(F.concat("detected_language", F.lit(" "), col)))
+        texts = materialize(keyed.groupBy("_text_key", "detected_language", col).count())
         # A model costs far more per byte than Spark assumes when it sizes partitions.
         spread = texts.dropna().repartition(foreign.sparkSession.sparkContext.defaultParallelism, "_text_key")
-        english = checkpoint(spread.mapInPandas(translate_batches, "_text_key string, _english string"))
+        english = materialize(spread.mapInPandas(translate_batches, "_text_key string, _english string"))
         merged = left_join_skewed(keyed, english, "_text_key", key_counts=texts)
-        return replace_column(merged, "review_text", "_english").select(*foreign.columns)
+        return replace_column(merged, col, "_english").select(*foreign.columns)
 
     return translate
 
 
+def word_for_word_model(glossary: DataFrame) -> Callable[[], TranslationModel]:
+    """A fallback for callers without a translation model. It keeps punctuation, capitals and word order."""
+    entries = glossary.select("lang", "word", "english").limit(MAX_MODEL_WORDS + 1).collect()
+    if len(entries) > MAX_MODEL_WORDS:
+        raise ValueError(f"A glossary of over {MAX_MODEL_WORDS} words needs glossary_translator")
+    meanings = {(language, word): english for language, word, english in entries}
+
+    def translate(texts: Sequence[str], language: str) -> list[str]:
+        def in_english(found: re.Match) -> str:
+            meaning = meanings.get((language, re.sub("[^a-z]", "", found[0].lower())), found[0])
+            return meaning[:1].upper() + meaning[1:] if found[0][0].isupper() else meaning
+
+        return [re.sub(r"[^\W\d_]+", in_english, text) for text in texts]
+
+    return lambda: translate
+
+
 def translate_non_english(tagged: DataFrame, translator: Translator) -> DataFrame:
     """The English reviews and the translated others. Reviews without a language are in neither."""
     return union_by_name(filter_language(tagged), translator(tagged.filter(F.col("detected_language") != ENGLISH)))

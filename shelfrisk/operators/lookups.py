@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
 from shelfrisk.operators.joins import left_join_skewed
-from shelfrisk.sources.workspace import checkpoint
+from shelfrisk.sources.workspace import materialize
 
 MAX_INLINE_WORDS = 20_000
 
@@ -39,7 +39,7 @@ def _look_up_inline(words: Column, entries: Sequence[Row], entry_type: DataType)
 
 def _look_up_by_join(df: DataFrame, words: Column, dictionary: DataFrame, output: str) -> DataFrame:
     keyed = df.withColumn("_listed", words).withColumn("_list_key", F.md5(F.to_json("_listed")))
-    lists = checkpoint(keyed.groupBy("_list_key", "_listed").count())
+    lists = materialize(keyed.groupBy("_list_key", "_listed").count())
     occurrences = lists.select("_list_key", F.posexplode("_listed").alias("position", "word"))
     found = (
         left_join_skewed(occurrences, dictionary, "word")

@@ -13,7 +13,7 @@ from shelfrisk.operators.joins import join_null_safe
 from shelfrisk.operators.lookups import look_up_words
 from shelfrisk.operators.ranking import group_mode
 from shelfrisk.schemas import MAIN_ATTRIBUTES
-from shelfrisk.sources.workspace import checkpoint
+from shelfrisk.sources.workspace import materialize
 
 DIMENSION_COLUMNS = (
     "parent_asin",
@@ -72,7 +72,7 @@ def detail_key_count(products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def detail_key_census(products: DataFrame) -> DataFrame:
     """Every key of `details` with its listings, its distinct values and its spellings that differ only in case."""
-    keys = checkpoint(
+    keys = materialize(
         products.select(F.explode("details").alias("detail_key", "value"))
         .groupBy("detail_key")
         .agg(F.count("*").alias("row_count"), F.count_distinct("value").alias("distinct_values"))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from shelfrisk.functions.dates import EpochUnit, review_time
-from shelfrisk.functions.numbers import nan_to_null, safe_correlation
+from shelfrisk.functions.numbers import nan_to_null, safe_correlation, sum_or_zero
 from shelfrisk.functions.ratings import is_helpful, is_rated, is_valid_rating
-from shelfrisk.operators.columns import to_long
+from shelfrisk.operators.columns import to_long, union_by_name
 from shelfrisk.operators.quantiles import QUARTILES, approximate_quartiles, exact_quartiles, value_counts
 
 # A sketch of 2**14 hashes counts exactly up to that many values and to within about 1% beyond.
@@ -197,7 +197,8 @@ def approximate_distinct(df: DataFrame, cols: Mapping[str, str], by: str) -> Dat
             for name, col in cols.items()
         ),
     )
-    return sketches.rollup(by).agg(
-        F.sum("row_count").alias("row_count"),
-        *(F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name) for name in cols),
+    overall = sketches.agg(
+        sum_or_zero("row_count").alias("row_count"), *(F.theta_union_agg(name, _SKETCH_BITS).alias(name) for name in cols)
     )
+    both = union_by_name(sketches, overall, fill_missing=True)
+    return both.withColumns({name: F.theta_sketch_estimate(name) for name in cols})

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrisk.operators.ranking import bucket_offsets, running_total
-from shelfrisk.sources.workspace import checkpoint
+from shelfrisk.sources.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -16,7 +16,7 @@ _BUCKET_RESOLUTION = 256
 
 def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """The `count` of each value in each group, without null and NaN, stored so that it can be read repeatedly."""
-    return checkpoint(df.dropna(subset=[value]).groupBy(*by, value).count())
+    return materialize(df.dropna(subset=[value]).groupBy(*by, value).count())
 
 
 def exact_quartiles(counts: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ from shelfrisk.operators.duplicates import dedup_rows
 from shelfrisk.operators.joins import broadcast_if_few
 from shelfrisk.operators.ranking import bucket_offsets, running_total
 from shelfrisk.schemas import DEFAULT_SEED
-from shelfrisk.sources.workspace import checkpoint
+from shelfrisk.sources.workspace import materialize
 
 COPIES_PER_TASK = 100_000
 
@@ -86,7 +86,7 @@ def sample_n(df: DataFrame, n: int, by: Sequence[str] = (), seed: int = DEFAULT_
     draws = _bucketed_draws(df, by, seed)
     leading = bucket_offsets(draws, by, F.lit(1)).filter(F.col("before") < n)
     ranked = running_total(draws, leading, by, _DRAW_ORDER, F.lit(1))
-    chosen = checkpoint(ranked.filter(F.col("running") <= n).select("_content", F.col("running").alias("draw_order")))
+    chosen = materialize(ranked.filter(F.col("running") <= n).select("_content", F.col("running").alias("draw_order")))
     candidates = df.withColumn("_content", fingerprint(df.schema.fields))
     rows = candidates.join(broadcast_if_few(chosen.select("_content")), "_content", "left_semi")
     others = [name for name in df.columns if name not in by]

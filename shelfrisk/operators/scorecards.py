@@ -14,7 +14,7 @@ from shelfrisk.functions.ratings import is_helpful, is_negative, is_rated
 from shelfrisk.operators.distributions import share_within
 from shelfrisk.operators.filters import filter_placeholders
 from shelfrisk.operators.ranking import top_k
-from shelfrisk.sources.workspace import checkpoint
+from shelfrisk.sources.workspace import materialize
 
 
 def defects_by(reviews: DataFrame, *keys: Column | str) -> DataFrame:
@@ -51,7 +51,7 @@ def category_risk_scores(products: DataFrame, reviews: DataFrame) -> DataFrame:
 def store_risk_scorecard(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each seller's risk score, its years with reviews, and those in which it did worse than the whole shop."""
     offers = filter_placeholders(_keyed(products), "store").select("store", "parent_asin").distinct()
-    product_years = checkpoint(defects_by(reviews, "parent_asin", review_year().alias("year")))
+    product_years = materialize(defects_by(reviews, "parent_asin", review_year().alias("year")))
     # As decimals, because the products of counts that compare two shares exactly can exceed 64 bits.
     shop_years = product_years.groupBy("year").agg(
         *(F.sum(name).cast("decimal(18,0)").alias(f"shop_{name}") for name in ("reviews", "defects"))
@@ -83,7 +83,7 @@ def lower_risk_alternatives(products: DataFrame, reviews: DataFrame, k: int = 3)
         .agg(F.min("category").alias("category"))
     )
     risk = smoothed_rate(F.col("defects"), F.col("reviews")).alias("risk_probability")
-    scored = checkpoint(
+    scored = materialize(
         categories.join(defects_by(reviews, "parent_asin"), "parent_asin").select("parent_asin", "category", risk)
     )
     safest = top_k(scored, k, ["risk_probability", "parent_asin"], ["category"]).withColumnsRenamed(

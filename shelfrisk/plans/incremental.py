@@ -16,7 +16,7 @@ from shelfrisk.plans.ingest import delivered_reviews
 from shelfrisk.plans.result import JobResult, finish
 from shelfrisk.sources.json_lines import MALFORMED, parse_products
 from shelfrisk.sources.keyed_table import KeyedTable
-from shelfrisk.sources.workspace import checkpoint
+from shelfrisk.sources.workspace import materialize
 
 
 def risk_kpi_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -35,7 +35,7 @@ def quarantine_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def _kpis_with_statistics(reviews: DataFrame, statistics: DataFrame) -> DataFrame:
-    stored = checkpoint(statistics)
+    stored = materialize(statistics)
     per_label = F.struct(*(name for name in stored.columns if name != "parent_asin"))
     packed = stored.groupBy("parent_asin").agg(F.collect_list(per_label).alias("statistics"))
     return join_universe(reviews, kpis_from_statistics(stored).join(packed, "parent_asin"))
@@ -55,10 +55,10 @@ def merge_review_deliveries(lines: DataFrame, assign: TopicAssigner, labels: Dat
     table = risk_kpi_table(lines.sparkSession, path)
     merged_files = table.ledger()
     fresh = lines if merged_files is None else lines.join(merged_files, "source_file", "left_anti")
-    new_files = checkpoint(fresh.select("source_file").distinct())
+    new_files = materialize(fresh.select("source_file").distinct())
     file_count = new_files.count()
     if file_count:
-        reviews = checkpoint(delivered_reviews(fresh).select("parent_asin", "timestamp", "rating", "title", "text"))
+        reviews = materialize(delivered_reviews(fresh).select("parent_asin", "timestamp", "rating", "title", "text"))
         earlier = table.read(only=reviews).select("parent_asin", F.inline("statistics"))
         both = union_by_name(earlier, risk_statistics(tag_risk(reviews, assign, labels)))
         table.upsert(
@@ -84,7 +84,7 @@ def store_catalog_dimension(products: DataFrame, path: str) -> JobResult:
 def apply_product_deliveries(lines: DataFrame, path: str, quarantine_path: str) -> JobResult:
     """Let each product's latest delivered line replace its whole row; set malformed and keyless lines aside."""
     spark = lines.sparkSession
-    parsed = checkpoint(product_dimension(parse_products(lines), carry=[*lines.columns, "status"]))
+    parsed = materialize(product_dimension(parse_products(lines), carry=[*lines.columns, "status"]))
     reason = F.when(F.col("status") == MALFORMED, MALFORMED).otherwise("no parent_asin")
     rejected = parsed.filter(F.isnull("parent_asin")).select(*lines.columns, reason.alias("reason"))
     quarantine_table(spark, quarantine_path).upsert(rejected.distinct())

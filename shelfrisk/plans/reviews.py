@@ -1,10 +1,22 @@
 """Jobs that clean reviews and prepare their text."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrisk.functions.ratings import is_negative
-from shelfrisk.operators.language import Translator, glossary_translator, prepare_review_text, tag_languages
+from shelfrisk.operators.language import (
+    ENGLISH,
+    TranslationModel,
+    Translator,
+    glossary_translator,
+    model_translator,
+    prepare_review_text,
+    tag_languages,
+    translate_non_english,
+    word_for_word_model,
+)
 from shelfrisk.operators.reviews import (
     clean_reviews,
     curate_reviews,
@@ -16,7 +28,7 @@ from shelfrisk.plans.result import JobResult, finish, require_paths
 from shelfrisk.schemas import DEFAULT_SEED
 from shelfrisk.sources.files import write_csv, write_new, write_parquet
 from shelfrisk.sources.json_lines import read_reviews
-from shelfrisk.sources.workspace import checkpoint
+from shelfrisk.sources.workspace import materialize
 
 TRAINING_SAMPLE_SIZE = 200_000
 
@@ -72,6 +84,20 @@ def store_prepared_text(
 
     The glossary tells the language and, unless there is a `translator`, also translates.
     """
-    tagged = checkpoint(tag_languages(reviews, glossary))
+    tagged = materialize(tag_languages(reviews, glossary))
     stored = write_parquet(prepare_review_text(tagged, translator or glossary_translator(glossary), stop_words), target)
     return finish("prepared text", stored, rows_without_language=tagged.filter(F.isnull("detected_language")).count())
+
+
+def store_translated_reviews(
+    reviews: DataFrame, glossary: DataFrame, target: str, load_model: Callable[[], TranslationModel] | None = None
+) -> JobResult:
+    """Overwrite `target` with the reviews and their body as `english_text`.
+
+    The model gets the body as it was written, since normalising would cost it accents and punctuation.
+    """
+    tagged = materialize(tag_languages(reviews, glossary).drop("review_text"))
+    translator = model_translator(load_model or word_for_word_model(glossary), "english_text")
+    merged = translate_non_english(tagged.withColumn("english_text", F.col("text")), translator)
+    stored = write_parquet(merged.withColumn("is_translated", F.col("detected_language") != ENGLISH), target)
+    return finish("translation", stored, rows_without_language=tagged.filter(F.isnull("detected_language")).count())

@@ -1,8 +1,11 @@
 """Jobs that tag reviews and score product risk."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrisk.learning.forecast import RiskForecast, describe_products, forecast_quality
 from shelfrisk.operators.columns import select_existing
 from shelfrisk.operators.duplicates import duplicated_row_count
 from shelfrisk.operators.risk import actionable, risk_kpis, top_actionable_risks
@@ -11,7 +14,7 @@ from shelfrisk.operators.tagging import TopicAssigner, tag_risk
 from shelfrisk.plans.result import JobResult, finish
 from shelfrisk.schemas import DEFAULT_SEED
 from shelfrisk.sources.files import write_csv, write_parquet
-from shelfrisk.sources.workspace import checkpoint
+from shelfrisk.sources.workspace import materialize
 
 _REVIEW_COLUMNS = ("parent_asin", "asin", "user_id", "timestamp", "rating")
 _TEXT_COLUMNS = ("title", "text", "final_text")
@@ -49,11 +52,20 @@ def export_sampled_risk_kpis(
 ) -> JobResult:
     """Tag only a random `fraction` of the reviews, yet export KPIs for every product. Counts are not scaled up."""
     needed = select_existing(reviews, _REVIEW_COLUMNS + _TEXT_COLUMNS)
-    sample = needed if fraction == 1 else checkpoint(sample_fraction(needed, fraction, seed))
+    sample = needed if fraction == 1 else materialize(sample_fraction(needed, fraction, seed))
     return export_risk_kpis(reviews, store_tagged_reviews(sample, assign, labels, tagged_target).table, kpi_target)
 
 
 def report_actionable_risks(kpis: DataFrame, products: DataFrame, k: int = 20) -> JobResult:
     """The `k` riskiest products that someone can act on, and how many such products there are."""
-    qualifying = checkpoint(actionable(kpis))
+    qualifying = materialize(actionable(kpis))
     return finish("actionable risks", top_actionable_risks(qualifying, products, k), qualifying=qualifying.count())
+
+
+def forecast_review_risk(products: DataFrame, reviews: DataFrame, cutoff: datetime, model_path: str) -> JobResult:
+    """Fit and save a risk forecast on what was known before `cutoff`, and report its quality on later reviews."""
+    described = describe_products(products, reviews, cutoff)
+    model = RiskForecast.fit(described)
+    model.save(products.sparkSession, model_path)
+    predicted = model.predict(described)
+    return finish("risk forecast", predicted, **forecast_quality(predicted, reviews, cutoff))

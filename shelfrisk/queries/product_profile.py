@@ -39,6 +39,11 @@ PRODUCT_PROFILE_REPORT_SQL = f"""
 """
 
 
+def catalog_table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog's columns with their types, and its numbers of rows and columns."""
+    return profiling.table_shape(_products(spark, data_dir))
+
+
 def product_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """How sparse each catalog column and each main attribute is, per category."""
     attributes = [detail(key).alias(f"details.{key}") for key in MAIN_ATTRIBUTES]

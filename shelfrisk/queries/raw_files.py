@@ -9,6 +9,8 @@ from shelfrisk.plans.ingest import append_deliveries, land_deliveries, sort_revi
 from shelfrisk.plans.products import build_product_dimension
 from shelfrisk.plans.reviews import build_review_kpis
 from shelfrisk.queries import shared_sql
+from shelfrisk.schemas import REVIEW
+from shelfrisk.sources.files import CORRUPT_RECORD, read_jsonl_permissive
 from shelfrisk.sources.json_lines import field_types, product_attributes
 from shelfrisk.sources.landing import write_lines
 from shelfrisk.sources.tables import load_spread, load_table
@@ -75,6 +77,22 @@ PARSE_REVIEW_LINES_SQL = f"""
 """
 
 
+def read_review_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review lines as Spark's own permissive JSON reader sees them, with `is_corrupt` for those it stumbles on.
+
+    This is the quickest way to explore raw files. The jobs use the stricter parser instead.
+    """
+    folder = scratch_folder(spark, "review_files")
+    write_lines(load_table(spark, data_dir, "review_lines"), folder)
+    reviews = read_jsonl_permissive(spark, folder, REVIEW)
+    return reviews.select(*_REVIEW_VALUES, F.isnotnull(CORRUPT_RECORD).alias("is_corrupt"))
+
+
+READ_REVIEW_JSONL_SQL = f"""
+    SELECT {", ".join(_REVIEW_VALUES)}, status <> 'ok' AS is_corrupt FROM {shared_sql.PARSED_REVIEWS}
+"""
+
+
 def parse_product_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open-ended `details` of the product lines as a long table of attributes."""
     return product_attributes(load_table(spark, data_dir, "product_lines"))

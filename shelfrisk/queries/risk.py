@@ -1,4 +1,6 @@
-"""Queries that tag reviews by cue words, score product risk and build the master table."""
+"""Queries that tag reviews, score and forecast product risk, and build the master table."""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,17 +9,22 @@ from shelfrisk.operators.products import product_dimension
 from shelfrisk.operators.reviews import review_kpis
 from shelfrisk.operators.tagging import TopicAssigner, keyword_assigner, tag_negative_reviews, tag_risk
 from shelfrisk.plans.master import MasterPaths, rebuild_master
+from shelfrisk.plans.refresh import refresh_risk
 from shelfrisk.plans.risk import (
     export_risk_kpis,
     export_sampled_risk_kpis,
+    forecast_review_risk,
     report_actionable_risks,
     store_tagged_reviews,
 )
 from shelfrisk.queries import shared_sql
 from shelfrisk.queries.shared_sql import LISTED_DIMENSION, PRODUCTS, REVIEWS
 from shelfrisk.sources.files import write_parquet
+from shelfrisk.sources.landing import write_lines
 from shelfrisk.sources.tables import load_table
-from shelfrisk.sources.workspace import checkpoint, scratch_folder, unique_name
+from shelfrisk.sources.workspace import materialize, scratch_folder, unique_name
+
+FORECAST_CUTOFF = datetime(2023, 1, 1, tzinfo=UTC)
 
 _TAGGED = shared_sql.tagged(REVIEWS)
 
@@ -85,9 +92,24 @@ MASTER_TABLE_REBUILD_SQL = f"""
 """
 
 
+def full_risk_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole chain on the delivered lines, from raw files through topic discovery to the master table."""
+    folder = scratch_folder(spark, "risk_refresh")
+    write_lines(load_table(spark, data_dir, "review_lines"), f"{folder}/review")
+    write_lines(load_table(spark, data_dir, "product_lines"), f"{folder}/meta")
+    stop_words = load_table(spark, data_dir, "stop_words")
+    return refresh_risk(spark, f"{folder}/review", f"{folder}/meta", f"{folder}/output", stop_words).table
+
+
+def predict_review_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed product's chance of a negative review from 2023 on, learned from what was known before."""
+    products, reviews = load_table(spark, data_dir, "products"), load_table(spark, data_dir, "reviews")
+    return forecast_review_risk(products, reviews, FORECAST_CUTOFF, scratch_folder(spark, "risk_forecast")).table
+
+
 def top_risk_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 products with the highest smoothed risk among those with defects."""
-    return risk.top_risk_products(checkpoint(_risk_kpis(spark, data_dir)))
+    return risk.top_risk_products(materialize(_risk_kpis(spark, data_dir)))
 
 
 TOP_RISK_PRODUCTS_SQL = f"""

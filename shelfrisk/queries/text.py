@@ -1,15 +1,23 @@
-"""Queries that normalise review text, tell its language and put it into English."""
+"""Queries that normalise review text, tell its language and tone, and put it into English."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrisk.functions.ratings import is_valid_rating
 from shelfrisk.functions.text import is_blank
-from shelfrisk.operators import language
+from shelfrisk.operators import emotions, language
 from shelfrisk.operators.columns import union_by_name
 from shelfrisk.operators.profiling import stage_counts
 from shelfrisk.operators.reviews import dedup_reviews
-from shelfrisk.plans.reviews import export_low_rating_corpus, store_curated_reviews, store_prepared_text
+from shelfrisk.plans.reviews import (
+    export_low_rating_corpus,
+    store_curated_reviews,
+    store_prepared_text,
+    store_translated_reviews,
+)
+from shelfrisk.plans.topics import learn_languages
 from shelfrisk.queries.cleaning import CLEAN_REVIEWS_SQL
 from shelfrisk.queries.shared_sql import FINAL_TEXT, REVIEWS, WHITE_SPACE, topic_text
 from shelfrisk.sources.catalog import sql_over_view
@@ -73,6 +81,12 @@ def language_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 LANGUAGE_DISTRIBUTION_SQL = f"SELECT detected_language, count(*) AS review_count FROM {_LANGUAGE_TAGGED} GROUP BY ALL"
 
 
+def learn_review_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a language detector from the labelled samples and apply it to every distinct review text."""
+    samples, reviews = load_table(spark, data_dir, "language_samples"), load_table(spark, data_dir, "reviews")
+    return learn_languages(samples, reviews, scratch_folder(spark, "language_profiles")).table
+
+
 def english_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that were written in English, without reposts, with their normalised text."""
     return language.filter_language(_language_tagged(spark, data_dir)).drop("detected_language")
@@ -111,6 +125,14 @@ PREPARE_REVIEW_TEXT_SQL = f"""
 """
 
 
+def machine_translate_reviews(
+    spark: SparkSession, data_dir: str, load_model: Callable[[], language.TranslationModel] | None = None
+) -> DataFrame:
+    """The reviews with their body in English, from the caller's model or else word for word from the glossary."""
+    glossary, target = load_table(spark, data_dir, "glossary"), scratch_folder(spark, "translated")
+    return store_translated_reviews(_wordings(spark, data_dir), glossary, target, load_model).table
+
+
 def translation_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct text that needs translating, with its reviews and the words that the glossary lacks.
 
@@ -170,3 +192,35 @@ CLEANING_STAGE_COUNTS_SQL = f"""
     UNION ALL SELECT 'prepare_review_text', 'merged', count(detected_language) FROM tagged
     UNION ALL SELECT 'prepare_review_text', 'english', count(*) FROM tagged WHERE detected_language = 'en'
 """
+
+
+def review_emotion_tone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The emotional tones in each category's reviews, and how strongly each goes with negative ratings."""
+    return emotions.emotion_risk(emotions.detect_emotion(load_spread(spark, data_dir, "reviews")))
+
+
+_AFFIRMED_TEXT = f"regexp_replace(lower(concat_ws(chr(10), title, text)), $${emotions.NEGATED_PHRASE}$$, ' ', 'g')"
+
+REVIEW_EMOTION_TONE_SQL = f"""
+    WITH cues AS (
+        SELECT emotion, unnest(string_split(words, ' ')) AS word
+        FROM (VALUES {", ".join(map(str, emotions.EMOTION_CUES.items()))}) t(emotion, words)
+    ),
+    numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS id FROM {REVIEWS}),
+    votes AS (
+        SELECT id, emotion, count(*) AS n
+        FROM (SELECT id, unnest(string_split({topic_text(_AFFIRMED_TEXT)}, ' ')) AS word FROM numbered)
+        JOIN cues USING (word) GROUP BY ALL
+    ),
+    tones AS (
+        SELECT source_category, coalesce(strongest, 'neutral') AS emotion, count(*) AS review_count,
+               avg(rating) AS avg_rating, count(rating) AS rated_count, count(*) FILTER (rating <= 3) AS negative_count
+        FROM numbered
+        LEFT JOIN (SELECT id, first(emotion ORDER BY n DESC, emotion) AS strongest FROM votes GROUP BY id) USING (id)
+        GROUP BY ALL
+    )
+    SELECT *, review_count / sum(review_count) OVER category AS share,
+           negative_count / nullif(rated_count, 0) AS negative_share,
+           negative_share * sum(rated_count) OVER category / nullif(sum(negative_count) OVER category, 0) negative_lift
+    FROM tones WINDOW category AS (PARTITION BY source_category)
+"""

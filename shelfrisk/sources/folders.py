@@ -1,4 +1,4 @@
-"""Look at folders on whatever file system Spark is configured for. Nothing here changes them."""
+"""Folders on whatever file system Spark is configured for."""
 
 from pyspark.sql import SparkSession
 
@@ -34,3 +34,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     """`path` from the root of its file system, without scheme and host."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toUri().getPath()
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that is removed when the application ends."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)

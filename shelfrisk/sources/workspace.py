@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrisk.sources.folders import make_temporary_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -32,7 +34,14 @@ def unique_name(purpose: str) -> str:
     return f"{purpose}_{uuid.uuid4().hex[:12]}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the shared folder and cut its lineage."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into a table in the shared folder, which lasts until the application ends.
+
+    This cuts the lineage as `DataFrame.checkpoint` does. In addition Spark can prune the table's
+    columns and knows its true size, by which it decides whether to broadcast it.
+    """
+    spark = df.sparkSession
+    folder = scratch_folder(spark, "intermediate")
+    make_temporary_folder(spark, folder)
+    df.write.mode("append").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -1,9 +1,7 @@
 """Helpers that compare query results with DuckDB."""
 
-import importlib
 import math
-import pkgutil
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -11,20 +9,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-import shelfrisk.queries
-
-
-def query_functions() -> dict[str, tuple[Callable, str | None]]:
-    """Every query of the library by name, with its SQL if it has any."""
-    found = {}
-    for info in pkgutil.iter_modules(shelfrisk.queries.__path__, "shelfrisk.queries."):
-        module = importlib.import_module(info.name)
-        for name, member in vars(module).items():
-            is_own = getattr(member, "__module__", None) == info.name and not name.startswith("_")
-            if is_own and member.__annotations__.get("return") is DataFrame:
-                found[name] = (member, getattr(module, f"{name.upper()}_SQL", None))
-    return found
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""

@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, query_functions
+from shelfrisk.queries.index import all_queries
+from tests.support import assert_matches_sql
 
-STATED_IN_SQL = {name: pair for name, pair in query_functions().items() if pair[1]}
+STATED_IN_SQL = {name: query for name, query in all_queries().items() if query.sql}
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
