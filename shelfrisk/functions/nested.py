@@ -80,4 +80,14 @@ def comparable_columns(fields: Sequence[StructField]) -> list[Column]:
 
 def fingerprint(fields: Sequence[StructField]) -> Column:
     """A 128-bit digest of the given columns that identical rows share, whatever the order of map entries."""
-    return F.unhex(F.md5(F.to_json(F.struct(*comparable_columns(fields)), _FULL_PRECISION_TIMES)))
+    # Spark's hash skips nulls, so they are flagged, and lists and records are spelled out as JSON.
+    parts = [F.isnull(field.name) for field in fields]
+    for field, value in zip(fields, comparable_columns(fields)):
+        is_nested = isinstance(field.dataType, ArrayType | MapType | StructType)
+        parts.append(F.to_json(F.struct(value), _FULL_PRECISION_TIMES) if is_nested else value)
+    return digest(*parts)
+
+
+def digest(*values: Column | str) -> Column:
+    """128 bits of hash as text. With 64, a few billion different values would already share some digests."""
+    return F.concat_ws("-", *(F.hex(F.xxhash64(F.lit(half), *values)) for half in range(2)))

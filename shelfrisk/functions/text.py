@@ -44,8 +44,9 @@ def normalize_letters(text: Column | str) -> Column:
 
     Nothing is trimmed, and deleting joins what stood on both sides: `don't` becomes `dont`.
     """
-    letters = F.regexp_replace(_replace_tags(F.lower(text), "", _ANY_LINE_END), r"[^a-z\s]+", "")
-    return F.regexp_replace(letters, r"\s{2,}|[^\S ]", " ")
+    lower = F.lower(text)
+    untagged = F.when(lower.contains("<"), _replace_tags(lower, "", _ANY_LINE_END)).otherwise(lower)
+    return F.regexp_replace(F.regexp_replace(untagged, r"[^a-z\s]+", ""), r"\s+", " ")
 
 
 def normalize_for_topics(text: Column | str) -> Column:
@@ -53,9 +54,11 @@ def normalize_for_topics(text: Column | str) -> Column:
 
     Every other character separates words: `don't` becomes `don t`.
     """
-    untagged = _replace_tags(F.lower(F.coalesce(text, F.lit(""))), " ", _LINE_FEED)
-    unlinked = F.regexp_replace(untagged, _LINK, " ")
-    return F.trim(F.regexp_replace(unlinked, r"[^a-z0-9]{2,}|[^a-z0-9 ]", " "))
+    lower = F.lower(F.coalesce(text, F.lit("")))
+    # Few texts have a tag or a link, and ruling that out is much cheaper than the two patterns.
+    has_markup = lower.contains("<") | lower.contains("://") | lower.contains("www.")
+    prose = F.when(has_markup, F.regexp_replace(_replace_tags(lower, " ", _LINE_FEED), _LINK, " ")).otherwise(lower)
+    return F.trim(F.regexp_replace(prose, "[^a-z0-9]+", " "))
 
 
 def clean_key(key: Column | str) -> Column:

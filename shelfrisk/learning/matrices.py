@@ -1,15 +1,20 @@
 """Move vectors between Spark columns and the NumPy matrices that tasks compute with."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Distances are computed for as many rows at a time as fill a matrix of this many entries.
 _BLOCK_ENTRIES = 1 << 20
+
+MAX_COLLECTED_ENTRIES = 1 << 23
 _SLICE_ENTRIES = 1 << 13
+_FAN_IN = 64
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -71,22 +76,29 @@ def leading_eigenvectors(symmetric: np.ndarray, k: int) -> tuple[np.ndarray, np.
 
 
 def sum_over_batches(df: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
-    """The sum of a matrix that `term` computes from each batch of rows.
+    """The sum of a matrix that `term` computes from each batch of rows of a stored table.
 
-    Tasks add up their own batches. Their sums are then cut into slices and added by a shuffle, so
-    that only one matrix is collected however many tasks there are.
+    Tasks add up their own batches. Their sums are cut into slices and added in a tree of shuffles,
+    until what is left is small enough to collect.
     """
+    entries = shape[0] * shape[1]
+    starts = np.arange(0, entries, _SLICE_ENTRIES)
 
     def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum((term(batch) for batch in batches if batch.num_rows), np.zeros(shape)).ravel()
-        starts = np.arange(0, total.size, _SLICE_ENTRIES)
-        yield pa.record_batch({"start": starts, "entries": to_lists(total, np.diff(starts, append=total.size))})
+        yield pa.record_batch({"start": starts, "entries": to_lists(total, np.diff(starts, append=entries))})
 
     def add_slices(slices: pa.Table) -> pa.Table:
         total = to_matrix(slices["entries"]).sum(axis=0, keepdims=True)
-        return pa.table({"start": slices["start"][:1], "entries": to_vectors(total)})
-
-    schema = "start bigint, entries array<double>"
-    partial = df.coalesce(df.sparkSession.sparkContext.defaultParallelism).mapInArrow(add_batches, schema)
-    summed = partial.groupBy("start").applyInArrow(add_slices, schema).toArrow().sort_by("start")
-    return pc.list_flatten(summed["entries"]).to_numpy().reshape(shape) if summed.num_rows else np.zeros(shape)
+        return pa.table({"start": slices["start"][:1], "entries": to_vectors(total), "part": slices["part"][:1]})
+
+    sums = df.mapInArrow(add_batches, "start bigint, entries array<double>").withColumn("part", F.spark_partition_id())
+    parts = df.rdd.getNumPartitions()
+    while parts > max(1, MAX_COLLECTED_ENTRIES // entries):
+        merged = sums.withColumn("part", F.floor(F.col("part") / _FAN_IN).cast("int")).groupBy("start", "part")
+        sums, parts = merged.applyInArrow(add_slices, sums.schema), math.ceil(parts / _FAN_IN)
+
+    total, collected = np.zeros(entries), sums.toArrow()
+    for start, values in zip(collected["start"].to_pylist(), collected["entries"].to_numpy()):
+        total[start : start + len(values)] += values
+    return total.reshape(shape)

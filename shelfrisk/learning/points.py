@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrisk.functions.nested import digest
 from shelfrisk.operators.joins import left_join_skewed
 from shelfrisk.operators.ranking import bucket_offsets, running_total, top_k
 from shelfrisk.schemas import NOISE_TOPIC
@@ -29,8 +30,8 @@ class PointCloud:
     @classmethod
     def of(cls, df: DataFrame, id_col: str, vector: Column, copies: int) -> "PointCloud":
         """Keep up to `copies` of each vector of `df`, whose `id_col` is a unique whole number."""
-        digest = F.concat_ws("-", *(F.hex(F.xxhash64(F.lit(half), "vector")) for half in range(2)))
-        rows = df.select(F.col(id_col).cast("bigint").alias("id"), vector.alias("vector")).withColumn("digest", digest)
+        rows = df.select(F.col(id_col).cast("bigint").alias("id"), vector.alias("vector"))
+        rows = rows.withColumn("digest", digest("vector"))
         crowded = rows.groupBy("digest").count().filter(F.col("count") > copies)
         is_first = F.col("rank") == 1
         weight = F.coalesce(F.when(is_first, F.col("count") - (copies - 1)), F.lit(1))

@@ -25,7 +25,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def left_join_skewed(
     rows: DataFrame, lookup: DataFrame, key: str, key_counts: DataFrame | None = None, hot_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
-    """Left join to a table of any size that has one row per key, when one key may hold most of `rows`.
+    """Left join to a table of any size that has one or a few rows per key, when one key may hold most of `rows`.
 
     The lookup rows of the most frequent keys, `MAX_HOT_KEYS` at most, are broadcast, so their
     partners are never shuffled to one task. Rows without a key stay in place too. All other keys

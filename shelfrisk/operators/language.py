@@ -8,6 +8,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrisk.functions.nested import digest
 from shelfrisk.functions.text import find_all, normalize_letters, review_text
 from shelfrisk.operators.columns import replace_column, union_by_name
 from shelfrisk.operators.distributions import value_distribution
@@ -21,7 +22,7 @@ ENGLISH = "en"
 REPOST_KEY = ("user_id", "asin", "title", "text")
 MAX_MODEL_WORDS = 1_000_000
 
-# Takes reviews with a `detected_language` and returns them with their text in English.
+# Takes reviews with a `detected_language` and returns them in English. English ones pass through untouched.
 Translator = Callable[[DataFrame], DataFrame]
 # Takes texts and their common language and returns one English text for each.
 TranslationModel = Callable[[Sequence[str], str], Sequence[str]]
@@ -76,11 +77,11 @@ def _look_up_english(tagged: DataFrame, words: Column, glossary: DataFrame) -> D
 def glossary_translator(glossary: DataFrame) -> Translator:
     """Replace each word that the glossary lists for the review's language; all else stays as it is."""
 
-    def translate(foreign: DataFrame) -> DataFrame:
-        words = F.split("review_text", " ")
-        english = F.zip_with("_english", words, lambda meaning, word: F.coalesce(meaning, word))
-        looked_up = _look_up_english(foreign, words, glossary)
-        return looked_up.withColumn("review_text", F.array_join(english, " ")).drop("_english")
+    def translate(tagged: DataFrame) -> DataFrame:
+        foreign_words = F.when(F.col("detected_language") != ENGLISH, F.split("review_text", " "))
+        english = F.array_join(F.zip_with("_english", foreign_words, lambda meant, word: F.coalesce(meant, word)), " ")
+        looked_up = _look_up_english(tagged, foreign_words, glossary)
+        return looked_up.withColumn("review_text", F.coalesce(english, "review_text")).drop("_english")
 
     return translate
 
@@ -99,14 +100,16 @@ def model_translator(
                     batch = texts.iloc[start : start + batch_size]
                     yield batch[["_text_key"]].assign(_english=list(model(batch[col].tolist(), language)))
 
-    def translate(foreign: DataFrame) -> DataFrame:
-        keyed = foreign.withColumn("_text_key", F.md5(F.concat("detected_language", F.lit(" "), col)))
+    def translate(tagged: DataFrame) -> DataFrame:
+        stored = materialize(tagged)
+        foreign = stored.filter(F.col("detected_language") != ENGLISH)
+        keyed = foreign.withColumn("_text_key", digest("detected_language", col))
         texts = materialize(keyed.groupBy("_text_key", "detected_language", col).count())
         # A model costs far more per byte than Spark assumes when it sizes partitions.
-        spread = texts.dropna().repartition(foreign.sparkSession.sparkContext.defaultParallelism, "_text_key")
+        spread = texts.dropna().repartition(tagged.sparkSession.sparkContext.defaultParallelism, "_text_key")
         english = materialize(spread.mapInPandas(translate_batches, "_text_key string, _english string"))
-        merged = left_join_skewed(keyed, english, "_text_key", key_counts=texts)
-        return replace_column(merged, col, "_english").select(*foreign.columns)
+        translated = left_join_skewed(keyed, english, "_text_key", key_counts=texts).drop("_text_key")
+        return union_by_name(filter_language(stored), replace_column(translated, col, "_english"))
 
     return translate
 
@@ -130,7 +133,7 @@ def word_for_word_model(glossary: DataFrame) -> Callable[[], TranslationModel]:
 
 def translate_non_english(tagged: DataFrame, translator: Translator) -> DataFrame:
     """The English reviews and the translated others. Reviews without a language are in neither."""
-    return union_by_name(filter_language(tagged), translator(tagged.filter(F.col("detected_language") != ENGLISH)))
+    return translator(tagged.filter(F.isnotnull("detected_language")))
 
 
 def remove_stopwords(

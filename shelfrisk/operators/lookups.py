@@ -1,62 +1,47 @@
-"""Look up the words of every row in a hand-kept table: a glossary, cue words or stop words."""
+"""Look up the words of every row in a hand-kept table: a glossary, cue words or stop words.
+
+A table of up to `MAX_INLINE_WORDS` rows travels with the plan, so the lookup needs neither a shuffle
+nor Python and also works on streams. A larger table is joined instead, with the same result.
+"""
 
 import json
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
+from shelfrisk.operators.columns import compute_once
 from shelfrisk.operators.joins import left_join_skewed
 from shelfrisk.sources.workspace import materialize
 
 MAX_INLINE_WORDS = 20_000
 
+# Up to this many word sets, counting a text's words in each is cheaper than looking every word up.
+_MAX_COUNTED_SETS = 8
+
 
 def look_up_words(df: DataFrame, words: Column, dictionary: DataFrame, output: str) -> DataFrame:
     """Add `output`, a list with the `entry` that `dictionary` has for each of `words`, or null.
 
-    `dictionary` has one row per `word`. Up to `MAX_INLINE_WORDS` of them travel with the plan, so
-    the lookup needs neither a shuffle nor Python and also works on streams. A larger one is joined.
+    `dictionary` has one row per `word`.
     """
     listed = dictionary.filter(F.isnotnull("word")).select("word", "entry")
-    entries = listed.withColumn("hash", F.hash("word")).limit(MAX_INLINE_WORDS + 1).collect()
-    if len(entries) <= MAX_INLINE_WORDS:
-        return df.withColumn(output, _look_up_inline(words, entries, listed.schema["entry"].dataType))
-    if df.isStreaming:
-        raise ValueError(f"A stream can look words up in a table of at most {MAX_INLINE_WORDS} words")
-    return _look_up_by_join(df, words, listed, output)
-
-
-def _look_up_inline(words: Column, entries: Sequence[Row], entry_type: DataType) -> Column:
-    # Spark searches a map entry by entry, so the words are spread over many tiny maps by their hash.
-    maps = [{} for _ in range(len(entries) + 1)]
-    for entry in entries:
-        maps[entry["hash"] % len(maps)][entry["word"]] = entry.asDict(recursive=True)["entry"]
-    table = F.from_json(F.lit(json.dumps(maps)), ArrayType(MapType(StringType(), entry_type)))
-    return F.transform(words, lambda word: F.try_element_at(F.get(table, F.pmod(F.hash(word), len(maps))), word))
-
-
-def _look_up_by_join(df: DataFrame, words: Column, dictionary: DataFrame, output: str) -> DataFrame:
-    keyed = df.withColumn("_listed", words).withColumn("_list_key", F.md5(F.to_json("_listed")))
-    lists = materialize(keyed.groupBy("_list_key", "_listed").count())
-    occurrences = lists.select("_list_key", F.posexplode("_listed").alias("position", "word"))
-    found = (
-        left_join_skewed(occurrences, dictionary, "word")
-        .groupBy("_list_key")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "entry")))["entry"].alias("_found"))
-    )
-    return (
-        left_join_skewed(keyed, found, "_list_key", key_counts=lists)
-        .withColumn(output, F.transform("_listed", lambda _, position: F.get("_found", position)))
-        .select(*dict.fromkeys([*df.columns, output]))
-    )
+    entries = _collect_if_few(listed.withColumn("hash", F.hash("word")))
+    if entries is None:
+        return _look_up_by_join(df, words, listed, output)
+    return df.withColumn(output, _look_up_inline(words, entries, listed.schema["entry"].dataType))
 
 
 def drop_listed_words(df: DataFrame, words: Column, listed: DataFrame, output: str) -> DataFrame:
     """Add `output`: those of `words` that are no `word` of `listed`, in order and with repeats."""
-    dictionary = listed.select("word", F.lit(True).alias("entry")).distinct()
-    flagged = look_up_words(df.withColumn("_words", words), F.col("_words"), dictionary, "_is_listed")
+    unwanted, split = listed.select("word").dropna(), df.withColumn("_words", words)
+    entries = _collect_if_few(unwanted)
+    if entries is not None:
+        return split.withColumn(output, _filter_words((row.word for row in entries), keep=False)).drop("_words")
+    flags = unwanted.distinct().withColumn("entry", F.lit(True))
+    flagged = _look_up_by_join(split, F.col("_words"), flags, "_is_listed")
     kept = F.zip_with("_words", "_is_listed", lambda word, is_listed: F.when(is_listed.isNull(), word))
     return flagged.withColumn(output, F.array_compact(kept)).drop("_words", "_is_listed")
 
@@ -73,8 +58,18 @@ def vote_by_words(
     A word may vote for several choices. Ties go to the lowest `tie_break` of a choice, then to the
     lowest choice. Without any vote the output is null.
     """
-    dictionary = ballots.groupBy("word").agg(F.collect_set(F.struct("choice", "weight")).alias("entry"))
-    cast = look_up_words(df, words, dictionary, "_votes").withColumn("_votes", F.flatten(F.array_compact("_votes")))
+    valid, split = ballots.select("word", "choice", "weight").dropna(), df.withColumn("_words", words)
+    word_sets = defaultdict(set)
+    for word, choice, weight in _collect_if_few(valid) or ():
+        word_sets[choice, weight].add(word)
+
+    if 0 < len(word_sets) <= _MAX_COUNTED_SETS:
+        cast = split.withColumn("_votes", _votes_by_counting(word_sets, valid.schema["choice"].dataType))
+    else:
+        voters = _filter_words(set().union(*word_sets.values())) if word_sets else F.col("_words")
+        dictionary = valid.groupBy("word").agg(F.collect_set(F.struct("choice", "weight")).alias("entry"))
+        looked_up = look_up_words(split, voters, dictionary, "_votes")
+        cast = looked_up.withColumn("_votes", F.flatten(F.array_compact("_votes")))
 
     def standing(choice: Column) -> Column:
         own = F.filter("_votes", lambda vote: vote["choice"] == choice)
@@ -82,4 +77,59 @@ def vote_by_words(
         return F.struct(deficit.alias("deficit"), tie_break(choice).alias("tie_break"), choice.alias("choice"))
 
     winner = F.array_min(F.transform(F.array_distinct("_votes.choice"), standing))["choice"]
-    return cast.withColumn(output, winner).drop("_votes")
+    return compute_once(cast, output, winner).drop("_words", "_votes")
+
+
+def _collect_if_few(table: DataFrame) -> list[Row] | None:
+    rows = table.limit(MAX_INLINE_WORDS + 1).collect()
+    return rows if len(rows) <= MAX_INLINE_WORDS else None
+
+
+def _filter_words(listed: Iterable[str], keep: bool = True) -> Column:
+    """Those of the column `_words` that are listed, or that are not. Spark keeps the list as a hash set."""
+    # One SQL expression is built far faster than a column per word, and in hex no word needs escaping.
+    literals = ", ".join(f"CAST(X'{word.encode().hex()}' AS STRING)" for word in sorted(listed))
+    is_listed = f"word IN ({literals})" if literals else "FALSE"
+    return F.expr(f"filter(_words, word -> {'' if keep else 'NOT '}({is_listed}))")
+
+
+def _votes_by_counting(word_sets: Mapping[tuple, set[str]], choice_type: DataType) -> Column:
+    """One vote per (choice, weight) whose words occur, weighted by how often they do."""
+
+    def tally(choice: str | int, weight: float) -> Column:
+        hits = F.size(_filter_words(word_sets[choice, weight])).alias("hits")
+        return F.struct(F.lit(choice).cast(choice_type).alias("choice"), F.lit(weight).alias("weight"), hits)
+
+    def as_vote(counted: Column) -> Column:
+        return F.struct(counted["choice"].alias("choice"), (counted["weight"] * counted["hits"]).alias("weight"))
+
+    tallies = F.array(*(tally(*key) for key in sorted(word_sets)))
+    return F.transform(F.filter(tallies, lambda counted: counted["hits"] > 0), as_vote)
+
+
+def _look_up_inline(words: Column, entries: Sequence[Row], entry_type: DataType) -> Column:
+    # Spark searches a map entry by entry, so the words are spread over many tiny maps by their hash.
+    maps = [{} for _ in range(len(entries) + 1)]
+    for entry in entries:
+        maps[entry["hash"] % len(maps)][entry["word"]] = entry.asDict(recursive=True)["entry"]
+    table = F.from_json(F.lit(json.dumps(maps)), ArrayType(MapType(StringType(), entry_type)))
+    return F.transform(words, lambda word: F.try_element_at(F.get(table, F.pmod(F.hash(word), len(maps))), word))
+
+
+def _look_up_by_join(df: DataFrame, words: Column, dictionary: DataFrame, output: str) -> DataFrame:
+    """Look up each distinct list of words once, and hand the result to all rows that have this list."""
+    if df.isStreaming:
+        raise ValueError(f"A stream can look words up in a table of at most {MAX_INLINE_WORDS} words")
+    keyed = df.withColumn("_listed", words).withColumn("_list_key", F.md5(F.to_json("_listed")))
+    lists = materialize(keyed.groupBy("_list_key", "_listed").count())
+    occurrences = lists.select("_list_key", F.posexplode("_listed").alias("position", "word"))
+    found = (
+        left_join_skewed(occurrences, dictionary, "word")
+        .groupBy("_list_key")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "entry")))["entry"].alias("_found"))
+    )
+    return (
+        left_join_skewed(keyed, found, "_list_key", key_counts=lists)
+        .withColumn(output, F.transform("_listed", lambda _, position: F.get("_found", position)))
+        .select(*dict.fromkeys([*df.columns, output]))
+    )

@@ -9,7 +9,7 @@ from shelfrisk.functions.nested import array_length, detail, first_category
 from shelfrisk.functions.numbers import parse_price
 from shelfrisk.functions.text import split_on_white_space, strip_brackets, text_length
 from shelfrisk.operators.columns import fill_blank, nans_to_nulls, reorder_columns, replace_column, union_by_name
-from shelfrisk.operators.joins import join_null_safe
+from shelfrisk.operators.joins import join_null_safe, left_join_skewed
 from shelfrisk.operators.lookups import look_up_words
 from shelfrisk.operators.ranking import group_mode
 from shelfrisk.schemas import MAIN_ATTRIBUTES
@@ -28,6 +28,28 @@ DIMENSION_COLUMNS = (
     "rating_number",
 )
 
+MASTER_COLUMNS = (
+    "parent_asin",
+    "main_category",
+    "category",
+    "brand",
+    "manufacturer",
+    "date_first_available",
+    "store",
+    "price",
+    "product_avg_rating",
+    "rating_number",
+    "total_reviews",
+    "rating_volatility",
+    "verified_reviews",
+    "unverified_reviews",
+    "reviews_with_helpful_votes",
+    "risk_probability",
+    "dominant_risk_driver",
+    "defect_count",
+    "sentiment_velocity",
+)
+
 # What reports show in place of a blank value.
 BLANK_FILLS = {"brand": "Unbranded", "price": " ", "manufacturer": " ", "store": " "}
 
@@ -128,7 +150,9 @@ def impute_by_group_mode(df: DataFrame, target: str, by: str) -> DataFrame:
     Only the rows with a gap take part in the join.
     """
     has_gap = F.isnull(target) & F.isnotnull(by)
-    filled = df.filter(has_gap).drop(target).join(group_mode(df, target, [by]), by, "left")
+    counts = materialize(df.groupBy(by, target).count())
+    modes = group_mode(counts, target, [by], weight=F.col("count"))
+    filled = left_join_skewed(df.filter(has_gap).drop(target), modes, by, key_counts=counts.filter(has_gap))
     return union_by_name(df.filter(~has_gap), filled)
 
 
@@ -141,30 +165,8 @@ def enrich_catalog(catalog: DataFrame, lexicon: DataFrame) -> DataFrame:
 def master_table(dimension: DataFrame, review_kpis: DataFrame, risk_kpis: DataFrame) -> DataFrame:
     """Every row of the product dimension with its KPIs, which are null for a product without reviews.
 
-    Both joins use the same key, so the dimension is shuffled once at most.
+    The KPI tables have one row per key and are joined first. The dimension may repeat a key without limit.
     """
-    return (
-        dimension.join(review_kpis, "parent_asin", "left")
-        .join(risk_kpis, "parent_asin", "left")
-        .select(
-            "parent_asin",
-            "main_category",
-            "category",
-            "brand",
-            "manufacturer",
-            "date_first_available",
-            "store",
-            "price",
-            F.col("average_rating").alias("product_avg_rating"),
-            "rating_number",
-            "total_reviews",
-            "rating_volatility",
-            "verified_reviews",
-            "unverified_reviews",
-            "reviews_with_helpful_votes",
-            "risk_probability",
-            "dominant_risk_driver",
-            "defect_count",
-            "sentiment_velocity",
-        )
-    )
+    kpis = review_kpis.join(risk_kpis, "parent_asin", "full")
+    joined = left_join_skewed(dimension, kpis, "parent_asin")
+    return joined.withColumnRenamed("average_rating", "product_avg_rating").select(*MASTER_COLUMNS)

@@ -54,9 +54,14 @@ def top_rated_products(reviews: DataFrame, min_reviews: int = 50, k: int = 10, b
     return top_k(established, k, [F.desc("avg_rating"), F.asc_nulls_last("asin")], by)
 
 
-def group_mode(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """The commonest non-null `value` of each group that has one; ties go to the lowest value."""
-    return top_values(df.filter(F.isnotnull(value)), value, 1, by).select(*by, value)
+def group_mode(df: DataFrame, value: str, by: Sequence[str], weight: Column | None = None) -> DataFrame:
+    """The commonest non-null `value` of each group that has one; ties go to the lowest value.
+
+    A row counts once, or `weight` times.
+    """
+    occurrences = F.count("*") if weight is None else F.sum(weight)
+    counts = df.filter(F.isnotnull(value)).groupBy(*by, value).agg(occurrences.alias("_occurrences"))
+    return top_k(counts, 1, [F.desc("_occurrences"), value], by).select(*by, value)
 
 
 def bucket_offsets(df: DataFrame, by: Sequence[str], weight: Column) -> DataFrame:

@@ -13,6 +13,7 @@ from shelfrisk.functions.numbers import nan_to_null, parse_price, power_of_ten_f
 from shelfrisk.functions.ratings import is_helpful, is_negative, is_rated
 from shelfrisk.operators.distributions import share_within
 from shelfrisk.operators.filters import filter_placeholders
+from shelfrisk.operators.joins import left_join_skewed
 from shelfrisk.operators.ranking import top_k
 from shelfrisk.sources.workspace import materialize
 
@@ -90,7 +91,7 @@ def lower_risk_alternatives(products: DataFrame, reviews: DataFrame, k: int = 3)
         {"parent_asin": "alternative_parent_asin", "risk_probability": "alternative_risk"}
     )
     return (
-        scored.join(safest, "category")
+        left_join_skewed(scored, safest, "category")
         .filter(F.col("alternative_risk") < F.col("risk_probability"))
         .select("parent_asin", "rank", "category", "risk_probability", "alternative_parent_asin", "alternative_risk")
     )

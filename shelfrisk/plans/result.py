@@ -1,11 +1,12 @@
 """What every job returns."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 log = logging.getLogger("shelfrisk")
 
@@ -24,6 +25,16 @@ def finish(job: str, table: DataFrame, **report: Any) -> JobResult:
     return JobResult(table, report)
 
 
+def count_in_passing(df: DataFrame, **conditions: Column) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+    """Count the rows that meet each condition while `df` is being written, which spares a second scan.
+
+    Returns the table to write, and a function that gives the counts once it has been written.
+    """
+    observation = Observation()
+    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+    return df.observe(observation, *counts), lambda: observation.get
+
+
 def require_paths(**paths: str | None) -> None:
     """Raise `ValueError` for missing or empty paths, before anything is read or overwritten."""
     missing = [name for name, path in paths.items() if not path]

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrisk.functions.ratings import is_negative
@@ -24,21 +24,14 @@ from shelfrisk.operators.reviews import (
     review_kpis,
     risk_training_sample,
 )
-from shelfrisk.plans.result import JobResult, finish, require_paths
+from shelfrisk.plans.result import JobResult, count_in_passing, finish, require_paths
 from shelfrisk.schemas import DEFAULT_SEED
 from shelfrisk.sources.files import write_csv, write_new, write_parquet
 from shelfrisk.sources.json_lines import read_reviews
-from shelfrisk.sources.workspace import materialize
 
 TRAINING_SAMPLE_SIZE = 200_000
 
 
-def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
-    """Count `rows` while they are written, where counting them afterwards would parse the files again."""
-    written = Observation()
-    return df.observe(written, F.count("*").alias("rows")), written
-
-
 def build_review_kpis(spark: SparkSession, source: str, target: str) -> JobResult:
     """Overwrite `target` with the review KPIs of the raw JSON Lines at `source`."""
     require_paths(source=source, target=target)
@@ -47,9 +40,9 @@ def build_review_kpis(spark: SparkSession, source: str, target: str) -> JobResul
 
 def export_clean_reviews(reviews: DataFrame, target: str, single_file: bool = False) -> JobResult:
     """Write the cleaned reviews as JSON Lines to a `target` that must not exist yet."""
-    cleaned, written = _counted(clean_reviews(reviews))
+    cleaned, counts = count_in_passing(clean_reviews(reviews), rows_after=F.lit(True))
     stored = write_new(cleaned, target, "json", single_file)
-    return finish("clean reviews", stored, rows_before=reviews.count(), rows_after=written.get["rows"])
+    return finish("clean reviews", stored, rows_before=reviews.count(), **counts())
 
 
 def store_curated_reviews(reviews: DataFrame, target: str) -> JobResult:
@@ -60,9 +53,9 @@ def store_curated_reviews(reviews: DataFrame, target: str) -> JobResult:
 
 def export_low_rating_corpus(reviews: DataFrame, target: str) -> JobResult:
     """Overwrite `target` with the corpus for topic discovery as CSV."""
-    corpus, written = _counted(low_rating_corpus(reviews))
+    corpus, counts = count_in_passing(low_rating_corpus(reviews), rows=F.lit(True))
     stored = write_csv(corpus, target)
-    return finish("low-rating corpus", stored, rows=written.get["rows"])
+    return finish("low-rating corpus", stored, **counts())
 
 
 def store_training_sample(
@@ -73,6 +66,10 @@ def store_training_sample(
     return finish("training sample", stored, negative_reviews=reviews.filter(is_negative()).count())
 
 
+def _tag_languages_counting_losses(reviews: DataFrame, glossary: DataFrame) -> tuple[DataFrame, Callable[[], dict]]:
+    return count_in_passing(tag_languages(reviews, glossary), rows_without_language=F.isnull("detected_language"))
+
+
 def store_prepared_text(
     reviews: DataFrame,
     glossary: DataFrame,
@@ -84,9 +81,9 @@ def store_prepared_text(
 
     The glossary tells the language and, unless there is a `translator`, also translates.
     """
-    tagged = materialize(tag_languages(reviews, glossary))
+    tagged, counts = _tag_languages_counting_losses(reviews, glossary)
     stored = write_parquet(prepare_review_text(tagged, translator or glossary_translator(glossary), stop_words), target)
-    return finish("prepared text", stored, rows_without_language=tagged.filter(F.isnull("detected_language")).count())
+    return finish("prepared text", stored, **counts())
 
 
 def store_translated_reviews(
@@ -96,8 +93,8 @@ def store_translated_reviews(
 
     The model gets the body as it was written, since normalising would cost it accents and punctuation.
     """
-    tagged = materialize(tag_languages(reviews, glossary).drop("review_text"))
+    tagged, counts = _tag_languages_counting_losses(reviews, glossary)
     translator = model_translator(load_model or word_for_word_model(glossary), "english_text")
-    merged = translate_non_english(tagged.withColumn("english_text", F.col("text")), translator)
+    merged = translate_non_english(tagged.drop("review_text").withColumn("english_text", F.col("text")), translator)
     stored = write_parquet(merged.withColumn("is_translated", F.col("detected_language") != ENGLISH), target)
-    return finish("translation", stored, rows_without_language=tagged.filter(F.isnull("detected_language")).count())
+    return finish("translation", stored, **counts())

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrisk.functions.ratings import is_negative
 from shelfrisk.learning.classifiers import NaiveBayes, spelling_features
 from shelfrisk.learning.topic_model import (
     TRAINING_TEXTS,
@@ -12,7 +13,7 @@ from shelfrisk.learning.topic_model import (
     fit_topics,
     save_topic_model,
 )
-from shelfrisk.operators.reviews import low_rating_corpus
+from shelfrisk.operators.reviews import low_rating_corpus, with_final_text
 from shelfrisk.operators.tagging import label_topics
 from shelfrisk.operators.terms import content_words, topic_info
 from shelfrisk.plans.result import JobResult, finish
@@ -40,6 +41,20 @@ def _sizes_and_terms(model: TopicModel) -> dict[int, dict]:
     return {row.topic_id: {"size": row.size, "terms": row.terms} for row in sorted(topics.collect())}
 
 
+def train_topic_model(
+    reviews: DataFrame,
+    stop_words: DataFrame,
+    model_path: str,
+    sample_size: int = TRAINING_TEXTS,
+    settings: TopicSettings = TopicSettings(),
+) -> JobResult:
+    """Learn topics from a sample of negative reviews and save the model. The table lists the topics to label."""
+    negative = with_final_text(reviews.filter(is_negative()))
+    model = discover_topics(negative, "final_text", stop_words, sample_size, settings=settings)
+    save_topic_model(model, model_path)
+    return finish("train topics", model.topics.drop("vector"), topics=_sizes_and_terms(model))
+
+
 def discover_review_topics(
     reviews: DataFrame,
     stop_words: DataFrame,

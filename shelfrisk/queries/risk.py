@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrisk.learning.topic_model import load_topic_model
 from shelfrisk.operators import risk, scorecards
 from shelfrisk.operators.products import product_dimension
 from shelfrisk.operators.reviews import review_kpis
@@ -17,6 +18,7 @@ from shelfrisk.plans.risk import (
     report_actionable_risks,
     store_tagged_reviews,
 )
+from shelfrisk.plans.topics import train_topic_model
 from shelfrisk.queries import shared_sql
 from shelfrisk.queries.shared_sql import LISTED_DIMENSION, PRODUCTS, REVIEWS
 from shelfrisk.sources.files import write_parquet
@@ -71,6 +73,18 @@ def half_sample_risk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_sampled_risk_kpis(reviews, assign, labels, f"{folder}/tagged", f"{folder}/kpis").table
 
 
+def learned_risk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk KPIs from half of the reviews, tagged by a topic model that is trained, saved and loaded first.
+
+    No cue words are needed; the risk drivers are named after the terms of the learned topics.
+    """
+    reviews, folder = load_table(spark, data_dir, "reviews"), scratch_folder(spark, "learned_risk")
+    train_topic_model(reviews, load_table(spark, data_dir, "stop_words"), f"{folder}/model")
+    model = load_topic_model(spark, f"{folder}/model")
+    targets = f"{folder}/tagged", f"{folder}/kpis"
+    return export_sampled_risk_kpis(reviews, model.assigner(), model.labels(), *targets).table
+
+
 def master_table_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the product dimension and both KPI tables, and rebuild the reporting table from them."""
     folder = scratch_folder(spark, "reporting")

@@ -5,8 +5,10 @@ object, reads any value into a string column and reads the string "NaN" as a num
 is parsed once into a variant, which keeps the JSON types, and each field is checked against them.
 """
 
+import operator
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,43 +20,48 @@ from shelfrisk.sources.landing import read_lines
 
 OK, MISTYPED, MALFORMED = "ok", "mistyped", "malformed"
 
-_END_MARK = "end of line"
-_NUMBER = "BIGINT|DECIMAL|DOUBLE"
+_END_MARK = "shelfrisk: end of line"
+
+# How `schema_of_variant` begins for the JSON values that fit each column type.
+_NUMBER = ("BIGINT", "DECIMAL", "DOUBLE")
 _VARIANT_TYPES = {
-    StringType: "STRING",
-    LongType: "BIGINT",
+    StringType: ("STRING",),
+    LongType: ("BIGINT",),
     DoubleType: _NUMBER,
-    BooleanType: "BOOLEAN",
-    MapType: "OBJECT",
-    StructType: "OBJECT",
+    BooleanType: ("BOOLEAN",),
+    MapType: ("OBJECT",),
+    StructType: ("OBJECT",),
 }
 
 
 def _with_document(lines: DataFrame) -> DataFrame:
-    """Drop blank lines and add `_document`, the variant of a line that is exactly one JSON object."""
+    """Drop blank lines and add `_document`, which `_field` reads. It is null unless the line is one JSON object."""
     # Without this setting an object that repeats a key is rejected; with it, the last value counts.
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     # The parser stops after one value. Inside a list it has to read on to the mark, and so sees trailing text.
     wrapped = F.concat(F.lit("["), "line", F.lit(f',"{_END_MARK}"]'))
     parsed = compute_once(
         lines.filter(F.col("line").rlike(r"(?U)\S")),
-        "_wrapped",
+        "_document",
         F.when(F.col("line").rlike(r"\A\s*\{"), F.try_parse_json(wrapped)),
     )
-    is_complete = F.try_variant_get("_wrapped", "$[1]", "string") == _END_MARK
-    document = F.when(is_complete, F.try_variant_get("_wrapped", "$[0]", "variant"))
-    return compute_once(parsed, "_document", document).drop("_wrapped")
+    is_complete = F.try_variant_get("_document", "$[1]", "string") == _END_MARK
+    return parsed.withColumn("_document", F.when(is_complete, F.col("_document")))
+
 
+def _field(name: str, data_type: str) -> Column:
+    return F.try_variant_get("_document", f"$[0]['{name}']", data_type)
 
-def _accepted_types(data_type: DataType) -> str:
-    """A pattern for the start of the variant type names that fit a column type. JSON null fits all."""
+
+def _accepted_types(data_type: DataType) -> tuple[str, ...]:
+    """The beginnings of the variant type names that fit a column type. JSON null fits all."""
     if isinstance(data_type, ArrayType):
-        return f"(?:VOID|ARRAY<{_accepted_types(data_type.elementType)})"
-    return f"(?:VOID|{_VARIANT_TYPES[type(data_type)]})"
+        return (*(f"ARRAY<{element}" for element in _accepted_types(data_type.elementType)), "VOID")
+    return (*_VARIANT_TYPES[type(data_type)], "VOID")
 
 
-def _field(name: str, data_type: str) -> Column:
-    return F.try_variant_get("_document", f"$['{name}']", data_type)
+def _is_one_of(variant_type: Column, beginnings: Iterable[str]) -> Column:
+    return reduce(operator.or_, map(variant_type.startswith, beginnings))
 
 
 def _number_as_written(name: str) -> Column:
@@ -71,18 +78,18 @@ def parse_lines(lines: DataFrame, schema: StructType, text_or_number: Collection
     the wrong type is null and makes its line `mistyped`. Absent and unknown fields are no fault.
     String fields named in `text_or_number` also accept a number, which keeps its spelling.
     """
+    types = {f"_type_of_{name}": F.schema_of_variant(_field(name, "variant")) for name in schema.names}
     fields, faults = {}, []
-    for field in schema:
-        found = F.schema_of_variant(_field(field.name, "variant"))
-        fits = found.rlike(rf"\A{_accepted_types(field.dataType)}")
+    for field, found in zip(schema, map(F.col, types)):
+        fits = _is_one_of(found, _accepted_types(field.dataType))
         value = F.when(fits, _field(field.name, field.dataType.simpleString()))
         if field.name in text_or_number:
-            is_number = found.rlike(rf"\A(?:{_NUMBER})")
+            is_number = _is_one_of(found, _NUMBER)
             value, fits = value.when(is_number, _number_as_written(field.name)), fits | is_number
         fields[field.name] = value
         faults.append(~fits)
-    status = F.when(F.isnull("_document"), MALFORMED).when(F.array_contains(F.array(*faults), True), MISTYPED)
-    return _with_document(lines).withColumns({"status": status.otherwise(OK), **fields}).drop("_document")
+    status = F.when(F.isnull("_document"), MALFORMED).when(reduce(operator.or_, faults), MISTYPED).otherwise(OK)
+    return _with_document(lines).withColumns(types).withColumns({"status": status, **fields}).drop("_document", *types)
 
 
 def parse_reviews(lines: DataFrame) -> DataFrame:
@@ -109,7 +116,7 @@ def _json_type(value: Column, text: Column) -> Column:
     found = F.schema_of_variant(value)
     return (
         F.when(text.isNull(), "null")
-        .when(~found.rlike(rf"\A(?:{_NUMBER})"), F.lower(F.substring_index(found, "<", 1)))
+        .when(~_is_one_of(found, _NUMBER), F.lower(F.substring_index(found, "<", 1)))
         .when(text.rlike(r"\A-?[0-9]+\z"), "integer")
         .otherwise("float")
     )
@@ -131,7 +138,8 @@ def _explode_members(df: DataFrame, value: Column, text: Column, keep_other_rows
 
 def field_types(lines: DataFrame) -> DataFrame:
     """One row per top-level `field` of each complete line, with its `json_type`; other columns are kept."""
-    members = _explode_members(_with_document(lines), F.col("_document"), F.col("line"))
+    whole_object = F.try_variant_get("_document", "$[0]", "variant")
+    members = _explode_members(_with_document(lines), whole_object, F.col("line"))
     json_type = _json_type(F.col("value"), F.col("text"))
     return members.select(*lines.columns, F.col("key").alias("field"), json_type.alias("json_type"))
 
