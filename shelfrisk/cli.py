@@ -12,13 +12,27 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrisk.learning.topic_model import TRAINING_TEXTS, load_topic_model
 from shelfrisk.operators.tagging import keyword_assigner
 from shelfrisk.plans import incremental, ingest, master, products, refresh, reviews, risk, topics
 from shelfrisk.plans.result import JobResult, finish
+from shelfrisk.plans.reviews import TRAINING_SAMPLE_SIZE
 from shelfrisk.queries.index import all_queries
 from shelfrisk.schemas import DEFAULT_SEED
 from shelfrisk.session import build_session
-from shelfrisk.sources.files import read_parquet, write_parquet
+from shelfrisk.sources.files import read_parquet, stream_parquet, write_parquet
+from shelfrisk.streaming.ingest import ingested_reviews, start_review_ingest
+from shelfrisk.streaming.kpis import live_review_kpis, start_review_kpis
+
+Command = Callable[..., JobResult]
+
+COMMANDS: dict[str, Command] = {}
+
+
+def command(function: Command) -> Command:
+    """Offer a function on the command line."""
+    COMMANDS[function.__name__.replace("_", "-")] = function
+    return function
 
 
 def _tables(spark: SparkSession, *paths: str) -> list[DataFrame]:
@@ -29,75 +43,163 @@ def _stored(result: JobResult, target: str) -> JobResult:
     return JobResult(write_parquet(result.table, target), result.report)
 
 
+@command
 def land(spark, root: str, review_files: list[str], product_files: list[str], review_target: str, product_target: str):
     """Copy raw files into the landing zone."""
     return ingest.ingest_categories(spark, root, review_files, product_files, review_target, product_target)
 
 
+@command
+def load_reviews(spark, source: str, target: str):
+    """Turn landed review lines into a typed table."""
+    return ingest.load_reviews(spark, source, target)
+
+
+@command
+def load_products(spark, source: str, target: str):
+    """Turn landed product lines into a typed table."""
+    return ingest.load_products(spark, source, target)
+
+
+@command
 def product_dimension(spark, source: str, target: str):
     """Flatten raw product JSON Lines into the product dimension."""
     return products.build_product_dimension(spark, source, target)
 
 
+@command
 def review_kpis(spark, source: str, target: str):
     """Aggregate raw review JSON Lines into KPIs per product."""
     return reviews.build_review_kpis(spark, source, target)
 
 
-def clean_reviews(spark, source: str, target: str, single_file: bool = False):
-    """Export reviews without repeats and invalid ratings."""
-    return reviews.export_clean_reviews(read_parquet(spark, source), target, single_file)
+@command
+def flat_catalog(spark, source: str, target: str, single_file_target: str = ""):
+    """Export the catalog as JSON Lines with a column per main attribute."""
+    return products.export_flat_catalog(read_parquet(spark, source), target, single_file_target)
+
+
+@command
+def catalog_csv(spark, source: str, target: str):
+    """Export the catalog as CSV."""
+    return products.export_catalog_csv(read_parquet(spark, source), target)
 
 
+@command
 def enrich_catalog(spark, source: str, word_classes: str, target: str, single_file: bool = False):
     """Shorten the titles of a CSV catalog and fill in its departments."""
     return products.enrich_catalog_csv(spark, source, read_parquet(spark, word_classes), target, single_file)
 
 
+@command
+def clean_reviews(spark, source: str, target: str, single_file: bool = False):
+    """Export reviews without repeats and invalid ratings."""
+    return reviews.export_clean_reviews(read_parquet(spark, source), target, single_file)
+
+
+@command
+def curate_reviews(spark, source: str, target: str):
+    """Store reviews with one normalised text each, in a folder per category."""
+    return reviews.store_curated_reviews(read_parquet(spark, source), target)
+
+
+@command
 def prepare_text(spark, source: str, glossary: str, stop_words: str, target: str):
     """Put reviews into normalised English without stop words."""
     return reviews.store_prepared_text(*_tables(spark, source, glossary, stop_words), target)
 
 
-def training_sample(spark, source: str, target: str, size: int = reviews.TRAINING_SAMPLE_SIZE, seed: int = DEFAULT_SEED):
+@command
+def low_rating_corpus(spark, source: str, target: str):
+    """Export the cleaned text of one- to three-star reviews as CSV."""
+    return reviews.export_low_rating_corpus(read_parquet(spark, source), target)
+
+
+@command
+def training_sample(spark, source: str, target: str, size: int = TRAINING_SAMPLE_SIZE, seed: int = DEFAULT_SEED):
     """Draw negative reviews of each category to train topics on."""
     return reviews.store_training_sample(read_parquet(spark, source), target, size, seed)
 
 
+@command
+def train_topics(spark, source: str, stop_words: str, model: str, size: int = TRAINING_TEXTS):
+    """Learn complaint topics from negative reviews, save the model and list the topics to label."""
+    return topics.train_topic_model(*_tables(spark, source, stop_words), model, size)
+
+
+@command
 def discover_topics(spark, source: str, stop_words: str, model: str, target: str):
-    """Learn complaint topics from low-rated reviews and assign them."""
+    """Learn complaint topics from low-rated reviews and store each review's topic."""
     return _stored(topics.discover_review_topics(*_tables(spark, source, stop_words), model), target)
 
 
-def score_risk(spark, source: str, keywords: str, labels: str, target: str, fraction: float = 1.0):
+@command
+def score_by_keywords(spark, source: str, keywords: str, labels: str, target: str, fraction: float = 1.0):
     """Tag reviews, or a fraction of them, by cue words and export the risk KPIs."""
     history, cues, names = _tables(spark, source, keywords, labels)
-    targets = f"{target}/tagged", f"{target}/kpis"
-    return risk.export_sampled_risk_kpis(history, keyword_assigner(cues), names, *targets, fraction)
+    return risk.score_reviews(history, keyword_assigner(cues), names, target, fraction)
 
 
+@command
+def score_by_model(spark, source: str, model: str, target: str, labels: str = "", fraction: float = 1.0):
+    """Tag reviews, or a fraction of them, with a saved topic model and export the risk KPIs."""
+    saved = load_topic_model(spark, model)
+    names = saved.labels(read_parquet(spark, labels) if labels else None)
+    return risk.score_reviews(read_parquet(spark, source), saved.assigner(), names, target, fraction)
+
+
+@command
 def forecast_risk(spark, catalog: str, source: str, cutoff: str, model: str, target: str):
     """Predict each product's share of negative reviews from a UTC cutoff date on."""
     moment = datetime.fromisoformat(cutoff).replace(tzinfo=UTC)
     return _stored(risk.forecast_review_risk(*_tables(spark, catalog, source), moment, model), target)
 
 
-def apply_products(spark, source: str, target: str, quarantine: str):
-    """Apply a table of delivered product lines to the current dimension."""
-    return incremental.apply_product_deliveries(read_parquet(spark, source), target, quarantine)
-
-
+@command
 def rebuild_master(spark, dimension: str, review_kpis: str, risk_kpis: str, target: str, table_prefix: str = ""):
     """Join the stored dimension and KPIs into the master table."""
     return master.rebuild_master(spark, master.MasterPaths(dimension, review_kpis, risk_kpis, target), table_prefix)
 
 
+@command
 def refresh_risk(spark, review_source: str, product_source: str, stop_words: str, target: str, labels: str = ""):
     """Run the whole chain from raw files to the master table, going on from the last finished stage."""
     names = read_parquet(spark, labels) if labels else None
     return refresh.refresh_risk(spark, review_source, product_source, target, read_parquet(spark, stop_words), names)
 
 
+@command
+def apply_products(spark, source: str, target: str, quarantine: str, catalog: str = ""):
+    """Apply a table of delivered product lines to the current dimension, which may be started from a catalog."""
+    if catalog:
+        incremental.store_catalog_dimension(read_parquet(spark, catalog), target)
+    return incremental.apply_product_deliveries(read_parquet(spark, source), target, quarantine)
+
+
+@command
+def merge_reviews(spark, source: str, keywords: str, labels: str, target: str, history: str = ""):
+    """Merge a table of delivered review lines into the stored risk KPIs. The first run also takes the history."""
+    lines, cues, names = _tables(spark, source, keywords, labels)
+    if history:
+        incremental.store_risk_history(read_parquet(spark, history), keyword_assigner(cues), names, target)
+    return incremental.merge_review_deliveries(lines, keyword_assigner(cues), names, target)
+
+
+@command
+def stream_reviews(spark, source: str, target: str, interval: str = ""):
+    """Ingest a growing table of review lines. Without an interval, stop once it is caught up."""
+    start_review_ingest(stream_parquet(spark, source), target, interval).awaitTermination()
+    return finish("review stream", ingested_reviews(spark, target).read(), target=target)
+
+
+@command
+def stream_kpis(spark, source: str, target: str, interval: str = ""):
+    """Keep the review KPIs of a growing review table. Without an interval, stop once they are caught up."""
+    start_review_kpis(stream_parquet(spark, source), target, interval).awaitTermination()
+    return finish("KPI stream", live_review_kpis(spark, target).read(), target=target)
+
+
+@command
 def query(spark, name: str, data_dir: str, target: str = ""):
     """Run a ready-made query, and store its result or show its first rows."""
     known = all_queries()
@@ -110,26 +212,8 @@ def query(spark, name: str, data_dir: str, target: str = ""):
     return result
 
 
-COMMANDS = (
-    land,
-    product_dimension,
-    review_kpis,
-    clean_reviews,
-    enrich_catalog,
-    prepare_text,
-    training_sample,
-    discover_topics,
-    score_risk,
-    forecast_risk,
-    apply_products,
-    rebuild_master,
-    refresh_risk,
-    query,
-)
-
-
-def _add_options(parser: argparse.ArgumentParser, command: Callable[..., JobResult]) -> None:
-    for parameter in list(inspect.signature(command).parameters.values())[1:]:
+def _add_options(parser: argparse.ArgumentParser, function: Command) -> None:
+    for parameter in list(inspect.signature(function).parameters.values())[1:]:
         flag = "--" + parameter.name.replace("_", "-")
         if parameter.annotation is bool:
             parser.add_argument(flag, action="store_true")
@@ -138,16 +222,15 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable[..., JobResu
         else:
             is_required = parameter.default is parameter.empty
             parser.add_argument(flag, type=parameter.annotation, required=is_required, default=parameter.default)
-    parser.set_defaults(command=command)
+    parser.set_defaults(command=function)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print its report as JSON."""
     parser = argparse.ArgumentParser(prog="shelfrisk", description="Product review analytics on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
-        name = command.__name__.replace("_", "-")
-        _add_options(commands.add_parser(name, help=command.__doc__, description=command.__doc__), command)
+    for name, function in COMMANDS.items():
+        _add_options(commands.add_parser(name, help=function.__doc__, description=function.__doc__), function)
     options = vars(parser.parse_args(arguments))
     result = options.pop("command")(SparkSession.getActiveSession() or build_session(), **options)
     print(json.dumps(result.report, indent=2))

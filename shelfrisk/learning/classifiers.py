@@ -44,7 +44,8 @@ class NaiveBayes:
         smoothed = np.ones((len(vocabulary), max(len(labels), 1)))
         cells = pc.index_in(kept["word"], vocabulary).to_numpy(), pc.index_in(kept["label"], labels).to_numpy()
         smoothed[cells] += kept["count"].to_numpy()
-        return cls(labels, np.log(sizes / sizes.sum()), WordWeights(vocabulary, np.log(smoothed / smoothed.sum(axis=0))))
+        likelihoods = WordWeights(vocabulary, np.log(smoothed / smoothed.sum(axis=0)))
+        return cls(labels, np.log(sizes / sizes.sum()), likelihoods)
 
     def predict(self, words: Column) -> Column:
         """The likeliest label, the lowest on a tie; null if none of the words is known."""

@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 
 from shelfrisk.learning import cells
 from shelfrisk.learning.graphs import connected_components, label_components
-from shelfrisk.learning.matrices import distance_blocks, nearest_rows, squared_distances, to_lists, to_matrix, to_vectors
+from shelfrisk.learning.matrices import (
+    distance_blocks,
+    may_have_neighbour,
+    nearest_rows,
+    squared_distances,
+    to_lists,
+    to_matrix,
+    to_vectors,
+)
 from shelfrisk.learning.points import PointCloud, number_clusters
 from shelfrisk.operators.joins import left_join_skewed
 from shelfrisk.schemas import DEFAULT_SEED
@@ -98,8 +106,8 @@ def _settle_doubtful_points(points: DataFrame, centres: np.ndarray, eps: float,
 
     per_tile = _search(points.filter(F.isnull("component")), points, centres, eps, count, "id bigint, found bigint")
     totals = per_tile.groupBy("id").agg(F.sum("found").alias("neighbours"))
-    own_component = F.when(F.col("neighbours") >= min_samples, F.col("id"))
-    return materialize(points.join(totals, "id", "left").withColumn("component", F.coalesce("component", own_component)))
+    component = F.coalesce("component", F.when(F.col("neighbours") >= min_samples, F.col("id")))
+    return materialize(points.join(totals, "id", "left").withColumn("component", component))
 
 
 def _link_across_cells(points: DataFrame, centres: np.ndarray, eps: float) -> DataFrame:
@@ -130,7 +138,8 @@ def _contacts(eps: float, probes: pa.Table, cores: pa.Table) -> pa.Table:
         nearest[rows], squares[rows] = block.argmin(axis=1), block.min(axis=1)
         probe, core = np.nonzero((block <= eps * eps) & is_core[rows, None] & (own[rows, None] > theirs))
         a, b = label_components(np.append(a, own[rows][probe]), np.append(b, theirs[core]))
-    borders = pa.table({"a": probes["id"], "b": theirs[nearest], "square": squares, "neighbour": cores["id"].take(nearest)})
+    neighbours = cores["id"].take(nearest)
+    borders = pa.table({"a": probes["id"], "b": theirs[nearest], "square": squares, "neighbour": neighbours})
     links = pa.table({"a": a, "b": b})
     return pa.concat_tables([borders.filter(~is_core & (squares <= eps * eps)), links], promote_options="default")
 
@@ -174,12 +183,16 @@ def _search(
             found.append(to_lists(pack_ids[np.nonzero(wanted)[1]], wanted.sum(axis=1)))
         return pa.concat_arrays(found)
 
-    payload = ("id", "vector", "component")
-    routed = materialize(probes.select(*payload, packs_in_reach("vector", "home", "offset", "component").alias("packs")))
+    def screened_task(tile_probes: pa.Table, tile_points: pa.Table) -> pa.Table:
+        is_near = may_have_neighbour(to_matrix(tile_probes["vector"]), to_matrix(tile_points["vector"]), eps)
+        return task(tile_probes.filter(is_near), tile_points) if is_near.any() else pa.table({})
+
+    payload, destinations = ("id", "vector", "component"), packs_in_reach("vector", "home", "offset", "component")
+    routed = materialize(probes.select(*payload, destinations.alias("packs")))
     packing = probes.sparkSession.createDataFrame(regions.select(["is_dense", "home"]).append_column("cell", [packs]))
     return cells.compare_in_tiles(
         routed.select(*payload, F.explode("packs").alias("cell")),
         placed.join(F.broadcast(packing), ["is_dense", "home"]).select(*payload, "cell"),
-        task,
+        screened_task,
         schema,
     )

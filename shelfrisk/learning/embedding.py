@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import Protocol
 
 import numpy as np
@@ -115,7 +116,7 @@ class ModelEncoder:
             model = self.load_model()
             for batch in batches:
                 texts = batch.fill_null("").to_pylist()
-                parts = [model(texts[start : start + self.batch_size]) for start in range(0, len(texts), self.batch_size)]
+                parts = [model(list(part)) for part in batched(texts, self.batch_size)]
                 has_text = np.array([[bool(text)] for text in texts])
                 yield to_vectors(unit_rows(np.vstack(parts) * has_text).astype(np.float32))
 

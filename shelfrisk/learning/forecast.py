@@ -38,6 +38,8 @@ _PRIOR_REVIEWS = 15
 _MAX_SAY = 50
 # The penalty that holds the coefficients near 0, in reviews; it fades as the data grows.
 _RIDGE_REVIEWS = 100
+# Prices are squeezed into a bounded feature, which is 0 at this price and for an unknown one.
+_MIDDLE_PRICE = 30
 
 
 def _epoch_ms(moment: datetime) -> int:
@@ -46,14 +48,12 @@ def _epoch_ms(moment: datetime) -> int:
 
 def _listings(products: DataFrame) -> DataFrame:
     """One row per product. The shop's own ratings are left out, as they reflect later reviews."""
-    peers = {"store": F.col("store"), "brand": detail("Brand"), "category": last_category()}
+    groups = {"store": F.col("store"), "brand": detail("Brand"), "category": last_category()}
+    names = {group: F.when(~is_placeholder(value), F.lower(F.trim(value))) for group, value in groups.items()}
     return (
         products.filter(F.isnotnull("parent_asin"))
         .groupBy("parent_asin")
-        .agg(
-            *(F.min(F.when(~is_placeholder(value), F.lower(F.trim(value)))).alias(name) for name, value in peers.items()),
-            F.min(parse_price("price")).alias("price"),
-        )
+        .agg(*(F.min(name).alias(group) for group, name in names.items()), F.min(parse_price("price")).alias("price"))
     )
 
 
@@ -62,8 +62,9 @@ def _records(reviews: DataFrame, cutoff: datetime) -> DataFrame:
     time, counts = F.col("timestamp"), []
     earlier = _epoch_ms(cutoff - _TRAINING_WINDOW)
     for stage, moment in (("then", earlier), ("now", _epoch_ms(cutoff))):
-        weight = F.when(time < moment, F.pow(0.5, (moment - time) / (_HALF_LIFE.total_seconds() * 1000)))
-        counts += [F.sum(weight).alias(f"{stage}_reviews"), F.sum(F.when(is_negative(), weight)).alias(f"{stage}_defects")]
+        weight = F.when(time < moment, F.pow(0.5, (float(moment) - time) / (_HALF_LIFE.total_seconds() * 1000)))
+        counts.append(F.sum(weight).alias(f"{stage}_reviews"))
+        counts.append(F.sum(F.when(is_negative(), weight)).alias(f"{stage}_defects"))
     return (
         reviews.filter(is_rated() & (time < _epoch_ms(cutoff)))
         .groupBy("parent_asin")
@@ -84,11 +85,9 @@ def _with_peer_records(history: DataFrame) -> DataFrame:
     """Add the summed records of the other products in each peer group, as `<stage>_<group>_<count>`."""
     counts = [(stage, count) for stage in ("then", "now") for count in ("reviews", "defects")]
     groups = [F.concat(F.lit(f"{group}:"), group) for group in _PEER_GROUPS]
-    members = history.select(
-        "parent_asin",
-        F.explode(F.array_compact(F.array(*groups))).alias("peers"),
-        *((F.col(f"{stage}_{count}") * _say(F.col(f"{stage}_reviews"))).alias(f"{stage}_{count}") for stage, count in counts),
-    )
+    said = {f"{stage}_{count}": F.col(f"{stage}_{count}") * _say(F.col(f"{stage}_reviews")) for stage, count in counts}
+    group_of_row = F.explode(F.array_compact(F.array(*groups))).alias("peers")
+    members = history.withColumns(said).select("parent_asin", group_of_row, *said)
     sums = [F.sum(f"{stage}_{count}").alias(f"all_{stage}_{count}") for stage, count in counts]
     totals = materialize(members.groupBy("peers").agg(F.count("*").alias("count"), *sums))
     of_others = [
@@ -117,12 +116,15 @@ class RiskForecast:
     coefficients: Mapping[str, float]
 
     def _features(self, stage: str) -> dict[str, Column]:
-        def excess(prefix: str) -> Column:
-            rate = (F.col(f"{prefix}_defects") + _PRIOR_REVIEWS * self.usual) / (F.col(f"{prefix}_reviews") + _PRIOR_REVIEWS)
+        def excess(record: str) -> Column:
+            """By how much the log odds of a smoothed record exceed the usual ones."""
+            defects = F.col(f"{record}_defects") + _PRIOR_REVIEWS * self.usual
+            rate = defects / (F.col(f"{record}_reviews") + _PRIOR_REVIEWS)
             return F.log(rate / (1 - rate)) - math.log(self.usual / (1 - self.usual))
 
-        dearness = F.coalesce(F.col("price") / (F.col("price") + 30) - 0.5, F.lit(0.0))
-        return {"own": excess(stage), **{group: excess(f"{stage}_{group}") for group in _PEER_GROUPS}, "price": dearness}
+        peers = {group: excess(f"{stage}_{group}") for group in _PEER_GROUPS}
+        dearness = F.coalesce(F.col("price") / (F.col("price") + _MIDDLE_PRICE) - 0.5, F.lit(0.0))
+        return {"own": excess(stage), **peers, "price": dearness}
 
     def _log_odds(self, stage: str) -> Column:
         features = self._features(stage)

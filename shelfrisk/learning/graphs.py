@@ -69,7 +69,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _lightest_forest(edges: pa.Table) -> pa.Table:
     """Kruskal's algorithm on a task's edges."""
-    ordered = edges.select(["a", "b", "level"]).sort_by([("level", "ascending"), ("a", "ascending"), ("b", "ascending")])
+    ordered = edges.select(["a", "b", "level"]).sort_by([(name, "ascending") for name in ("level", "a", "b")])
     sets = DisjointSets()
     return ordered.filter([sets.join(a, b) for a, b in zip(ordered["a"].to_pylist(), ordered["b"].to_pylist())])
 

@@ -40,18 +40,29 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The squared Euclidean distance from each row of `left` to each row of `right`."""
-    squares = (-2 * left) @ right.T
-    squares += np.einsum("ij,ij->i", left, left)[:, None]
-    squares += np.einsum("ij,ij->i", right, right)
-    return np.maximum(squares, 0, out=squares)
+    return np.vstack([block for _, block in distance_blocks(left, right)])
 
 
 def distance_blocks(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """`squared_distances` for a few rows of `left` at a time, so that memory stays bounded."""
+    # With the squared lengths as extra columns, one matrix product gives the distances.
+    left_factor = np.column_stack([-2 * left, (left * left).sum(axis=1), np.ones(len(left), left.dtype)])
+    right_factor = np.column_stack([right, np.ones(len(right), right.dtype), (right * right).sum(axis=1)]).T
     step = max(64, _BLOCK_ENTRIES // len(right))
     for start in range(0, len(left), step):
-        rows = slice(start, start + step)
-        yield rows, squared_distances(left[rows], right)
+        squares = left_factor[start : start + step] @ right_factor
+        yield slice(start, start + step), np.maximum(squares, 0, out=squares)
+
+
+def may_have_neighbour(left: np.ndarray, right: np.ndarray, radius: float) -> np.ndarray:
+    """True for each row of `left` with a row of `right` within `radius`, and for a few that just miss one.
+
+    This is a quick look in single precision, with a margin for its rounding.
+    """
+    squared_extent = sum((side * side).sum(axis=1).max() for side in (left, right))
+    margin = 4 * (left.shape[1] + 2) * np.finfo(np.float32).eps * squared_extent
+    blocks = distance_blocks(left.astype(np.float32), right.astype(np.float32))
+    return np.concatenate([block.min(axis=1) for _, block in blocks]) <= radius * radius + margin
 
 
 def nearest_rows(left: np.ndarray, right: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

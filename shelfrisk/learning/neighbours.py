@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrisk.learning.cells import compare_in_tiles, fit_cell_centres
@@ -91,25 +91,28 @@ def cosine_neighbours(
 ) -> DataFrame:
     """The `k` other rows most similar to each row: `rank`, `neighbour_id` and their true cosine `similarity`.
 
-    About `recall` of the true neighbours are found, or more. A zero vector has no direction and takes no part.
+    About `recall` of the true neighbours are found, or more. A zero vector has a similarity of 1 with
+    other zero vectors and of 0 with the rest.
     """
-    to_unit = F.arrow_udf(lambda vectors: to_vectors(unit_rows(to_matrix(vectors)).astype(np.float32)), "array<float>")
-    directed = df.filter((F.array_min(vector_col) != 0) | (F.array_max(vector_col) != 0))
-    cloud = PointCloud.of(directed, id_col, to_unit(vector_col), copies=k + 1)
+
+    @F.arrow_udf("array<float>")
+    def to_unit(vectors: pa.Array) -> pa.Array:
+        units = unit_rows(to_matrix(vectors))
+        # Zero vectors get an axis of their own.
+        return to_vectors(np.column_stack([units, ~units.any(axis=1)]).astype(np.float32))
+
+    cloud = PointCloud.of(df, id_col, to_unit(vector_col), copies=k + 1)
     if not cloud.size:
         return df.sparkSession.createDataFrame([], f"{id_col} bigint, rank int, neighbour_id bigint, similarity double")
-    # Between unit vectors, the cosine is 1 minus half the squared distance.
-    scored = F.transform(
-        F.filter("nearest", lambda other: other["id"] != F.col("id")),
-        lambda other: F.struct((F.pow(other["distance"], 2) / 2 - 1).alias("cost"), other["id"].alias("id")),
-    )
+
+    def score(other: Column) -> Column:
+        # Between unit vectors, the cosine is 1 minus half the squared distance. Single precision gives six places.
+        similarity = F.round(1 - F.pow(other["distance"], 2) / 2, 6)
+        return F.struct((-similarity).alias("cost"), other["id"].alias("neighbour_id"), similarity.alias("similarity"))
+
+    scored = F.transform(F.filter("nearest", lambda other: other["id"] != F.col("id")), score)
     return (
         cloud.to_rows(nearest_points(cloud, k + 1, recall, seed))
-        .select("id", F.posexplode(F.slice(F.sort_array(scored), 1, k)).alias("position", "other"))
-        .select(
-            F.col("id").alias(id_col),
-            (F.col("position") + 1).alias("rank"),
-            F.col("other.id").alias("neighbour_id"),
-            (-F.col("other.cost")).alias("similarity"),
-        )
+        .select("id", F.posexplode(F.slice(F.sort_array(scored), 1, k)))
+        .select(F.col("id").alias(id_col), (F.col("pos") + 1).alias("rank"), "col.neighbour_id", "col.similarity")
     )

@@ -44,7 +44,9 @@ class PointCloud:
         return cls(rows.drop("vector"), points, size, total or 0)
 
     def to_rows(self, results: DataFrame) -> DataFrame:
-        """Every original `id` with the columns that `results` has for the first point of its group."""
+        """Every original `id` with the columns that `results` has for a point with the same vector."""
+        if self.size == self.weight:
+            return results
         firsts = self.points.filter(F.isnotnull("digest"))
         by_digest = firsts.select("id", "digest").join(results, "id").drop("id")
         sizes = firsts.select("digest", F.col("weight").alias("count"))
@@ -63,9 +65,8 @@ def number_clusters(members: DataFrame, min_size: int) -> DataFrame:
 
     Points without a group, and groups lighter than `min_size`, become noise.
     """
-    groups = materialize(
-        members.groupBy("group").agg(F.count("*").alias("count"), F.sum("weight").alias("size"), F.min("id").alias("id"))
-    )
+    figures = F.count("*").alias("count"), F.sum("weight").alias("size"), F.min("id").alias("id")
+    groups = materialize(members.groupBy("group").agg(*figures))
     large = groups.filter(F.isnotnull("group") & (F.col("size") >= min_size)).withColumn("bucket", -F.col("size"))
     ranked = running_total(large, bucket_offsets(large, (), F.lit(1)), (), ["id"], F.lit(1))
     numbers = ranked.select("group", (F.col("running") - 1).alias("cluster"))

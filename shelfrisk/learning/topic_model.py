@@ -26,9 +26,12 @@ TRAINING_TEXTS = 150_000
 
 @dataclass(frozen=True)
 class TopicSettings:
-    """How topics are found."""
+    """How topics are found.
 
-    dimensions: int = 5
+    The reduction is linear, so it needs about as many `dimensions` as there are topics to keep apart.
+    """
+
+    dimensions: int = 20
     min_topic_size: int = 80
     min_samples: int = 10
     seed: int = DEFAULT_SEED
@@ -99,8 +102,8 @@ def assign_topics(df: DataFrame, topics: DataFrame, vector_col: str) -> DataFram
         units = unit_rows(to_matrix(vectors))
         # Rounding lets topics that are equally close tie, whatever the order of summation.
         best = np.concatenate([block.round(12).argmin(axis=1) for _, block in distance_blocks(units, centres)])
-        is_zero = ~units.any(axis=1)
-        columns = [np.where(is_zero, NOISE_TOPIC, ids[best]), pa.array((units * centres[best]).sum(axis=1), mask=is_zero)]
+        is_zero, similarity = ~units.any(axis=1), (units * centres[best]).sum(axis=1)
+        columns = [np.where(is_zero, NOISE_TOPIC, ids[best]), pa.array(similarity, mask=is_zero)]
         return pa.StructArray.from_arrays(columns, ["predicted_topic", "similarity"])
 
     return df.withColumn("_match", most_similar(vector_col)).select(*df.columns, "_match.*")

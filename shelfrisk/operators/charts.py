@@ -62,8 +62,8 @@ def density_curve(df: DataFrame, col: str, points: int = 200) -> DataFrame:
 
     The curve extends three bandwidths beyond the least and the greatest value.
     """
-    counts = value_counts(df, col)
-    value, count = F.col(col), F.col("count")
+    counts = value_counts(df.select(F.col(col).alias("value")), "value")
+    value, count = F.col("value"), F.col("count")
     n, total, low, high = counts.agg(F.sum(count), F.sum(value * count), F.min(value), F.max(value)).first()
     if low == high:
         return df.sparkSession.createDataFrame([], "point int, x double, density double")

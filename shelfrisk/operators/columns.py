@@ -34,7 +34,8 @@ def cast_columns(df: DataFrame, types: Mapping[str, str], strict: bool = False)
 
 def fill_blank(df: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
     """Replace null, empty and all-space text by a default per column; other values stay untrimmed."""
-    return df.withColumns({name: F.when(is_blank(name), fill).otherwise(F.col(name)) for name, fill in defaults.items()})
+    filled = {name: F.when(is_blank(name), default).otherwise(F.col(name)) for name, default in defaults.items()}
+    return df.withColumns(filled)
 
 
 def fill_nulls(df: DataFrame, defaults: Mapping[str, str | int | float | bool]) -> DataFrame:

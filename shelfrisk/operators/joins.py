@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_few(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table of short keys for broadcast if it has few enough rows; else leave the choice to Spark."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,6 +17,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def left_join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left join to a narrow table that is expected to be small: broadcast if it is, and safe for hot keys if not."""
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key, "left")
+    return left_join_skewed(rows, lookup, key)
+
+
 def left_join_skewed(
     rows: DataFrame, lookup: DataFrame, key: str, key_counts: DataFrame | None = None, hot_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:

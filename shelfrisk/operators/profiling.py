@@ -197,8 +197,7 @@ def approximate_distinct(df: DataFrame, cols: Mapping[str, str], by: str) -> Dat
             for name, col in cols.items()
         ),
     )
-    overall = sketches.agg(
-        sum_or_zero("row_count").alias("row_count"), *(F.theta_union_agg(name, _SKETCH_BITS).alias(name) for name in cols)
-    )
+    merged = [F.theta_union_agg(name, _SKETCH_BITS).alias(name) for name in cols]
+    overall = sketches.agg(sum_or_zero("row_count").alias("row_count"), *merged)
     both = union_by_name(sketches, overall, fill_missing=True)
     return both.withColumns({name: F.theta_sketch_estimate(name) for name in cols})

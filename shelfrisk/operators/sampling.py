@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfrisk.functions.nested import fingerprint
 from shelfrisk.operators.duplicates import dedup_rows
-from shelfrisk.operators.joins import broadcast_if_few
+from shelfrisk.operators.joins import MAX_BROADCAST_ROWS, left_join_skewed
 from shelfrisk.operators.ranking import bucket_offsets, running_total
 from shelfrisk.schemas import DEFAULT_SEED
 from shelfrisk.sources.workspace import materialize
@@ -81,13 +81,14 @@ def sample_fraction(df: DataFrame, fraction: float = 0.5, seed: int = DEFAULT_SE
 def sample_n(df: DataFrame, n: int, by: Sequence[str] = (), seed: int = DEFAULT_SEED) -> DataFrame:
     """`n` rows of each group, or all of a smaller group, without replacement and shuffled by `draw_order`.
 
-    The rows are chosen by their digests, so that only the chosen ones are shuffled in full.
+    The rows are chosen by their digests. Unless the sample is huge, only the chosen ones are shuffled in full.
     """
     draws = _bucketed_draws(df, by, seed)
     leading = bucket_offsets(draws, by, F.lit(1)).filter(F.col("before") < n)
     ranked = running_total(draws, leading, by, _DRAW_ORDER, F.lit(1))
     chosen = materialize(ranked.filter(F.col("running") <= n).select("_content", F.col("running").alias("draw_order")))
     candidates = df.withColumn("_content", fingerprint(df.schema.fields))
-    rows = candidates.join(broadcast_if_few(chosen.select("_content")), "_content", "left_semi")
+    if chosen.count() <= MAX_BROADCAST_ROWS:
+        candidates = candidates.join(F.broadcast(chosen), "_content", "left_semi")
     others = [name for name in df.columns if name not in by]
-    return dedup_rows(rows).join(chosen, "_content").select(*by, "draw_order", *others)
+    return left_join_skewed(chosen, dedup_rows(candidates), "_content").select(*by, "draw_order", *others)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrisk.operators.columns import concat_frames
 from shelfrisk.operators.filters import split_by_rating
+from shelfrisk.operators.joins import left_join_lookup
 from shelfrisk.operators.lookups import vote_by_words
 from shelfrisk.operators.reviews import with_final_text
 from shelfrisk.schemas import GENERAL_RISK, NOISE_TOPIC, SAFE_LABEL, SAFE_TOPIC
@@ -36,12 +37,10 @@ def label_topics(
     topic_col: str = "predicted_topic",
     output: str = "risk_category",
 ) -> DataFrame:
-    """Add the `label` that `labels` has for the row's topic, or `default`. Topics may share a label.
-
-    No join strategy is forced: Spark broadcasts the labels after checking their size.
-    """
+    """Add the `label` that `labels` has for the row's topic, or `default`. Topics may share a label."""
     names = labels.select(F.col("topic_id").alias(topic_col), F.col("label").alias("_label"))
-    return df.join(names, topic_col, "left").select(*df.columns, F.coalesce("_label", F.lit(default)).alias(output))
+    labelled = left_join_lookup(df, names, topic_col)
+    return labelled.select(*df.columns, F.coalesce("_label", F.lit(default)).alias(output))
 
 
 def tag_negative_reviews(reviews: DataFrame, assign: TopicAssigner, labels: DataFrame) -> DataFrame:

@@ -1,16 +1,18 @@
-"""Bring raw deliveries in: land them, sort out bad lines and append them to the history."""
+"""Bring raw deliveries in: land them, type them, sort out bad lines and append them to the history."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfrisk import schemas
 from shelfrisk.functions.text import file_category
 from shelfrisk.operators.columns import nans_to_nulls, reorder_columns, union_by_name
-from shelfrisk.plans.result import JobResult, finish, require_paths
+from shelfrisk.plans.result import JobResult, count_in_passing, finish, require_paths
 from shelfrisk.sources.files import write_parquet
-from shelfrisk.sources.json_lines import MALFORMED, OK, parse_reviews
+from shelfrisk.sources.folders import exists
+from shelfrisk.sources.json_lines import MALFORMED, MISTYPED, OK, parse_products, parse_reviews
 from shelfrisk.sources.landing import land_lines, read_landed, read_source_files
 
 
@@ -59,17 +61,44 @@ def land_deliveries(
     return finish("land deliveries", union_by_name(*listings), reviews=review_target, products=product_target)
 
 
+def load_reviews(spark: SparkSession, landing_zone: str, target: str) -> JobResult:
+    """Overwrite `target` with the typed review table of a landing zone, which the other jobs and queries read."""
+    return _store_typed(parse_reviews(_landed(spark, landing_zone)), schemas.REVIEW, target)
+
+
+def load_products(spark: SparkSession, landing_zone: str, target: str) -> JobResult:
+    """Overwrite `target` with the typed catalog of a landing zone, which the other jobs and queries read."""
+    return _store_typed(parse_products(_landed(spark, landing_zone)), schemas.PRODUCT, target)
+
+
+def _landed(spark: SparkSession, landing_zone: str) -> DataFrame:
+    if not exists(spark, landing_zone):
+        raise FileNotFoundError(f"Nothing has been landed at {landing_zone}")
+    return read_landed(spark, landing_zone)
+
+
+def _count_statuses(parsed: DataFrame) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+    return count_in_passing(parsed, **{status: F.col("status") == status for status in (OK, MISTYPED, MALFORMED)})
+
+
+def _store_typed(parsed: DataFrame, schema: StructType, target: str) -> JobResult:
+    """Store one row per complete JSON object and report the lines per status."""
+    counted, counts = _count_statuses(parsed)
+    complete = counted.filter(F.col("status") != MALFORMED).withColumnRenamed("category", "source_category")
+    return finish("typed table", write_parquet(complete.select(*schema.names, "source_category"), target), **counts())
+
+
 def sort_review_lines(lines: DataFrame, target: str) -> JobResult:
     """Parse review lines into `target/outcome=accepted`, and bad ones into `target/outcome=quarantined`.
 
     Quarantined rows keep their raw `line` for repair. Both are written in one pass without a shuffle.
     """
+    parsed, counts = _count_statuses(parse_reviews(lines))
     is_ok = F.col("status") == OK
-    routed = parse_reviews(lines).withColumns(
+    routed = parsed.withColumns(
         {"line": F.when(~is_ok, F.col("line")), "outcome": F.when(is_ok, "accepted").otherwise("quarantined")}
     )
-    stored = write_parquet(routed, target, partition_by=["outcome"])
-    return finish("sort review lines", stored, lines_by_status=dict(stored.groupBy("status").count().collect()))
+    return finish("sort review lines", write_parquet(routed, target, partition_by=["outcome"]), **counts())
 
 
 def delivered_reviews(lines: DataFrame) -> DataFrame:

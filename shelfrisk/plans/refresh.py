@@ -91,16 +91,19 @@ def refresh_risk(
     tag_inputs = f"{topic_inputs}-{'unlabelled' if labels is None else _digest(labels.select('topic_id', 'label'))}"
     stages = _Stages(spark, f"{target}/stages")
 
-    dimension = stages.table("dimension", product_files, lambda: product_dimension(read_products(spark, product_source)))
+    def learn_topics() -> TopicModel:
+        return discover_topics(reviews.filter(F.col("final_text") != ""), "final_text", stop_words, settings=settings)
+
+    def tag_reviews() -> DataFrame:
+        return tag_risk(reviews, model.assigner(), model.labels(labels)).drop("final_text")
+
+    dimension = stages.table(
+        "dimension", product_files, lambda: product_dimension(read_products(spark, product_source))
+    )
     reviews = stages.table("reviews", review_files, lambda: _scoring_columns(read_reviews(spark, review_source)))
     volumes = stages.table("review_kpis", review_files, lambda: review_kpis(reviews))
-    complaints = reviews.filter(F.col("final_text") != "")
-    model = stages.topic_model(
-        "topic_model", topic_inputs, lambda: discover_topics(complaints, "final_text", stop_words, settings=settings)
-    )
-    tagged = stages.table(
-        "tagged_reviews", tag_inputs, lambda: tag_risk(reviews, model.assigner(), model.labels(labels)).drop("final_text")
-    )
+    model = stages.topic_model("topic_model", topic_inputs, learn_topics)
+    tagged = stages.table("tagged_reviews", tag_inputs, tag_reviews)
     risks = stages.table("risk_kpis", tag_inputs, lambda: risk_kpis(reviews, tagged))
     master = stages.table("master", f"{product_files}-{tag_inputs}", lambda: master_table(dimension, volumes, risks))
     published = write_parquet(master, f"{target}/master")

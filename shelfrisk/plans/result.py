@@ -36,7 +36,9 @@ def count_in_passing(df: DataFrame, **conditions: Column) -> tuple[DataFrame, Ca
 
 
 def require_paths(**paths: str | None) -> None:
-    """Raise `ValueError` for missing or empty paths, before anything is read or overwritten."""
+    """Raise `ValueError` if a path is missing or given twice, before anything is read or overwritten."""
     missing = [name for name, path in paths.items() if not path]
     if missing:
         raise ValueError(f"No path given for: {', '.join(missing)}")
+    if len({path.rstrip("/") for path in paths.values()}) < len(paths):
+        raise ValueError(f"These paths must differ: {', '.join(paths)}")

@@ -11,7 +11,7 @@ from shelfrisk.operators.duplicates import duplicated_row_count
 from shelfrisk.operators.risk import actionable, risk_kpis, top_actionable_risks
 from shelfrisk.operators.sampling import sample_fraction
 from shelfrisk.operators.tagging import TopicAssigner, tag_risk
-from shelfrisk.plans.result import JobResult, finish
+from shelfrisk.plans.result import JobResult, count_in_passing, finish
 from shelfrisk.schemas import DEFAULT_SEED
 from shelfrisk.sources.files import write_csv, write_parquet
 from shelfrisk.sources.workspace import materialize
@@ -23,37 +23,42 @@ _TAG_COLUMNS = ("predicted_topic", "risk_category", "is_high_risk")
 
 def store_tagged_reviews(reviews: DataFrame, assign: TopicAssigner, labels: DataFrame, target: str) -> JobResult:
     """Overwrite `target` with the keys, rating and tags of every rated review."""
-    stored = write_parquet(select_existing(tag_risk(reviews, assign, labels), _REVIEW_COLUMNS + _TAG_COLUMNS), target)
+    tagged = select_existing(tag_risk(reviews, assign, labels), _REVIEW_COLUMNS + _TAG_COLUMNS)
     flag = F.col("is_high_risk")
-    negative, positive = stored.agg(F.count_if(flag == 1), F.count_if(flag == 0)).first()
-    return finish("tag reviews", stored, negative_reviews=negative, positive_reviews=positive)
+    counted, counts = count_in_passing(tagged, negative_reviews=flag == 1, positive_reviews=flag == 0)
+    return finish("tag reviews", write_parquet(counted, target), **counts())
 
 
 def export_risk_kpis(reviews: DataFrame, tagged: DataFrame, target: str) -> JobResult:
-    """Overwrite `target` with the risk KPIs as CSV, and make sure that no product comes twice.
+    """Overwrite `target/parquet`, which the master table reads, and `target/csv` with the risk KPIs.
 
-    A repeated key would multiply rows of the master table. Distinct keys also rule out repeated rows.
+    A repeated key would multiply rows of the master table, so it is an error. Distinct keys also rule
+    out repeated rows.
     """
-    stored = write_csv(risk_kpis(reviews, tagged), target)
+    stored = write_parquet(risk_kpis(reviews, tagged), f"{target}/parquet")
     repeated = duplicated_row_count(stored, ["parent_asin"])
     if repeated:
         raise ValueError(f"{repeated} rows of {target} share their parent_asin")
-    return finish("risk KPIs", stored, repeated_products=repeated)
+    return finish("risk KPIs", write_csv(stored, f"{target}/csv"), repeated_products=repeated)
 
 
-def export_sampled_risk_kpis(
+def score_reviews(
     reviews: DataFrame,
     assign: TopicAssigner,
     labels: DataFrame,
-    tagged_target: str,
-    kpi_target: str,
-    fraction: float = 0.5,
+    target: str,
+    fraction: float = 1.0,
     seed: int = DEFAULT_SEED,
 ) -> JobResult:
-    """Tag only a random `fraction` of the reviews, yet export KPIs for every product. Counts are not scaled up."""
+    """Store the tagged reviews in `target/tagged` and export the risk KPIs below `target/kpis`.
+
+    If only a random `fraction` is tagged, every product is still listed, and counts are not scaled up.
+    """
     needed = select_existing(reviews, _REVIEW_COLUMNS + _TEXT_COLUMNS)
     sample = needed if fraction == 1 else materialize(sample_fraction(needed, fraction, seed))
-    return export_risk_kpis(reviews, store_tagged_reviews(sample, assign, labels, tagged_target).table, kpi_target)
+    tagging = store_tagged_reviews(sample, assign, labels, f"{target}/tagged")
+    scoring = export_risk_kpis(reviews, tagging.table, f"{target}/kpis")
+    return JobResult(scoring.table, {**tagging.report, **scoring.report})
 
 
 def report_actionable_risks(kpis: DataFrame, products: DataFrame, k: int = 20) -> JobResult:

@@ -240,7 +240,8 @@ TOP_CATALOG_VALUES_SQL = """
 
 def top_categories_and_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten commonest category entries and feature bullet points."""
-    lists = to_long(_products(spark, data_dir), {name: F.col(name) for name in ("categories", "features")}, "field", "entry")
+    fields = {name: F.col(name) for name in ("categories", "features")}
+    lists = to_long(_products(spark, data_dir), fields, "field", "entry")
     return ranking.top_array_elements(lists, "entry", by=["field"], count_col="occurrences")
 
 

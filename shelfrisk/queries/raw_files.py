@@ -58,7 +58,7 @@ PRODUCT_DIMENSION_JOB_SQL = f"SELECT * EXCLUDE (landed_at, line_id) FROM {shared
 def review_kpi_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the review KPI job on the delivered review lines, as JSON Lines files."""
     folder = scratch_folder(spark, "review_kpis")
-    write_lines(load_table(spark, data_dir, "review_lines"), f"{folder}/raw")
+    write_lines(load_spread(spark, data_dir, "review_lines"), f"{folder}/raw")
     return build_review_kpis(spark, f"{folder}/raw", f"{folder}/kpis").table
 
 
@@ -67,7 +67,8 @@ REVIEW_KPI_JOB_SQL = shared_sql.review_kpis(shared_sql.PARSED_REVIEWS)
 
 def parse_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank review line with its status and the fields that could be read; bad lines are quarantined."""
-    stored = sort_review_lines(load_table(spark, data_dir, "review_lines"), scratch_folder(spark, "review_lines")).table
+    lines = load_spread(spark, data_dir, "review_lines")
+    stored = sort_review_lines(lines, scratch_folder(spark, "review_lines")).table
     return stored.select("line_id", "status", *_REVIEW_VALUES, array_length("images").alias("image_count"))
 
 

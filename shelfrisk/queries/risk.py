@@ -13,9 +13,9 @@ from shelfrisk.plans.master import MasterPaths, rebuild_master
 from shelfrisk.plans.refresh import refresh_risk
 from shelfrisk.plans.risk import (
     export_risk_kpis,
-    export_sampled_risk_kpis,
     forecast_review_risk,
     report_actionable_risks,
+    score_reviews,
     store_tagged_reviews,
 )
 from shelfrisk.plans.topics import train_topic_model
@@ -23,7 +23,7 @@ from shelfrisk.queries import shared_sql
 from shelfrisk.queries.shared_sql import LISTED_DIMENSION, PRODUCTS, REVIEWS
 from shelfrisk.sources.files import write_parquet
 from shelfrisk.sources.landing import write_lines
-from shelfrisk.sources.tables import load_table
+from shelfrisk.sources.tables import load_spread, load_table
 from shelfrisk.sources.workspace import materialize, scratch_folder, unique_name
 
 FORECAST_CUTOFF = datetime(2023, 1, 1, tzinfo=UTC)
@@ -36,18 +36,21 @@ def load_tagging_rules(spark: SparkSession, data_dir: str) -> tuple[TopicAssigne
     return keyword_assigner(load_table(spark, data_dir, "topic_keywords")), load_table(spark, data_dir, "topic_labels")
 
 
-def _risk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    reviews = load_table(spark, data_dir, "reviews")
-    return risk.risk_kpis(reviews, tag_risk(reviews, *load_tagging_rules(spark, data_dir)))
+def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tag_risk(load_spread(spark, data_dir, "reviews"), *load_tagging_rules(spark, data_dir))
 
 
 def _tagged_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tag_negative_reviews(load_table(spark, data_dir, "reviews"), *load_tagging_rules(spark, data_dir))
+    return tag_negative_reviews(load_spread(spark, data_dir, "reviews"), *load_tagging_rules(spark, data_dir))
+
+
+def _risk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.risk_kpis(load_table(spark, data_dir, "reviews"), _tagged(spark, data_dir))
 
 
 def tag_review_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every rated review with a complaint topic, a risk label and a high-risk flag."""
-    reviews = load_table(spark, data_dir, "reviews")
+    reviews = load_spread(spark, data_dir, "reviews")
     return store_tagged_reviews(reviews, *load_tagging_rules(spark, data_dir), scratch_folder(spark, "tagged")).table
 
 
@@ -59,8 +62,7 @@ TAG_REVIEW_RISK_SQL = f"""
 def product_risk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the five risk KPIs of every product that appears in the reviews."""
     reviews = load_table(spark, data_dir, "reviews")
-    tagged = tag_risk(reviews, *load_tagging_rules(spark, data_dir))
-    return export_risk_kpis(reviews, tagged, scratch_folder(spark, "risk_kpis")).table
+    return export_risk_kpis(reviews, _tagged(spark, data_dir), scratch_folder(spark, "risk_kpis")).table
 
 
 PRODUCT_RISK_KPIS_SQL = shared_sql.risk_kpis(REVIEWS)
@@ -69,8 +71,7 @@ PRODUCT_RISK_KPIS_SQL = shared_sql.risk_kpis(REVIEWS)
 def half_sample_risk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk KPIs of every reviewed product, from a random half of the reviews."""
     reviews, folder = load_table(spark, data_dir, "reviews"), scratch_folder(spark, "sampled_risk")
-    assign, labels = load_tagging_rules(spark, data_dir)
-    return export_sampled_risk_kpis(reviews, assign, labels, f"{folder}/tagged", f"{folder}/kpis").table
+    return score_reviews(reviews, *load_tagging_rules(spark, data_dir), folder, fraction=0.5).table
 
 
 def learned_risk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +82,7 @@ def learned_risk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews, folder = load_table(spark, data_dir, "reviews"), scratch_folder(spark, "learned_risk")
     train_topic_model(reviews, load_table(spark, data_dir, "stop_words"), f"{folder}/model")
     model = load_topic_model(spark, f"{folder}/model")
-    targets = f"{folder}/tagged", f"{folder}/kpis"
-    return export_sampled_risk_kpis(reviews, model.assigner(), model.labels(), *targets).table
+    return score_reviews(reviews, model.assigner(), model.labels(), folder, fraction=0.5).table
 
 
 def master_table_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ MASTER_TABLE_REBUILD_SQL = f"""
 def full_risk_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain on the delivered lines, from raw files through topic discovery to the master table."""
     folder = scratch_folder(spark, "risk_refresh")
-    write_lines(load_table(spark, data_dir, "review_lines"), f"{folder}/review")
+    write_lines(load_spread(spark, data_dir, "review_lines"), f"{folder}/review")
     write_lines(load_table(spark, data_dir, "product_lines"), f"{folder}/meta")
     stop_words = load_table(spark, data_dir, "stop_words")
     return refresh_risk(spark, f"{folder}/review", f"{folder}/meta", f"{folder}/output", stop_words).table

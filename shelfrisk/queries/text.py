@@ -51,7 +51,7 @@ def _language_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curate_final_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every review with one normalised text, as topic training and risk tagging read it."""
-    return store_curated_reviews(load_table(spark, data_dir, "reviews"), scratch_folder(spark, "curated")).table
+    return store_curated_reviews(load_spread(spark, data_dir, "reviews"), scratch_folder(spark, "curated")).table
 
 
 CURATE_FINAL_TEXT_SQL = f"""

@@ -78,7 +78,9 @@ def topic_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.topic_distribution(_complaints(spark, data_dir)).withColumnRenamed("size", "complaint_count")
 
 
-TOPIC_DISTRIBUTION_SQL = "SELECT topic_id, count(*) AS complaint_count FROM complaints WHERE topic_id <> -1 GROUP BY ALL"
+TOPIC_DISTRIBUTION_SQL = """
+    SELECT topic_id, count(*) AS complaint_count FROM complaints WHERE topic_id <> -1 GROUP BY ALL
+"""
 
 
 def topic_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,13 @@
-"""Register stored data under names that SQL can query."""
+"""Register stored data under names that SQL can query.
+
+Locations are qualified first, because the catalog would look for a relative one in its warehouse folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfrisk.sources.folders import qualified_path
+
 
 def create_external_table(spark: SparkSession, name: str, schema: StructType | str, path: str) -> DataFrame:
     """Register a Parquet folder as a table unless the name is taken, and return the table's current rows.
@@ -13,7 +18,7 @@ def create_external_table(spark: SparkSession, name: str, schema: StructType | s
         spark.catalog.refreshTable(name)
     else:
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        spark.catalog.createTable(name, path=path, source="parquet", schema=columns)
+        spark.catalog.createTable(name, path=qualified_path(spark, path), source="parquet", schema=columns)
     return spark.table(name)
 
 
@@ -24,7 +29,8 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 def create_table_as(df: DataFrame, name: str, path: str) -> DataFrame:
     """Store `df` as a Snappy Parquet table that replaces whatever is at `path`, and return the table."""
-    df.write.mode("overwrite").format("parquet").options(path=path, compression="snappy").saveAsTable(name)
+    location = qualified_path(df.sparkSession, path)
+    df.write.mode("overwrite").format("parquet").options(path=location, compression="snappy").saveAsTable(name)
     return df.sparkSession.table(name)
 
 

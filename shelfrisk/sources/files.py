@@ -7,14 +7,18 @@ from typing import Literal
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from shelfrisk.sources.folders import is_file
+
 FileFormat = Literal["parquet", "json", "csv"]
 
 CORRUPT_RECORD = "_corrupt_record"
+MAX_BATCH_BYTES = 256 * 2**30
 
 # RFC 4180 quoting, with nothing trimmed or rewritten, so that every text survives a round trip.
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -28,6 +32,19 @@ def read_parquet(spark: SparkSession, path: str, cols: Sequence[str] | None = No
     return table if cols is None else table.select(*cols)
 
 
+def stream_parquet(spark: SparkSession, path: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """Read a Parquet file or folder as a stream, including the files that are added later.
+
+    A backlog is worked off in batches of about `max_batch_bytes`, so a failure costs one batch at most.
+    """
+    reader = spark.readStream.schema(read_parquet(spark, path).schema).option("maxBytesPerTrigger", max_batch_bytes)
+    if not is_file(spark, path):
+        return reader.parquet(path)
+    # A stream's path must be a folder or a pattern.
+    folder, separator, name = path.rpartition("/")
+    return reader.parquet(f"{folder}{separator}{{{name}}}")
+
+
 def read_jsonl(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Scan well-formed JSON Lines, failing on a bad line. Without a schema, an extra scan infers one."""
     return spark.read.json(path, schema=schema, mode="FAILFAST")

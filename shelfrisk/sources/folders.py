@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to `path` ran to its end."""
     return exists(spark, f"{path}/{_SUCCESS_MARKER}")
@@ -30,6 +36,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme, host and root of its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """`path` from the root of its file system, without scheme and host."""
     file_system, location = _locate(spark, path)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrisk.functions.text import file_category
@@ -15,6 +15,12 @@ _TEXT_OPTIONS = {"lineSep": "\n", "ignoreCorruptFiles": False, "ignoreMissingFil
 _LANDED_COLUMNS = "line string, category string, source_file string"
 
 
+def _file_path() -> Column:
+    """The path of the file that a row was read from, without scheme, host and URI escapes."""
+    uri_path = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(?://[^/]*)?", "")
+    return F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
+
+
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
     """Every `line` of a text file, or of all files below a folder such as a landing zone."""
     return spark.read.options(**_TEXT_OPTIONS, recursiveFileLookup=True).text(source).toDF("line")
@@ -34,9 +40,7 @@ def read_source_files(spark: SparkSession, root: str, names: Sequence[str]) -> D
     if missing:
         raise FileNotFoundError(f"Missing under {root}: {', '.join(missing)}")
     text = spark.read.options(**_TEXT_OPTIONS).text([f"{root}/{name}" for name in dict.fromkeys(names)])
-    uri_path = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(?://[^/]*)?", "")
-    file_path = F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
-    name = F.substr(file_path, F.lit(len(absolute_path(spark, root).rstrip("/")) + 2))
+    name = F.substr(_file_path(), F.lit(len(absolute_path(spark, root).rstrip("/")) + 2))
     return text.select(name.alias("source_file"), F.col("value").alias("line"))
 
 

@@ -1,7 +1,8 @@
 """Read a Parquet dataset whose files disagree about the type of a column."""
 
+import re
 from collections.abc import Mapping
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 import pandas as pd
 import pyarrow.fs
@@ -24,6 +25,11 @@ def _column_types(uri: str) -> str:
     return ", ".join(f"{field.name}: {field.type}" for field in schema)
 
 
+def _literal_path(uri: str) -> str:
+    """Spark lists files as URIs, but takes paths unencoded and as patterns."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+
+
 def read_parquet_unified(spark: SparkSession, path: str, casts: Mapping[str, str]) -> DataFrame:
     """Read the folder at `path` as one table in which the columns of `casts` have the given types.
 
@@ -40,5 +46,6 @@ def read_parquet_unified(spark: SparkSession, path: str, casts: Mapping[str, str
 
     listing = spark.createDataFrame(pd.DataFrame({"uri": files}))
     kinds = listing.select("uri", F.xxhash64(column_types("uri")).alias("kind")).toPandas()
-    scans = [spark.read.option("basePath", path).parquet(*group["uri"]) for _, group in kinds.groupby("kind")]
+    paths_by_kind = kinds["uri"].map(_literal_path).groupby(kinds["kind"])
+    scans = [spark.read.option("basePath", path).parquet(*paths) for _, paths in paths_by_kind]
     return union_by_name(*(cast_columns(scan, casts, strict=True) for scan in scans), fill_missing=True)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrisk.sources.files import read_parquet
+from shelfrisk.sources.files import read_parquet, stream_parquet
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,10 +20,6 @@ def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.repartition(cores) if 2 * table.rdd.getNumPartitions() < cores else table
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream of the files it has and those that are added later."""
-    reader = spark.readStream.schema(load_table(spark, data_dir, name).schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream's path must be a folder or a pattern; as a pattern it may also match a single file.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+    return stream_parquet(spark, f"{data_dir}/{name}.parquet")

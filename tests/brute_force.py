@@ -15,7 +15,7 @@ def distances(vectors: np.ndarray) -> np.ndarray:
 
 def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The cosine similarity of every row of `left` with every row of `right`; 0 for rows of zeros."""
-    left, right = (side / np.maximum(np.linalg.norm(side, axis=1, keepdims=True), 1e-300) for side in (left, right))
+    left, right = (side / np.maximum(np.linalg.norm(side, axis=1, keepdims=True), 1e-30) for side in (left, right))
     return left @ right.T
 
 

@@ -1,13 +1,16 @@
-"""Helpers that compare query results with DuckDB."""
+"""Helpers that compare results with each other and with DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -35,9 +38,9 @@ def table_rows(table: pa.Table) -> list[tuple]:
     return [tuple(_plain(value) for value in row.values()) for row in table.to_pylist()]
 
 
-def rows(df: DataFrame) -> list[tuple]:
-    """The rows of a DataFrame as tuples, in a fixed order."""
-    return sorted(table_rows(df.toArrow()), key=_sort_key)
+def rows(source: DataFrame | Iterable[tuple]) -> list[tuple]:
+    """Rows as tuples, in a fixed order."""
+    return sorted(table_rows(source.toArrow()) if isinstance(source, DataFrame) else source, key=_sort_key)
 
 
 def _same_value(left, right) -> bool:
@@ -48,12 +51,24 @@ def _same_value(left, right) -> bool:
 
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """Both sides hold the same rows, in any order, up to floating-point noise."""
-    left, right = (rows(side) if isinstance(side, DataFrame) else sorted(side, key=_sort_key) for side in (actual, expected))
+    left, right = rows(actual), rows(expected)
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
     for found, wanted in zip(left, right):
         assert len(found) == len(wanted) and all(map(_same_value, found, wanted)), f"{found} instead of {wanted}"
 
 
+def physical_plan(df: DataFrame) -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
+def failing(df: DataFrame) -> DataFrame:
+    """A table whose tasks fail, which stops a write half way."""
+    return df.repartition(2).filter(F.assert_true(F.spark_partition_id() < 0, "stopped on purpose").isNull())
+
+
 def _kind(data_type: pa.DataType) -> str:
     return str(data_type).removeprefix("large_").partition("<")[0].partition("[")[0]
 
