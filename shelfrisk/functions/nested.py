@@ -89,5 +89,6 @@ def fingerprint(fields: Sequence[StructField]) -> Column:
 
 
 def digest(*values: Column | str) -> Column:
-    """128 bits of hash as text. With 64, a few billion different values would already share some digests."""
-    return F.concat_ws("-", *(F.hex(F.xxhash64(F.lit(half), *values)) for half in range(2)))
+    """128 bits of hash. With 64, a few billion different values would already share some digests."""
+    halves = (F.lpad(F.hex(F.xxhash64(F.lit(half), *values)), 16, "0") for half in range(2))
+    return F.unhex(F.concat(*halves))

@@ -1,8 +1,9 @@
 """Split the vector space into cells, and compare vectors cell by cell in tasks of bounded size.
 
-A cell is the region nearest to one of a set of k-means centres. A search sends each *probe* to the
-cells that may hold its neighbours. A crowded cell is cut into tiles, each a task's worth of probes
-and points. Tasks reduce their distances at once, so pairs of vectors are never emitted.
+A cell is the region nearest to one of a bounded set of k-means centres. A search sends each *probe*
+to the cells that may hold its neighbours. Adjacent small cells form a *pack*, so that a probe is sent
+once for all of them. A crowded pack is cut into tiles, each a task's worth of probes and points.
+Tasks reduce their distances at once, so pairs of vectors are never emitted.
 """
 
 import math
@@ -18,15 +19,22 @@ from shelfrisk.learning.points import PointCloud, sample_points
 
 MAX_CELLS = 16_384
 MIN_CELL_POINTS = 500
-TILE_ROWS = 8_192
+# A task compares this many probes with this many points, a block of distances at a time.
+TILE_ROWS = 32_768
+# A task may hold a flag for every pair of this many points.
+SLICE_ROWS = 8_192
 
 _SAMPLE_PER_CELL = 64
 _MAX_SAMPLE = 131_072
 _KMEANS_STEPS = 6
+_TILE = ("pack", "probe_slice", "point_slice")
 
 
 def fit_cell_centres(cloud: PointCloud, seed: int) -> np.ndarray:
-    """About as many centres as there are points per cell, fitted on a sample of bounded size."""
+    """About as many centres as there are points per cell, fitted on a sample of bounded size.
+
+    Centres with similar numbers lie close together, so a run of cells is a compact region.
+    """
     count = max(1, min(math.isqrt(cloud.size), cloud.size // MIN_CELL_POINTS, MAX_CELLS))
     sample_size = min(count * _SAMPLE_PER_CELL, _MAX_SAMPLE)
     sample = to_matrix(sample_points(cloud.points, cloud.size, sample_size, seed)["vector"])
@@ -36,38 +44,57 @@ def fit_cell_centres(cloud: PointCloud, seed: int) -> np.ndarray:
         sizes, sums = np.bincount(cells, minlength=count), np.zeros_like(centres)
         np.add.at(sums, cells, sample)
         centres[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
-    return centres
+    return _order_by_halving(centres)
+
+
+def _order_by_halving(centres: np.ndarray) -> np.ndarray:
+    """Split the centres at their mean along the direction in which they spread most, and each side again."""
+    centred = centres - centres.mean(axis=0)
+    is_beyond = centred @ np.linalg.svd(centred, full_matrices=False).Vh[0] > 0
+    if is_beyond.all() or not is_beyond.any():
+        return centres
+    return np.vstack([_order_by_halving(centres[side]) for side in (~is_beyond, is_beyond)])
+
+
+def rows_per_pack(points: DataFrame, size: int) -> int:
+    """How many of `size` points to pack into one task: a full tile, unless that would leave cores idle."""
+    return min(TILE_ROWS, math.ceil(size / (2 * points.sparkSession.sparkContext.defaultParallelism)))
 
 
-def _slice_counts(df: DataFrame, name: str) -> DataFrame:
-    return df.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(name))
+def _slice_counts(df: DataFrame, key: str, rows: int, name: str) -> DataFrame:
+    return df.groupBy(key).agg(F.ceil(F.count("*") / rows).alias(name))
 
 
-def _own_slice(slices: str) -> Column:
-    return F.pmod(F.xxhash64("id", "cell"), F.col(slices))
+def _own_slice(key: str, slices: str) -> Column:
+    return F.pmod(F.xxhash64("id", key), F.col(slices))
 
 
 def apply_in_slices(points: DataFrame, task: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Run `task` on the points of each `cell`, or on random slices of a crowded one."""
-    sliced = points.join(F.broadcast(_slice_counts(points, "slices")), "cell").withColumn("slice", _own_slice("slices"))
+    counts = F.broadcast(_slice_counts(points, "cell", SLICE_ROWS, "slices"))
+    sliced = points.join(counts, "cell").withColumn("slice", _own_slice("cell", "slices"))
     return sliced.groupBy("cell", "slice").applyInArrow(lambda members: task(members.sort_by("id")), schema)
 
 
 def compare_in_tiles(
     probes: DataFrame, points: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Run `task` on tiles such that each probe meets each point of the same `cell` exactly once.
+    """Run `task` on tiles such that each probe meets each point of the same `pack` exactly once.
 
     Both inputs are read twice, so they should be stored.
     """
-    grid = F.broadcast(_slice_counts(probes, "probe_slices").join(_slice_counts(points, "point_slices"), "cell"))
+    probe_counts = _slice_counts(probes, "pack", TILE_ROWS, "probe_slices")
+    grid = F.broadcast(probe_counts.join(_slice_counts(points, "pack", TILE_ROWS, "point_slices"), "pack"))
+    # A tile costs far more per byte than Spark assumes, so it must not merge the partitions.
+    spark = points.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * spark.sparkContext.defaultParallelism)
 
     def tiled(df: DataFrame, own: str, other: str):
         every_other_slice = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
-        placed = df.join(grid, "cell").withColumn(own, _own_slice(f"{own}s")).withColumn(other, every_other_slice)
+        placed = df.join(grid, "pack").withColumns({own: _own_slice("pack", f"{own}s"), other: every_other_slice})
         # Aliases make the columns of the two sides distinct even if both come from one table.
         own_columns = placed.select(*(F.col(name).alias(name) for name in (*df.columns, own, other)))
-        return own_columns.groupBy("cell", "probe_slice", "point_slice")
+        return own_columns.repartition(partitions, *_TILE).groupBy(*_TILE)
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         return task(left, right.sort_by("id")) if left.num_rows and right.num_rows else pa.table({})

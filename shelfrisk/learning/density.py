@@ -155,7 +155,7 @@ def _search(
     """Let each probe meet every point within `eps`; a probe with a component, only those with a lower one.
 
     A cell's core points and its other points are separate *regions*, as the former lie much closer to
-    the centre. Small regions are packed together, so that a probe is sent once for all of them.
+    the centre.
     """
     placed = points.withColumn("is_dense", F.isnotnull("component"))
     regions = (
@@ -166,7 +166,8 @@ def _search(
     )
     if not regions.num_rows:
         return probes.sparkSession.createDataFrame([], schema)
-    packs = np.cumsum(regions["size"].to_numpy()) // cells.TILE_ROWS
+    ends = np.cumsum(regions["size"].to_numpy())
+    packs = ends // cells.rows_per_pack(points, ends[-1])
     pack_ids, pack_starts = np.unique(packs, return_index=True)
     region_centres, radii = centres[regions["home"].to_numpy()], regions["radius"].to_numpy()
     lowest, reach = regions["lowest"].fill_null(0).to_numpy(), eps + _ROUNDING_SLACK
@@ -189,10 +190,10 @@ def _search(
 
     payload, destinations = ("id", "vector", "component"), packs_in_reach("vector", "home", "offset", "component")
     routed = materialize(probes.select(*payload, destinations.alias("packs")))
-    packing = probes.sparkSession.createDataFrame(regions.select(["is_dense", "home"]).append_column("cell", [packs]))
+    packing = probes.sparkSession.createDataFrame(regions.select(["is_dense", "home"]).append_column("pack", [packs]))
     return cells.compare_in_tiles(
-        routed.select(*payload, F.explode("packs").alias("cell")),
-        placed.join(F.broadcast(packing), ["is_dense", "home"]).select(*payload, "cell"),
+        routed.select(*payload, F.explode("packs").alias("pack")),
+        placed.join(F.broadcast(packing), ["is_dense", "home"]).select(*payload, "pack"),
         screened_task,
         schema,
     )

@@ -31,7 +31,6 @@ LANDMARKS = 2_048
 MAX_FRAGMENTS = 50_000
 
 _GRAPH_NEIGHBOURS = 16
-_GRAPH_RECALL = 0.97
 # Equal vectors are at distance 0, which would make their density infinite.
 _LOWEST_LEVEL = 1e-9
 # Points of one tree node are summed together if their levels differ by less than this factor.
@@ -45,12 +44,14 @@ def hierarchical_cluster(
     min_cluster_size: int = 80,
     min_samples: int = 10,
     seed: int = DEFAULT_SEED,
+    recall: float | None = None,
 ) -> DataFrame:
     """Each row's `cluster`, numbered by descending size, or -1 for noise.
 
     A point's core distance is that to its `min_samples`-th nearest point, itself included. The most
     stable clusters are kept, and never the whole table as one. Beyond `MAX_FRAGMENTS` times
     `min_cluster_size` rows, a cluster with less than 1 / `MAX_FRAGMENTS` of them may go unnoticed.
+    A `recall` widens the neighbour search, which is slower and mainly matters for scattered points.
     """
     neighbours = max(_GRAPH_NEIGHBOURS, min_samples)
     cloud = PointCloud.of(df, id_col, F.col(vector_col), copies=neighbours)
@@ -59,7 +60,7 @@ def hierarchical_cluster(
         return no_clusters
 
     core_distance = F.greatest(F.get("nearest.distance", min_samples - 1).cast("double"), F.lit(_LOWEST_LEVEL))
-    lists = nearest_points(cloud, neighbours, _GRAPH_RECALL, seed)
+    lists = nearest_points(cloud, neighbours, seed, recall)
     points = materialize(cloud.points.drop("digest").join(lists, "id").withColumn("level", core_distance))
     edges = materialize(_neighbour_edges(points).unionByName(_landmark_edges(points, cloud.size, seed)))
     fragment_size = max(min_cluster_size, math.ceil(cloud.weight / MAX_FRAGMENTS))

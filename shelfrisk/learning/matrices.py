@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Distances are computed for as many rows at a time as fill a matrix of this many entries.
-_BLOCK_ENTRIES = 1 << 20
+_BLOCK_ENTRIES = 1 << 18
+_SCREENED_COORDINATES = 22
+_SCREENED_ROWS = 1 << 10
 
 MAX_COLLECTED_ENTRIES = 1 << 23
 _SLICE_ENTRIES = 1 << 13
@@ -55,14 +57,20 @@ def distance_blocks(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice
 
 
 def may_have_neighbour(left: np.ndarray, right: np.ndarray, radius: float) -> np.ndarray:
-    """True for each row of `left` with a row of `right` within `radius`, and for a few that just miss one.
+    """True for each row of `left` with a row of `right` within `radius`, and for some rows without one.
 
-    This is a quick look in single precision, with a margin for its rounding.
+    This quick look uses only the first coordinates, which cannot be further apart than the whole
+    vectors, and single precision with a margin for its rounding.
     """
+    left, right = (side[:, :_SCREENED_COORDINATES].astype(np.float32) for side in (left, right))
     squared_extent = sum((side * side).sum(axis=1).max() for side in (left, right))
-    margin = 4 * (left.shape[1] + 2) * np.finfo(np.float32).eps * squared_extent
-    blocks = distance_blocks(left.astype(np.float32), right.astype(np.float32))
-    return np.concatenate([block.min(axis=1) for _, block in blocks]) <= radius * radius + margin
+    limit = radius * radius + 4 * (left.shape[1] + 2) * np.finfo(np.float32).eps * squared_extent
+    is_near = np.zeros(len(left), bool)
+    for start in range(0, len(right), _SCREENED_ROWS):
+        undecided = np.flatnonzero(~is_near)
+        for rows, squares in distance_blocks(left[undecided], right[start : start + _SCREENED_ROWS]):
+            is_near[undecided[rows]] = squares.min(axis=1) <= limit
+    return is_near
 
 
 def nearest_rows(left: np.ndarray, right: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,14 +7,24 @@ share of them.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrisk.learning.cells import compare_in_tiles, fit_cell_centres
-from shelfrisk.learning.matrices import nearest_rows, squared_distances, to_lists, to_matrix, to_vectors, unit_rows
+from shelfrisk.learning.cells import compare_in_tiles, fit_cell_centres, rows_per_pack
+from shelfrisk.learning.matrices import (
+    distance_blocks,
+    nearest_rows,
+    squared_distances,
+    to_lists,
+    to_matrix,
+    to_vectors,
+    unit_rows,
+)
 from shelfrisk.learning.points import PointCloud, sample_points
 from shelfrisk.operators.ranking import top_k
 from shelfrisk.schemas import DEFAULT_SEED
@@ -35,12 +45,10 @@ class _Reach:
         cells, distances = nearest_rows(vectors, centres, max(self.cells, _CELLS_ALWAYS_VISITED))
         visited = distances <= self.stretch * distances[:, :1]
         visited[:, :_CELLS_ALWAYS_VISITED] = True
-        return to_lists(cells[visited], visited.sum(axis=1))
+        return to_lists(cells[visited].astype(np.int32), visited.sum(axis=1))
 
 
 def _measure_reach(cloud: PointCloud, centres: np.ndarray, k: int, recall: float, seed: int) -> _Reach:
-    if len(centres) <= _CELLS_ALWAYS_VISITED:
-        return _Reach(len(centres), 1.0)
     trials = to_matrix(sample_points(cloud.points, cloud.size, _TRIAL_PROBES, seed + 1)["vector"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,29 +65,64 @@ def _measure_reach(cloud: PointCloud, centres: np.ndarray, k: int, recall: float
     trial, cell = truth["trial"].to_numpy(), truth["cell"].to_numpy()
     ranks = to_centres.argsort(axis=1).argsort(axis=1)[trial, cell] + 1
     stretches = to_centres[trial, cell] / np.maximum(to_centres.min(axis=1)[trial], 1e-12)
-    # Each of the two limits may lose half of the neighbours that can be spared.
-    covered = (1 + recall) / 2
-    return _Reach(int(np.ceil(np.quantile(ranks, covered))), float(np.quantile(stretches, covered)))
+    # The stretch may lose a quarter of the neighbours that can be spared, and the number of cells the rest.
+    stretch = float(np.quantile(stretches, 1 - (1 - recall) / 4))
+    ranks[(stretches > stretch) & (ranks > _CELLS_ALWAYS_VISITED)] = len(centres)
+    return _Reach(int(np.ceil(np.quantile(ranks, recall))), stretch)
 
 
-def nearest_points(cloud: PointCloud, k: int, recall: float, seed: int) -> DataFrame:
-    """For each point's `id`, its `nearest` k points as (`distance`, `id`), nearest first. It is one of them itself."""
+def _improve(best: np.ndarray, squares: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Merge a block of squared distances to the points at `positions` into each row's sorted `best` candidates.
+
+    A candidate is square + 1j * position, as NumPy sorts complex numbers by one part and then the other.
+    Most distances exceed the row's worst candidate and are dropped without being sorted.
+    """
+    k = best.shape[1]
+    is_close = squares <= best[:, -1:].real
+    crowded = np.count_nonzero(is_close, axis=1) > k
+    if crowded.any():
+        is_close[crowded] = squares[crowded] <= np.partition(squares[crowded], k - 1, axis=1)[:, k - 1 : k]
+    rows, columns = np.divmod(np.flatnonzero(is_close), len(positions))
+    slots = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    fresh = np.full((len(best), slots.max(initial=0) + 1), np.inf, best.dtype)
+    fresh[rows, slots] = squares[rows, columns] + 1j * positions[columns]
+    return np.sort(np.hstack([best, fresh]), axis=1, kind="stable")[:, :k]
+
+
+def _search_tile(k: int, probes: pa.Table, points: pa.Table) -> pa.Table:
+    """Each probe's up to `k` nearest among the points whose `home` is one of its `cells`."""
+    queries, vectors, homes = to_matrix(probes["vector"]), to_matrix(points["vector"]), points["home"].to_numpy()
+    visitors, visited = pc.list_parent_indices(probes["cells"]).to_numpy(), pc.list_flatten(probes["cells"]).to_numpy()
+    best = np.full((len(queries), k), np.inf, np.complex64)
+    for cell in np.unique(homes):
+        guests, members = visitors[visited == cell], np.flatnonzero(homes == cell)
+        for rows, squares in distance_blocks(queries[guests], vectors[members]):
+            # Single precision drops the rounding noise that would keep equal distances from tying.
+            best[guests[rows]] = _improve(best[guests[rows]], squares.astype(np.float32), members)
+    is_found = np.isfinite(best)
+    distances, ids = np.sqrt(best[is_found].real), points["id"].to_numpy()[best[is_found].imag.astype(np.int64)]
+    found = pa.StructArray.from_arrays([distances, ids], ["distance", "id"])
+    return pa.table({"id": probes["id"], "nearest": to_lists(found, is_found.sum(axis=1))})
+
+
+def nearest_points(cloud: PointCloud, k: int, seed: int, recall: float | None = None) -> DataFrame:
+    """For each point's `id`, its `nearest` k points as (`distance`, `id`), nearest first. It is one of them itself.
+
+    Without a `recall` only the few nearest cells are visited. That finds neighbours which are almost
+    as near as the true ones, but in sparse regions often not the same.
+    """
     centres = fit_cell_centres(cloud, seed)
-    reach = _measure_reach(cloud, centres, k, recall, seed)
-    visits = F.arrow_udf(lambda vectors: reach.visits(to_matrix(vectors), centres), "array<bigint>")
+    is_measured = recall is not None and len(centres) > _CELLS_ALWAYS_VISITED
+    reach = _measure_reach(cloud, centres, k, recall, seed) if is_measured else _Reach(_CELLS_ALWAYS_VISITED, 1.0)
+    visits = F.arrow_udf(lambda vectors: reach.visits(to_matrix(vectors), centres), "array<int>")
     routed = materialize(cloud.points.select("id", "vector", visits("vector").alias("cells")))
 
-    def search(probes: pa.Table, points: pa.Table) -> pa.Table:
-        positions, distances = nearest_rows(to_matrix(probes["vector"]), to_matrix(points["vector"]), k)
-        # Single precision drops the rounding noise that would keep equal distances from tying.
-        columns = [distances.ravel().astype(np.float32), points["id"].to_numpy()[positions.ravel()]]
-        found = pa.StructArray.from_arrays(columns, ["distance", "id"])
-        return pa.table({"id": probes["id"], "nearest": to_lists(found, np.full(len(probes), positions.shape[1]))})
-
+    cells_per_pack = max(1, rows_per_pack(cloud.points, cloud.size) * len(centres) // cloud.size)
+    packs = F.transform("cells", lambda cell: F.floor(cell / cells_per_pack))
     per_tile = compare_in_tiles(
-        routed.select("id", "vector", F.explode("cells").alias("cell")),
-        routed.select("id", "vector", F.get("cells", 0).alias("cell")),
-        search,
+        routed.withColumn("pack", F.explode(F.array_distinct(packs))),
+        routed.select("id", "vector", F.get("cells", 0).alias("home"), F.get(packs, 0).alias("pack")),
+        partial(_search_tile, k),
         "id bigint, nearest array<struct<distance: float, id: bigint>>",
     )
     merged = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, k)
@@ -112,7 +155,7 @@ def cosine_neighbours(
 
     scored = F.transform(F.filter("nearest", lambda other: other["id"] != F.col("id")), score)
     return (
-        cloud.to_rows(nearest_points(cloud, k + 1, recall, seed))
+        cloud.to_rows(nearest_points(cloud, k + 1, seed, recall))
         .select("id", F.posexplode(F.slice(F.sort_array(scored), 1, k)))
         .select(F.col("id").alias(id_col), (F.col("pos") + 1).alias("rank"), "col.neighbour_id", "col.similarity")
     )

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrisk.functions.nested import comparable_columns, from_comparable, to_comparable
+from shelfrisk.functions.nested import comparable_columns, fingerprint, from_comparable, to_comparable
 from shelfrisk.functions.numbers import sum_or_zero
 
 
@@ -40,6 +40,12 @@ def dedup_by_keys(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]
     return df.withColumn("_position", position).filter(F.col("_position") == 1).drop("_position")
 
 
+def _count_copies(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The `by` columns and the `copies` of each distinct row. Only a digest of the other columns is shuffled."""
+    content = fingerprint([field for field in df.schema if field.name not in by])
+    return df.groupBy(*by, content.alias("_content")).agg(F.count("*").alias("copies"))
+
+
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that have more than one row.
 
@@ -47,7 +53,7 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     `repeated_versions` counts those that come more than once, and `max_copies` is the most copies of one.
     """
     return (
-        dedup_rows(df, "copies")
+        _count_copies(df, keys)
         .groupBy(*keys)
         .agg(
             F.sum("copies").alias("row_count"),
@@ -64,7 +70,7 @@ def duplicate_stats(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     copies = F.col("copies")
     total, distinct = sum_or_zero(copies), F.count("*")
     return (
-        dedup_rows(df, "copies")
+        _count_copies(df, by)
         .groupBy(*by)
         .agg(
             total.alias("total_rows"),

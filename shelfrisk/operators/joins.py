@@ -10,6 +10,11 @@ MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether a stored table of keys or other short values has few enough rows to be broadcast."""
+    return df.count() <= MAX_BROADCAST_ROWS
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which null keys match each other, as they do in grouping."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -19,7 +24,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def left_join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Left join to a narrow table that is expected to be small: broadcast if it is, and safe for hot keys if not."""
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, "left")
     return left_join_skewed(rows, lookup, key)
 

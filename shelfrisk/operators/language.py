@@ -107,7 +107,7 @@ def model_translator(
         texts = materialize(keyed.groupBy("_text_key", "detected_language", col).count())
         # A model costs far more per byte than Spark assumes when it sizes partitions.
         spread = texts.dropna().repartition(tagged.sparkSession.sparkContext.defaultParallelism, "_text_key")
-        english = materialize(spread.mapInPandas(translate_batches, "_text_key string, _english string"))
+        english = materialize(spread.mapInPandas(translate_batches, "_text_key binary, _english string"))
         translated = left_join_skewed(keyed, english, "_text_key", key_counts=texts).drop("_text_key")
         return union_by_name(filter_language(stored), replace_column(translated, col, "_english"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
+from shelfrisk.functions.nested import digest
 from shelfrisk.operators.columns import compute_once
 from shelfrisk.operators.joins import left_join_skewed
 from shelfrisk.sources.workspace import materialize
@@ -120,7 +121,7 @@ def _look_up_by_join(df: DataFrame, words: Column, dictionary: DataFrame, output
     """Look up each distinct list of words once, and hand the result to all rows that have this list."""
     if df.isStreaming:
         raise ValueError(f"A stream can look words up in a table of at most {MAX_INLINE_WORDS} words")
-    keyed = df.withColumn("_listed", words).withColumn("_list_key", F.md5(F.to_json("_listed")))
+    keyed = df.withColumn("_listed", words).withColumn("_list_key", digest(F.to_json("_listed")))
     lists = materialize(keyed.groupBy("_list_key", "_listed").count())
     occurrences = lists.select("_list_key", F.posexplode("_listed").alias("position", "word"))
     found = (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfrisk.functions.nested import fingerprint
 from shelfrisk.operators.duplicates import dedup_rows
-from shelfrisk.operators.joins import MAX_BROADCAST_ROWS, left_join_skewed
+from shelfrisk.operators.joins import fits_broadcast, left_join_skewed
 from shelfrisk.operators.ranking import bucket_offsets, running_total
 from shelfrisk.schemas import DEFAULT_SEED
 from shelfrisk.sources.workspace import materialize
@@ -88,7 +88,7 @@ def sample_n(df: DataFrame, n: int, by: Sequence[str] = (), seed: int = DEFAULT_
     ranked = running_total(draws, leading, by, _DRAW_ORDER, F.lit(1))
     chosen = materialize(ranked.filter(F.col("running") <= n).select("_content", F.col("running").alias("draw_order")))
     candidates = df.withColumn("_content", fingerprint(df.schema.fields))
-    if chosen.count() <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(chosen):
         candidates = candidates.join(F.broadcast(chosen), "_content", "left_semi")
     others = [name for name in df.columns if name not in by]
     return left_join_skewed(chosen, dedup_rows(candidates), "_content").select(*by, "draw_order", *others)

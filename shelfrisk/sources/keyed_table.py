@@ -1,17 +1,28 @@
 """Upserts on plain Parquet folders."""
 
-import uuid
+import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrisk.operators.duplicates import dedup_by_keys
-from shelfrisk.sources.files import write_parquet
+from shelfrisk.operators.joins import fits_broadcast, join_null_safe
+from shelfrisk.sources.files import read_parquet, write_new
 from shelfrisk.sources.folders import child_names, is_complete
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_FOLDER_NAME = re.compile(r"(\d{10})-since-(\d{10})")
+
+
+class _Version(NamedTuple):
+    """A folder that holds the rows of all writes from number `since` on, up to its own."""
+
+    path: str
+    number: int
+    since: int
 
 
 @dataclass(frozen=True)
@@ -20,8 +31,7 @@ class KeyedTable:
 
     An upsert writes only its own rows, to a new numbered folder, and readers take the latest version
     of each key. A folder counts once its write has finished, so a stopped upsert leaves the table as
-    it was, and repeating an upsert changes nothing. After `max_changes` upserts the current rows are
-    written as a snapshot, and the folders before it are no longer read.
+    it was, and repeating an upsert changes nothing. Beyond `max_folders`, the newest ones are merged.
 
     Among versions of a row, the greatest by the `newest_by` columns wins, then the last one written.
     """
@@ -30,7 +40,7 @@ class KeyedTable:
     path: str
     keys: Sequence[str]
     newest_by: Sequence[str] = ()
-    max_changes: int = 16
+    max_folders: int = 16
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
@@ -41,54 +51,68 @@ class KeyedTable:
         versions = self._current_versions()
         if not versions:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        rows = self.spark.read.parquet(*(f"{version}/rows" for version in versions))
         if only is not None:
-            wanted = only.select(*self.keys).distinct().alias("wanted")
-            same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"wanted.{key}")) for key in self.keys]
-            rows = rows.alias("stored").join(wanted, same_key, "left_semi")
-        if len(versions) > 1:
-            rows = dedup_by_keys(rows, self.keys, [F.desc(name) for name in (*self.newest_by, "_version")])
-        return rows.drop("_version")
+            wanted = only.select(*self.keys).distinct()
+            return self._newest(join_null_safe(self._rows(versions), wanted, self.keys, "left_semi"))
+        return self._resolve(versions)
 
     def ledger(self) -> DataFrame | None:
         """The side table stored with the latest upsert that had one, such as a list of the inputs applied."""
         for version in reversed(self._current_versions()):
-            if is_complete(self.spark, f"{version}/ledger"):
-                return self.spark.read.parquet(f"{version}/ledger")
+            if is_complete(self.spark, f"{version.path}/ledger"):
+                return read_parquet(self.spark, f"{version.path}/ledger")
         return None
 
     def upsert(self, rows: DataFrame, ledger: DataFrame | None = None) -> None:
         """Insert or replace `rows`, which hold each key once. The rows and `ledger` take effect together."""
-        earlier = self._current_versions()
-        self._write_version(_CHANGES if earlier else _SNAPSHOT, rows, ledger)
-        if len(earlier) >= self.max_changes:
-            self.compact()
-
-    def compact(self) -> None:
-        """Write the current rows as a snapshot, which is read without a shuffle."""
-        if len(self._current_versions()) > 1:
-            self._write_version(_SNAPSHOT, self.read(), self.ledger())
+        self._write(rows, ledger)
+        versions = self._current_versions()
+        if len(versions) > self.max_folders:
+            # A folder is rewritten only once the later ones have outgrown it, so small upserts stay cheap.
+            sizes = [self._rows([version]).count() for version in versions]
+            start = next((at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
+            self._write(self._resolve(versions[start:]), self.ledger(), versions[start].since)
 
     def superseded_folders(self) -> list[str]:
-        """Folders from before the latest snapshot, which a retention job may remove."""
+        """Folders that were merged or left unfinished, which a retention job may remove."""
         current = self._current_versions()
-        folders = [f"{self.path}/{name}" for name in child_names(self.spark, self.path)]
-        return [folder for folder in folders if current and folder < current[0]]
-
-    def _current_versions(self) -> list[str]:
-        """The latest finished snapshot and the finished changes after it, oldest first."""
-        versions = []
-        for name in reversed(child_names(self.spark, self.path)):
-            if is_complete(self.spark, f"{self.path}/{name}/rows"):
-                versions.append(f"{self.path}/{name}")
-                if _SNAPSHOT in name:
-                    break
-        return versions[::-1]
-
-    def _write_version(self, kind: str, rows: DataFrame, ledger: DataFrame | None) -> None:
-        prefixes = [name.partition("-")[0] for name in child_names(self.spark, self.path)]
-        number = max((int(prefix) for prefix in prefixes if prefix.isdigit()), default=0) + 1
-        folder = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+        older = [version for version in self._versions() if current and version.number < current[-1].number]
+        return [version.path for version in older if version not in current]
+
+    def _resolve(self, versions: Sequence[_Version]) -> DataFrame:
+        """One row per key. If the changes to the oldest folder are few, its other rows are not shuffled."""
+        oldest = self._rows(versions[:1])
+        if len(versions) == 1:
+            return oldest.drop("_version")
+        changes = self._rows(versions[1:])
+        if not fits_broadcast(changes):
+            return self._newest(oldest.unionByName(changes))
+        changed = F.broadcast(changes.select(*self.keys))
+        touched, untouched = (join_null_safe(oldest, changed, self.keys, how) for how in ("left_semi", "left_anti"))
+        return untouched.drop("_version").unionByName(self._newest(touched.unionByName(changes)))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return dedup_by_keys(rows, self.keys, [F.desc(name) for name in (*self.newest_by, "_version")]).drop("_version")
+
+    def _rows(self, versions: Sequence[_Version]) -> DataFrame:
+        return self.spark.read.parquet(*(f"{version.path}/rows" for version in versions))
+
+    def _versions(self) -> list[_Version]:
+        names = filter(None, map(_FOLDER_NAME.fullmatch, child_names(self.spark, self.path)))
+        return [_Version(f"{self.path}/{name[0]}", int(name[1]), int(name[2])) for name in names]
+
+    def _current_versions(self) -> list[_Version]:
+        """The finished folders that no later one has taken in, oldest first."""
+        current, covered_since = [], math.inf
+        for version in reversed(self._versions()):
+            if version.number < covered_since and is_complete(self.spark, f"{version.path}/rows"):
+                current.insert(0, version)
+                covered_since = version.since
+        return current
+
+    def _write(self, rows: DataFrame, ledger: DataFrame | None, since: int | None = None) -> None:
+        number = max((version.number for version in self._versions()), default=0) + 1
+        folder = f"{self.path}/{number:010d}-since-{since or number:010d}"
         if ledger is not None:
-            write_parquet(ledger, f"{folder}/ledger")
-        write_parquet(rows.withColumn("_version", F.lit(number)), f"{folder}/rows")
+            write_new(ledger, f"{folder}/ledger", "parquet")
+        write_new(rows.withColumn("_version", F.lit(number)), f"{folder}/rows", "parquet")

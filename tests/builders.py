@@ -62,13 +62,6 @@ def write_raw_file(path: Path, records: Iterable[Mapping | str]) -> str:
     return str(path)
 
 
-def data_folder(folder: Path, **tables: DataFrame) -> str:
-    """Store tables the way the ready-made queries expect them."""
-    for name, rows in tables.items():
-        rows.write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
-
-
 def words(spark: SparkSession, *listed: str) -> DataFrame:
     """A table of one `word` column."""
     return table(spark, "word string", [(word,) for word in listed])

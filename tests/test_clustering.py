@@ -17,6 +17,7 @@ def tiny_limits(monkeypatch):
     """Make a thousand points take the paths that billions take: many cells, tiles, steps and partial sums."""
     monkeypatch.setattr(cells, "MIN_CELL_POINTS", 30)
     monkeypatch.setattr(cells, "TILE_ROWS", 40)
+    monkeypatch.setattr(cells, "SLICE_ROWS", 40)
     monkeypatch.setattr(graphs, "TASK_EDGES", 300)
     monkeypatch.setattr(hierarchy, "LANDMARKS", 100)
     monkeypatch.setattr(hierarchy, "MAX_FRAGMENTS", 40)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from shelfrisk import schemas
+from shelfrisk.operators import joins
 from shelfrisk.sources import catalog, files, json_lines, workspace
 from shelfrisk.sources.keyed_table import KeyedTable
 from shelfrisk.sources.mixed_parquet import read_parquet_unified
@@ -127,16 +128,25 @@ def versions(spark, *records):
     return table(spark, "key string, day int, value string", records)
 
 
-def test_the_newest_version_of_a_key_wins_before_and_after_compaction(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), ["key"], newest_by=["day"], max_changes=2)
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_the_newest_version_of_a_key_wins(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
+    stored = KeyedTable(spark, str(tmp_path), ["key"], newest_by=["day"])
     assert not stored.exists()
-    stored.upsert(versions(spark, ("a", 2, "new"), (None, 1, "first")))
+    stored.upsert(versions(spark, ("a", 2, "new"), (None, 1, "first"), ("b", 1, "untouched")))
     stored.upsert(versions(spark, ("a", 1, "late"), (None, 1, "second")))
-    assert_rows(stored.read(), [("a", 2, "new"), (None, 1, "second")])
+    assert_rows(stored.read(), [("a", 2, "new"), (None, 1, "second"), ("b", 1, "untouched")])
     assert_rows(stored.read(only=versions(spark, (None, 0, ""))), [(None, 1, "second")])
-    stored.upsert(versions(spark, ("b", 1, "added")))
-    assert len(stored.superseded_folders()) == 3
-    assert_rows(stored.read(), [("a", 2, "new"), (None, 1, "second"), ("b", 1, "added")])
+
+
+def test_merging_spares_a_large_folder_until_the_later_ones_outgrow_it(spark, tmp_path):
+    stored, expected = KeyedTable(spark, str(tmp_path), ["key"], max_folders=2), {}
+    for day, (keys, rewrites_the_first) in enumerate([("abcd", False), ("a", False), ("ae", False), ("fg", True)]):
+        stored.upsert(versions(spark, *((key, day, "") for key in keys)), ledger=spark.range(1) if day == 1 else None)
+        expected |= dict.fromkeys(keys, day)
+        assert_rows(stored.read().drop("value"), expected.items())
+        assert (str(min(tmp_path.iterdir())) in stored.superseded_folders()) == rewrites_the_first
+    assert stored.ledger().count() == 1
 
 
 def test_a_failed_upsert_changes_neither_rows_nor_ledger(spark, tmp_path):
