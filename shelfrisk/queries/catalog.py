@@ -10,7 +10,10 @@ from shelfrisk.sources.workspace import scratch_folder
 
 
 def flatten_product_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the catalog as JSON Lines with the ten main attributes as plain columns, and read it back."""
+    """Export the catalog as JSON Lines with the ten main attributes as plain columns, and read it back.
+
+    Keys match exactly, so `brand` does not fill the column of `Brand`. Blank values stay as they are.
+    """
     return export_flat_catalog(load_table(spark, data_dir, "products"), scratch_folder(spark, "flat_catalog")).table
 
 
@@ -23,7 +26,10 @@ FLATTEN_PRODUCT_DETAILS_SQL = f"""
 
 
 def catalog_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hand the catalog over as CSV and read it back, with blanks, quotes and line breaks intact."""
+    """Hand the catalog over as CSV and read it back, with blanks, quotes and line breaks intact.
+
+    Every column is text, and the features are one per line. Null, the empty string and a space stay apart.
+    """
     return export_catalog_csv(load_table(spark, data_dir, "products"), scratch_folder(spark, "catalog_csv")).table
 
 
@@ -36,7 +42,11 @@ CATALOG_CSV_ROUNDTRIP_SQL = """
 
 
 def enrich_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the CSV hand-over of the catalog, shorten its titles and fill in missing departments."""
+    """Take the CSV hand-over of the catalog, shorten its titles and fill in missing departments.
+
+    Sellers stuff titles with keywords, so reports show a name of at most three words instead. A missing
+    department becomes the commonest one of the listing's category.
+    """
     folder = scratch_folder(spark, "enriched_catalog")
     export_catalog_csv(load_table(spark, data_dir, "products"), f"{folder}/csv")
     lexicon = load_table(spark, data_dir, "word_classes")

@@ -22,7 +22,11 @@ _IDENTICAL_REVIEWS = """(
 
 
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the reviews without repeats and invalid ratings, with their date, length and sentiment."""
+    """Export the reviews without repeats and invalid ratings, with their date, length and sentiment.
+
+    Of the versions that share user, variation and time, the most helpful survives. Ratings are checked only
+    afterwards, so a review whose survivor is off the scale vanishes.
+    """
     exported = export_clean_reviews(load_table(spark, data_dir, "reviews"), scratch_folder(spark, "clean_reviews"))
     return reorder_columns(exported.table.drop("images", "style", "source_category"), REVIEW_KEY)
 
@@ -40,7 +44,10 @@ CLEAN_REVIEWS_SQL = f"""
 
 
 def review_duplicate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many reviews are exact copies of another, per category."""
+    """How many reviews are exact copies of another, per category.
+
+    Three identical rows are two surplus rows, which deduplication would remove, and three duplicated rows.
+    """
     return duplicate_stats(load_table(spark, data_dir, "reviews"), ["source_category"])
 
 
@@ -53,7 +60,10 @@ REVIEW_DUPLICATE_STATS_SQL = f"""
 
 
 def repeat_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users who reviewed the same variation more than once, and how often at the very same time."""
+    """Users who reviewed the same variation more than once, and how often at the very same time.
+
+    Rows that share a timestamp point to a faulty delivery, and different times to a real second review.
+    """
     repeats = duplicate_keys(load_table(spark, data_dir, "reviews").select(*REVIEW_KEY), ["user_id", "asin"])
     return repeats.withColumnsRenamed(
         {
@@ -99,15 +109,25 @@ def _sampling_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bernoulli_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review with probability 0.1, repeatably."""
+    """Each review with probability 0.1, repeatably.
+
+    The sample is meant for charts and exploration. Identical rows are drawn separately, and the result does not
+    depend on how the table is ordered or split.
+    """
     return sample_bernoulli(_sampling_frame(spark, data_dir), fraction=0.1)
 
 
 def exact_half_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exactly half of the reviews, repeatably."""
+    """Exactly half of the reviews, repeatably.
+
+    The size is rounded down. Every row has the same chance, identical rows included.
+    """
     return sample_fraction(_sampling_frame(spark, data_dir), fraction=0.5)
 
 
 def risk_training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a shuffled sample of up to 200,000 negative reviews per category, to train a topic model on."""
+    """Store a shuffled sample of up to 200,000 negative reviews per category, to train a topic model on.
+
+    `draw_order` is random, so the first rows of a category are a fair smaller sample.
+    """
     return store_training_sample(load_table(spark, data_dir, "reviews"), scratch_folder(spark, "training_sample")).table

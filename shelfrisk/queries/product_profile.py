@@ -110,7 +110,10 @@ def approx_product_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product keys that are listed more than once, and in how many different versions."""
+    """Product keys that are listed more than once, and in how many different versions.
+
+    Each extra listing is an extra row of the master table. One version means that they are plain copies.
+    """
     repeated = duplicates.duplicate_keys(_products(spark, data_dir), ["parent_asin"])
     return repeated.select("parent_asin", "row_count", "distinct_versions")
 
@@ -276,7 +279,10 @@ DISTINCT_STORES_SQL = "SELECT DISTINCT store FROM products WHERE store IS NOT NU
 
 
 def unpriced_high_rated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Well-rated products that lack a price."""
+    """Well-rated products that lack a price.
+
+    They have four stars or more and a null price. A blank or unreadable price does not qualify.
+    """
     unpriced = filters.unpriced_high_rated(_products(spark, data_dir))
     return unpriced.select("parent_asin", "title", "store", "main_category", "average_rating", "rating_number")
 

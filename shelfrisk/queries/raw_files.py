@@ -31,7 +31,11 @@ _REVIEW_VALUES = (
 
 
 def land_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every delivered line unchanged, in one folder per dataset, and list the files that arrived."""
+    """Land every delivered line unchanged, in one folder per dataset, and list the files that arrived.
+
+    Blank, broken and repeated lines are landed too, so that parsing can be repeated later. The lines and bytes
+    are counted from what is read back, which makes the listing a check of the copy.
+    """
     folder = scratch_folder(spark, "landing")
     reviews, products = (load_table(spark, data_dir, name) for name in _DATASETS.values())
     return land_deliveries(reviews, products, f"{folder}/review", f"{folder}/meta").table
@@ -46,7 +50,11 @@ LAND_RAW_FILES_SQL = r"""
 
 
 def product_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the product dimension job on the delivered product lines, as JSON Lines files."""
+    """Run the product dimension job on the delivered product lines, as JSON Lines files.
+
+    The result has ten flat columns for every non-blank line. A blank brand becomes `Unbranded`, and a blank
+    price, manufacturer or store one space. A broken line stays as a row without values.
+    """
     folder = scratch_folder(spark, "product_dimension")
     write_lines(load_table(spark, data_dir, "product_lines"), f"{folder}/raw")
     return build_product_dimension(spark, f"{folder}/raw", f"{folder}/dimension").table
@@ -56,7 +64,11 @@ PRODUCT_DIMENSION_JOB_SQL = f"SELECT * EXCLUDE (landed_at, line_id) FROM {shared
 
 
 def review_kpi_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the review KPI job on the delivered review lines, as JSON Lines files."""
+    """Run the review KPI job on the delivered review lines, as JSON Lines files.
+
+    The KPIs describe the reviews as they were delivered: repeats and ratings off the scale count, and broken
+    lines count under the null key. Mean and volatility are rounded to two places.
+    """
     folder = scratch_folder(spark, "review_kpis")
     write_lines(load_spread(spark, data_dir, "review_lines"), f"{folder}/raw")
     return build_review_kpis(spark, f"{folder}/raw", f"{folder}/kpis").table
@@ -66,7 +78,11 @@ REVIEW_KPI_JOB_SQL = shared_sql.review_kpis(shared_sql.PARSED_REVIEWS)
 
 
 def parse_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every non-blank review line with its status and the fields that could be read; bad lines are quarantined."""
+    """Every non-blank review line with its status and the fields that could be read; bad lines are quarantined.
+
+    A line is `malformed` unless it is one complete JSON object, and `mistyped` if a field has the wrong type.
+    Both kinds keep their raw text and source file, so that they can be repaired and delivered again.
+    """
     lines = load_spread(spark, data_dir, "review_lines")
     stored = sort_review_lines(lines, scratch_folder(spark, "review_lines")).table
     return stored.select("line_id", "status", *_REVIEW_VALUES, array_length("images").alias("image_count"))
@@ -95,7 +111,11 @@ READ_REVIEW_JSONL_SQL = f"""
 
 
 def parse_product_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The open-ended `details` of the product lines as a long table of attributes."""
+    """The open-ended `details` of the product lines as a long table of attributes.
+
+    Keys that differ only in case stay apart. A value that is an object, such as the sales ranks, gives one row
+    per inner key.
+    """
     return product_attributes(load_table(spark, data_dir, "product_lines"))
 
 
@@ -115,7 +135,10 @@ PARSE_PRODUCT_ATTRIBUTES_SQL = f"""
 
 
 def raw_schema_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which top-level fields the raw files have, with which JSON types and in how many lines."""
+    """Which top-level fields the raw files have, with which JSON types and in how many lines.
+
+    This shows when a supplier adds a field or changes a type, before the typed readers turn it into nulls.
+    """
     lines = [
         load_spread(spark, data_dir, name).select(F.lit(dataset).alias("dataset"), "line")
         for dataset, name in _DATASETS.items()
@@ -138,7 +161,10 @@ RAW_SCHEMA_CENSUS_SQL = f"""
 
 
 def append_review_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review history and the delivered reviews as one stored dataset."""
+    """The review history and the delivered reviews as one stored dataset.
+
+    Nothing is deduplicated, and `origin` tells the two apart. Lines that are no JSON object are left out.
+    """
     history, lines = load_table(spark, data_dir, "reviews"), load_table(spark, data_dir, "review_lines")
     combined = append_deliveries(history, lines, scratch_folder(spark, "combined_reviews")).table
     return combined.select("origin", "source_category", *_REVIEW_VALUES)

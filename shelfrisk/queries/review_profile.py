@@ -39,7 +39,10 @@ REVIEW_PROFILE_REPORT_SQL = f"""
 
 
 def review_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null, NaN and populated values in every review column."""
+    """Null, NaN and populated values in every review column.
+
+    Blank text, the word `null` and empty lists are values; they are not missing.
+    """
     return profiling.missing_profile(_reviews(spark, data_dir))
 
 
@@ -131,7 +134,10 @@ RATING_VERIFIED_PIVOT_SQL = f"""
 
 
 def yearly_review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Review volume and mean rating per category and year."""
+    """Review volume and mean rating per category and year.
+
+    A falling mean is the first sign of falling quality. Years are in UTC, and undated reviews are a group.
+    """
     return distributions.yearly_rating(_reviews(spark, data_dir), ["source_category"])
 
 
@@ -204,14 +210,20 @@ LENGTH_BOX_STATS_SQL = f"""
 
 
 def approx_length_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quartiles of review length per category and rating."""
+    """Estimated quartiles of review length per category and rating.
+
+    Each estimate is a length that occurs, within a ten-thousandth of the wanted rank. One scan is enough.
+    """
     by = ["source_category", "rating"]
     quartiles = approximate_quartiles(_measured_reviews(spark, data_dir), "review_length", by)
     return quartiles.withColumnRenamed("value_count", "review_count")
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated numbers of different users, products and variations per category and overall."""
+    """Estimated numbers of different users, products and variations per category and overall.
+
+    The estimates are within about 1%. The row with a null category is the whole table.
+    """
     counted = {"reviewer_count": "user_id", "product_count": "parent_asin", "variation_count": "asin"}
     estimates = profiling.approximate_distinct(_reviews(spark, data_dir), counted, "source_category")
     return estimates.withColumnRenamed("row_count", "review_count")

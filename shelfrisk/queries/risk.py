@@ -49,7 +49,11 @@ def _risk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_review_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every rated review with a complaint topic, a risk label and a high-risk flag."""
+    """Store every rated review with a complaint topic, a risk label and a high-risk flag.
+
+    Above three stars a review is safe and its text is not read. Otherwise it is a defect, and its topic is the
+    one whose cue words weigh most. Without a cue word or a label it is a `General Risk`.
+    """
     reviews = load_spread(spark, data_dir, "reviews")
     return store_tagged_reviews(reviews, *load_tagging_rules(spark, data_dir), scratch_folder(spark, "tagged")).table
 
@@ -60,7 +64,11 @@ TAG_REVIEW_RISK_SQL = f"""
 
 
 def product_risk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the five risk KPIs of every product that appears in the reviews."""
+    """Export the five risk KPIs of every product that appears in the reviews.
+
+    A product without rated reviews, and the null key, gets zeros and the label `Low Risk / No Defects`. That
+    label also goes to a product whose reviews are all a `General Risk`, whatever its defects.
+    """
     reviews = load_table(spark, data_dir, "reviews")
     return export_risk_kpis(reviews, _tagged(spark, data_dir), scratch_folder(spark, "risk_kpis")).table
 
@@ -69,7 +77,10 @@ PRODUCT_RISK_KPIS_SQL = shared_sql.risk_kpis(REVIEWS)
 
 
 def half_sample_risk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk KPIs of every reviewed product, from a random half of the reviews."""
+    """The risk KPIs of every reviewed product, from a random half of the reviews.
+
+    This halves the cost of tagging. The counts describe the sample and are not scaled up.
+    """
     reviews, folder = load_table(spark, data_dir, "reviews"), scratch_folder(spark, "sampled_risk")
     return score_reviews(reviews, *load_tagging_rules(spark, data_dir), folder, fraction=0.5).table
 
@@ -86,7 +97,10 @@ def learned_risk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def master_table_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the product dimension and both KPI tables, and rebuild the reporting table from them."""
+    """Store the product dimension and both KPI tables, and rebuild the reporting table from them.
+
+    Every listing keeps its row, repeated and null keys too. Its nine KPIs are null if it has no reviews.
+    """
     folder = scratch_folder(spark, "reporting")
     paths = MasterPaths(f"{folder}/dimension", f"{folder}/review_kpis", f"{folder}/risk_kpis", f"{folder}/master")
     write_parquet(product_dimension(load_table(spark, data_dir, "products")), paths.dimension)
@@ -107,7 +121,10 @@ MASTER_TABLE_REBUILD_SQL = f"""
 
 
 def full_risk_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole chain on the delivered lines, from raw files through topic discovery to the master table."""
+    """Run the whole chain on the delivered lines, from raw files through topic discovery to the master table.
+
+    Every stage is stored, and the master table is replaced only after all of them have succeeded.
+    """
     folder = scratch_folder(spark, "risk_refresh")
     write_lines(load_spread(spark, data_dir, "review_lines"), f"{folder}/review")
     write_lines(load_table(spark, data_dir, "product_lines"), f"{folder}/meta")
@@ -116,13 +133,19 @@ def full_risk_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_review_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listed product's chance of a negative review from 2023 on, learned from what was known before."""
+    """Each listed product's chance of a negative review from 2023 on, learned from what was known before.
+
+    A product without reviews is judged by its store, brand, category and price.
+    """
     products, reviews = load_table(spark, data_dir, "products"), load_table(spark, data_dir, "reviews")
     return forecast_review_risk(products, reviews, FORECAST_CUTOFF, scratch_folder(spark, "risk_forecast")).table
 
 
 def top_risk_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 products with the highest smoothed risk among those with defects."""
+    """The 20 products with the highest smoothed risk among those with defects.
+
+    Smoothing keeps a product with one bad review from outranking one with hundreds.
+    """
     return risk.top_risk_products(materialize(_risk_kpis(spark, data_dir)))
 
 
@@ -152,7 +175,10 @@ TOP_ACTIONABLE_RISKS_SQL = f"""
 
 
 def product_complaint_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's most frequent specific complaint, even when most of its reviews are happy."""
+    """Each product's most frequent specific complaint, even when most of its reviews are happy.
+
+    The dominant risk driver of a well-liked product is `Safe/No Risk`, which tells its maker nothing.
+    """
     return risk.complaint_drivers(_tagged_negatives(spark, data_dir))
 
 

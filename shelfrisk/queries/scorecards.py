@@ -19,7 +19,10 @@ def _catalog_and_reviews(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def category_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every category and subcategory, scored by the smoothed share of negative reviews of its products."""
+    """Every category and subcategory, scored by the smoothed share of negative reviews of its products.
+
+    A product counts once for each entry of its category path, however often it is listed.
+    """
     return scorecards.category_risk_scores(*_catalog_and_reviews(spark, data_dir))
 
 
@@ -34,7 +37,10 @@ CATEGORY_RISK_SCORES_SQL = f"""
 
 
 def store_risk_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sellers scored by negative reviews, with the number of years in which they were worse than average."""
+    """Sellers scored by negative reviews, with the number of years in which they were worse than average.
+
+    Comparing each year with the whole shop's separates a seller that is always poor from one bad season.
+    """
     return scorecards.store_risk_scorecard(*_catalog_and_reviews(spark, data_dir))
 
 
@@ -54,7 +60,10 @@ STORE_RISK_SCORECARD_SQL = f"""
 
 
 def lower_risk_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to three products of the same narrow category with a lower risk of negative reviews."""
+    """Up to three products of the same narrow category with a lower risk of negative reviews.
+
+    Only reviewed products take part, and a product without a strictly safer one has no row.
+    """
     return scorecards.lower_risk_alternatives(*_catalog_and_reviews(spark, data_dir))
 
 
@@ -88,7 +97,10 @@ RISK_BY_PRICE_BAND_SQL = f"""
 
 
 def catalog_review_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products that the master table would drop or leave without KPIs, and listed against observed ratings."""
+    """Products that the master table would drop or leave without KPIs, and listed against observed ratings.
+
+    The master table drops `unlisted` products and has no KPIs for `unreviewed` ones.
+    """
     return scorecards.catalog_review_coverage(*_catalog_and_reviews(spark, data_dir))
 
 

@@ -50,7 +50,11 @@ def _language_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curate_final_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every review with one normalised text, as topic training and risk tagging read it."""
+    """Store every review with one normalised text, as topic training and risk tagging read it.
+
+    Title and body are reduced to lower-case words and numbers. Nothing is filtered, and each category has its
+    own folder.
+    """
     return store_curated_reviews(load_spread(spark, data_dir, "reviews"), scratch_folder(spark, "curated")).table
 
 
@@ -60,7 +64,10 @@ CURATE_FINAL_TEXT_SQL = f"""
 
 
 def low_rating_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the cleaned text of all one- to three-star reviews, the corpus for topic discovery."""
+    """Export the cleaned text of all one- to three-star reviews, the corpus for topic discovery.
+
+    Only whole stars count, the title is not used, and reviews that say nothing once cleaned are left out.
+    """
     return export_low_rating_corpus(load_spread(spark, data_dir, "reviews"), scratch_folder(spark, "corpus")).table
 
 
@@ -74,7 +81,10 @@ LOW_RATING_CORPUS_SQL = f"""
 
 
 def language_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews per detected language, including those whose language cannot be told."""
+    """Reviews per detected language, including those whose language cannot be told.
+
+    A review is in the language for which the glossary lists most of its words. Reposts count once.
+    """
     return language.language_distribution(_language_tagged(spark, data_dir))
 
 
@@ -82,7 +92,10 @@ LANGUAGE_DISTRIBUTION_SQL = f"SELECT detected_language, count(*) AS review_count
 
 
 def learn_review_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a language detector from the labelled samples and apply it to every distinct review text."""
+    """Learn a language detector from the labelled samples and apply it to every distinct review text.
+
+    Unlike detection by glossary, this needs no word lists and also recognises unknown words by their spelling.
+    """
     samples, reviews = load_table(spark, data_dir, "language_samples"), load_table(spark, data_dir, "reviews")
     return learn_languages(samples, reviews, scratch_folder(spark, "language_profiles")).table
 
@@ -98,7 +111,11 @@ ENGLISH_REVIEWS_SQL = f"""
 
 
 def prepare_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviews without reposts and blanks: normalised, put into English and freed of stop words."""
+    """The reviews without reposts and blanks: normalised, put into English and freed of stop words.
+
+    A review without any word of the glossary has no language and is dropped; the job reports how many there
+    are.
+    """
     glossary, stop_words = load_table(spark, data_dir, "glossary"), load_table(spark, data_dir, "stop_words")
     prepared = store_prepared_text(_wordings(spark, data_dir), glossary, stop_words, scratch_folder(spark, "prepared"))
     return prepared.table.select(*language.REPOST_KEY, "detected_language", "review_text", "cleaned_review_text")
@@ -128,7 +145,10 @@ PREPARE_REVIEW_TEXT_SQL = f"""
 def machine_translate_reviews(
     spark: SparkSession, data_dir: str, load_model: Callable[[], language.TranslationModel] | None = None
 ) -> DataFrame:
-    """The reviews with their body in English, from the caller's model or else word for word from the glossary."""
+    """The reviews with their body in English, from the caller's model or else word for word from the glossary.
+
+    Only foreign reviews reach the model, and each distinct text only once.
+    """
     glossary, target = load_table(spark, data_dir, "glossary"), scratch_folder(spark, "translated")
     return store_translated_reviews(_wordings(spark, data_dir), glossary, target, load_model).table
 
@@ -159,7 +179,10 @@ TRANSLATION_WORKLIST_SQL = f"""
 
 
 def cleaning_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many reviews are left after each step of review cleaning and of text preparation."""
+    """How many reviews are left after each step of review cleaning and of text preparation.
+
+    A sudden drop at one step shows which rule is eating the data.
+    """
     reviews = load_table(spark, data_dir, "reviews").drop("images", "style", "source_category")
     distinct_wordings = language.with_review_text(language.drop_reposts(reviews.select(*language.REPOST_KEY)))
     tagged = language.detect_language(distinct_wordings, "review_text", load_table(spark, data_dir, "glossary"))
@@ -195,7 +218,10 @@ CLEANING_STAGE_COUNTS_SQL = f"""
 
 
 def review_emotion_tone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The emotional tones in each category's reviews, and how strongly each goes with negative ratings."""
+    """The emotional tones in each category's reviews, and how strongly each goes with negative ratings.
+
+    The tone comes from a short list of English cue words, so foreign reviews are mostly `neutral`.
+    """
     return emotions.emotion_risk(emotions.detect_emotion(load_spread(spark, data_dir, "reviews")))
 
 

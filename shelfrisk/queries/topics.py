@@ -44,7 +44,10 @@ def _stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ngram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pruned vocabulary of words and word pairs in the complaints."""
+    """The pruned vocabulary of words and word pairs in the complaints.
+
+    A term must occur in 15 complaints, and the 50,000 commonest are kept. A pair may bridge a stop word.
+    """
     return terms.ngram_counts(load_spread(spark, data_dir, "complaints"), "final_text", _stop_words(spark, data_dir))
 
 
@@ -52,7 +55,10 @@ NGRAM_VOCABULARY_SQL = _vocabulary(_term_occurrences("complaints"))
 
 
 def topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most distinctive words and word pairs of each hand-given topic."""
+    """The ten most distinctive words and word pairs of each hand-given topic.
+
+    A term weighs more the commoner it is in the topic and the rarer in all topics together.
+    """
     return terms.topic_terms(load_spread(spark, data_dir, "complaints"), "final_text", _stop_words(spark, data_dir))
 
 
@@ -84,7 +90,10 @@ TOPIC_DISTRIBUTION_SQL = """
 
 
 def topic_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 30 largest topics with size, share, label and a name made of their best terms."""
+    """The 30 largest topics with size, share, label and a name made of their best terms.
+
+    This is the list that a person reads to write the topic labels.
+    """
     largest = terms.topic_info(terms.topic_sizes(_complaints(spark, data_dir)))
     named = terms.name_topics(largest, topic_terms(spark, data_dir)).withColumnRenamed("size", "complaint_count")
     return label_topics(named, load_table(spark, data_dir, "topic_labels"), topic_col="topic_id", output="label")
@@ -105,7 +114,10 @@ TOPIC_OVERVIEW_SQL = f"""
 
 
 def one_star_topic_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten topic terms that weigh most in one-star complaints."""
+    """The ten topic terms that weigh most in one-star complaints.
+
+    A term scores its weight in each topic times that topic's one-star complaints. Noise does not count.
+    """
     complaints = _complaints(spark, data_dir)
     words = terms.weighted_topic_words(complaints, topic_terms(spark, data_dir))
     return finish("one-star words", words, one_star_complaints=complaints.filter(F.col("rating") == 1).count()).table
@@ -120,7 +132,10 @@ ONE_STAR_TOPIC_WORDS_SQL = f"""
 
 
 def assign_topics_by_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the mean embedding of each hand-given topic, reload them, and give every complaint the most similar."""
+    """Save the mean embedding of each hand-given topic, reload them, and give every complaint the most similar.
+
+    Similarity is the cosine. Noise has a vector too, so a vague complaint is not forced into a topic.
+    """
     complaints, model_path = _complaints(spark, data_dir), scratch_folder(spark, "topic_vectors")
     write_parquet(topic_vectors(complaints, "embedding"), model_path)
     assigned = assign_topics(complaints, read_parquet(spark, model_path), "embedding")
@@ -147,19 +162,29 @@ ASSIGN_TOPICS_BY_CENTROID_SQL = """
 
 
 def fit_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save a topic model on the complaints' embeddings and texts, and give each complaint its topic."""
+    """Fit and save a topic model on the complaints' embeddings and texts, and give each complaint its topic.
+
+    The number of topics is not given. A topic is a dense cloud of at least 80 complaints, and the rest is
+    noise.
+    """
     model_path = scratch_folder(spark, "topic_model")
     return topics.fit_topic_model(_complaints(spark, data_dir), _stop_words(spark, data_dir), model_path).table
 
 
 def discover_review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find topics in the raw low-rated reviews, from their text alone, and give each of them one."""
+    """Find topics in the raw low-rated reviews, from their text alone, and give each of them one.
+
+    Word vectors and topics are learned from a random 150,000 texts; every review then gets the nearest topic.
+    """
     reviews, model_path = load_spread(spark, data_dir, "reviews"), scratch_folder(spark, "topic_model")
     return topics.discover_review_topics(reviews, _stop_words(spark, data_dir), model_path).table
 
 
 def classify_complaint_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn complaint reasons from the hand-labelled complaints and give a reason to all unread ones."""
+    """Learn complaint reasons from the hand-labelled complaints and give a reason to all unread ones.
+
+    Only the text is used. The job reports its accuracy on labelled complaints that were held out.
+    """
     complaints, labels = load_spread(spark, data_dir, "complaints"), load_table(spark, data_dir, "topic_labels")
     model_path = scratch_folder(spark, "reason_model")
     return topics.classify_complaints(complaints, labels, _stop_words(spark, data_dir), model_path).table

@@ -18,7 +18,10 @@ def embed_complaint_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complaint_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each complaint's 15 most similar complaints."""
+    """Each complaint's 15 most similar complaints.
+
+    The search is approximate and finds about 93% of the true neighbours or more. The similarities are exact.
+    """
     return cosine_neighbours(load_table(spark, data_dir, "complaints"), "complaint_id", "embedding")
 
 
@@ -30,10 +33,16 @@ def reduce_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dense clusters of complaints at a radius of 0.2; the rest is noise."""
+    """Dense clusters of complaints at a radius of 0.2; the rest is noise.
+
+    A core complaint has ten complaints within the radius, and a cluster needs 80 members. The result is exact.
+    """
     return density_cluster(load_table(spark, data_dir, "complaints"), "complaint_id", "embedding", eps=0.2)
 
 
 def hierarchical_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most stable clusters of complaints, whatever their density; the rest is noise."""
+    """The most stable clusters of complaints, whatever their density; the rest is noise.
+
+    No radius has to be chosen. A cluster needs 80 members, and the whole table is never one cluster.
+    """
     return hierarchical_cluster(load_table(spark, data_dir, "complaints"), "complaint_id", "embedding")
