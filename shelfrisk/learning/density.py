@@ -5,7 +5,8 @@ never listed. Instead:
 
 1. Overlapping cells are clustered on their own. That proves most dense points to be core points and
    joins them into components.
-2. Only the points still in doubt count their neighbours in every cell within reach.
+2. Only the points still in doubt count their neighbours in every cell within reach. Where there are
+   millions of them, random grids first rule out those that are near no other.
 3. Core points look for links only in cells that hold a component with a lower label, so the bulk of
    a cloud that is already connected does nothing. Other points look for their nearest core point.
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfrisk.learning import cells
 from shelfrisk.learning.graphs import connected_components, label_components
+from shelfrisk.learning.isolation import isolated_points
 from shelfrisk.learning.matrices import (
     distance_blocks,
     may_have_neighbour,
@@ -36,6 +38,8 @@ from shelfrisk.operators.joins import left_join_skewed
 from shelfrisk.schemas import DEFAULT_SEED
 from shelfrisk.sources.workspace import materialize
 
+MIN_POINTS_FOR_GRIDS = 1_000_000
+
 _OVERLAP = 2
 _ROUNDING_SLACK = 1e-6
 _NO_COMPONENT = np.iinfo(np.int64).max
@@ -55,7 +59,7 @@ def density_cluster(
         return df.sparkSession.createDataFrame([], f"{id_col} bigint, cluster bigint, is_core boolean")
     centres = cells.fit_cell_centres(cloud, DEFAULT_SEED)
     points = _cluster_within_cells(cloud.points, centres, eps, min_samples)
-    points = _settle_doubtful_points(points, centres, eps, min_samples)
+    points = _settle_doubtful_points(points, _possible_neighbours(points, cloud.size, eps), centres, eps, min_samples)
     clustered = number_clusters(_link_across_cells(points, centres, eps), min_cluster_size)
     return cloud.to_rows(clustered).select(F.col("id").alias(id_col), "cluster", "is_core")
 
@@ -96,18 +100,32 @@ def _core_pieces(eps: float, min_samples: int, members: pa.Table) -> pa.Table:
     return pa.table({"id": ids[is_core], "piece": pieces[is_core]})
 
 
-def _settle_doubtful_points(points: DataFrame, centres: np.ndarray, eps: float, min_samples: int) -> DataFrame:
+def _possible_neighbours(points: DataFrame, size: int, eps: float) -> DataFrame:
+    """The points that may be neighbours of a doubtful point, which is one without a component."""
+    if size < MIN_POINTS_FOR_GRIDS:
+        return points
+    doubtful = points.filter(F.isnull("component"))
+    # Compared in tiles, each of them would be shuffled twice for every tile's worth of the others.
+    isolated = isolated_points(doubtful, eps, max_grids=2 * doubtful.count() // cells.TILE_ROWS, seed=DEFAULT_SEED)
+    return points if isolated is None else materialize(points.join(isolated, "id", "left_anti"))
+
+
+def _settle_doubtful_points(
+    points: DataFrame, others: DataFrame, centres: np.ndarray, eps: float, min_samples: int
+) -> DataFrame:
     """Count the `neighbours` of points without a component; those with enough become a component of their own."""
 
-    def count(probes: pa.Table, others: pa.Table) -> pa.Table:
-        blocks = distance_blocks(to_matrix(probes["vector"]), to_matrix(others["vector"]))
+    def count_others(probes: pa.Table, members: pa.Table) -> pa.Table:
+        blocks = distance_blocks(to_matrix(probes["vector"]), to_matrix(members["vector"]))
         found = np.concatenate([(block <= eps * eps).sum(axis=1) for _, block in blocks])
+        found -= np.isin(probes["id"].to_numpy(), members["id"].to_numpy())
         return pa.table({"id": probes["id"], "found": found}).filter(found > 0)
 
-    per_tile = _search(points.filter(F.isnull("component")), points, centres, eps, count, "id bigint, found bigint")
-    totals = per_tile.groupBy("id").agg(F.sum("found").alias("neighbours"))
+    doubtful = points.filter(F.isnull("component"))
+    per_tile = _search(doubtful, others, centres, eps, count_others, "id bigint, found bigint")
+    totals = per_tile.groupBy("id").agg((1 + F.sum("found")).alias("neighbours"))
     component = F.coalesce("component", F.when(F.col("neighbours") >= min_samples, F.col("id")))
-    return materialize(points.join(totals, "id", "left").withColumn("component", component))
+    return materialize(points.join(totals, "id", "left").fillna(1, ["neighbours"]).withColumn("component", component))
 
 
 def _link_across_cells(points: DataFrame, centres: np.ndarray, eps: float) -> DataFrame:

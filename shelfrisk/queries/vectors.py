@@ -35,7 +35,7 @@ def reduce_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense clusters of complaints at a radius of 0.2; the rest is noise.
 
-    A core complaint has ten complaints within the radius, and a cluster needs 80 members. The result is exact.
+    A core complaint has ten complaints within the radius, and a cluster needs 80 members.
     """
     return density_cluster(load_table(spark, data_dir, "complaints"), "complaint_id", "embedding", eps=0.2)
 

@@ -15,7 +15,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state holds a row per product, which outgrows the executors' heaps.

@@ -3,8 +3,7 @@
 import numpy as np
 import pytest
 
-from shelfrisk.learning import cells, graphs, hierarchy, matrices
-from shelfrisk.learning.density import density_cluster
+from shelfrisk.learning import cells, density, graphs, hierarchy, isolation, matrices
 from shelfrisk.learning.neighbours import cosine_neighbours
 from shelfrisk.learning.projection import Projection, reduce_dimensions
 from tests import brute_force
@@ -37,16 +36,45 @@ def by_id(df):
 
 @pytest.mark.parametrize("eps", [0.12, 0.6])
 def test_density_clusters_are_exact(spark, vectors, eps):
-    found = by_id(density_cluster(points(spark, vectors), "id", "vector", eps, min_cluster_size=30))
+    found = by_id(density.density_cluster(points(spark, vectors), "id", "vector", eps, min_cluster_size=30))
     clusters, is_core = brute_force.dbscan(vectors, eps, min_size=30, min_samples=10)
     assert clusters.max() > 0 and (clusters[~is_core] >= 0).any()
     assert found.cluster.tolist() == clusters.tolist()
     assert found.is_core.tolist() == is_core.tolist()
 
 
+def test_grids_find_only_isolated_points_and_all_of_those_outside_crowded_buckets(spark, monkeypatch):
+    haze = clouds([], [], haze=800, dimensions=32)
+    scattered = np.vstack([haze, haze[:100] + 0.1999 * haze[100:200], haze[200:300] + 0.2001 * haze[300:400]])
+    truth = set(np.flatnonzero((brute_force.distances(scattered) <= 0.2).sum(axis=1) == 1).tolist())
+
+    def found() -> set[int]:
+        return {row.id for row in isolation.isolated_points(points(spark, scattered), 0.2, 100, seed=0).collect()}
+
+    monkeypatch.setattr(isolation, "TYPICAL_BUCKET_ROWS", 20)
+    assert len(truth) == 800 and found() == truth
+    monkeypatch.setattr(isolation, "MAX_BUCKET_ROWS", 35)
+    assert set() < found() < truth
+    assert isolation.isolated_points(points(spark, scattered), 0.2, max_grids=5, seed=0) is None
+
+
+def test_density_clusters_stay_exact_when_grids_rule_out_isolated_points(spark, vectors, monkeypatch):
+    ruled_out = []
+
+    def whatever_the_cost(doubtful, radius, max_grids, seed):
+        ruled_out.append(isolation.isolated_points(doubtful, radius, 1000, seed))
+        return ruled_out[-1]
+
+    monkeypatch.setattr(density, "MIN_POINTS_FOR_GRIDS", 0)
+    monkeypatch.setattr(density, "isolated_points", whatever_the_cost)
+    found = by_id(density.density_cluster(points(spark, vectors), "id", "vector", eps=0.12, min_cluster_size=30))
+    np.testing.assert_equal((found.cluster.values, found.is_core.values), brute_force.dbscan(vectors, 0.12, 30, 10))
+    assert ruled_out[0].count() > 100
+
+
 def test_a_chain_at_exactly_the_radius_is_one_cluster_across_all_cells(spark):
     chain = [[step / 4, 0] for step in range(400)]
-    found = by_id(density_cluster(points(spark, chain), "id", "vector", eps=0.25, min_samples=3))
+    found = by_id(density.density_cluster(points(spark, chain), "id", "vector", eps=0.25, min_samples=3))
     assert set(found.cluster) == {0} and found.is_core.tolist() == [False, *[True] * 398, False]
 
 
