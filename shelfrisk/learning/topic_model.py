@@ -131,6 +131,22 @@ def fit_topics(
     return TopicModel(topics, terms), assigned.select(id_col, "topic_id")
 
 
+def learn_topics(
+    sample: DataFrame,
+    id_col: str,
+    text_col: str,
+    stop_words: DataFrame,
+    encoder: TextEncoder | None = None,
+    settings: TopicSettings = TopicSettings(),
+) -> TopicModel:
+    """Learn a model from bare texts. Its `assigner` then gives any text a topic."""
+    texts = materialize(sample.select(id_col, text_col))
+    encoder = encoder or CorpusEncoder.fit(texts, text_col, stop_words, seed=settings.seed)
+    encoded = materialize(texts.withColumn("_vector", encoder.encode(F.col(text_col))))
+    model, _ = fit_topics(encoded, id_col, text_col, "_vector", stop_words, settings)
+    return replace(model, encoder=encoder)
+
+
 def discover_topics(
     df: DataFrame,
     text_col: str,
@@ -139,12 +155,9 @@ def discover_topics(
     encoder: TextEncoder | None = None,
     settings: TopicSettings = TopicSettings(),
 ) -> TopicModel:
-    """Learn a model from a random sample of bare texts. Its `assigner` then gives any text a topic."""
-    sample = materialize(sample_n(df.select(text_col), sample_size, seed=settings.seed))
-    encoder = encoder or CorpusEncoder.fit(sample, text_col, stop_words, seed=settings.seed)
-    encoded = materialize(sample.withColumn("_vector", encoder.encode(F.col(text_col))))
-    model, _ = fit_topics(encoded, "draw_order", text_col, "_vector", stop_words, settings)
-    return replace(model, encoder=encoder)
+    """`learn_topics` from a random sample of the texts."""
+    sample = sample_n(df.select(text_col), sample_size, seed=settings.seed)
+    return learn_topics(sample, "draw_order", text_col, stop_words, encoder, settings)
 
 
 def save_topic_model(model: TopicModel, path: str) -> None:

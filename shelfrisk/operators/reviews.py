@@ -1,5 +1,7 @@
 """Clean reviews, derive their text and aggregate them into KPIs per product."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from shelfrisk.schemas import DEFAULT_SEED
 REVIEW_KEY = ("user_id", "asin", "timestamp")
 
 _SURVIVOR_ORDER = ("helpful_vote", "rating", "text", "title", "parent_asin", "verified_purchase")
-_TRAINING_COLUMNS = ("final_text", "rating", "asin", "parent_asin", "timestamp")
+_TRAINING_DETAILS = ("rating", "asin", "parent_asin", "timestamp")
 
 
 def flag_helpful(reviews: DataFrame) -> DataFrame:
@@ -82,12 +84,13 @@ def low_rating_corpus(reviews: DataFrame) -> DataFrame:
     return filter_nonblank(cleaned, "text").select("rating", "text", clean_key("parent_asin").alias("parent_asin"))
 
 
-def risk_training_sample(reviews: DataFrame, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """`n` negative reviews of each category in random `draw_order`. Only the drawn texts are normalised."""
+def risk_training_sample(
+    reviews: DataFrame, n: int, seed: int = DEFAULT_SEED, by: Sequence[str] = ("source_category",)
+) -> DataFrame:
+    """`n` negative reviews of each group in random `draw_order`. Only the drawn texts are normalised."""
     wording = ["final_text"] if "final_text" in reviews.columns else ["title", "text"]
-    pool = reviews.filter(is_negative()).select("source_category", *wording, *_TRAINING_COLUMNS[1:])
-    drawn = sample_n(pool, n, ["source_category"], seed)
-    return with_final_text(drawn).select("source_category", "draw_order", *_TRAINING_COLUMNS)
+    pool = reviews.filter(is_negative()).select(*by, *wording, *_TRAINING_DETAILS)
+    return with_final_text(sample_n(pool, n, by, seed)).select(*by, "draw_order", "final_text", *_TRAINING_DETAILS)
 
 
 def most_helpful_complaints(reviews: DataFrame, k: int = 3) -> DataFrame:

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrisk.functions.ratings import is_negative
 from shelfrisk.learning.classifiers import NaiveBayes, spelling_features
+from shelfrisk.learning.embedding import TextEncoder
 from shelfrisk.learning.topic_model import (
     TRAINING_TEXTS,
     TopicModel,
     TopicSettings,
     discover_topics,
     fit_topics,
+    learn_topics,
     save_topic_model,
 )
-from shelfrisk.operators.reviews import low_rating_corpus, with_final_text
+from shelfrisk.operators.reviews import low_rating_corpus, risk_training_sample
 from shelfrisk.operators.tagging import label_topics
 from shelfrisk.operators.terms import content_words, topic_info
 from shelfrisk.plans.result import JobResult, finish
@@ -46,11 +47,12 @@ def train_topic_model(
     stop_words: DataFrame,
     model_path: str,
     sample_size: int = TRAINING_TEXTS,
+    encoder: TextEncoder | None = None,
     settings: TopicSettings = TopicSettings(),
 ) -> JobResult:
     """Learn topics from a sample of negative reviews and save the model. The table lists the topics to label."""
-    negative = with_final_text(reviews.filter(is_negative()))
-    model = discover_topics(negative, "final_text", stop_words, sample_size, settings=settings)
+    sample = risk_training_sample(reviews, sample_size, settings.seed, by=())
+    model = learn_topics(sample, "draw_order", "final_text", stop_words, encoder, settings)
     save_topic_model(model, model_path)
     return finish("train topics", model.topics.drop("vector"), topics=_sizes_and_terms(model))
 

@@ -38,13 +38,12 @@ def _with_document(lines: DataFrame) -> DataFrame:
     """Drop blank lines and add `_document`, which `_field` reads. It is null unless the line is one JSON object."""
     # Without this setting an object that repeats a key is rejected; with it, the last value counts.
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    line = F.col("line")
+    # Nearly every line starts with a brace, which spares it both patterns.
+    has_content, opens_object = (line.startswith("{") | line.rlike(pattern) for pattern in (r"(?U)\S", r"\A\s*\{"))
     # The parser stops after one value. Inside a list it has to read on to the mark, and so sees trailing text.
-    wrapped = F.concat(F.lit("["), "line", F.lit(f',"{_END_MARK}"]'))
-    parsed = compute_once(
-        lines.filter(F.col("line").rlike(r"(?U)\S")),
-        "_document",
-        F.when(F.col("line").rlike(r"\A\s*\{"), F.try_parse_json(wrapped)),
-    )
+    wrapped = F.concat(F.lit("["), line, F.lit(f',"{_END_MARK}"]'))
+    parsed = compute_once(lines.filter(has_content), "_document", F.when(opens_object, F.try_parse_json(wrapped)))
     is_complete = F.try_variant_get("_document", "$[1]", "string") == _END_MARK
     return parsed.withColumn("_document", F.when(is_complete, F.col("_document")))
 
@@ -88,7 +87,9 @@ def parse_lines(lines: DataFrame, schema: StructType, text_or_number: Collection
             value, fits = value.when(is_number, _number_as_written(field.name)), fits | is_number
         fields[field.name] = value
         faults.append(~fits)
-    status = F.when(F.isnull("_document"), MALFORMED).when(reduce(operator.or_, faults), MISTYPED).otherwise(OK)
+    # Nested, so that a filter on `malformed` is simplified to one that checks no types.
+    status_of_object = F.when(reduce(operator.or_, faults), MISTYPED).otherwise(OK)
+    status = F.when(F.isnull("_document"), MALFORMED).otherwise(status_of_object)
     return _with_document(lines).withColumns(types).withColumns({"status": status, **fields}).drop("_document", *types)
 
 

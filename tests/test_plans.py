@@ -9,6 +9,7 @@ from shelfrisk.operators import joins, language, ranking, tagging
 from shelfrisk.operators.products import product_dimension
 from shelfrisk.operators.profiling import missing_profile
 from shelfrisk.operators.reviews import clean_reviews, review_kpis
+from shelfrisk.plans.ingest import delivered_reviews
 from shelfrisk.sources.json_lines import OK, parse_products, parse_reviews
 from shelfrisk.sources.tables import load_table
 from tests.builders import glossary, keywords, labels
@@ -52,6 +53,11 @@ def test_a_line_is_parsed_once_however_its_fields_are_filtered(spark, data_dir):
         assert plan.count("parseJson") == 1 and shuffles(plan) == 0
 
 
+def test_only_the_fields_that_are_used_have_their_type_checked(spark, data_dir):
+    plan = physical_plan(delivered_reviews(load_table(spark, data_dir, "review_lines")).select("rating"))
+    assert "['rating']" in plan and "['text']" not in plan
+
+
 def test_ranked_groups_are_cut_down_before_they_are_shuffled(history):
     for df in (clean_reviews(history), ranking.top_k(history, 3, ["timestamp"], ["parent_asin"])):
         assert re.search(r"WindowGroupLimit .* Partial", physical_plan(df))
