@@ -7,6 +7,7 @@ without a default are required.
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrisk.learning.topic_model import TRAINING_TEXTS, load_topic_model
 from shelfrisk.operators.tagging import keyword_assigner
 from shelfrisk.plans import incremental, ingest, master, products, refresh, reviews, risk, topics
-from shelfrisk.plans.result import JobResult, finish
+from shelfrisk.plans.result import JobResult, finish, log
 from shelfrisk.plans.reviews import TRAINING_SAMPLE_SIZE
 from shelfrisk.queries.index import all_queries
 from shelfrisk.schemas import DEFAULT_SEED
@@ -205,7 +206,10 @@ def query(spark, name: str, data_dir: str, target: str = ""):
     known = all_queries()
     if name not in known:
         raise SystemExit(f"No query is called {name}. There are: {', '.join(sorted(known))}")
-    result = finish(name, known[name].run(spark, data_dir))
+    # A query returns only its table, so the reports of the jobs behind it are shown through the log.
+    logging.basicConfig(format="%(message)s")
+    log.setLevel(logging.INFO)
+    result = JobResult(known[name].run(spark, data_dir), {"query": name})
     if target:
         return _stored(result, target)
     result.table.show(truncate=40)

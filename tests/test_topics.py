@@ -4,7 +4,6 @@ from math import log
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from shelfrisk.learning import topic_model
 from shelfrisk.learning.embedding import ModelEncoder, embed_text
