@@ -29,18 +29,19 @@ def look_up_words(df: DataFrame, words: Column, dictionary: DataFrame, output: s
     `dictionary` has one row per `word`.
     """
     listed = dictionary.filter(F.isnotnull("word")).select("word", "entry")
-    entries = _collect_if_few(listed.withColumn("hash", F.hash("word")))
-    if entries is None:
+    few = _collect_if_few(listed)
+    if few is None:
         return _look_up_by_join(df, words, listed, output)
+    entries = {(row.hash, row.word): row.asDict(recursive=True)["entry"] for row in few}
     return df.withColumn(output, _look_up_inline(words, entries, listed.schema["entry"].dataType))
 
 
 def drop_listed_words(df: DataFrame, words: Column, listed: DataFrame, output: str) -> DataFrame:
     """Add `output`: those of `words` that are no `word` of `listed`, in order and with repeats."""
     unwanted, split = listed.select("word").dropna(), df.withColumn("_words", words)
-    entries = _collect_if_few(unwanted)
-    if entries is not None:
-        return split.withColumn(output, _filter_words((row.word for row in entries), keep=False)).drop("_words")
+    few = _collect_if_few(unwanted)
+    if few is not None:
+        return split.withColumn(output, _filter_words((row.word for row in few), keep=False)).drop("_words")
     flags = unwanted.distinct().withColumn("entry", F.lit(True))
     flagged = _look_up_by_join(split, F.col("_words"), flags, "_is_listed")
     kept = F.zip_with("_words", "_is_listed", lambda word, is_listed: F.when(is_listed.isNull(), word))
@@ -60,17 +61,13 @@ def vote_by_words(
     lowest choice. Without any vote the output is null.
     """
     valid, split = ballots.select("word", "choice", "weight").dropna(), df.withColumn("_words", words)
-    word_sets = defaultdict(set)
-    for word, choice, weight in _collect_if_few(valid) or ():
-        word_sets[choice, weight].add(word)
-
-    if 0 < len(word_sets) <= _MAX_COUNTED_SETS:
-        cast = split.withColumn("_votes", _votes_by_counting(word_sets, valid.schema["choice"].dataType))
+    dictionary = valid.groupBy("word").agg(F.collect_set(F.struct("choice", "weight")).alias("entry"))
+    few = _collect_if_few(valid)
+    if few is None:
+        joined = _look_up_by_join(split, F.col("_words"), dictionary, "_votes")
+        cast = joined.withColumn("_votes", F.flatten(F.array_compact("_votes")))
     else:
-        voters = _filter_words(set().union(*word_sets.values())) if word_sets else F.col("_words")
-        dictionary = valid.groupBy("word").agg(F.collect_set(F.struct("choice", "weight")).alias("entry"))
-        looked_up = look_up_words(split, voters, dictionary, "_votes")
-        cast = looked_up.withColumn("_votes", F.flatten(F.array_compact("_votes")))
+        cast = split.withColumn("_votes", _votes_inline(few, dictionary.schema["entry"].dataType))
 
     def standing(choice: Column) -> Column:
         own = F.filter("_votes", lambda vote: vote["choice"] == choice)
@@ -82,7 +79,8 @@ def vote_by_words(
 
 
 def _collect_if_few(table: DataFrame) -> list[Row] | None:
-    rows = table.limit(MAX_INLINE_WORDS + 1).collect()
+    """The rows, each with Spark's `hash` of its `word`, or None if there are too many."""
+    rows = table.withColumn("hash", F.hash("word")).limit(MAX_INLINE_WORDS + 1).collect()
     return rows if len(rows) <= MAX_INLINE_WORDS else None
 
 
@@ -94,6 +92,18 @@ def _filter_words(listed: Iterable[str], keep: bool = True) -> Column:
     return F.expr(f"filter(_words, word -> {'' if keep else 'NOT '}({is_listed}))")
 
 
+def _votes_inline(ballots: Sequence[Row], votes_type: ArrayType) -> Column:
+    """The votes that the words in the column `_words` cast."""
+    word_sets, entries = defaultdict(set), defaultdict(list)
+    for word, choice, weight, word_hash in sorted(set(ballots)):
+        word_sets[choice, weight].add(word)
+        entries[word_hash, word].append({"choice": choice, "weight": weight})
+    if 0 < len(word_sets) <= _MAX_COUNTED_SETS:
+        return _votes_by_counting(word_sets, votes_type.elementType["choice"].dataType)
+    voters = _filter_words(word for _, word in entries)
+    return F.flatten(_look_up_inline(voters, entries, votes_type))
+
+
 def _votes_by_counting(word_sets: Mapping[tuple, set[str]], choice_type: DataType) -> Column:
     """One vote per (choice, weight) whose words occur, weighted by how often they do."""
 
@@ -108,11 +118,11 @@ def _votes_by_counting(word_sets: Mapping[tuple, set[str]], choice_type: DataTyp
     return F.transform(F.filter(tallies, lambda counted: counted["hits"] > 0), as_vote)
 
 
-def _look_up_inline(words: Column, entries: Sequence[Row], entry_type: DataType) -> Column:
+def _look_up_inline(words: Column, entries: Mapping[tuple[int, str], object], entry_type: DataType) -> Column:
     # Spark searches a map entry by entry, so the words are spread over many tiny maps by their hash.
     maps = [{} for _ in range(len(entries) + 1)]
-    for entry in entries:
-        maps[entry["hash"] % len(maps)][entry["word"]] = entry.asDict(recursive=True)["entry"]
+    for (word_hash, word), entry in entries.items():
+        maps[word_hash % len(maps)][word] = entry
     table = F.from_json(F.lit(json.dumps(maps)), ArrayType(MapType(StringType(), entry_type)))
     return F.transform(words, lambda word: F.try_element_at(F.get(table, F.pmod(F.hash(word), len(maps))), word))
 
