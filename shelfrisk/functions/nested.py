@@ -1,6 +1,6 @@
 """Read lists and maps without raising, and make rows that hold maps comparable."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +38,39 @@ def detail(key: str, details: Column | str = "details") -> Column:
     return F.try_element_at(details, F.lit(key))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once. Spark would compute it anew wherever a lambda mentions it."""
+    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+
+
+def running_totals(numbers: Column) -> Column:
+    """For each entry of a list of whole numbers, the sum up to and including it."""
+
+    def totals_from(start: Column, values: Column) -> Column:
+        return F.aggregate(values, F.array(start), lambda sums, value: F.array_append(sums, last(sums) + value))
+
+    def last(values: Column) -> Column:
+        return F.element_at(values, -1)
+
+    # Appending copies the list, so a long one is summed in blocks that are about as many as they are long.
+    def cut(values: Column) -> Column:
+        width = F.floor(F.sqrt(F.size(values))).cast("int") + 1
+        starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), width)
+        return F.transform(starts, lambda start: F.slice(values, start, width))
+
+    def add_up(blocks: Column) -> Column:
+        zero = F.lit(0).cast("bigint")
+        starts = totals_from(zero, F.transform(blocks, lambda block: F.aggregate(block, zero, lambda a, b: a + b)))
+        sums = F.zip_with(
+            blocks,
+            F.slice(starts, 1, F.size(blocks)),
+            lambda block, start: F.slice(totals_from(start, block), 2, F.size(block)),
+        )
+        return F.flatten(sums)
+
+    return let(let(numbers, cut), add_up)
+
+
 def _holds_map(data_type: DataType) -> bool:
     if isinstance(data_type, ArrayType):
         return _holds_map(data_type.elementType)

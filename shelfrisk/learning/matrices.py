@@ -34,6 +34,11 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def concatenated_ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of `range(start, start + length)` for each start and length, in one array."""
+    return np.repeat(starts + lengths - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1; rows of zeros stay."""
     lengths = np.sqrt((matrix * matrix).sum(axis=1, keepdims=True))

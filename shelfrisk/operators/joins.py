@@ -15,6 +15,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return df.count() <= MAX_BROADCAST_ROWS
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark a stored table of short values for broadcast if it `fits_broadcast`; a larger one is joined by shuffle."""
+    return F.broadcast(df) if fits_broadcast(df) else df
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which null keys match each other, as they do in grouping."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -2,12 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrisk.sources.folders import make_temporary_folder
+from shelfrisk.sources.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_intermediates: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,14 +40,34 @@ def unique_name(purpose: str) -> str:
     return f"{purpose}_{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let the writes in this block give up their shuffle files when they end, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into a table in the shared folder, which lasts until the application ends.
+    """Compute `df` once into a table in the shared folder, which lasts until `release` or the application's end.
 
     This cuts the lineage as `DataFrame.checkpoint` does. In addition Spark can prune the table's
     columns and knows its true size, by which it decides whether to broadcast it.
     """
     spark = df.sparkSession
-    folder = scratch_folder(spark, "intermediate")
-    make_temporary_folder(spark, folder)
-    df.write.mode("append").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    folder = TemporaryFolder(spark, scratch_folder(spark, "intermediate"))
+    with freeing_shuffles(spark):
+        df.write.mode("append").parquet(folder.path)
+    table = spark.read.schema(df.schema).parquet(folder.path)
+    _intermediates[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that `materialize` returned and nothing will read again. Any other table is left alone."""
+    for table in tables:
+        if table in _intermediates:
+            _intermediates.pop(table).remove()
