@@ -49,28 +49,33 @@ def learn_word_vectors(documents: DataFrame, buckets: int, dimensions: int) -> n
                     np.add.at(sums, targets[:-distance] + places[distance:], amounts)
         return sums.reshape(buckets, dimensions)
 
-    return unit_rows(sum_over_batches(documents.select("text"), add_contexts, (buckets, dimensions))).astype(np.float32)
+    contexts = sum_over_batches(documents.select("text"), add_contexts, (buckets, dimensions))
+    # Every word stands beside the commonest words. Without that direction, different words get different vectors.
+    common = unit_rows(contexts.sum(axis=0, keepdims=True))
+    return unit_rows(contexts - (contexts * common).sum(axis=1, keepdims=True) * common).astype(np.float32)
 
 
 def pool_word_vectors(texts: pa.Array, word_vectors: np.ndarray) -> np.ndarray:
-    """A row per text: the mean and spread of its word vectors, how alike neighbours are, and its log length."""
+    """A row per text: the mean and spread of its word vectors, how alike nearby ones are, and its log length."""
     dimensions = word_vectors.shape[1]
     sums, squares = np.zeros((2, len(texts), dimensions))
-    likeness, lengths = np.zeros((2, len(texts), 1))
+    likeness, lengths = np.zeros((len(texts), _WINDOW)), np.zeros((len(texts), 1))
     for rows in chunks(texts):
         words = _split(texts[rows])
         buckets = _pick(words.hashes, 0, len(word_vectors))
         lengths[rows, 0] = np.diff(words.bounds)
         for row, (first, end) in enumerate(pairwise(words.bounds.tolist()), rows.start):
             for start in range(first, end, _POOLED_WORDS):
-                with_next = word_vectors.take(buckets[start : min(start + _POOLED_WORDS + 1, end)], axis=0)
+                with_next = word_vectors.take(buckets[start : min(start + _POOLED_WORDS + _WINDOW, end)], axis=0)
                 vectors = with_next[:_POOLED_WORDS]
                 sums[row] += np.einsum("ij->j", vectors)
                 squares[row] += np.einsum("ij,ij->j", vectors, vectors)
-                likeness[row] += np.einsum("ij,ij->", with_next[1:], with_next[:-1])
+                for gap in range(_WINDOW):
+                    later = with_next[gap + 1 :][:_POOLED_WORDS]
+                    likeness[row, gap] += np.einsum("ij,ij->", later, vectors[: len(later)])
     means = sums / np.maximum(lengths, 1)
     spreads = np.sqrt(np.maximum(squares / np.maximum(lengths, 1) - means * means, 0))
-    return np.hstack([means, spreads, likeness / np.maximum(lengths - 1, 1), np.log1p(lengths)])
+    return np.hstack([means, spreads, likeness / np.maximum(lengths, 1), np.log1p(lengths)])
 
 
 def train_quality_model(
@@ -105,7 +110,7 @@ def train_quality_model(
     stored = materialize(texts.join(drawn, "doc_id").select(draw.alias("draw"), "label", pool("text").alias("pooled")))
     examples = stored.distinct().orderBy("draw", "pooled").limit(max_examples).toArrow()
     release(stored)
-    features = examples["pooled"].combine_chunks().flatten().to_numpy().reshape(-1, 2 * dimensions + 2)
+    features = examples["pooled"].combine_chunks().flatten().to_numpy().reshape(-1, 2 * dimensions + _WINDOW + 1)
     network = fit_network(features.astype(np.float64), examples["label"].to_numpy(), hidden_units, seed)
     return QualityModel(word_vectors, network)
 
