@@ -2,7 +2,8 @@
 
 Documents are routed by a min-hash of their words to shards of equal size, each with its own BM25 index. In a shard,
 a seed document asks the index for its unused neighbours, which fill its window best first. The document that
-overflows is cut, and its rest seeds the next window, so only a shard's last window needs padding.
+overflows is cut, and its rest seeds the next window, so only a shard's last window needs padding. If a seed runs out
+of neighbours, the next unused document becomes the seed.
 """
 
 from collections.abc import Iterator
@@ -93,24 +94,24 @@ def pack_documents(
 def fill_windows(lengths: np.ndarray, index: InvertedIndex, window: int) -> Iterator[tuple[int, int, int]]:
     """The document, start and length of each piece of a shard, in the order in which they fill its windows."""
     is_unused = np.ones(len(lengths), bool)
-    room, neighbours = window, None
-    document = 0
+
+    def unused_neighbours(seed: int) -> Iterator[int]:
+        scores = index.scores(seed)
+        found = np.flatnonzero(is_unused & (scores > 0))
+        return iter(found[np.argsort(-scores[found], kind="stable")])
+
+    room, neighbours = window, iter(())
     for _ in range(len(lengths)):
-        if room == window:
-            document = int(is_unused.argmax())
-        else:
-            if neighbours is None:
-                unused = np.flatnonzero(is_unused)
-                neighbours = iter(unused[np.argsort(-index.scores(document)[unused], kind="stable")])
-            document = int(next(neighbours))
+        neighbour = next(neighbours, None)
+        document = int(is_unused.argmax() if neighbour is None else neighbour)
         is_unused[document] = False
         start, end = 0, int(lengths[document])
+        if neighbour is None or end >= room:
+            neighbours = unused_neighbours(document)
         while start < end:
             length = min(end - start, room)
             yield document, start, length
-            start, room = start + length, room - length
-            if not room:
-                room, neighbours = window, None
+            start, room = start + length, room - length or window
 
 
 def _corpus_statistics(texts: DataFrame) -> _Statistics:
