@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_ROWS = 1_000_000
 
+_FILTER_BLOCK_BITS = 21
+
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether a stored table of keys or other short values has few enough rows to be broadcast."""
@@ -34,6 +36,36 @@ def left_join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return left_join_skewed(rows, lookup, key)
 
 
+def anti_join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not among the distinct keys of `lookup`; safe for hot keys as `left_join_lookup` is."""
+    marked = left_join_lookup(rows, lookup.select(key, F.lit(True).alias("_is_listed")), key)
+    return marked.filter(F.isnull("_is_listed")).select(*rows.columns)
+
+
+def bloom_filter(df: DataFrame, hashed: Column) -> DataFrame:
+    """A Bloom filter of 64-bit hashes, as a table of blocks of 64 bits, for `join_bloom_filter`.
+
+    It has at most `2 ** _FILTER_BLOCK_BITS` rows, so it can be broadcast however many hashes there are. With ten
+    million of them, it takes one other hash in a hundred for one of its own.
+    """
+    block, bits = _bloom_place(hashed)
+    return df.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_bits"))
+
+
+def join_bloom_filter(rows: DataFrame, hashed: Column, blocks: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose hash may be in a `bloom_filter`, or with `left_anti` those where it surely is not. No shuffle."""
+    block, bits = _bloom_place(hashed)
+    return rows.join(F.broadcast(blocks), (block == F.col("_block")) & (F.col("_bits").bitwiseAND(bits) == bits), how)
+
+
+def _bloom_place(hashed: Column) -> tuple[Column, Column]:
+    """A hash's block, from its highest bits, and the three bits that it sets there, from its lowest."""
+    one = F.lit(1).cast("bigint")
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    return F.shiftrightunsigned(hashed, 64 - _FILTER_BLOCK_BITS), first.bitwiseOR(second).bitwiseOR(third)
+
+
 def left_join_skewed(
     rows: DataFrame, lookup: DataFrame, key: str, key_counts: DataFrame | None = None, hot_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:

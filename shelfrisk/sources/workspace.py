@@ -1,6 +1,7 @@
 """Intermediate results on storage that all executors share, so that losing one loses no work."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +15,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _intermediates: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_earlier_settings: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_cleanup_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,12 +46,16 @@ def unique_name(purpose: str) -> str:
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let the writes in this block give up their shuffle files when they end, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    with _cleanup_lock:
+        settings = _earlier_settings.setdefault(spark, [])
+        settings.append(spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        # Whichever thread leaves last restores what the first one found.
+        with _cleanup_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, settings.pop())
 
 
 def materialize(df: DataFrame) -> DataFrame:
