@@ -1,8 +1,8 @@
 """The five risk KPIs of a product, and rankings by them.
 
-Tagged reviews are first reduced to *statistics*: one row of counts and moments per product and
-label. Statistics of different batches can be pooled, so the same code serves a full computation
-and an incremental one, and a best seller's reviews are reduced before they are shuffled.
+Tagged reviews are first reduced to *statistics*: one row of counts and whole-number sums per product,
+label and rating. Statistics of different batches add up exactly, so the same code serves a full
+computation and an incremental one, and a best seller's reviews are reduced before they are shuffled.
 """
 
 from collections.abc import Sequence
@@ -25,6 +25,7 @@ KPI_DEFAULTS = {
     "sentiment_velocity": 0.0,
 }
 
+_STATISTICS_KEY = ("parent_asin", "risk_category", "rating")
 _REPORT_COLUMNS = (
     "rank",
     "parent_asin",
@@ -40,70 +41,72 @@ _REPORT_COLUMNS = (
 
 
 def risk_statistics(tagged: DataFrame) -> DataFrame:
-    """Per product and label: review counts, and the range and moments of rating and time over dated reviews."""
-    time = F.col("timestamp").cast("double")
-    rating = F.when(time.isNotNull(), F.col("rating").cast("double"))
-    return tagged.groupBy("parent_asin", "risk_category").agg(
-        F.count("*").alias("reviews"),
+    """Per product, label and rating: review counts, and the sums of time and of its square over dated reviews.
+
+    The sums are exact decimals, as doubles cannot tell reviews that are seconds apart once times are squared.
+    Only nonsense times, such as nanoseconds, can overflow `squares`; it is then null and `rough_squares` stands in.
+    """
+    time = F.col("timestamp").cast("decimal(19)")
+    return tagged.groupBy(*_STATISTICS_KEY).agg(
+        F.count("is_high_risk").alias("reviews"),
         F.sum("is_high_risk").alias("defects"),
-        F.count(rating).alias("dated"),
-        F.min(rating).alias("min_rating"),
-        F.max(rating).alias("max_rating"),
-        F.min(time).alias("min_time"),
-        F.max(time).alias("max_time"),
-        F.avg(rating).alias("mean_rating"),
-        F.avg(time).alias("mean_time"),
-        F.regr_syy(rating, time).alias("rating_moment"),
-        F.regr_sxx(rating, time).alias("time_moment"),
-        F.regr_sxy(rating, time).alias("co_moment"),
+        F.count(time).alias("dated"),
+        F.sum(time.cast("decimal(38)")).alias("times"),
+        F.try_sum(time * time).alias("squares"),
+        F.sum(F.pow("timestamp", 2)).alias("rough_squares"),
     )
 
 
-def pool_statistics(statistics: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
-    """Combine the statistics that share `keys` as if they had been computed together, plus `extra` aggregates.
-
-    Moments are pooled around the common mean (Chan, Golub and LeVeque, 1979). Raw sums of squared
-    epoch milliseconds would lose all their precision.
-    """
-    dated, group = F.col("dated"), Window.partitionBy(*keys)
-    means = ("mean_rating", "mean_time")
-    common = statistics.withColumns(
-        {
-            f"common_{mean}": F.try_divide(F.sum(dated * F.col(mean)).over(group), F.sum(dated).over(group))
-            for mean in means
-        }
-    )
-    rating_shift, time_shift = (F.col(mean) - F.col(f"common_{mean}") for mean in means)
-    return common.groupBy(*keys).agg(
-        *(F.sum(name).alias(name) for name in ("reviews", "defects", "dated")),
-        *(F.min(name).alias(name) for name in ("min_rating", "min_time")),
-        *(F.max(name).alias(name) for name in ("max_rating", "max_time")),
-        *(F.max(f"common_{mean}").alias(mean) for mean in means),
-        F.sum(F.col("rating_moment") + dated * rating_shift * rating_shift).alias("rating_moment"),
-        F.sum(F.col("time_moment") + dated * time_shift * time_shift).alias("time_moment"),
-        F.sum(F.col("co_moment") + dated * rating_shift * time_shift).alias("co_moment"),
-        *extra,
+def pool_statistics(statistics: DataFrame) -> DataFrame:
+    """Add up the statistics of several batches, as if they had been computed together."""
+    sums = (F.sum(name).alias(name) for name in ("reviews", "defects", "dated", "times"))
+    return statistics.groupBy(*_STATISTICS_KEY).agg(
+        *sums, _total_squares().alias("squares"), F.sum("rough_squares").alias("rough_squares")
     )
 
 
-def _commonest_label(exclude: Sequence[str]) -> Column:
-    """Aggregate over rows per label: the `label` with the most reviews, lowest first, and minus that count."""
+def _total_squares() -> Column:
+    """Aggregate: the sum of `squares`, or null if it or a part of it has overflowed."""
+    return F.when(F.count("squares") == F.count("rough_squares"), F.try_sum("squares"))
+
+
+def _commonest_label(exclude: Sequence[str], reviews: str = "reviews") -> Column:
+    """Aggregate: the `label` with the most `reviews`, lowest first, and minus that count."""
     label = F.col("risk_category")
-    standing = F.struct((-F.col("reviews")).alias("deficit"), label.alias("label"))
+    standing = F.struct((-F.col(reviews)).alias("deficit"), label.alias("label"))
     return F.min(F.when(label.isNotNull() & ~label.isin(*exclude), standing))
 
 
 def kpis_from_statistics(statistics: DataFrame, exclude: Sequence[str] = (GENERAL_RISK,)) -> DataFrame:
-    """The five KPIs of each product that has statistics. The driver is null if all its labels are excluded."""
-    pooled = pool_statistics(statistics, ["parent_asin"], _commonest_label(exclude)["label"].alias("driver"))
-    both_vary = (F.col("min_rating") < F.col("max_rating")) & (F.col("min_time") < F.col("max_time"))
-    trend = correlation_from_moments(F.col("co_moment"), F.col("rating_moment"), F.col("time_moment"))
-    return pooled.select(
-        "parent_asin",
-        F.col("reviews").alias("analyzed_review_count"),
-        smoothed_rate(F.col("defects"), F.col("reviews")).alias("risk_probability"),
-        F.col("driver").alias("dominant_risk_driver"),
-        F.col("defects").alias("defect_count"),
+    """The five KPIs of each product that has statistics. The risk driver is null if all its labels are excluded."""
+    product, dated = Window.partitionBy("parent_asin"), F.col("dated")
+    rating = F.when(dated > 0, F.col("rating"))
+
+    def mean(total: Column) -> Column:
+        return F.try_divide(F.sum(total).over(product), F.sum(dated).over(product))
+
+    # Times are measured from a whole number next to their mean, so they are small before they become doubles.
+    centred = statistics.withColumns(
+        {
+            "origin": F.round(mean(F.col("times"))).cast("decimal(19)"),
+            "deviation": rating - mean(dated * rating),
+            "label_reviews": F.sum("reviews").over(Window.partitionBy("parent_asin", "risk_category")),
+        }
+    )
+    delays = F.col("times") - dated * F.col("origin")
+    excess = F.try_multiply(F.max("origin"), F.sum("times") + F.sum(delays))
+    time_moment = F.coalesce(
+        F.try_subtract(_total_squares(), excess) - F.try_divide(F.pow(F.sum(delays), 2), F.sum(dated)),
+        F.sum("rough_squares") - F.try_divide(F.pow(F.sum("times"), 2), F.sum(dated)),
+    )
+    deviation, reviews, defects = F.col("deviation"), F.sum("reviews"), F.sum("defects")
+    trend = correlation_from_moments(F.sum(deviation * delays), F.sum(dated * deviation * deviation), time_moment)
+    both_vary = (F.min(rating) < F.max(rating)) & (time_moment > 0)
+    return centred.groupBy("parent_asin").agg(
+        reviews.alias("analyzed_review_count"),
+        smoothed_rate(defects, reviews).alias("risk_probability"),
+        _commonest_label(exclude, "label_reviews")["label"].alias("dominant_risk_driver"),
+        defects.alias("defect_count"),
         F.coalesce(F.when(both_vary, trend), F.lit(0.0)).alias("sentiment_velocity"),
     )
 
@@ -142,6 +145,14 @@ def risk_kpis(reviews: DataFrame, tagged: DataFrame) -> DataFrame:
     return join_universe(reviews, kpis_from_statistics(risk_statistics(tagged)))
 
 
+def risk_kpis_of_all(tagged: DataFrame) -> DataFrame:
+    """`risk_kpis` in one scan and without a join, from the output of `tag_reviews`, which has every review."""
+    counts = F.isnotnull("parent_asin") & F.isnotnull("is_high_risk")
+    used = ("timestamp", "rating", "risk_category", "is_high_risk")
+    analysed = tagged.withColumns({name: F.when(counts, F.col(name)) for name in used})
+    return fill_nulls(kpis_from_statistics(risk_statistics(analysed)), KPI_DEFAULTS)
+
+
 def complaint_drivers(negative: DataFrame) -> DataFrame:
     """Each product's commonest specific complaint among its tagged negative reviews, and that label's share."""
     per_label = negative.dropna(subset="parent_asin").groupBy("parent_asin", "risk_category")

@@ -2,10 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrisk.operators.columns import concat_frames
+from shelfrisk.functions.ratings import is_negative, is_rated
 from shelfrisk.operators.filters import split_by_rating
 from shelfrisk.operators.joins import left_join_lookup
 from shelfrisk.operators.lookups import vote_by_words
@@ -50,13 +50,26 @@ def tag_negative_reviews(reviews: DataFrame, assign: TopicAssigner, labels: Data
     return label_topics(assigned, labels).withColumn("is_high_risk", F.lit(1))
 
 
+def tag_reviews(reviews: DataFrame, assign: TopicAssigner, labels: DataFrame) -> DataFrame:
+    """Every review with its tags, which are null if it has no rating.
+
+    The flag depends on the rating alone, so only negative texts are normalised and shown to `assign`.
+    """
+    own_text = {"final_text": "_own_text"} if "final_text" in reviews.columns else {}
+    worded = with_final_text(reviews.withColumns({copy: F.col(name) for name, copy in own_text.items()}))
+    complaints = worded.withColumn("final_text", F.when(is_negative(), F.col("final_text")).otherwise(""))
+
+    def tag(of_defect: Column | int, of_safe: str | int) -> Column:
+        return F.when(is_negative(), of_defect).when(is_rated(), of_safe)
+
+    return label_topics(assign(complaints), labels).select(
+        *(F.col(own_text.get(name, name)).alias(name) for name in reviews.columns),
+        tag(F.col("predicted_topic"), SAFE_TOPIC).alias("predicted_topic"),
+        tag(F.col("risk_category"), SAFE_LABEL).alias("risk_category"),
+        tag(1, 0).alias("is_high_risk"),
+    )
+
+
 def tag_risk(reviews: DataFrame, assign: TopicAssigner, labels: DataFrame) -> DataFrame:
-    """Every rated review with its tags. The flag depends on the rating alone, so only negative texts are read."""
-    negative = tag_negative_reviews(reviews, assign, labels)
-    _, positive = split_by_rating(reviews)
-    safe = {
-        "predicted_topic": F.lit(SAFE_TOPIC).cast("bigint"),
-        "risk_category": F.lit(SAFE_LABEL),
-        "is_high_risk": F.lit(0),
-    }
-    return concat_frames(reviews.sparkSession, [negative, positive.withColumns(safe)], negative.schema)
+    """Every rated review with `predicted_topic`, `risk_category` and `is_high_risk`."""
+    return tag_reviews(reviews.filter(is_rated()), assign, labels)

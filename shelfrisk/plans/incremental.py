@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfrisk.operators.columns import union_by_name
 from shelfrisk.operators.duplicates import dedup_by_keys, descending_by_rest
+from shelfrisk.operators.joins import anti_join_lookup
 from shelfrisk.operators.products import product_dimension
 from shelfrisk.operators.risk import join_universe, kpis_from_statistics, pool_statistics, risk_statistics
 from shelfrisk.operators.tagging import TopicAssigner, tag_risk
@@ -54,7 +55,7 @@ def merge_review_deliveries(lines: DataFrame, assign: TopicAssigner, labels: Dat
     """Merge the source files that are not merged yet into the stored risk KPIs. Only their products are written."""
     table = risk_kpi_table(lines.sparkSession, path)
     merged_files = table.ledger()
-    fresh = lines if merged_files is None else lines.join(merged_files, "source_file", "left_anti")
+    fresh = lines if merged_files is None else anti_join_lookup(lines, merged_files, "source_file")
     new_files = materialize(fresh.select("source_file").distinct())
     file_count = new_files.count()
     if file_count:
@@ -62,7 +63,7 @@ def merge_review_deliveries(lines: DataFrame, assign: TopicAssigner, labels: Dat
         earlier = table.read(only=reviews).select("parent_asin", F.inline("statistics"))
         both = union_by_name(earlier, risk_statistics(tag_risk(reviews, assign, labels)))
         table.upsert(
-            _kpis_with_statistics(reviews, pool_statistics(both, ["parent_asin", "risk_category"])),
+            _kpis_with_statistics(reviews, pool_statistics(both)),
             ledger=new_files if merged_files is None else union_by_name(merged_files, new_files),
         )
     return finish("merge review deliveries", table.read().drop("statistics"), merged_files=file_count)

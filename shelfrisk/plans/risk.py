@@ -29,13 +29,13 @@ def store_tagged_reviews(reviews: DataFrame, assign: TopicAssigner, labels: Data
     return finish("tag reviews", write_parquet(counted, target), **counts())
 
 
-def export_risk_kpis(reviews: DataFrame, tagged: DataFrame, target: str) -> JobResult:
+def export_risk_kpis(kpis: DataFrame, target: str) -> JobResult:
     """Overwrite `target/parquet`, which the master table reads, and `target/csv` with the risk KPIs.
 
     A repeated key would multiply rows of the master table, so it is an error. Distinct keys also rule
     out repeated rows.
     """
-    stored = write_parquet(risk_kpis(reviews, tagged), f"{target}/parquet")
+    stored = write_parquet(kpis, f"{target}/parquet")
     repeated = duplicated_row_count(stored, ["parent_asin"])
     if repeated:
         raise ValueError(f"{repeated} rows of {target} share their parent_asin")
@@ -55,9 +55,9 @@ def score_reviews(
     If only a random `fraction` is tagged, every product is still listed, and counts are not scaled up.
     """
     needed = select_existing(reviews, _REVIEW_COLUMNS + _TEXT_COLUMNS)
-    sample = needed if fraction == 1 else materialize(sample_fraction(needed, fraction, seed))
+    sample = needed if fraction == 1 else sample_fraction(needed, fraction, seed)
     tagging = store_tagged_reviews(sample, assign, labels, f"{target}/tagged")
-    scoring = export_risk_kpis(reviews, tagging.table, f"{target}/kpis")
+    scoring = export_risk_kpis(risk_kpis(reviews, tagging.table), f"{target}/kpis")
     return JobResult(scoring.table, {**tagging.report, **scoring.report})
 
 

@@ -8,7 +8,7 @@ from shelfrisk.learning.topic_model import load_topic_model
 from shelfrisk.operators import risk, scorecards
 from shelfrisk.operators.products import product_dimension
 from shelfrisk.operators.reviews import review_kpis
-from shelfrisk.operators.tagging import TopicAssigner, keyword_assigner, tag_negative_reviews, tag_risk
+from shelfrisk.operators.tagging import TopicAssigner, keyword_assigner, tag_negative_reviews, tag_reviews
 from shelfrisk.plans.master import MasterPaths, rebuild_master
 from shelfrisk.plans.refresh import refresh_risk
 from shelfrisk.plans.risk import (
@@ -36,16 +36,13 @@ def load_tagging_rules(spark: SparkSession, data_dir: str) -> tuple[TopicAssigne
     return keyword_assigner(load_table(spark, data_dir, "topic_keywords")), load_table(spark, data_dir, "topic_labels")
 
 
-def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tag_risk(load_spread(spark, data_dir, "reviews"), *load_tagging_rules(spark, data_dir))
-
-
 def _tagged_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_negative_reviews(load_spread(spark, data_dir, "reviews"), *load_tagging_rules(spark, data_dir))
 
 
 def _risk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.risk_kpis(load_table(spark, data_dir, "reviews"), _tagged(spark, data_dir))
+    reviews = load_spread(spark, data_dir, "reviews")
+    return risk.risk_kpis_of_all(tag_reviews(reviews, *load_tagging_rules(spark, data_dir)))
 
 
 def tag_review_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +66,7 @@ def product_risk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     A product without rated reviews, and the null key, gets zeros and the label `Low Risk / No Defects`. That
     label also goes to a product whose reviews are all a `General Risk`, whatever its defects.
     """
-    reviews = load_table(spark, data_dir, "reviews")
-    return export_risk_kpis(reviews, _tagged(spark, data_dir), scratch_folder(spark, "risk_kpis")).table
+    return export_risk_kpis(_risk_kpis(spark, data_dir), scratch_folder(spark, "risk_kpis")).table
 
 
 PRODUCT_RISK_KPIS_SQL = shared_sql.risk_kpis(REVIEWS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfrisk.operators import risk, scorecards
 from shelfrisk.operators.reviews import review_kpis
-from shelfrisk.operators.tagging import keyword_assigner
+from shelfrisk.operators.tagging import keyword_assigner, tag_reviews, tag_risk
 from shelfrisk.plans.risk import report_actionable_risks, score_reviews, store_tagged_reviews
 from shelfrisk.schemas import GENERAL_RISK, NO_DEFECTS, SAFE_LABEL, UNSPECIFIED_RISK
 from tests.builders import DAY, keywords, labels, products, reviews, table
@@ -95,13 +95,23 @@ def test_single_kpis_take_their_own_parameters(tagged):
     assert_rows(risk.sentiment_velocity(falling), [("falling", -1.0)])
 
 
-@pytest.mark.parametrize("step_ms, precision", [(1, 1e-5), (60_000, 1e-10)])
-def test_velocity_of_a_burst_of_reviews_is_as_precise_as_epoch_doubles_allow(spark, step_ms, precision):
+@pytest.mark.parametrize("step_ms", [1, 60_000, 10**17])
+def test_velocity_is_exact_for_a_burst_of_reviews_also_after_merging(spark, step_ms):
     random = np.random.default_rng(0)
-    ratings, delays = random.integers(1, 6, 200).tolist(), (random.integers(0, 50, 200) * step_ms).tolist()
-    records = [("a", 1_700_000_000_000 + delay, rating, str(rating), 0) for delay, rating in zip(delays, ratings)]
-    df = table(spark, TAGGED, [*records, ("a", None, 1, "undated", 1)]).repartition(3)
-    assert risk.sentiment_velocity(df).first()[1] == pytest.approx(np.corrcoef(ratings, delays)[0, 1], abs=precision)
+    ratings, delays = random.choice([1, 2.5, 3, 5], 200).tolist(), (random.integers(0, 50, 200) * step_ms).tolist()
+    records = [("a", 1_700_000_000_000 + delay, rating, str(delay % 3), 0) for delay, rating in zip(delays, ratings)]
+    first, second = (table(spark, TAGGED, part) for part in (records[:3], [*records[3:], ("a", None, 1, "undated", 1)]))
+    pooled = risk.pool_statistics(risk.risk_statistics(first).union(risk.risk_statistics(second)))
+    exact = pytest.approx(np.corrcoef(ratings, delays)[0, 1], abs=1e-12)
+    assert risk.sentiment_velocity(first.union(second)).first().sentiment_velocity == exact
+    assert risk.kpis_from_statistics(pooled).first().sentiment_velocity == exact
+
+
+def test_kpis_of_all_reviews_equal_those_joined_to_the_product_list(spark, rules):
+    odd = [{"rating": 1, "text": "leak"}, {"parent_asin": "unrated", "rating": nan, "timestamp": 5}]
+    df = rated(spark, mixed=[5, None, 1, nan, 2]).union(reviews(spark, odd))
+    df = df.union(reviews(spark, [{"parent_asin": "same time", "rating": r, "timestamp": 7} for r in (1, 5)]))
+    assert_rows(risk.risk_kpis_of_all(tag_reviews(df, *rules)), risk.risk_kpis(df, tag_risk(df, *rules)))
 
 
 def test_rankings_break_ties_by_key_and_count_the_qualifying_products(spark, tagged):
