@@ -5,16 +5,18 @@ are thus drawn separately, and a task that is run again draws exactly what it dr
 """
 
 from collections.abc import Sequence
+from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrisk.functions.nested import fingerprint
 from shelfrisk.operators.duplicates import dedup_rows
-from shelfrisk.operators.joins import fits_broadcast, left_join_skewed
+from shelfrisk.operators.joins import bloom_filter, fits_broadcast, join_bloom_filter, left_join_skewed
 from shelfrisk.operators.ranking import bucket_offsets, running_total
 from shelfrisk.schemas import DEFAULT_SEED
-from shelfrisk.sources.workspace import materialize
+from shelfrisk.sources.workspace import materialize, release
 
 COPIES_PER_TASK = 100_000
 
@@ -28,12 +30,19 @@ def _check_fraction(fraction: float) -> None:
         raise ValueError(f"fraction must be between 0 and 1, not {fraction}")
 
 
-def _distinct_rows(df: DataFrame) -> DataFrame:
-    return dedup_rows(df, "_copies").withColumn("_content", fingerprint(df.schema.fields))
+def _count_digests(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `_content` digest and the `_copies` of each distinct row. The rows themselves are not shuffled."""
+    return df.groupBy(*by, fingerprint(df.schema.fields).alias("_content")).agg(F.count("*").alias("_copies"))
 
 
-def _draw(distinct: DataFrame, seed: int) -> DataFrame:
-    """Expand rows into their `_copies`, each with its own `_draw`. Huge groups are expanded by many tasks."""
+def _with_draw(numbered: DataFrame, seed: int) -> DataFrame:
+    return numbered.withColumn(
+        "_draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_content", "_copy"), 64 - _DRAW_BITS)
+    )
+
+
+def _number_copies(distinct: DataFrame) -> DataFrame:
+    """Expand rows into their `_copies`, each with its number as `_copy`. Huge groups are expanded by many tasks."""
     copies, first = F.col("_copies"), F.col("_first")
     few = distinct.filter(copies <= COPIES_PER_TASK).withColumn("_first", F.lit(1))
     many = (
@@ -41,24 +50,36 @@ def _draw(distinct: DataFrame, seed: int) -> DataFrame:
         .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_TASK))))
         .repartition(distinct.sparkSession.sparkContext.defaultParallelism, "_content", "_first")
     )
-    numbered = few.unionByName(many).withColumn(
-        "_copy", F.explode(F.sequence(first, F.least(first + (COPIES_PER_TASK - 1), copies)))
-    )
-    return numbered.withColumn(
-        "_draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_content", "_copy"), 64 - _DRAW_BITS)
+    numbers = F.sequence(first, F.least(first + (COPIES_PER_TASK - 1), copies))
+    return few.unionByName(many).withColumn("_copy", F.explode(numbers)).drop("_copies", "_first")
+
+
+def _drawn_rows(df: DataFrame, digests: DataFrame, seed: int) -> DataFrame:
+    """Every row with its `_draw`. Only the few that may have a copy are shuffled, in order to be numbered."""
+    content, key = fingerprint(df.schema.fields), F.xxhash64("_content")
+    repeated = materialize(bloom_filter(digests.filter(F.col("_copies") > 1), key))
+    alone, doubtful = (
+        join_bloom_filter(df.withColumn("_content", content), key, repeated, how) for how in ("left_anti", "left_semi")
     )
+    numbered = _number_copies(dedup_rows(doubtful, "_copies"))
+    return _with_draw(alone.withColumn("_copy", F.lit(1)).unionByName(numbered), seed)
 
 
-def _bucketed_draws(df: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
+def _bucketed_draws(digests: DataFrame, seed: int) -> DataFrame:
     """The draws alone, without the rows behind them, each in a `bucket` of similar draws."""
-    digests = df.groupBy(*by, fingerprint(df.schema.fields).alias("_content")).agg(F.count("*").alias("_copies"))
-    return _draw(digests, seed).withColumn("bucket", F.shiftright("_draw", _DRAW_BITS - _BUCKET_BITS))
+    draws = _with_draw(_number_copies(digests), seed)
+    return draws.withColumn("bucket", F.shiftright("_draw", _DRAW_BITS - _BUCKET_BITS))
+
+
+def with_random_ids(df: DataFrame, id_col: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Every row with its draw as an id of 62 random bits, for algorithms that need one. Copies get different ids."""
+    return _drawn_rows(df, _count_digests(df), seed).select(F.col("_draw").alias(id_col), *df.columns)
 
 
 def sample_bernoulli(df: DataFrame, fraction: float = 0.1, seed: int = DEFAULT_SEED) -> DataFrame:
     """Keep each row independently with probability `fraction`."""
     _check_fraction(fraction)
-    return _draw(_distinct_rows(df), seed).filter(F.col("_draw") < int(fraction * 2**_DRAW_BITS)).select(*df.columns)
+    return with_random_ids(df, "_draw", seed).filter(F.col("_draw") < int(fraction * 2**_DRAW_BITS)).drop("_draw")
 
 
 def sample_fraction(df: DataFrame, fraction: float = 0.5, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -67,15 +88,21 @@ def sample_fraction(df: DataFrame, fraction: float = 0.5, seed: int = DEFAULT_SE
     A histogram of the draws shows which bucket holds the last row to keep, and only that one is sorted.
     """
     _check_fraction(fraction)
-    draws = _bucketed_draws(df, (), seed)
-    quota = F.floor(F.col("total") * F.lit(fraction).cast("decimal(16,15)"))
-    boundary = bucket_offsets(draws, (), F.lit(1)).filter((F.col("before") < quota) & (quota <= F.col("through")))
-    ranked = running_total(draws, F.broadcast(boundary), (), _DRAW_ORDER, F.lit(1))
-    last = ranked.filter(F.col("running") == quota).select(*_DRAW_ORDER).collect()
-    if not last:
+    digests = materialize(_count_digests(df))
+    draws = _bucketed_draws(digests, seed)
+    histogram = draws.groupBy("bucket").count().toArrow().sort_by("bucket")
+    before = np.append(0, np.cumsum(histogram["count"].to_numpy()))
+    quota = int(before[-1].item() * Fraction(str(fraction)))
+    if not quota:
         return df.limit(0)
-    cutoff = F.struct(*(F.lit(value).alias(name) for name, value in last[0].asDict().items()))
-    return _draw(_distinct_rows(df), seed).filter(F.struct(*_DRAW_ORDER) <= cutoff).select(*df.columns)
+    boundary = int(np.searchsorted(before, quota)) - 1
+    in_boundary = draws.filter(F.col("bucket") == histogram["bucket"][boundary].as_py())
+    leading = in_boundary.orderBy(*_DRAW_ORDER).limit(quota - before[boundary].item())
+    last = leading.agg(F.max(F.struct(*_DRAW_ORDER))).first()[0]
+    cutoff = F.struct(*(F.lit(value).alias(name) for name, value in last.asDict().items()))
+    drawn = _drawn_rows(df, digests, seed)
+    release(digests)
+    return drawn.filter(F.struct(*_DRAW_ORDER) <= cutoff).select(*df.columns)
 
 
 def sample_n(df: DataFrame, n: int, by: Sequence[str] = (), seed: int = DEFAULT_SEED) -> DataFrame:
@@ -83,7 +110,7 @@ def sample_n(df: DataFrame, n: int, by: Sequence[str] = (), seed: int = DEFAULT_
 
     The rows are chosen by their digests. Unless the sample is huge, only the chosen ones are shuffled in full.
     """
-    draws = _bucketed_draws(df, by, seed)
+    draws = _bucketed_draws(_count_digests(df, by), seed)
     leading = bucket_offsets(draws, by, F.lit(1)).filter(F.col("before") < n)
     ranked = running_total(draws, leading, by, _DRAW_ORDER, F.lit(1))
     chosen = materialize(ranked.filter(F.col("running") <= n).select("_content", F.col("running").alias("draw_order")))
