@@ -4,16 +4,21 @@ from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampNTZType
 
 EpochUnit = Literal["ms", "s"]
 
 _TO_TIMESTAMP = {"ms": F.timestamp_millis, "s": F.timestamp_seconds}
+_PER_SECOND = {"ms": 1000, "s": 1}
+# The epoch seconds at which the year 1 begins and the year 9999 ends.
+_CALENDAR_START, _CALENDAR_END = -62_135_596_800, 253_402_300_800
 _SECONDS_PER_DAY = 86_400
 
 
 def review_time(epoch: Column | str = "timestamp", unit: EpochUnit = "ms") -> Column:
-    """The instant that an epoch number stands for."""
-    return _TO_TIMESTAMP[unit](epoch)
+    """The instant that an epoch number stands for; null outside the years 1 to 9999, as for a wrong unit."""
+    number, scale = F.col(epoch) if isinstance(epoch, str) else epoch, _PER_SECOND[unit]
+    return _TO_TIMESTAMP[unit](F.when(number.between(_CALENDAR_START * scale, _CALENDAR_END * scale - 1), number))
 
 
 def review_date(epoch: Column | str = "timestamp", unit: EpochUnit = "ms") -> Column:
@@ -32,6 +37,15 @@ def review_year(epoch: Column | str = "timestamp", unit: EpochUnit = "ms") -> Co
     return F.year(review_date(epoch, unit))
 
 
+def first_epoch_ms(time: str, data_type: DataType) -> Column:
+    """The first epoch millisecond that is not before a time. A time without a zone is read as UTC."""
+    if isinstance(data_type, TimestampNTZType):
+        microseconds = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast(data_type), time)
+    else:
+        microseconds = F.unix_micros(time)
+    return F.ceil(microseconds.cast("decimal(19)") / 1000).cast("bigint")
+
+
 def year_in_text(text: Column | str) -> Column:
     """The first run of exactly four digits, so `June 9, 2016` and `2016-06-09` both give 2016."""
     return F.regexp_substr(text, F.lit(r"(?<![0-9])[0-9]{4}(?![0-9])")).cast("int")

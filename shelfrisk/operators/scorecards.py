@@ -53,7 +53,8 @@ def store_risk_scorecard(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each seller's risk score, its years with reviews, and those in which it did worse than the whole shop."""
     offers = filter_placeholders(_keyed(products), "store").select("store", "parent_asin").distinct()
     product_years = materialize(defects_by(reviews, "parent_asin", review_year().alias("year")))
-    # As decimals, because the products of counts that compare two shares exactly can exceed 64 bits.
+    # The calendar has under 10,000 years, so these rows can be broadcast.
+    # They are decimals, because the products of counts that compare two shares exactly can exceed 64 bits.
     shop_years = product_years.groupBy("year").agg(
         *(F.sum(name).cast("decimal(18,0)").alias(f"shop_{name}") for name in ("reviews", "defects"))
     )
@@ -62,7 +63,7 @@ def store_risk_scorecard(products: DataFrame, reviews: DataFrame) -> DataFrame:
         offers.join(product_years, "parent_asin")
         .groupBy("store", "year")
         .agg(F.sum("reviews").alias("reviews"), F.sum("defects").alias("defects"))
-        .join(shop_years, "year", "left")
+        .join(F.broadcast(shop_years), "year", "left")
         .groupBy("store")
         .agg(*_score(), F.count("year").alias("active_years"), F.count_if(is_worse).alias("worse_years"))
     )

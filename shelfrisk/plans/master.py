@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from shelfrisk.operators.products import master_table
 from shelfrisk.plans.result import JobResult, finish, require_paths
-from shelfrisk.sources.catalog import create_external_table, create_table_as, drop_table
+from shelfrisk.sources.catalog import create_external_table, create_table_as
 from shelfrisk.sources.folders import exists
 
 _DIMENSION_COLUMNS = """
@@ -37,8 +37,8 @@ class MasterPaths:
 def rebuild_master(spark: SparkSession, paths: MasterPaths, table_prefix: str = "") -> JobResult:
     """Replace the table `product_master`, registering its three inputs as tables unless they are already.
 
-    `table_prefix`, such as `reporting.`, goes before all four names. The previous master table is
-    dropped only after the inputs have been found.
+    `table_prefix`, such as `reporting.`, goes before all four names. An input's name that is registered
+    for another folder is an error. The previous master table is dropped only once the new one is stored.
     """
     require_paths(**asdict(paths))
     inputs = []
@@ -51,6 +51,5 @@ def rebuild_master(spark: SparkSession, paths: MasterPaths, table_prefix: str =
             raise FileNotFoundError(f"The master table needs {name} at {path}")
         inputs.append(create_external_table(spark, table_prefix + name, columns, path))
     master_name = f"{table_prefix}product_master"
-    drop_table(spark, master_name)
     stored = create_table_as(master_table(*inputs), master_name, paths.master)
     return finish("master table", stored, table_name=master_name, location=paths.master)

@@ -9,6 +9,7 @@ from shelfrisk.operators.products import enrich_catalog, flatten_details, produc
 from shelfrisk.plans.result import JobResult, finish, require_paths
 from shelfrisk.sources.files import read_csv, read_parquet, write_csv, write_jsonl, write_parquet, write_single_file
 from shelfrisk.sources.json_lines import read_products
+from shelfrisk.sources.workspace import materialize, release
 
 _FLAT_CATALOG_COLUMNS = (
     "parent_asin",
@@ -60,10 +61,13 @@ def enrich_catalog_csv(
 ) -> JobResult:
     """Overwrite `target` with the CSV catalog at `source`, with short titles and departments filled in."""
     require_paths(source=source, target=target)
-    enriched = enrich_catalog(read_csv(spark, source), lexicon)
+    # A CSV file with line breaks in its fields cannot be split, so it is parsed once and dealt out.
+    catalog = materialize(read_csv(spark, source).hint("rebalance"))
+    enriched = enrich_catalog(catalog, lexicon)
     if single_file:
         write_single_file(enriched, target, "parquet")
     else:
         write_parquet(enriched, target)
+    release(catalog)
     stored = read_parquet(spark, target)
     return finish("enrich catalog", stored, rows=stored.count(), columns=len(stored.columns))

@@ -6,15 +6,20 @@ Locations are qualified first, because the catalog would look for a relative one
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfrisk.sources.folders import qualified_path
+from shelfrisk.sources.files import write_parquet
+from shelfrisk.sources.folders import TemporaryFolder, qualified_path
+from shelfrisk.sources.workspace import unique_name
 
 
 def create_external_table(spark: SparkSession, name: str, schema: StructType | str, path: str) -> DataFrame:
-    """Register a Parquet folder as a table unless the name is taken, and return the table's current rows.
+    """Register a Parquet folder as a table unless it is already, and return the table's current rows.
 
-    `schema` may name only some of the stored columns.
+    `schema` may name only some of the stored columns. If the name stands for another folder, this raises.
     """
     if spark.catalog.tableExists(name):
+        location = _table_location(spark, name)
+        if location is None or qualified_path(spark, location) != qualified_path(spark, path):
+            raise ValueError(f"The table {name} is registered at {location}, not at {path}")
         spark.catalog.refreshTable(name)
     else:
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -22,16 +27,36 @@ def create_external_table(spark: SparkSession, name: str, schema: StructType | s
     return spark.table(name)
 
 
+def _table_location(spark: SparkSession, name: str) -> str | None:
+    described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name}).collect()
+    return {row.col_name: row.data_type for row in described}.get("Location")
+
+
 def drop_table(spark: SparkSession, name: str) -> None:
     """Forget a table if it exists. The files of an external table stay."""
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
 
 
 def create_table_as(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Store `df` as a Snappy Parquet table that replaces whatever is at `path`, and return the table."""
-    location = qualified_path(df.sparkSession, path)
-    df.write.mode("overwrite").format("parquet").options(path=location, compression="snappy").saveAsTable(name)
-    return df.sparkSession.table(name)
+    """Store `df` as a Snappy Parquet table that replaces the table `name` and whatever is at `path`, and return it.
+
+    No failed write leaves the name without a whole table. The rows are stored beside `path` first, and the previous
+    table is dropped only then. While `path` is overwritten the name stands for that draft, which stays if this fails.
+    """
+    spark = df.sparkSession
+    draft = TemporaryFolder(spark, unique_name(f"{qualified_path(spark, path)}_draft"), outlive=True)
+    try:
+        stored = write_parquet(df, draft.path)
+    except Exception:
+        draft.remove()
+        raise
+    drop_table(spark, name)
+    create_external_table(spark, name, df.schema, draft.path)
+    write_parquet(stored, path)
+    drop_table(spark, name)
+    table = create_external_table(spark, name, df.schema, path)
+    draft.remove()
+    return table
 
 
 def sql_over_view(df: DataFrame, name: str, query: str) -> DataFrame:

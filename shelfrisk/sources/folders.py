@@ -1,5 +1,7 @@
 """Folders on whatever file system Spark is configured for."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 # Spark writes this file last, once every task's output is in place.
@@ -48,16 +50,32 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def starts_with(spark: SparkSession, path: str, prefix: bytes) -> bool:
+    """Whether the first bytes of a file are `prefix`."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return all(stream.read() == byte for byte in prefix)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a new name, which must be free, on the same file system."""
+    (file_system, location), (_, new_location) = _locate(spark, path), _locate(spark, new_path)
+    file_system.mkdirs(new_location.getParent())
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 class TemporaryFolder:
-    """A folder that is created here, and removed on request or when the application ends."""
+    """A folder that is created here, and removed on request or, unless it may `outlive` it, when the application ends."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, outlive: bool = False) -> None:
         self.path = path
         self._file_system, self._location = _locate(spark, path)
         if self._file_system.exists(self._location):
             raise FileExistsError(path)
         self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
+        if not outlive:
+            self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Remove the folder with all that was written to it."""

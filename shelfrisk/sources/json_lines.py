@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, Long
 
 from shelfrisk import schemas
 from shelfrisk.operators.columns import compute_once
-from shelfrisk.sources.landing import read_lines
+from shelfrisk.sources.landing import BYTE_ORDER_MARK, read_lines
 
 OK, MISTYPED, MALFORMED = "ok", "mistyped", "malformed"
 
@@ -34,11 +34,16 @@ _VARIANT_TYPES = {
 }
 
 
+def _unmarked_line() -> Column:
+    """The line without a leading byte order mark, which Hadoop's line reader drops too, but only at a file's start."""
+    return F.when(F.col("line").startswith(BYTE_ORDER_MARK), F.substr("line", F.lit(2))).otherwise(F.col("line"))
+
+
 def _with_document(lines: DataFrame) -> DataFrame:
     """Drop blank lines and add `_document`, which `_field` reads. It is null unless the line is one JSON object."""
     # Without this setting an object that repeats a key is rejected; with it, the last value counts.
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
-    line = F.col("line")
+    line = _unmarked_line()
     # Nearly every line starts with a brace, which spares it both patterns.
     has_content, opens_object = (line.startswith("{") | line.rlike(pattern) for pattern in (r"(?U)\S", r"\A\s*\{"))
     # The parser stops after one value. Inside a list it has to read on to the mark, and so sees trailing text.
@@ -140,7 +145,7 @@ def _explode_members(df: DataFrame, value: Column, text: Column, keep_other_rows
 def field_types(lines: DataFrame) -> DataFrame:
     """One row per top-level `field` of each complete line, with its `json_type`; other columns are kept."""
     whole_object = F.try_variant_get("_document", "$[0]", "variant")
-    members = _explode_members(_with_document(lines), whole_object, F.col("line"))
+    members = _explode_members(_with_document(lines), whole_object, _unmarked_line())
     json_type = _json_type(F.col("value"), F.col("text"))
     return members.select(*lines.columns, F.col("key").alias("field"), json_type.alias("json_type"))
 
@@ -149,7 +154,7 @@ def product_attributes(lines: DataFrame) -> DataFrame:
     """The `details` of raw product lines in long form, with one row per inner key where a value is an object."""
     key = F.when(F.schema_of_variant(_field("parent_asin", "variant")) == "STRING", _field("parent_asin", "string"))
     products = _with_document(lines).withColumn("parent_asin", key)
-    details_text = F.from_json("line", "details string")["details"]
+    details_text = F.from_json(_unmarked_line(), "details string")["details"]
     attributes = _explode_members(products, _field("details", "variant"), details_text).select(
         "line_id",
         "parent_asin",

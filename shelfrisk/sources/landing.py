@@ -1,4 +1,7 @@
-"""The landing zone: raw lines, stored unchanged under their category and source file."""
+"""The landing zone: raw lines, stored unchanged under their category and source file.
+
+Lines are landed as Parquet, because reading text back would lose a byte order mark and split at embedded line feeds.
+"""
 
 from collections.abc import Sequence
 
@@ -6,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrisk.functions.text import file_category
-from shelfrisk.sources.folders import absolute_path, exists
+from shelfrisk.operators.columns import union_by_name
+from shelfrisk.sources.folders import absolute_path, child_names, exists, is_file, starts_with
 
 PRODUCT_FILE_PREFIX = "meta_"
+BYTE_ORDER_MARK = "\ufeff"
 
 # Only a line feed ends a line, so a carriage return stays part of the data.
 _TEXT_OPTIONS = {"lineSep": "\n", "ignoreCorruptFiles": False, "ignoreMissingFiles": False}
@@ -22,7 +27,11 @@ def _file_path() -> Column:
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Every `line` of a text file, or of all files below a folder such as a landing zone."""
+    """Every `line` of a text file, of all text files below a folder, or of a landing zone or one of its categories."""
+    if any(name.startswith(("category=", "source_file=")) for name in child_names(spark, source)):
+        landed = read_landed(spark, source)
+        if all(path.endswith(".parquet") for path in landed.inputFiles()):
+            return landed.select("line")
     return spark.read.options(**_TEXT_OPTIONS, recursiveFileLookup=True).text(source).toDF("line")
 
 
@@ -39,9 +48,17 @@ def read_source_files(spark: SparkSession, root: str, names: Sequence[str]) -> D
     missing = [name for name in names if not exists(spark, f"{root}/{name}")]
     if missing:
         raise FileNotFoundError(f"Missing under {root}: {', '.join(missing)}")
-    text = spark.read.options(**_TEXT_OPTIONS).text([f"{root}/{name}" for name in dict.fromkeys(names)])
     name = F.substr(_file_path(), F.lit(len(absolute_path(spark, root).rstrip("/")) + 2))
-    return text.select(name.alias("source_file"), F.col("value").alias("line"))
+
+    def scan(paths: list[str], line: Column) -> DataFrame:
+        return spark.read.options(**_TEXT_OPTIONS).text(paths).select(name.alias("source_file"), line.alias("line"))
+
+    # Hadoop's line reader drops a leading mark. In a scan of one file, the file's first row opens its partition.
+    opens_file = (F.col("_metadata.file_block_start") == 0) & (F.monotonically_increasing_id() % 2**33 == 0)
+    restored = F.concat(F.when(opens_file, BYTE_ORDER_MARK).otherwise(""), "value")
+    paths = {f"{root}/{name}" for name in names}
+    marked = {path for path in paths if is_file(spark, path) and starts_with(spark, path, BYTE_ORDER_MARK.encode())}
+    return union_by_name(scan(sorted(paths - marked), F.col("value")), *(scan([path], restored) for path in marked))
 
 
 def land_lines(lines: DataFrame, target: str) -> None:
@@ -51,13 +68,13 @@ def land_lines(lines: DataFrame, target: str) -> None:
     """
     located = lines.select(file_category("source_file", PRODUCT_FILE_PREFIX).alias("category"), "source_file", "line")
     writer = located.write.partitionBy("category", "source_file").option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").text(target)
+    writer.mode("overwrite").parquet(target)
 
 
 def read_landed(spark: SparkSession, target: str) -> DataFrame:
     """The `line`, `category` and `source_file` of everything in a landing zone."""
     if exists(spark, target):
-        landed = spark.read.options(**_TEXT_OPTIONS).schema(_LANDED_COLUMNS).text(target)
+        landed = spark.read.schema(_LANDED_COLUMNS).parquet(target)
         if landed.inputFiles():
             return landed
     return spark.createDataFrame([], _LANDED_COLUMNS)

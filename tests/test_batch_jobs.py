@@ -1,5 +1,6 @@
 """Jobs from stored input to stored output. The broken lines are made up for these tests."""
 
+from dataclasses import replace
 from datetime import date
 from math import nan
 from os.path import relpath
@@ -16,9 +17,10 @@ from shelfrisk.plans import reviews as review_jobs
 from shelfrisk.plans.master import MasterPaths, rebuild_master
 from shelfrisk.plans.risk import score_reviews
 from shelfrisk.sources.files import write_parquet
+from shelfrisk.sources.json_lines import read_reviews
 from shelfrisk.sources.landing import read_landed
 from tests.builders import DAY, delivery, keywords, labels, products, reviews, table, write_raw_file
-from tests.support import assert_rows
+from tests.support import assert_rows, failing
 
 
 def test_landing_keeps_lines_unchanged_and_a_rerun_replaces_only_its_own_files(spark, tmp_path):
@@ -39,6 +41,16 @@ def test_landing_keeps_lines_unchanged_and_a_rerun_replaces_only_its_own_files(s
     assert_rows(read_landed(spark, targets[0]).filter("category = 'A+B'").select("line"), zip(lines))
 
 
+def test_a_byte_order_mark_is_landed_and_counted_but_is_no_part_of_the_json(spark, tmp_path):
+    lines, targets = ['\ufeff{"rating": 1}', '\ufeff{"rating": 2}', "{}"], (f"{tmp_path}/review", f"{tmp_path}/meta")
+    source = write_raw_file(tmp_path / "raw/Tools.jsonl", lines)
+    result = ingest.ingest_categories(spark, f"{tmp_path}/raw", ["Tools.jsonl"], ["Tools.jsonl"], *targets)
+    assert_rows(result.table.select("byte_count"), [(len("".join(lines).encode()),)] * 2)
+    assert_rows(read_landed(spark, targets[0]).select("line"), zip(lines))
+    for path in (source, targets[0], f"{targets[0]}/category=Tools"):
+        assert_rows(read_reviews(spark, path).select("rating"), [(1.0,), (2.0,), (None,)])
+
+
 def test_a_missing_source_stops_the_landing_before_anything_is_written(spark, tmp_path):
     write_raw_file(tmp_path / "raw/Tools.jsonl", ["{}"])
     targets, lines = (str(tmp_path / "review"), str(tmp_path / "meta")), delivery(spark, 1, ["{}"])
@@ -145,7 +157,7 @@ def test_the_corpus_holds_whole_star_complaints_that_say_something(spark, tmp_pa
     assert result.report == {"rows": 2}
 
 
-def test_a_rebuilt_master_table_keeps_no_rows_or_files_of_the_previous_one(spark, tmp_path):
+def test_a_rebuilt_master_table_keeps_no_rows_or_files_of_the_previous_one(spark, tmp_path, monkeypatch):
     # Relative paths, which must not be taken for paths in Spark's warehouse folder.
     paths = MasterPaths(*(relpath(tmp_path / name) for name in ("dimension", "volumes", "risk/kpis/parquet", "master")))
     history = reviews(spark, [{"parent_asin": key, "rating": 1, "text": "leak"} for key in ("a", "unlisted", None)])
@@ -161,6 +173,12 @@ def test_a_rebuilt_master_table_keeps_no_rows_or_files_of_the_previous_one(spark
 
     earlier_files, files = rebuild("withdrawn"), rebuild("a", "a", "unreviewed", None)
     assert files and files.isdisjoint(earlier_files)
+    with pytest.raises(ValueError, match="is registered at"):
+        rebuild_master(spark, replace(paths, dimension=str(tmp_path / "risk/tagged")), "rebuilt_")
+    monkeypatch.setattr("shelfrisk.plans.master.master_table", lambda dimension, *_: failing(dimension))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        rebuild_master(spark, paths, "rebuilt_")
+    assert not list(tmp_path.glob("*draft*"))
     found = spark.table("rebuilt_product_master").select("parent_asin", "total_reviews", "dominant_risk_driver")
     assert_rows(found, [("a", 1, "Leak"), ("a", 1, "Leak"), ("unreviewed", None, None), (None, None, None)])
     assert "avg_rating" not in spark.table("rebuilt_review_kpis").columns

@@ -125,3 +125,15 @@ def test_fingerprints_tell_rows_apart_except_for_the_order_of_map_entries(spark)
     df = table(spark, "a string, b string, list array<string>, map map<string,string>", [*different, reordered])
     found = df.select(nested.fingerprint(df.schema.fields)).collect()
     assert len(set(found)) == len(different) and found[-1] == found[-2]
+
+
+def test_an_epoch_outside_the_calendar_has_no_date(spark):
+    days = {-62_135_596_800_000: date.min, 253_402_300_799_999: date.max, 253_402_300_800_000: None, -(2**63): None}
+    found = table(spark, "timestamp bigint", zip(days)).select("timestamp", dates.review_date())
+    assert dict(found.collect()) == days
+
+
+def test_running_totals_of_lists_of_any_length(spark):
+    lists = [list(range(1, size + 1)) for size in (0, 1, 2, 9, 10, 500)]
+    found = table(spark, "numbers array<int>", zip(lists)).select(nested.running_totals(F.col("numbers")))
+    assert [totals for (totals,) in found.collect()] == [[n * (n + 1) // 2 for n in numbers] for numbers in lists]

@@ -105,6 +105,16 @@ def test_an_external_table_may_hide_columns_and_outlives_its_name(spark, tmp_pat
     assert_rows(files.read_parquet(spark, str(tmp_path), ["hidden"]), [(2,)])
 
 
+def test_a_table_stays_whole_if_overwriting_its_folder_fails(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "a table")
+    catalog.create_table_as(spark.range(2), "replaced", path)
+    assert catalog.create_external_table(spark, "replaced", "id bigint", f"{path}/").count() == 2
+    monkeypatch.setattr(catalog, "write_parquet", lambda df, to: files.write_parquet(failing(df) if to == path else df, to))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        catalog.create_table_as(spark.range(3), "replaced", path)
+    assert spark.table("replaced").count() == 3
+
+
 def test_a_view_stays_available_to_later_sql(spark):
     assert_rows(catalog.sql_over_view(spark.range(3), "numbers", "SELECT sum(id) FROM numbers"), [(3,)])
     assert spark.sql("FROM numbers").count() == 3
@@ -116,6 +126,16 @@ def test_intermediate_tables_lie_in_the_configured_shared_folder(spark):
     assert stored.count() == 3 and all(path.startswith(configured) for path in stored.inputFiles())
 
 
+def test_only_intermediate_tables_are_freed_and_the_session_is_left_as_it_was(spark, tmp_path):
+    settings = spark.conf.getAll
+    stored, given = workspace.materialize(spark.range(3)), files.write_parquet(spark.range(3), str(tmp_path))
+    folder = Path(stored.inputFiles()[0].removeprefix("file://")).parent
+    workspace.release(stored.select("id"), given)
+    assert folder.exists() and given.count() == 3
+    workspace.release(stored)
+    assert not folder.exists() and spark.conf.getAll.items() >= settings.items()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
