@@ -13,17 +13,20 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrisk.learning.topic_model import TRAINING_TEXTS, load_topic_model
+from shelfrisk.learning.classifiers import learn_language_detector
+from shelfrisk.learning.topic_model import load_topic_model
 from shelfrisk.operators.tagging import keyword_assigner
-from shelfrisk.plans import incremental, ingest, master, products, refresh, reviews, risk, topics
+from shelfrisk.plans import categories, incremental, ingest, master, products, refresh, reviews, risk, topics
 from shelfrisk.plans.result import JobResult, finish, log
 from shelfrisk.plans.reviews import TRAINING_SAMPLE_SIZE
 from shelfrisk.queries.index import all_queries
 from shelfrisk.schemas import DEFAULT_SEED
 from shelfrisk.session import build_session
 from shelfrisk.sources.files import read_parquet, stream_parquet, write_parquet
+from shelfrisk.sources.mixed_parquet import read_stored_reviews
 from shelfrisk.streaming.ingest import ingested_reviews, start_review_ingest
 from shelfrisk.streaming.kpis import live_review_kpis, start_review_kpis
+from shelfrisk.streaming.topics import live_tagged_reviews, start_topic_scoring
 
 Command = Callable[..., JobResult]
 
@@ -105,9 +108,10 @@ def curate_reviews(spark, source: str, target: str):
 
 
 @command
-def prepare_text(spark, source: str, glossary: str, stop_words: str, target: str):
-    """Put reviews into normalised English without stop words."""
-    return reviews.store_prepared_text(*_tables(spark, source, glossary, stop_words), target)
+def prepare_text(spark, source: str, glossary: str, stop_words: str, target: str, language_samples: str = ""):
+    """Put reviews into normalised English without stop words. Samples, if given, teach it to tell languages."""
+    detector = learn_language_detector(read_parquet(spark, language_samples)) if language_samples else None
+    return reviews.store_prepared_text(*_tables(spark, source, glossary, stop_words), target, detector=detector)
 
 
 @command
@@ -123,15 +127,24 @@ def training_sample(spark, source: str, target: str, size: int = TRAINING_SAMPLE
 
 
 @command
-def train_topics(spark, source: str, stop_words: str, model: str, size: int = TRAINING_TEXTS):
-    """Learn complaint topics from negative reviews, save the model and list the topics to label."""
-    return topics.train_topic_model(*_tables(spark, source, stop_words), model, size)
+def train_topics(spark, source: str, stop_words: str, model: str, size: int = 0):
+    """Learn complaint topics from all negative reviews or a sample, save the model and list the topics to label."""
+    history = read_stored_reviews(spark, source)
+    return topics.train_topic_model(history, read_parquet(spark, stop_words), model, size or None)
 
 
 @command
 def discover_topics(spark, source: str, stop_words: str, model: str, target: str):
     """Learn complaint topics from low-rated reviews and store each review's topic."""
-    return _stored(topics.discover_review_topics(*_tables(spark, source, stop_words), model), target)
+    history = read_stored_reviews(spark, source)
+    return _stored(topics.discover_review_topics(history, read_parquet(spark, stop_words), model), target)
+
+
+@command
+def score_categories(spark, source: str, stop_words: str, target: str, labels: str = "", size: int = 0):
+    """Train a topic model per category of the curated reviews, tag them and export each category's risk KPIs."""
+    names = read_parquet(spark, labels) if labels else None
+    return categories.score_categories(spark, source, read_parquet(spark, stop_words), target, names, size or None)
 
 
 @command
@@ -146,7 +159,7 @@ def score_by_model(spark, source: str, model: str, target: str, labels: str = ""
     """Tag reviews, or a fraction of them, with a saved topic model and export the risk KPIs."""
     saved = load_topic_model(spark, model)
     names = saved.labels(read_parquet(spark, labels) if labels else None)
-    return risk.score_reviews(read_parquet(spark, source), saved.assigner(), names, target, fraction)
+    return risk.score_reviews(read_stored_reviews(spark, source), saved.assigner(), names, target, fraction)
 
 
 @command
@@ -200,6 +213,13 @@ def stream_kpis(spark, source: str, target: str, interval: str = ""):
     return finish("KPI stream", live_review_kpis(spark, target).read(), target=target)
 
 
+@command
+def stream_topics(spark, source: str, model: str, target: str, interval: str = ""):
+    """Tag a growing table of review lines with a saved topic model. Without an interval, stop once it is caught up."""
+    start_topic_scoring(stream_parquet(spark, source), model, target, interval).awaitTermination()
+    return finish("topic stream", live_tagged_reviews(spark, target), target=target)
+
+
 @command
 def query(spark, name: str, data_dir: str, target: str = ""):
     """Run a ready-made query, and store its result or show its first rows."""

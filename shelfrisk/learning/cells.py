@@ -30,10 +30,11 @@ _KMEANS_STEPS = 6
 _TILE = ("pack", "probe_slice", "point_slice")
 
 
-def fit_cell_centres(cloud: PointCloud, seed: int) -> np.ndarray:
+def fit_cell_centres(cloud: PointCloud, seed: int, min_points: int = 1) -> np.ndarray:
     """About as many centres as there are points per cell, fitted on a sample of bounded size.
 
     Centres with similar numbers lie close together, so a run of cells is a compact region.
+    Every cell holds at least `min_points`, or all points, since it holds that many of the sample.
     """
     count = max(1, min(math.isqrt(cloud.size), cloud.size // MIN_CELL_POINTS, MAX_CELLS))
     sample_size = min(count * _SAMPLE_PER_CELL, _MAX_SAMPLE)
@@ -44,7 +45,8 @@ def fit_cell_centres(cloud: PointCloud, seed: int) -> np.ndarray:
         sizes, sums = np.bincount(cells, minlength=count), np.zeros_like(centres)
         np.add.at(sums, cells, sample)
         centres[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
-    return _order_by_halving(centres)
+    sizes = np.bincount(nearest_rows(sample, centres, 1)[0][:, 0], minlength=count)
+    return _order_by_halving(centres[sizes >= min_points] if sizes.max() >= min_points else centres[:1])
 
 
 def _order_by_halving(centres: np.ndarray) -> np.ndarray:

@@ -9,12 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from shelfrisk.functions.text import find_all
-from shelfrisk.learning.word_weights import Occurrences, WordWeights
-from shelfrisk.operators.terms import MAX_TERMS
+from shelfrisk.functions.text import find_all, normalize_letters
+from shelfrisk.learning.word_weights import Occurrences, WordWeights, word_buckets
+from shelfrisk.operators.columns import compute_once
+from shelfrisk.operators.language import LanguageDetector
 from shelfrisk.sources.files import read_parquet, write_single_file
 
-MAX_CLASSES = 500
+# The weights of a model, for all classes together.
+MAX_WEIGHTS = 1 << 23
+
+
+def _buckets(classes: int) -> int:
+    return max(1, MAX_WEIGHTS // max(1, classes))
 
 
 @dataclass(frozen=True)
@@ -26,18 +32,12 @@ class NaiveBayes:
     words: WordWeights
 
     @classmethod
-    def fit(
-        cls, df: DataFrame, words: Column, label: str, min_count: int = 1, max_words: int = MAX_TERMS
-    ) -> "NaiveBayes":
-        """Learn from the rows that have a `label`. Training is counting, and only the counts are collected."""
+    def fit(cls, df: DataFrame, words: Column, label: str) -> "NaiveBayes":
+        """Learn from every word of the rows that have a `label`. At most `MAX_WEIGHTS` counts are collected."""
         examples = df.filter(F.isnotnull(label)).select(F.col(label).alias("label"), words.alias("words"))
-        classes = examples.groupBy("label").count().limit(MAX_CLASSES + 1).toArrow().sort_by("label")
-        if classes.num_rows > MAX_CLASSES:
-            raise ValueError(f"{label} has more than {MAX_CLASSES} different values")
-        counts = examples.select("label", F.explode("words").alias("word")).groupBy("word", "label").count()
-        totals = counts.groupBy("word").agg(F.sum("count").alias("total")).filter(F.col("total") >= min_count)
-        commonest = totals.orderBy(F.desc("total"), "word").limit(max_words)
-        kept = counts.join(F.broadcast(commonest), "word", "left_semi").toArrow()
+        classes = examples.groupBy("label").count().toArrow().sort_by("label")
+        hashed = F.explode(word_buckets(F.col("words"), _buckets(classes.num_rows))).alias("word")
+        kept = examples.select("label", hashed).groupBy("word", "label").count().toArrow()
 
         labels, sizes = classes["label"].combine_chunks(), classes["count"].to_numpy()
         vocabulary = pc.unique(kept["word"]).sort()
@@ -58,7 +58,7 @@ class NaiveBayes:
             scores = found.sum_by_text(self.words.weights) + self.priors
             return self.labels.take(pa.array(scores.argmax(axis=1), mask=found.lengths() == 0))
 
-        return likeliest(words)
+        return likeliest(word_buckets(words, _buckets(len(self.labels))))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Overwrite the model's two tables below `path`."""
@@ -82,3 +82,18 @@ def spelling_features(text: Column | str) -> Column:
     prose = F.regexp_replace(F.lower(text), r"(?U)</?[a-z][^<>\n]*+>|(?:https?://|www\.)\S+", " ")
     marked = F.concat(F.lit("^"), F.regexp_replace(prose, r"\P{L}+", r"\$^"), F.lit("$"))
     return F.concat(*(find_all(marked, pattern) for pattern in (r"\p{L}+", r"\^\p{L}{3}", r"\p{L}{3}\$")))
+
+
+def learn_language_detector(samples: DataFrame) -> LanguageDetector:
+    """A detector for text preparation, learned from the `text` and `lang` of samples, normalised as reviews are.
+
+    A review that shares nothing with the samples gets their commonest language, so that none is lost.
+    """
+    profiles = NaiveBayes.fit(samples, spelling_features(normalize_letters("text")), "lang")
+    commonest = profiles.labels[profiles.priors.argmax()].as_py() if len(profiles.labels) else None
+
+    def detect(reviews: DataFrame) -> DataFrame:
+        language = F.coalesce(profiles.predict(spelling_features("review_text")), F.lit(commonest))
+        return compute_once(reviews, "detected_language", language)
+
+    return detect

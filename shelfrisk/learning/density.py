@@ -5,8 +5,8 @@ never listed. Instead:
 
 1. Overlapping cells are clustered on their own. That proves most dense points to be core points and
    joins them into components.
-2. Only the points still in doubt count their neighbours in every cell within reach. Where there are
-   millions of them, random grids first rule out those that are near no other.
+2. Only the points still in doubt count their neighbours in every cell within reach. Random grids first
+   rule out those that are near no other; the chance that they err on even one is below one in a billion.
 3. Core points look for links only in cells that hold a component with a lower label, so the bulk of
    a cloud that is already connected does nothing. Other points look for their nearest core point.
 
@@ -38,8 +38,6 @@ from shelfrisk.operators.joins import left_join_skewed
 from shelfrisk.schemas import DEFAULT_SEED
 from shelfrisk.sources.workspace import materialize
 
-MIN_POINTS_FOR_GRIDS = 1_000_000
-
 _OVERLAP = 2
 _ROUNDING_SLACK = 1e-6
 _NO_COMPONENT = np.iinfo(np.int64).max
@@ -59,8 +57,10 @@ def density_cluster(
         return df.sparkSession.createDataFrame([], f"{id_col} bigint, cluster bigint, is_core boolean")
     centres = cells.fit_cell_centres(cloud, DEFAULT_SEED)
     points = _cluster_within_cells(cloud.points, centres, eps, min_samples)
-    points = _settle_doubtful_points(points, _possible_neighbours(points, cloud.size, eps), centres, eps, min_samples)
-    clustered = number_clusters(_link_across_cells(points, centres, eps), min_cluster_size)
+    others = _possible_neighbours(points, eps)
+    settled = _settle_doubtful_points(points, others, centres, eps, min_samples)
+    clustered = number_clusters(_link_across_cells(settled, centres, eps), min_cluster_size)
+    release(points, others, settled)
     return cloud.to_rows(clustered).select(F.col("id").alias(id_col), "cluster", "is_core")
 
 
@@ -100,14 +100,10 @@ def _core_pieces(eps: float, min_samples: int, members: pa.Table) -> pa.Table:
     return pa.table({"id": ids[is_core], "piece": pieces[is_core]})
 
 
-def _possible_neighbours(points: DataFrame, size: int, eps: float) -> DataFrame:
+def _possible_neighbours(points: DataFrame, eps: float) -> DataFrame:
     """The points that may be neighbours of a doubtful point, which is one without a component."""
-    if size < MIN_POINTS_FOR_GRIDS:
-        return points
-    doubtful = points.filter(F.isnull("component"))
-    # Compared in tiles, each of them would be shuffled twice for every tile's worth of the others.
-    isolated = isolated_points(doubtful, eps, max_grids=2 * doubtful.count() // cells.TILE_ROWS, seed=DEFAULT_SEED)
-    return points if isolated is None else materialize(points.join(isolated, "id", "left_anti"))
+    isolated = isolated_points(points.filter(F.isnull("component")), eps, DEFAULT_SEED)
+    return materialize(points.join(isolated, "id", "left_anti"))
 
 
 def _settle_doubtful_points(

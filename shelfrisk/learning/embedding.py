@@ -7,16 +7,21 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrisk.functions.text import find_all
-from shelfrisk.learning.matrices import leading_eigenvectors, sum_over_batches, to_vectors, unit_rows
-from shelfrisk.learning.word_weights import Occurrences, WordWeights
-from shelfrisk.operators.terms import MAX_TERMS
+from shelfrisk.learning.matrices import leading_eigenvectors, sum_over_batches, to_lists, to_vectors, unit_rows
+from shelfrisk.learning.word_weights import Occurrences, WordWeights, word_bucket, word_buckets
 from shelfrisk.schemas import DEFAULT_SEED
-from shelfrisk.sources.workspace import materialize
+from shelfrisk.sources.files import read_parquet, write_single_file
+from shelfrisk.sources.workspace import materialize, release
 
+WORD_BUCKETS = 1 << 17
+
+# Stop words are recognised by a much finer hash, so that they take no other word of their bucket with them.
+_FINE_BUCKETS = WORD_BUCKETS << 7
 _PASSES = 5
 
 
@@ -28,7 +33,16 @@ class TextEncoder(Protocol):
 
 
 def _distinct_words(text: Column) -> Column:
-    return F.array_distinct(find_all(F.lower(F.coalesce(text, F.lit(""))), "[a-z0-9]{2,}"))
+    """The fine hashes of a text's words."""
+    return F.array_distinct(word_buckets(find_all(F.lower(F.coalesce(text, F.lit(""))), "[a-z0-9]{2,}"), _FINE_BUCKETS))
+
+
+def _content_buckets(word_lists: pa.Array, stop_words: pa.Array) -> pa.Array:
+    """For lists of fine hashes, the buckets of those that are no stop words."""
+    words = pc.list_flatten(word_lists)
+    is_content = pc.invert(pc.is_in(words, stop_words))
+    lengths = np.bincount(pc.list_parent_indices(word_lists).filter(is_content).to_numpy(), minlength=len(word_lists))
+    return to_lists(words.filter(is_content).to_numpy() % WORD_BUCKETS, lengths)
 
 
 @dataclass(frozen=True)
@@ -36,10 +50,12 @@ class CorpusEncoder:
     """A text's vector is the sum of its words' vectors, and words that share texts get similar vectors.
 
     The word vectors come from a correspondence analysis of the table of texts by words. Unlike plain
-    latent semantic analysis it gives little weight to words that occur with everything.
+    latent semantic analysis it gives little weight to words that occur with everything. Words are
+    hashed into `WORD_BUCKETS`, so the rarest count too.
     """
 
     words: WordWeights
+    stop_words: pa.Array
 
     @classmethod
     def fit(
@@ -49,17 +65,19 @@ class CorpusEncoder:
         stop_words: DataFrame,
         dimensions: int = 32,
         min_df: int = 2,
-        max_words: int = MAX_TERMS,
         seed: int = DEFAULT_SEED,
     ) -> "CorpusEncoder":
         """Learn by subspace iteration: a few passes over the texts, each linear in their length."""
-        texts = materialize(df.select(_distinct_words(F.col(col)).alias("words")))
-        counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-        usable = counts.filter(F.col("count") >= min_df).join(stop_words, "word", "left_anti")
-        known = usable.orderBy(F.desc("count"), "word").limit(max_words).toArrow().sort_by("word")
+        stop_hashes = stop_words.select(word_bucket("word", _FINE_BUCKETS)).distinct().toArrow()[0].combine_chunks()
+        content = F.arrow_udf(lambda word_lists: _content_buckets(word_lists, stop_hashes), "array<bigint>")
+        stored = materialize(df.select(content(_distinct_words(F.col(col))).alias("words")))
+        counts = stored.select(F.explode("words").alias("word")).groupBy("word").count()
+        known = counts.filter(F.col("count") >= min_df).toArrow().sort_by("word")
         vocabulary, frequencies = known["word"].combine_chunks(), known["count"].to_numpy()
         if not known.num_rows:
-            return cls(WordWeights(vocabulary, np.zeros((0, dimensions))))
+            return cls(WordWeights(vocabulary, np.zeros((0, dimensions))), stop_hashes)
+        # Every task emits a matrix as large as the model, so there is one task per core and not per file split.
+        texts = stored.coalesce(df.sparkSession.sparkContext.defaultParallelism)
         # Adding to every count keeps a few rare words that happen to share texts from claiming a dimension.
         scale = 1 / np.sqrt(frequencies + frequencies.mean() / 4)[:, None]
 
@@ -79,26 +97,30 @@ class CorpusEncoder:
         strengths, axes = leading_eigenvectors(basis.T @ image, dimensions)
         # The first axis only says that a text has words; damped, it does not make all texts look alike.
         strengths[0] /= 4
-        return cls(WordWeights(vocabulary, scale * (basis @ axes) * strengths))
+        release(stored)
+        return cls(WordWeights(vocabulary, scale * (basis @ axes) * strengths), stop_hashes)
 
     def encode(self, text: Column) -> Column:
         """The unit vector of a text, or zeros if it has no known word."""
+        words, stop_words = self.words, self.stop_words
 
         @F.arrow_udf("array<float>")
         def add_up(word_lists: pa.Array) -> pa.Array:
-            sums = Occurrences.of(word_lists, self.words.vocabulary).sum_by_text(self.words.weights)
-            return to_vectors(unit_rows(sums).astype(np.float32))
+            found = Occurrences.of(_content_buckets(word_lists, stop_words), words.vocabulary)
+            return to_vectors(unit_rows(found.sum_by_text(words.weights)).astype(np.float32))
 
         return add_up(_distinct_words(text))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Overwrite `path` with the word vectors."""
-        self.words.save(spark, path)
+        """Overwrite the tables `stop_words` and `word_vectors` below `path`."""
+        write_single_file(spark.createDataFrame(pa.table({"hash": self.stop_words})), f"{path}/stop_words", "parquet")
+        self.words.save(spark, f"{path}/word_vectors")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CorpusEncoder":
         """Read what `save` wrote."""
-        return cls(WordWeights.load(spark, path))
+        stop_hashes = read_parquet(spark, f"{path}/stop_words").toArrow()["hash"].combine_chunks()
+        return cls(WordWeights.load(spark, f"{path}/word_vectors"), stop_hashes)
 
 
 @dataclass(frozen=True)
@@ -115,10 +137,12 @@ class ModelEncoder:
         def run_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             model = self.load_model()
             for batch in batches:
-                texts = batch.fill_null("").to_pylist()
+                # Each distinct text is encoded once. Tagging hands over an empty one for every happy review.
+                distinct = batch.fill_null("").dictionary_encode()
+                texts = distinct.dictionary.to_pylist()
                 parts = [model(list(part)) for part in batched(texts, self.batch_size)]
                 has_text = np.array([[bool(text)] for text in texts])
-                yield to_vectors(unit_rows(np.vstack(parts) * has_text).astype(np.float32))
+                yield to_vectors(unit_rows(np.vstack(parts) * has_text).astype(np.float32)).take(distinct.indices)
 
         return run_model(text)
 

@@ -1,13 +1,11 @@
-"""Connected components and spanning forests of graphs given as tables of edges `a`, `b`."""
-
-import math
+"""Connected components of graphs given as tables of edges `a`, `b`."""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrisk.sources.workspace import materialize
+from shelfrisk.sources.workspace import materialize, release
 
 # The most edges that one task is given.
 TASK_EDGES = 500_000
@@ -57,7 +55,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         followers = both_directions(edges).groupBy(F.col("a").alias("node")).agg(leader)
         names = followers.groupBy("leader").agg(F.min("node").alias("component"))
         steps.append(materialize(followers.join(names, "leader").drop("leader")))
-        edges = materialize(contract(edges, steps[-1]).distinct())
+        earlier, edges = edges, materialize(contract(edges, steps[-1]).distinct())
+        release(earlier)
 
     components = edges.withColumn("task", F.lit(0)).groupBy("task").applyInArrow(label, "node bigint, component bigint")
     for step in reversed(steps):
@@ -67,28 +66,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _lightest_forest(edges: pa.Table) -> pa.Table:
-    """Kruskal's algorithm on a task's edges."""
-    ordered = edges.select(["a", "b", "level"]).sort_by([(name, "ascending") for name in ("level", "a", "b")])
-    sets = DisjointSets()
-    return ordered.filter([sets.join(a, b) for a, b in zip(ordered["a"].to_pylist(), ordered["b"].to_pylist())])
-
-
-def minimum_spanning_forest(edges: DataFrame) -> DataFrame:
-    """The edges of lowest `level` that connect the nodes of the stored `edges`. For graphs with few nodes.
-
-    An edge that is not in the forest of its own share of the edges is not in that of the whole, so
-    tasks filter their shares until the rest fits into one (Lattanzi and others, 2011).
-    """
-    while True:
-        tasks = max(1, math.ceil(edges.count() / TASK_EDGES))
-        shares = edges.withColumn("task", F.pmod(F.xxhash64("a", "b"), tasks)).groupBy("task")
-        edges = shares.applyInArrow(_lightest_forest, "a bigint, b bigint, level double")
-        if tasks == 1:
-            return edges
-        edges = materialize(edges)
-
-
 class DisjointSets:
     """Union-find with path halving."""
 

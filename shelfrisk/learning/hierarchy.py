@@ -7,34 +7,38 @@ and their two core distances. The hierarchy is how connected sets grow with the
    sample of landmarks, which tell at what level distant clouds meet.
 2. Joins contract the graph into *fragments*. A fragment smaller than a cluster may follow its
    lightest edge without changing the hierarchy, if each point remembers the level at which it joined.
-3. Only the tree over the fragments, whose number is bounded, and a few sums per node of that tree
-   are collected to choose the clusters.
+3. The tree over the fragments is condensed from the bottom up, in *bands* of the lightest edges left.
+   Points and unfinished branches stay in tables; only a band's edges and a few sums per node are
+   collected. More data makes more bands, never a coarser hierarchy.
 """
 
-import math
 from collections.abc import Iterator
+from dataclasses import astuple
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrisk.learning.graphs import both_directions, connected_components, contract, minimum_spanning_forest
+from shelfrisk.learning.graphs import both_directions, connected_components, contract
 from shelfrisk.learning.matrices import distance_blocks, to_matrix
-from shelfrisk.learning.merge_tree import MergeTree
+from shelfrisk.learning.merge_tree import Branch, MergeTree
 from shelfrisk.learning.neighbours import nearest_points
 from shelfrisk.learning.points import PointCloud, number_clusters, sample_points
+from shelfrisk.operators.joins import broadcast_if_small
 from shelfrisk.schemas import DEFAULT_SEED, NOISE_TOPIC
-from shelfrisk.sources.workspace import materialize
+from shelfrisk.sources.workspace import materialize, release
 
 LANDMARKS = 2_048
-MAX_FRAGMENTS = 50_000
+BAND_EDGES = 250_000
 
 _GRAPH_NEIGHBOURS = 16
 # Equal vectors are at distance 0, which would make their density infinite.
 _LOWEST_LEVEL = 1e-9
 # Points of one tree node are summed together if their levels differ by less than this factor.
 _LEVEL_STEP = 1.2
+_BRANCHES = "fragment bigint, size bigint, mass double, stability_below double"
 
 
 def hierarchical_cluster(
@@ -44,33 +48,26 @@ def hierarchical_cluster(
     min_cluster_size: int = 80,
     min_samples: int = 10,
     seed: int = DEFAULT_SEED,
-    recall: float | None = None,
+    recall: float = 0.85,
 ) -> DataFrame:
     """Each row's `cluster`, numbered by descending size, or -1 for noise.
 
     A point's core distance is that to its `min_samples`-th nearest point, itself included. The most
-    stable clusters are kept, and never the whole table as one. Beyond `MAX_FRAGMENTS` times
-    `min_cluster_size` rows, a cluster with less than 1 / `MAX_FRAGMENTS` of them may go unnoticed.
-    A `recall` widens the neighbour search, which is slower and mainly matters for scattered points.
+    stable clusters are kept, and never the whole table as one. The neighbour search is made wide
+    enough to find a measured `recall` of the true neighbours.
     """
     neighbours = max(_GRAPH_NEIGHBOURS, min_samples)
     cloud = PointCloud.of(df, id_col, F.col(vector_col), copies=neighbours)
-    no_clusters = df.select(F.col(id_col).cast("bigint"), F.lit(NOISE_TOPIC).cast("bigint").alias("cluster"))
     if cloud.weight < max(2 * min_cluster_size, min_samples):
-        return no_clusters
+        return df.select(F.col(id_col).cast("bigint"), F.lit(NOISE_TOPIC).cast("bigint").alias("cluster"))
 
     core_distance = F.greatest(F.get("nearest.distance", min_samples - 1).cast("double"), F.lit(_LOWEST_LEVEL))
     lists = nearest_points(cloud, neighbours, seed, recall)
     points = materialize(cloud.points.drop("digest").join(lists, "id").withColumn("level", core_distance))
     edges = materialize(_neighbour_edges(points).unionByName(_landmark_edges(points, cloud.size, seed)))
-    fragment_size = max(min_cluster_size, math.ceil(cloud.weight / MAX_FRAGMENTS))
-    members, edges = _grow_fragments(points.select("id", "weight", "level"), edges, fragment_size)
-
-    forest = minimum_spanning_forest(edges).toArrow()
-    if not forest.num_rows:
-        return no_clusters
-    tree = MergeTree.of(*(column.to_numpy() for column in forest.columns))
-    clustered = number_clusters(_choose_groups(members, tree, min_cluster_size), min_cluster_size)
+    members, edges = _grow_fragments(points.select("id", "weight", "level"), edges, min_cluster_size)
+    release(points)
+    clustered = number_clusters(_choose_groups(members, edges, min_cluster_size), min_cluster_size)
     return cloud.to_rows(clustered).select(F.col("id").alias(id_col), "cluster")
 
 
@@ -123,42 +120,99 @@ def _dense_spanning_tree(costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sources, cheapest
 
 
+def _contracted(edges: DataFrame, moves: DataFrame) -> DataFrame:
+    """Store the lightest edge between each two fragments after the `moves`, in place of `edges`."""
+    lightest = materialize(contract(edges, moves).groupBy("a", "b").agg(F.min("level").alias("level")))
+    release(edges)
+    return lightest
+
+
 def _grow_fragments(points: DataFrame, edges: DataFrame, fragment_size: int) -> tuple[DataFrame, DataFrame]:
     """Give each point a `fragment`, and return the points and the lightest edges between fragments.
 
-    In each step, every fragment lighter than `fragment_size` follows its lightest edge, which at
-    least halves the number of such fragments.
+    In each step, every fragment lighter than `fragment_size` follows its lightest edge, which at least doubles
+    the lightest weight. This only saves work, so it stops early once the edges fit into one band.
     """
     members = points.withColumn("fragment", F.col("id"))
     weights = members.select("fragment", "weight")
-    while True:
+    for _ in range(fragment_size.bit_length()):
         light = weights.filter(F.col("weight") < fragment_size).select(F.col("fragment").alias("a"))
         lightest = both_directions(edges).groupBy("a").agg(F.min(F.struct("level", "b")).alias("edge"))
         followed = materialize(lightest.join(light, "a", "left_semi").select("a", "edge.*"))
         lifts = followed.select(F.col("a").alias("node"), F.col("level").alias("lift"))
         moves = materialize(connected_components(followed).join(lifts, "node", "left"))
-        members = materialize(
-            members.join(moves.withColumnRenamed("node", "fragment"), "fragment", "left").select(
-                "id",
-                "weight",
-                F.greatest("level", "lift").alias("level"),
-                F.coalesce("component", "fragment").alias("fragment"),
-            )
+        lookup = broadcast_if_small(moves)
+        grown = members.join(lookup.withColumnRenamed("node", "fragment"), "fragment", "left").select(
+            "id",
+            "weight",
+            F.greatest("level", "lift").alias("level"),
+            F.coalesce("component", "fragment").alias("fragment"),
         )
-        edges = materialize(contract(edges, moves).groupBy("a", "b").agg(F.min("level").alias("level")))
+        earlier, members, edges = members, materialize(grown), _contracted(edges, lookup)
+        release(earlier, followed, moves)
+        if edges.count() <= BAND_EDGES:
+            break
         weights = members.groupBy("fragment").agg(F.sum("weight").alias("weight"))
-        if weights.count() <= MAX_FRAGMENTS:
-            return members, edges
+    return members, edges
 
 
-def _choose_groups(members: DataFrame, tree: MergeTree, min_cluster_size: int) -> DataFrame:
-    """Each point's `id`, `weight` and `group`, which is null for noise."""
-    locate = F.arrow_udf(lambda fragment, level: pa.array(tree.locate(fragment.to_numpy(), level.to_numpy())), "bigint")
-    located = materialize(members.withColumn("node", locate("fragment", "level")))
-    arrivals = located.groupBy("node", F.floor(F.log(_LEVEL_STEP, "level")).alias("step")).agg(
+def _choose_groups(members: DataFrame, edges: DataFrame, min_cluster_size: int) -> DataFrame:
+    """Each point's `id`, `weight` and `group`, which is null for noise.
+
+    A point has a `level` until it has been counted into a branch. A cluster of a later band takes the
+    points of those below it.
+    """
+    stored, members = [members], members.withColumn("group", F.lit(None).cast("bigint"))
+    branches = members.sparkSession.createDataFrame([], _BRANCHES).limit(0)
+    for band in count():
+        lightest = edges.select("a", "b", "level").orderBy("level", "a", "b").limit(BAND_EDGES).toArrow()
+        if not lightest.num_rows:
+            break
+        tree = MergeTree.of(*(column.to_numpy() for column in lightest.columns))
+        members, branches, moves = _climb(members, branches, tree, band, min_cluster_size)
+        if lightest.num_rows < BAND_EDGES:
+            break
+        members, branches, edges = materialize(members), materialize(branches), _contracted(edges, moves)
+        release(*stored)
+        stored = [members, branches]
+    release(edges)
+    return members.select("id", "weight", "group")
+
+
+def _climb(
+    members: DataFrame, branches: DataFrame, tree: MergeTree, band: int, min_cluster_size: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The points and the unfinished branches above a band, and how its fragments move."""
+    spark, is_root = members.sparkSession, np.isinf(tree.tops)
+
+    @F.arrow_udf("node bigint, arrives boolean")
+    def locate(fragments: pa.Array, levels: pa.Array) -> pa.Array:
+        nodes = tree.locate(fragments.to_numpy(), levels.fill_null(0).to_numpy())
+        arrives = (nodes >= 0) & ~is_root[nodes] & levels.is_valid().to_numpy(zero_copy_only=False)
+        return pa.StructArray.from_arrays([nodes, arrives], ["node", "arrives"])
+
+    located = members.withColumn("place", locate("fragment", "level")).select(*members.columns, "place.*")
+    step = F.when(F.col("arrives"), F.floor(F.log(_LEVEL_STEP, "level"))).alias("step")
+    arrivals = located.groupBy("node", step).agg(
         (F.sum(F.col("weight") / F.col("level")) / F.sum("weight")).alias("density"), F.sum("weight").alias("weight")
     )
-    clusters = tree.stable_clusters(arrivals.drop("step").collect(), min_cluster_size)
-    groups = pa.table({"node": pa.array(clusters.keys(), pa.int64()), "group": pa.array(clusters.values(), pa.int64())})
-    labelled = located.join(F.broadcast(members.sparkSession.createDataFrame(groups)), "node", "left")
-    return labelled.select("id", "weight", "group")
+    successors = pa.table({"node": tree.fragments, "component": tree.successors[: len(tree.fragments)]})
+    moves, is_moved = F.broadcast(spark.createDataFrame(successors)), F.col("fragment") == F.col("node")
+    clusters, unfinished = tree.condense(
+        {fragment: Branch(*sums) for fragment, *sums in branches.join(moves, is_moved, "left_semi").collect()},
+        [(node, density, weight) for node, step, density, weight in arrivals.collect() if step is not None],
+        min_cluster_size,
+    )
+
+    nodes = range(len(tree.parents))
+    chosen = pa.array([clusters.get(node) for node in nodes], pa.int64())
+    outcomes = pa.table({"node": pa.array(nodes), "successor": tree.successors, "chosen": chosen})
+    above = located.join(F.broadcast(spark.createDataFrame(outcomes)), "node", "left").select(
+        "id",
+        "weight",
+        F.when(~F.col("arrives"), F.col("level")).alias("level"),
+        F.coalesce("successor", "fragment").alias("fragment"),
+        F.coalesce(F.col("chosen") + (band << 32), "group").alias("group"),
+    )
+    carried = spark.createDataFrame([(name, *astuple(branch)) for name, branch in unfinished.items()], _BRANCHES)
+    return above, branches.join(moves, is_moved, "left_anti").union(carried), moves

@@ -29,19 +29,17 @@ _MAX_DIRECTIONS = 40
 _SAMPLE_SIZE = 1_024
 
 
-def isolated_points(points: DataFrame, radius: float, max_grids: int, seed: int) -> DataFrame | None:
+def isolated_points(points: DataFrame, radius: float, seed: int) -> DataFrame:
     """The `id`s of stored points that have no other point within `radius`, as far as uncrowded buckets show it.
 
-    None if that would take more than `max_grids`, which is how often each point is shuffled.
+    Each point is shuffled once per grid, and the number of grids grows slowly with the number of points.
     """
     size = points.count()
     if size < 2:
-        return None
+        return points.select("id")
     sample = to_matrix(sample_points(points, size, _SAMPLE_SIZE, seed)["vector"])
     directions = _directions_per_grid(sample, size, _SLOT_RADII * radius)
     grids = math.ceil(math.log(ERROR_CHANCE / size) / math.log(1 - _SAME_SLOT_CHANCE**directions))
-    if grids > max_grids:
-        return None
 
     def accompanied(members: pa.Table) -> pa.Table:
         ids, rows = np.unique(members["id"].to_numpy(), return_index=True)

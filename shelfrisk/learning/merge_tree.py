@@ -1,7 +1,7 @@
-"""The top of a density hierarchy: how a bounded number of fragments merge, and which merges make clusters."""
+"""One band of a density hierarchy: how a bounded number of fragments merge, and which merges make clusters."""
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +10,7 @@ from shelfrisk.learning.graphs import DisjointSets
 
 
 @dataclass
-class _Branch:
+class Branch:
     """Points that are connected at some level. `mass` sums the densities at which they joined their cluster."""
 
     size: int = 0
@@ -18,6 +18,7 @@ class _Branch:
     stability_below: float = 0.0
 
     def add(self, size: int, density: float, min_size: int) -> None:
+        """Let `size` points join at a density."""
         # Until a branch is large enough to be a cluster, none of its points has joined one.
         self.mass = self.mass + size * density if self.size >= min_size else (self.size + size) * density
         self.size += size
@@ -25,70 +26,84 @@ class _Branch:
 
 @dataclass(frozen=True)
 class MergeTree:
-    """A dendrogram. The first nodes are the sorted `fragments`; each merges into its parent at its `top` level."""
+    """A forest of dendrograms. The first nodes are the sorted `fragments`.
+
+    Each node merges into its parent at its `top` level. A root is its own parent and has no top; it goes on
+    as a fragment of the next band. `successors` has that fragment for each node: the lowest below its root.
+    """
 
     fragments: np.ndarray
     parents: np.ndarray
     tops: np.ndarray
+    successors: np.ndarray
 
     @classmethod
     def of(cls, a: np.ndarray, b: np.ndarray, levels: np.ndarray) -> "MergeTree":
-        """The dendrogram of a spanning tree's edges."""
-        fragments = np.union1d(a, b)
-        parents = np.arange(len(fragments) + len(levels))
-        tops = np.full(len(parents), np.inf)
+        """The dendrograms of any edges, by Kruskal's algorithm."""
+        fragments, order = np.union1d(a, b), np.lexsort((b, a, levels))
+        parents, tops, lowest = list(range(len(fragments))), [np.inf] * len(fragments), fragments.tolist()
         sets = DisjointSets()
-        for node, edge in enumerate(np.lexsort((b, a, levels)), start=len(fragments)):
-            for leaf in np.searchsorted(fragments, [a[edge], b[edge]]).tolist():
-                child = sets.find(leaf)
-                parents[child], tops[child] = node, levels[edge]
-                sets.join(child, node)
-        return cls(fragments, parents, tops)
+        for *leaves, level in zip(*np.searchsorted(fragments, [a[order], b[order]]).tolist(), levels[order].tolist()):
+            children, node = set(map(sets.find, leaves)), len(parents)
+            if len(children) == 2:
+                for child in children:
+                    parents[child], tops[child] = node, level
+                    sets.join(child, node)
+                parents.append(node)
+                tops.append(np.inf)
+                lowest.append(min(lowest[child] for child in children))
+        successors = [lowest[sets.find(node)] for node in range(len(parents))]
+        return cls(fragments, np.array(parents), np.array(tops), np.array(successors))
 
     def locate(self, fragments: np.ndarray, levels: np.ndarray) -> np.ndarray:
-        """The node that each fragment has become part of at the given level."""
+        """The node that each fragment has become part of at the given level; -1 if it is not in this band."""
         jumps = [self.parents]
         while len(jumps) < len(self.parents).bit_length():
             jumps.append(jumps[-1][jumps[-1]])
-        nodes = np.searchsorted(self.fragments, fragments)
+        nodes = leaves = np.minimum(np.searchsorted(self.fragments, fragments), len(self.fragments) - 1)
         for jump in reversed(jumps):
             nodes = np.where(self.tops[jump[nodes]] < levels, jump[nodes], nodes)
-        return np.where(self.tops[nodes] < levels, self.parents[nodes], nodes)
+        nodes = np.where(self.tops[nodes] < levels, self.parents[nodes], nodes)
+        return np.where(self.fragments[leaves] == fragments, nodes, -1)
 
-    def stable_clusters(self, arrivals: Iterable[tuple[int, float, int]], min_size: int) -> dict[int, int]:
-        """The cluster of each node that lies in one, chosen by excess of mass and never the whole tree.
+    def condense(
+        self, carried: Mapping[int, Branch], arrivals: Iterable[tuple[int, float, int]], min_size: int
+    ) -> tuple[dict[int, int], dict[int, Branch]]:
+        """The cluster of each node that lies in one, by excess of mass, and the branch of each successor.
 
-        `arrivals` are the points as (node, density, weight), where density is 1 / level.
+        `carried` has the branches that earlier bands left at the fragments. `arrivals` are the points that join in
+        this band, as (node, density, weight), where density is 1 / level. A root is never a cluster.
         """
         arrivals_at, children = defaultdict(list), defaultdict(list)
         for node, density, weight in sorted(arrivals, reverse=True):
             arrivals_at[node].append((density, weight))
-        for node, parent in enumerate(self.parents[:-1].tolist()):
-            children[parent].append(node)
+        for node, parent in enumerate(self.parents.tolist()):
+            if parent != node:
+                children[parent].append(node)
 
-        branches, chosen = {}, set()
+        branches, chosen = [carried.get(fragment) or Branch() for fragment in self.fragments.tolist()], set()
         for node in range(len(self.parents)):
-            branch = _Branch()
             if node in children:
                 smaller, larger = sorted(children[node], key=lambda child: branches[child].size)
-                density = 1 / self.tops[smaller]
+                density = 1 / self.tops[smaller].item()
                 if branches[smaller].size < min_size:
-                    branch = branches[larger]
-                    branch.add(branches[smaller].size, density, min_size)
+                    branches.append(branches[larger])
+                    branches[node].add(branches[smaller].size, density, min_size)
                 else:
+                    branches.append(Branch())
                     for child in (smaller, larger):
                         ended = branches[child]
                         stability = ended.mass - ended.size * density
                         if stability >= ended.stability_below:
                             chosen.add(child)
-                        branch.stability_below += max(stability, ended.stability_below)
-                        branch.add(ended.size, density, min_size)
+                        branches[node].stability_below += max(stability, ended.stability_below)
+                        branches[node].add(ended.size, density, min_size)
             for density, weight in arrivals_at[node]:
-                branch.add(weight, density, min_size)
-            branches[node] = branch
+                branches[node].add(weight, density, min_size)
 
         clusters = {}
         for node, parent in reversed(list(enumerate(self.parents.tolist()))):
             if parent in clusters or node in chosen:
                 clusters[node] = clusters.get(parent, node)
-        return clusters
+        roots = np.flatnonzero(np.isinf(self.tops)).tolist()
+        return clusters, {self.successors[root].item(): branches[root] for root in roots}

@@ -105,14 +105,13 @@ def _search_tile(k: int, probes: pa.Table, points: pa.Table) -> pa.Table:
     return pa.table({"id": probes["id"], "nearest": to_lists(found, is_found.sum(axis=1))})
 
 
-def nearest_points(cloud: PointCloud, k: int, seed: int, recall: float | None = None) -> DataFrame:
+def nearest_points(cloud: PointCloud, k: int, seed: int, recall: float) -> DataFrame:
     """For each point's `id`, its `nearest` k points as (`distance`, `id`), nearest first. It is one of them itself.
 
-    Without a `recall` only the few nearest cells are visited. That finds neighbours which are almost
-    as near as the true ones, but in sparse regions often not the same.
+    About `recall` of them are the true ones. No cell has fewer than k points, so no list comes up short.
     """
-    centres = fit_cell_centres(cloud, seed)
-    is_measured = recall is not None and len(centres) > _CELLS_ALWAYS_VISITED
+    centres = fit_cell_centres(cloud, seed, min_points=k)
+    is_measured = len(centres) > _CELLS_ALWAYS_VISITED
     reach = _measure_reach(cloud, centres, k, recall, seed) if is_measured else _Reach(_CELLS_ALWAYS_VISITED, 1.0)
     visits = F.arrow_udf(lambda vectors: reach.visits(to_matrix(vectors), centres), "array<int>")
     routed = materialize(cloud.points.select("id", "vector", visits("vector").alias("cells")))

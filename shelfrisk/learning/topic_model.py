@@ -4,24 +4,23 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrisk.learning.embedding import CorpusEncoder, TextEncoder
-from shelfrisk.learning.hierarchy import MAX_FRAGMENTS, hierarchical_cluster
+from shelfrisk.learning.hierarchy import hierarchical_cluster
 from shelfrisk.learning.matrices import distance_blocks, to_matrix, unit_rows
 from shelfrisk.learning.projection import reduce_dimensions
-from shelfrisk.operators.sampling import sample_n
+from shelfrisk.operators.sampling import sample_n, with_random_ids
 from shelfrisk.operators.tagging import TopicAssigner
 from shelfrisk.operators.terms import name_topics, topic_terms
 from shelfrisk.schemas import DEFAULT_SEED, NOISE_TOPIC
 from shelfrisk.sources.files import read_parquet, write_parquet
 from shelfrisk.sources.folders import is_complete
-from shelfrisk.sources.workspace import materialize
+from shelfrisk.sources.workspace import materialize, release
 
-# A fitted model cannot have more topics than this, noise included.
-MAX_TOPICS = MAX_FRAGMENTS + 1
-TRAINING_TEXTS = 150_000
+# Tasks are given this many topic vectors at a time.
+TOPICS_PER_PASS = 50_000
 
 
 @dataclass(frozen=True)
@@ -29,12 +28,14 @@ class TopicSettings:
     """How topics are found.
 
     The reduction is linear, so it needs about as many `dimensions` as there are topics to keep apart.
+    With `texts_per_topic`, only the largest topics are kept, one for each that many texts.
     """
 
     dimensions: int = 20
     min_topic_size: int = 80
     min_samples: int = 10
     seed: int = DEFAULT_SEED
+    texts_per_topic: int | None = None
 
 
 @dataclass(frozen=True)
@@ -87,15 +88,24 @@ def assign_topics(df: DataFrame, topics: DataFrame, vector_col: str) -> DataFram
     """Add the `predicted_topic` whose vector is most similar, the lowest on a tie, and that cosine `similarity`.
 
     Zero vectors match nothing; a row without a match is noise and has no similarity. Nothing is shuffled.
+    A model with over `TOPICS_PER_PASS` topics takes several passes over the rows.
     """
-    directed = topics.filter(F.exists("vector", lambda value: value != 0))
-    table = directed.select("topic_id", "vector").limit(MAX_TOPICS + 1).toArrow().sort_by("topic_id")
-    if table.num_rows > MAX_TOPICS:
-        raise ValueError(f"A topic model may have at most {MAX_TOPICS} topics")
-    if not table.num_rows:
-        nothing = {"predicted_topic": F.lit(NOISE_TOPIC).cast("bigint"), "similarity": F.lit(None).cast("double")}
-        return df.withColumns(nothing)
-    ids, centres = table["topic_id"].to_numpy().astype(np.int64), unit_rows(to_matrix(table["vector"]))
+    directed = topics.filter(F.exists("vector", lambda value: value != 0)).select("topic_id", "vector")
+    noise, no_similarity = F.lit(NOISE_TOPIC).cast("bigint"), F.lit(None).cast("double")
+    matched = df.withColumn("_best", F.struct(noise.alias("predicted_topic"), no_similarity.alias("similarity")))
+    while (table := directed.orderBy("topic_id").limit(TOPICS_PER_PASS).toArrow()).num_rows:
+        keeps_lead = F.round("_best.similarity", 12) >= F.round("_match.similarity", 12)
+        best = F.when(keeps_lead, F.col("_best")).otherwise(F.col("_match"))
+        matched = matched.withColumn("_match", _most_similar(table, vector_col)).withColumn("_best", best)
+        if table.num_rows < TOPICS_PER_PASS:
+            break
+        matched = matched if matched.isStreaming else materialize(matched)
+        directed = directed.filter(F.col("topic_id") > table["topic_id"][-1].as_py())
+    return matched.select(*df.columns, "_best.*")
+
+
+def _most_similar(topics: pa.Table, vector_col: str) -> Column:
+    ids, centres = topics["topic_id"].to_numpy().astype(np.int64), unit_rows(to_matrix(topics["vector"]))
 
     @F.arrow_udf("predicted_topic bigint, similarity double")
     def most_similar(vectors: pa.Array) -> pa.Array:
@@ -106,7 +116,7 @@ def assign_topics(df: DataFrame, topics: DataFrame, vector_col: str) -> DataFram
         columns = [np.where(is_zero, NOISE_TOPIC, ids[best]), pa.array(similarity, mask=is_zero)]
         return pa.StructArray.from_arrays(columns, ["predicted_topic", "similarity"])
 
-    return df.withColumn("_match", most_similar(vector_col)).select(*df.columns, "_match.*")
+    return most_similar(vector_col)
 
 
 def fit_topics(
@@ -124,6 +134,8 @@ def fit_topics(
     clusters = hierarchical_cluster(
         reduced, id_col, "coordinates", settings.min_topic_size, settings.min_samples, settings.seed
     )
+    if settings.texts_per_topic:
+        clusters = clusters.filter(F.col("cluster") < documents.count() // settings.texts_per_topic)
     topic = F.coalesce("cluster", F.lit(NOISE_TOPIC)).alias("topic_id")
     assigned = materialize(documents.join(clusters, id_col, "left").select(*documents.columns, topic))
     terms = materialize(topic_terms(assigned, text_col, stop_words))
@@ -131,40 +143,36 @@ def fit_topics(
     return TopicModel(topics, terms), assigned.select(id_col, "topic_id")
 
 
-def learn_topics(
-    sample: DataFrame,
-    id_col: str,
+def discover_topics(
+    df: DataFrame,
     text_col: str,
     stop_words: DataFrame,
+    sample_size: int | None = None,
     encoder: TextEncoder | None = None,
     settings: TopicSettings = TopicSettings(),
 ) -> TopicModel:
-    """Learn a model from bare texts. Its `assigner` then gives any text a topic."""
-    texts = materialize(sample.select(id_col, text_col))
+    """Learn a model from all the bare texts, or on request from a random `sample_size` of them.
+
+    Its `assigner` then gives any text a topic.
+    """
+    pool = materialize(df.select(text_col))
+    if sample_size is None:
+        texts = materialize(with_random_ids(pool, "draw_order", settings.seed))
+    else:
+        texts = materialize(sample_n(pool, sample_size, seed=settings.seed))
     encoder = encoder or CorpusEncoder.fit(texts, text_col, stop_words, seed=settings.seed)
     encoded = materialize(texts.withColumn("_vector", encoder.encode(F.col(text_col))))
-    model, _ = fit_topics(encoded, id_col, text_col, "_vector", stop_words, settings)
+    release(pool, texts)
+    model, _ = fit_topics(encoded, "draw_order", text_col, "_vector", stop_words, settings)
+    release(encoded)
     return replace(model, encoder=encoder)
 
 
-def discover_topics(
-    df: DataFrame,
-    text_col: str,
-    stop_words: DataFrame,
-    sample_size: int = TRAINING_TEXTS,
-    encoder: TextEncoder | None = None,
-    settings: TopicSettings = TopicSettings(),
-) -> TopicModel:
-    """`learn_topics` from a random sample of the texts."""
-    sample = sample_n(df.select(text_col), sample_size, seed=settings.seed)
-    return learn_topics(sample, "draw_order", text_col, stop_words, encoder, settings)
-
-
 def save_topic_model(model: TopicModel, path: str) -> None:
     """Overwrite the model's tables below `path`. A caller's own encoder is not saved."""
     has_word_vectors = isinstance(model.encoder, CorpusEncoder)
     if has_word_vectors:
-        model.encoder.save(model.topics.sparkSession, f"{path}/word_vectors")
+        model.encoder.save(model.topics.sparkSession, path)
     write_parquet(model.terms, f"{path}/terms")
     write_parquet(model.topics.withColumn("has_word_vectors", F.lit(has_word_vectors)), f"{path}/topics")
 
@@ -179,5 +187,5 @@ def load_topic_model(spark: SparkSession, path: str, encoder: TextEncoder | None
     topics = read_parquet(spark, f"{path}/topics")
     uses_other_vectors = not topics.filter(~F.col("has_word_vectors")).isEmpty()
     if encoder is None and not uses_other_vectors and is_complete(spark, f"{path}/word_vectors"):
-        encoder = CorpusEncoder.load(spark, f"{path}/word_vectors")
+        encoder = CorpusEncoder.load(spark, path)
     return TopicModel(topics.drop("has_word_vectors"), read_parquet(spark, f"{path}/terms"), encoder)

@@ -1,16 +1,31 @@
-"""Linear models over bags of words: a vocabulary of bounded size with a row of weights for each word."""
+"""Linear models over bags of words.
+
+Words are hashed into a fixed number of buckets, and each bucket in use has a row of weights. So a
+model's size is bounded although no word is left out, however rare it is and however many there are.
+"""
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrisk.learning.matrices import to_matrix, to_vectors
 from shelfrisk.sources.files import read_parquet, write_single_file
 
 
+def word_bucket(word: Column | str, buckets: int) -> Column:
+    """A word's number below `buckets`."""
+    return F.pmod(F.xxhash64(word), F.lit(buckets))
+
+
+def word_buckets(words: Column, buckets: int) -> Column:
+    """The `word_bucket` of each word of a list."""
+    return F.transform(words, lambda word: word_bucket(word, buckets))
+
+
 @dataclass(frozen=True)
 class Occurrences:
     """A batch of texts as a sparse matrix: word `words[i]` of the vocabulary occurs in text `texts[i]`."""
@@ -22,7 +37,7 @@ class Occurrences:
 
     @classmethod
     def of(cls, word_lists: pa.Array, vocabulary: pa.Array) -> "Occurrences":
-        """Find the known words in a column of word lists."""
+        """Find the known words in a column of lists of hashed words."""
         positions = pc.index_in(pc.list_flatten(word_lists), vocabulary)
         texts = pc.list_parent_indices(word_lists).filter(positions.is_valid())
         return cls(texts.to_numpy(), positions.drop_null().to_numpy(), len(word_lists), len(vocabulary))
@@ -47,7 +62,7 @@ def _scatter_sum(rows: np.ndarray, sources: np.ndarray, targets: np.ndarray, siz
 
 @dataclass(frozen=True)
 class WordWeights:
-    """Row i of `weights` belongs to word i of the sorted `vocabulary`."""
+    """Row i of `weights` belongs to bucket i of the sorted `vocabulary`."""
 
     vocabulary: pa.Array
     weights: np.ndarray

@@ -1,6 +1,5 @@
 """Tell the language of reviews, put them into English and drop stop words."""
 
-import re
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -20,8 +19,9 @@ from shelfrisk.sources.workspace import materialize
 
 ENGLISH = "en"
 REPOST_KEY = ("user_id", "asin", "title", "text")
-MAX_MODEL_WORDS = 1_000_000
 
+# Takes reviews with a `review_text` and returns them with a `detected_language`.
+LanguageDetector = Callable[[DataFrame], DataFrame]
 # Takes reviews with a `detected_language` and returns them in English. English ones pass through untouched.
 Translator = Callable[[DataFrame], DataFrame]
 # Takes texts and their common language and returns one English text for each.
@@ -52,9 +52,13 @@ def detect_language(df: DataFrame, col: str, glossary: DataFrame) -> DataFrame:
     return vote_by_words(df, F.split(col, " "), ballots, "detected_language", lambda language: language != ENGLISH)
 
 
-def tag_languages(reviews: DataFrame, glossary: DataFrame) -> DataFrame:
-    """The reviews without blanks and reposts, with their `review_text` and `detected_language`."""
-    return detect_language(with_review_text(drop_reposts(filter_nonblank(reviews, "text"))), "review_text", glossary)
+def tag_languages(reviews: DataFrame, glossary: DataFrame, detector: LanguageDetector | None = None) -> DataFrame:
+    """The reviews without blanks and reposts, with their `review_text` and `detected_language`.
+
+    The glossary tells the language, unless there is a `detector`.
+    """
+    worded = with_review_text(drop_reposts(filter_nonblank(reviews, "text")))
+    return detector(worded) if detector else detect_language(worded, "review_text", glossary)
 
 
 def language_distribution(tagged: DataFrame) -> DataFrame:
@@ -114,21 +118,21 @@ def model_translator(
     return translate
 
 
-def word_for_word_model(glossary: DataFrame) -> Callable[[], TranslationModel]:
-    """A fallback for callers without a translation model. It keeps punctuation, capitals and word order."""
-    entries = glossary.select("lang", "word", "english").limit(MAX_MODEL_WORDS + 1).collect()
-    if len(entries) > MAX_MODEL_WORDS:
-        raise ValueError(f"A glossary of over {MAX_MODEL_WORDS} words needs glossary_translator")
-    meanings = {(language, word): english for language, word, english in entries}
+def word_for_word_translator(glossary: DataFrame, col: str) -> Translator:
+    """A fallback for callers without a translation model. It keeps the punctuation, capitals and word order of `col`."""
 
-    def translate(texts: Sequence[str], language: str) -> list[str]:
-        def in_english(found: re.Match) -> str:
-            meaning = meanings.get((language, re.sub("[^a-z]", "", found[0].lower())), found[0])
-            return meaning[:1].upper() + meaning[1:] if found[0][0].isupper() else meaning
+    def in_english(piece: Column, meaning: Column) -> Column:
+        capitalised = F.concat(F.upper(F.left(meaning, F.lit(1))), F.substr(meaning, F.lit(2)))
+        return F.coalesce(F.when(piece.rlike(r"^\p{Lu}"), capitalised).otherwise(meaning), piece)
 
-        return [re.sub(r"[^\W\d_]+", in_english, text) for text in texts]
+    def translate(tagged: DataFrame) -> DataFrame:
+        pieces = F.when(F.col("detected_language") != ENGLISH, find_all(col, r"\p{L}+|\P{L}+"))
+        spellings = F.transform("_pieces", lambda piece: F.regexp_replace(F.lower(piece), "[^a-z]+", ""))
+        looked_up = _look_up_english(tagged.withColumn("_pieces", pieces), spellings, glossary)
+        english = F.array_join(F.zip_with("_pieces", "_english", in_english), "")
+        return looked_up.withColumn(col, F.coalesce(english, col)).drop("_pieces", "_english")
 
-    return lambda: translate
+    return translate
 
 
 def translate_non_english(tagged: DataFrame, translator: Translator) -> DataFrame:

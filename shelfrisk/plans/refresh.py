@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrisk.functions.ratings import is_negative
+from shelfrisk.learning.embedding import TextEncoder
 from shelfrisk.learning.topic_model import (
     TopicModel,
     TopicSettings,
@@ -26,8 +27,9 @@ from shelfrisk.operators.risk import risk_kpis
 from shelfrisk.operators.tagging import tag_risk
 from shelfrisk.plans.result import JobResult, finish, require_paths
 from shelfrisk.sources.files import read_parquet, write_parquet
-from shelfrisk.sources.folders import is_complete
+from shelfrisk.sources.folders import exists, is_complete, rename
 from shelfrisk.sources.json_lines import read_products, read_reviews
+from shelfrisk.sources.workspace import unique_name
 
 
 def _digest(df: DataFrame) -> str:
@@ -56,12 +58,14 @@ class _Stages:
         self.built.append(name)
         return write_parquet(build(), path)
 
-    def topic_model(self, name: str, inputs: str, build: Callable[[], TopicModel]) -> TopicModel:
+    def topic_model(
+        self, name: str, inputs: str, build: Callable[[], TopicModel], encoder: TextEncoder | None
+    ) -> TopicModel:
         path = self.paths[name] = f"{self.folder}/{name}/{inputs}"
         if not is_saved_topic_model(self.spark, path):
             self.built.append(name)
             save_topic_model(build(), path)
-        return load_topic_model(self.spark, path)
+        return load_topic_model(self.spark, path, encoder)
 
 
 def _scoring_columns(reviews: DataFrame) -> DataFrame:
@@ -71,6 +75,16 @@ def _scoring_columns(reviews: DataFrame) -> DataFrame:
     return with_final_text(reviews).select(*counted, complaint)
 
 
+def _publish(master: DataFrame, target: str) -> DataFrame:
+    """Write the new table in full, then let it take the name `master`. The previous one is kept in `editions`."""
+    spark, current, draft = master.sparkSession, f"{target}/master", f"{target}/editions/{unique_name('draft')}"
+    write_parquet(master, draft)
+    if exists(spark, current):
+        rename(spark, current, f"{target}/editions/{unique_name('replaced')}")
+    rename(spark, draft, current)
+    return read_parquet(spark, current)
+
+
 def refresh_risk(
     spark: SparkSession,
     review_source: str,
@@ -79,20 +93,30 @@ def refresh_risk(
     stop_words: DataFrame,
     labels: DataFrame | None = None,
     settings: TopicSettings = TopicSettings(),
+    encoder: TextEncoder | None = None,
+    encoder_name: str = "",
+    sample_size: int | None = None,
 ) -> JobResult:
     """Rebuild `target/master` from raw JSON Lines. It is replaced only after every stage has succeeded.
 
     Topics are named by their terms. To name them by hand, read the topic model whose path is in the
     report, and run the job again with `labels` (`topic_id`, `label`).
+
+    Topics are learned from all negative texts, or on request from `sample_size` of them. A caller's
+    `encoder` needs an `encoder_name`, by which its stored stages are told from another encoder's.
     """
+    if (encoder is None) != (not encoder_name):
+        raise ValueError("Give an encoder together with its encoder_name")
     require_paths(review_source=review_source, product_source=product_source, target=target)
     product_files, review_files = _files_digest(spark, product_source), _files_digest(spark, review_source)
-    topic_inputs = "-".join([review_files, _digest(stop_words), *map(str, astuple(settings))])
+    options = (*astuple(settings), encoder_name or "learned", sample_size or "all")
+    topic_inputs = "-".join([review_files, _digest(stop_words), *map(str, options)])
     tag_inputs = f"{topic_inputs}-{'unlabelled' if labels is None else _digest(labels.select('topic_id', 'label'))}"
     stages = _Stages(spark, f"{target}/stages")
 
     def learn_topics() -> TopicModel:
-        return discover_topics(reviews.filter(F.col("final_text") != ""), "final_text", stop_words, settings=settings)
+        complaints = reviews.filter(F.col("final_text") != "")
+        return discover_topics(complaints, "final_text", stop_words, sample_size, encoder, settings)
 
     def tag_reviews() -> DataFrame:
         return tag_risk(reviews, model.assigner(), model.labels(labels)).drop("final_text")
@@ -102,9 +126,9 @@ def refresh_risk(
     )
     reviews = stages.table("reviews", review_files, lambda: _scoring_columns(read_reviews(spark, review_source)))
     volumes = stages.table("review_kpis", review_files, lambda: review_kpis(reviews))
-    model = stages.topic_model("topic_model", topic_inputs, learn_topics)
+    model = stages.topic_model("topic_model", topic_inputs, learn_topics, encoder)
     tagged = stages.table("tagged_reviews", tag_inputs, tag_reviews)
     risks = stages.table("risk_kpis", tag_inputs, lambda: risk_kpis(reviews, tagged))
     master = stages.table("master", f"{product_files}-{tag_inputs}", lambda: master_table(dimension, volumes, risks))
-    published = write_parquet(master, f"{target}/master")
-    return finish("risk refresh", published, built_stages=stages.built, stage_paths=stages.paths)
+    report = {"built_stages": stages.built, "stage_paths": stages.paths, "sample_size": sample_size}
+    return finish("risk refresh", _publish(master, target), **report)

@@ -5,17 +5,24 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrisk.functions.numbers import nan_to_null
 from shelfrisk.functions.ratings import is_negative
+from shelfrisk.functions.text import normalize_for_topics
+from shelfrisk.operators.filters import filter_nonblank
 from shelfrisk.operators.language import (
     ENGLISH,
+    REPOST_KEY,
+    LanguageDetector,
     TranslationModel,
     Translator,
     glossary_translator,
+    language_distribution,
     model_translator,
     prepare_review_text,
     tag_languages,
     translate_non_english,
-    word_for_word_model,
+    with_review_text,
+    word_for_word_translator,
 )
 from shelfrisk.operators.reviews import (
     clean_reviews,
@@ -24,6 +31,7 @@ from shelfrisk.operators.reviews import (
     review_kpis,
     risk_training_sample,
 )
+from shelfrisk.operators.tagging import TopicAssigner, tag_reviews
 from shelfrisk.plans.result import JobResult, count_in_passing, finish, require_paths
 from shelfrisk.schemas import DEFAULT_SEED
 from shelfrisk.sources.files import write_csv, write_new, write_parquet
@@ -66,8 +74,8 @@ def store_training_sample(
     return finish("training sample", stored, negative_reviews=reviews.filter(is_negative()).count())
 
 
-def _tag_languages_counting_losses(reviews: DataFrame, glossary: DataFrame) -> tuple[DataFrame, Callable[[], dict]]:
-    return count_in_passing(tag_languages(reviews, glossary), rows_without_language=F.isnull("detected_language"))
+def _counting_losses(tagged: DataFrame) -> tuple[DataFrame, Callable[[], dict]]:
+    return count_in_passing(tagged, rows_without_language=F.isnull("detected_language"))
 
 
 def store_prepared_text(
@@ -76,12 +84,13 @@ def store_prepared_text(
     stop_words: DataFrame | None,
     target: str,
     translator: Translator | None = None,
+    detector: LanguageDetector | None = None,
 ) -> JobResult:
     """Overwrite `target` with the reviews in English and without stop words.
 
-    The glossary tells the language and, unless there is a `translator`, also translates.
+    The glossary tells the language unless there is a `detector`, and translates unless there is a `translator`.
     """
-    tagged, counts = _tag_languages_counting_losses(reviews, glossary)
+    tagged, counts = _counting_losses(tag_languages(reviews, glossary, detector))
     stored = write_parquet(prepare_review_text(tagged, translator or glossary_translator(glossary), stop_words), target)
     return finish("prepared text", stored, **counts())
 
@@ -93,8 +102,33 @@ def store_translated_reviews(
 
     The model gets the body as it was written, since normalising would cost it accents and punctuation.
     """
-    tagged, counts = _tag_languages_counting_losses(reviews, glossary)
-    translator = model_translator(load_model or word_for_word_model(glossary), "english_text")
-    merged = translate_non_english(tagged.drop("review_text").withColumn("english_text", F.col("text")), translator)
+    tagged, counts = _counting_losses(tag_languages(reviews, glossary))
+    col = "english_text"
+    translator = model_translator(load_model, col) if load_model else word_for_word_translator(glossary, col)
+    merged = translate_non_english(tagged.drop("review_text").withColumn(col, F.col("text")), translator)
     stored = write_parquet(merged.withColumn("is_translated", F.col("detected_language") != ENGLISH), target)
     return finish("translation", stored, **counts())
+
+
+def store_multilingual_tags(
+    reviews: DataFrame,
+    detector: LanguageDetector,
+    translator: Translator,
+    stop_words: DataFrame,
+    assign: TopicAssigner,
+    labels: DataFrame,
+    target: str,
+) -> JobResult:
+    """Overwrite `target` with the reviews in English and their `risk_category`, so that foreign complaints count too.
+
+    Reposts are merged into one row with their lowest rating. Reviews without a word are left out and counted.
+    """
+    distinct = filter_nonblank(reviews, "text").groupBy(*REPOST_KEY).agg(F.min(nan_to_null("rating")).alias("rating"))
+    has_word = F.trim("review_text") != ""
+    worded, counts = count_in_passing(with_review_text(distinct), rows_without_word=~has_word)
+    english = prepare_review_text(detector(worded.filter(has_word)), translator, stop_words)
+    tagged = tag_reviews(english.withColumn("final_text", normalize_for_topics("review_text")), assign, labels)
+    results = ("rating", "detected_language", "review_text", "cleaned_review_text", "risk_category")
+    stored = write_parquet(tagged.select(*REPOST_KEY, *results), target)
+    languages = dict(sorted(language_distribution(stored).collect()))
+    return finish("multilingual tags", stored, rows_per_language=languages, **counts())

@@ -3,24 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrisk.functions.ratings import is_negative
 from shelfrisk.learning.classifiers import NaiveBayes, spelling_features
 from shelfrisk.learning.embedding import TextEncoder
-from shelfrisk.learning.topic_model import (
-    TRAINING_TEXTS,
-    TopicModel,
-    TopicSettings,
-    discover_topics,
-    fit_topics,
-    learn_topics,
-    save_topic_model,
-)
-from shelfrisk.operators.reviews import low_rating_corpus, risk_training_sample
+from shelfrisk.learning.topic_model import TopicModel, TopicSettings, discover_topics, fit_topics, save_topic_model
+from shelfrisk.operators.joins import left_join_lookup
+from shelfrisk.operators.reviews import low_rating_corpus, risk_training_sample, with_final_text
 from shelfrisk.operators.tagging import label_topics
 from shelfrisk.operators.terms import content_words, topic_info
 from shelfrisk.plans.result import JobResult, finish
 from shelfrisk.schemas import DEFAULT_SEED, NOISE_TOPIC
 from shelfrisk.sources.workspace import materialize
 
+DISCOVERY_SAMPLE_SIZE = 150_000
+
 _HELD_OUT_SHARE = 0.2
 
 
@@ -30,15 +26,17 @@ def fit_topic_model(
     """Fit topics on complaints that have an `embedding`, save the model and give each complaint its topic."""
     model, assigned = fit_topics(complaints, "complaint_id", "final_text", "embedding", stop_words, settings)
     save_topic_model(model, model_path)
-    named = assigned.join(F.broadcast(model.topics.select("topic_id", "topic_name")), "topic_id")
+    named = left_join_lookup(assigned, model.topics.select("topic_id", "topic_name"), "topic_id")
     largest = topic_info(model.topics).select("topic_name", "size").collect()
     table = named.select("complaint_id", F.col("topic_id").alias("topic"), "topic_name")
     return finish("fit topics", table, largest_topics=dict(largest))
 
 
 def _sizes_and_terms(model: TopicModel) -> dict[int, dict]:
+    """The size and terms of the largest topics. The saved model has those of all."""
     best = F.sort_array(F.collect_list(F.when(F.isnotnull("term"), F.struct("rank", "term"))))["term"]
-    topics = model.topics.join(model.terms, "topic_id", "left").groupBy("topic_id", "size").agg(best.alias("terms"))
+    largest = topic_info(model.topics).join(model.terms, "topic_id", "left")
+    topics = largest.groupBy("topic_id", "size").agg(best.alias("terms"))
     return {row.topic_id: {"size": row.size, "terms": row.terms} for row in sorted(topics.collect())}
 
 
@@ -46,27 +44,34 @@ def train_topic_model(
     reviews: DataFrame,
     stop_words: DataFrame,
     model_path: str,
-    sample_size: int = TRAINING_TEXTS,
+    sample_size: int | None = None,
     encoder: TextEncoder | None = None,
     settings: TopicSettings = TopicSettings(),
 ) -> JobResult:
-    """Learn topics from a sample of negative reviews and save the model. The table lists the topics to label."""
-    sample = risk_training_sample(reviews, sample_size, settings.seed, by=())
-    model = learn_topics(sample, "draw_order", "final_text", stop_words, encoder, settings)
+    """Learn topics from all negative reviews, or on request from a sample, and save the model.
+
+    The table lists the topics to label.
+    """
+    if sample_size is None:
+        complaints = with_final_text(reviews.filter(is_negative()))
+    else:
+        complaints = risk_training_sample(reviews, sample_size, settings.seed, by=())
+    model = discover_topics(complaints, "final_text", stop_words, encoder=encoder, settings=settings)
     save_topic_model(model, model_path)
-    return finish("train topics", model.topics.drop("vector"), topics=_sizes_and_terms(model))
+    return finish("train topics", model.topics.drop("vector"), sample_size=sample_size, topics=_sizes_and_terms(model))
 
 
 def discover_review_topics(
     reviews: DataFrame,
     stop_words: DataFrame,
     model_path: str,
-    sample_size: int = TRAINING_TEXTS,
+    sample_size: int | None = DISCOVERY_SAMPLE_SIZE,
+    encoder: TextEncoder | None = None,
     settings: TopicSettings = TopicSettings(),
 ) -> JobResult:
     """Learn topics from a sample of the low-rated reviews, save the model and give all of them a `topic`."""
     corpus = materialize(low_rating_corpus(reviews))
-    model = discover_topics(corpus, "text", stop_words, sample_size, settings=settings)
+    model = discover_topics(corpus, "text", stop_words, sample_size, encoder, settings)
     save_topic_model(model, model_path)
     assigned = model.assigner()(corpus.withColumn("final_text", F.col("text")))
     table = assigned.select(*corpus.columns, F.col("predicted_topic").alias("topic"))

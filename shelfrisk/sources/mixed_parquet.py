@@ -9,9 +9,10 @@ import pyarrow.fs
 import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from shelfrisk.operators.columns import cast_columns, union_by_name
+from shelfrisk.sources.folders import is_file
 
 # Hadoop's names for file systems that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -30,6 +31,20 @@ def _literal_path(uri: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
 
 
+def _scan(spark: SparkSession, root: str, paths: list[str], casts: Mapping[str, str]) -> DataFrame:
+    """Scan files of one kind. Folder names are read as the type in `casts`, so a category `007` does not become 7."""
+    schema = spark.read.parquet(paths[0]).schema
+    for name in casts.keys() - set(schema.names):
+        schema.add(name, DataType.fromDDL(casts[name]))
+    reader = spark.read.schema(schema)
+    return (reader if is_file(spark, root) else reader.option("basePath", root)).parquet(*paths)
+
+
+def read_stored_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """Read reviews whose files may store `rating` as whole or as floating-point numbers."""
+    return read_parquet_unified(spark, path, {"rating": "double", "source_category": "string"})
+
+
 def read_parquet_unified(spark: SparkSession, path: str, casts: Mapping[str, str]) -> DataFrame:
     """Read the folder at `path` as one table in which the columns of `casts` have the given types.
 
@@ -47,5 +62,5 @@ def read_parquet_unified(spark: SparkSession, path: str, casts: Mapping[str, str
     listing = spark.createDataFrame(pd.DataFrame({"uri": files}))
     kinds = listing.select("uri", F.xxhash64(column_types("uri")).alias("kind")).toPandas()
     paths_by_kind = kinds["uri"].map(_literal_path).groupby(kinds["kind"])
-    scans = [spark.read.option("basePath", path).parquet(*paths) for _, paths in paths_by_kind]
+    scans = [_scan(spark, path, list(paths), casts) for _, paths in paths_by_kind]
     return union_by_name(*(cast_columns(scan, casts, strict=True) for scan in scans), fill_missing=True)

@@ -1,17 +1,19 @@
 """Keep KPI tables up to date from a stream of reviews.
 
-The running aggregates live in Spark's state store. There is deliberately no watermark: a late review
-must count, and the state grows with products and months, not with reviews.
+There is deliberately no watermark: a late review must count, and the running aggregates grow with
+products and months, not with reviews.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrisk.operators.reviews import review_kpis
 from shelfrisk.operators.scorecards import monthly_risk_drivers
 from shelfrisk.operators.tagging import TopicAssigner, tag_negative_reviews
 from shelfrisk.sources.keyed_table import KeyedTable
-from shelfrisk.streaming.upserts import start_upserts
+from shelfrisk.sources.workspace import materialize, release
+from shelfrisk.streaming.upserts import start, start_upserts
 
 
 def live_review_kpis(spark: SparkSession, folder: str) -> KeyedTable:
@@ -32,6 +34,21 @@ def start_review_kpis(reviews: DataFrame, folder: str, interval: str | None = No
 def start_monthly_risk_drivers(
     reviews: DataFrame, assign: TopicAssigner, labels: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Tag negative reviews as they arrive and upsert the counts they change into `live_monthly_risk_drivers`."""
-    counts = monthly_risk_drivers(tag_negative_reviews(reviews, assign, labels))
-    return start_upserts(counts, live_monthly_risk_drivers(reviews.sparkSession, folder).upsert, folder, interval)
+    """Tag negative reviews as they arrive and add them to the counts in `live_monthly_risk_drivers`.
+
+    Each batch is tagged as a plain table, so the cue words may be of any number. Its number is stored
+    together with the new counts, by which a batch that is repeated after a stop is recognised.
+    """
+    stored = live_monthly_risk_drivers(reviews.sparkSession, folder)
+
+    def add(batch: DataFrame, number: int) -> None:
+        added = stored.ledger()
+        if added is not None and added.first()["id"] >= number:
+            return
+        fresh = materialize(monthly_risk_drivers(tag_negative_reviews(batch, assign, labels)))
+        both = fresh if added is None else fresh.unionByName(stored.read(only=fresh))
+        sums = (F.sum(name).alias(name) for name in fresh.columns if name not in stored.keys)
+        stored.upsert(both.groupBy(*stored.keys).agg(*sums), ledger=stored.spark.range(number, number + 1, 1, 1))
+        release(fresh)
+
+    return start(reviews.writeStream.foreachBatch(add), folder, interval)

@@ -3,22 +3,20 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def start_upserts(
-    stream: DataFrame, upsert: Callable[[DataFrame], None], folder: str, interval: str | None = None
-) -> StreamingQuery:
-    """Hand each batch of new or changed rows to `upsert`, recording the stream's progress in `folder`.
+def start(writer: DataStreamWriter, folder: str, interval: str | None = None) -> StreamingQuery:
+    """Start a stream that records its progress in `folder`.
 
-    With an `interval` such as `"5 minutes"` the stream keeps running; otherwise it ends once it has
-    caught up. After a stop Spark repeats the unfinished batch, which an upsert absorbs.
+    With an `interval` such as `"5 minutes"` the stream keeps running; otherwise it ends once it has caught up.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: upsert(batch))
-        .option("checkpointLocation", f"{folder}/progress")
-        .trigger(**trigger)
-        .start()
-    )
+    return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
+
+
+def start_upserts(
+    stream: DataFrame, upsert: Callable[[DataFrame], None], folder: str, interval: str | None = None
+) -> StreamingQuery:
+    """Hand each batch of new or changed rows to `upsert`, which absorbs the batch that Spark repeats after a stop."""
+    return start(stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: upsert(batch)), folder, interval)

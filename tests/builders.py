@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfrisk import schemas
+from shelfrisk.learning.embedding import ModelEncoder
 
 REVIEW = StructType(list(schemas.REVIEW)).add("source_category", "string")
 PRODUCT = StructType(list(schemas.PRODUCT)).add("source_category", "string")
@@ -99,6 +100,16 @@ def themed_texts(per_theme: int, seed: int = 0) -> list[tuple[str, str]]:
     ]
 
 
+def theme_encoder() -> ModelEncoder:
+    """A stand-in for a caller's sentence encoder: it counts a text's words of each theme."""
+    themes = list(THEMES.values())
+
+    def encode(texts: Sequence[str]) -> np.ndarray:
+        return np.array([[sum(word in theme for word in text.split()) for theme in themes] for text in texts])
+
+    return ModelEncoder(lambda: encode)
+
+
 def clouds(sizes: Sequence[int], spreads: Sequence[float], haze: int, dimensions: int = 8) -> np.ndarray:
     """Gaussian clouds around the first axes, then `haze` scattered unit vectors."""
     random, axes = np.random.default_rng(1), np.eye(dimensions)

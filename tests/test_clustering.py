@@ -19,7 +19,7 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(cells, "SLICE_ROWS", 40)
     monkeypatch.setattr(graphs, "TASK_EDGES", 300)
     monkeypatch.setattr(hierarchy, "LANDMARKS", 100)
-    monkeypatch.setattr(hierarchy, "MAX_FRAGMENTS", 40)
+    monkeypatch.setattr(hierarchy, "BAND_EDGES", 30)
     monkeypatch.setattr(matrices, "MAX_COLLECTED_ENTRIES", 1)
 
 
@@ -49,27 +49,12 @@ def test_grids_find_only_isolated_points_and_all_of_those_outside_crowded_bucket
     truth = set(np.flatnonzero((brute_force.distances(scattered) <= 0.2).sum(axis=1) == 1).tolist())
 
     def found() -> set[int]:
-        return {row.id for row in isolation.isolated_points(points(spark, scattered), 0.2, 100, seed=0).collect()}
+        return {row.id for row in isolation.isolated_points(points(spark, scattered), 0.2, seed=0).collect()}
 
     monkeypatch.setattr(isolation, "TYPICAL_BUCKET_ROWS", 20)
     assert len(truth) == 800 and found() == truth
     monkeypatch.setattr(isolation, "MAX_BUCKET_ROWS", 35)
     assert set() < found() < truth
-    assert isolation.isolated_points(points(spark, scattered), 0.2, max_grids=5, seed=0) is None
-
-
-def test_density_clusters_stay_exact_when_grids_rule_out_isolated_points(spark, vectors, monkeypatch):
-    ruled_out = []
-
-    def whatever_the_cost(doubtful, radius, max_grids, seed):
-        ruled_out.append(isolation.isolated_points(doubtful, radius, 1000, seed))
-        return ruled_out[-1]
-
-    monkeypatch.setattr(density, "MIN_POINTS_FOR_GRIDS", 0)
-    monkeypatch.setattr(density, "isolated_points", whatever_the_cost)
-    found = by_id(density.density_cluster(points(spark, vectors), "id", "vector", eps=0.12, min_cluster_size=30))
-    np.testing.assert_equal((found.cluster.values, found.is_core.values), brute_force.dbscan(vectors, 0.12, 30, 10))
-    assert ruled_out[0].count() > 100
 
 
 def test_a_chain_at_exactly_the_radius_is_one_cluster_across_all_cells(spark):
@@ -85,6 +70,21 @@ def test_hierarchical_clusters_are_close_to_the_exact_ones(spark, vectors):
     assert brute_force.adjusted_rand_index(found.cluster, exact) >= 0.95
 
 
+def test_every_small_cluster_is_found_beside_large_clouds_however_many_bands_it_takes(spark, monkeypatch):
+    for module, name, value in ((cells, "TILE_ROWS", 400), (graphs, "TASK_EDGES", 2000), (hierarchy, "BAND_EDGES", 12)):
+        monkeypatch.setattr(module, name, value)
+    sizes = [1500, 1200, *[100] * 12]
+    planted = points(spark, clouds(sizes, [0.05, 0.05, *[0.02] * 12], haze=0, dimensions=16))
+    found = by_id(hierarchy.hierarchical_cluster(planted, "id", "vector"))
+    assert found.cluster.tolist() == np.repeat(np.arange(len(sizes)), sizes).tolist()
+
+
+def test_every_point_gets_all_its_neighbours_although_cells_are_tiny(spark, monkeypatch):
+    monkeypatch.setattr(cells, "MIN_CELL_POINTS", 1)
+    found = cosine_neighbours(points(spark, clouds([3] * 8 + [60], [0.001] * 9, 0, 9)), "id", "vector", recall=0.1)
+    assert_rows(found.groupBy("id").count(), [(row, 15) for row in range(84)])
+
+
 @pytest.mark.parametrize("shapeless", [clouds([300], [0.1], haze=0), np.ones((300, 2)), np.ones((3, 2)), []])
 def test_the_whole_table_is_never_one_cluster(spark, shapeless):
     found = hierarchy.hierarchical_cluster(points(spark, shapeless), "id", "vector")
@@ -131,9 +131,3 @@ def test_components_of_a_long_path_and_a_huge_star(spark):
     edges = [*zip(path, path[1:]), *((1400, leaf) for leaf in range(1000, 1400)), (2000, 2000)]
     expected = [*((node, 0) for node in path), *((node, 1000) for node in range(1000, 1401)), (2000, 2000)]
     assert_rows(graphs.connected_components(table(spark, "a bigint, b bigint", edges)), expected)
-
-
-def test_the_spanning_forest_of_points_on_a_line_joins_adjacent_ones(spark):
-    edges = [(a, b, float(b - a)) for b in range(40) for a in range(b)]
-    forest = graphs.minimum_spanning_forest(table(spark, "a bigint, b bigint, level double", edges))
-    assert_rows(forest, [(a, a + 1, 1.0) for a in range(39)])

@@ -5,10 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrisk.operators import joins, language, ranking, tagging
+from shelfrisk.operators import joins, language, ranking, sampling, tagging
+from shelfrisk.operators.duplicates import dedup_rows, duplicated_row_count
 from shelfrisk.operators.products import product_dimension
 from shelfrisk.operators.profiling import missing_profile
 from shelfrisk.operators.reviews import clean_reviews, review_kpis
+from shelfrisk.operators.risk import risk_kpis_of_all
+from shelfrisk.operators.scorecards import store_risk_scorecard
 from shelfrisk.plans.ingest import delivered_reviews
 from shelfrisk.sources.json_lines import OK, parse_products, parse_reviews
 from shelfrisk.sources.tables import load_table
@@ -34,9 +37,42 @@ def test_a_profile_of_all_columns_takes_one_scan(history):
     assert physical_plan(missing_profile(history)).count("FileScan") == 1
 
 
-def test_tagging_pushes_its_filter_down_and_needs_neither_python_nor_a_shuffle(spark, history):
-    plan = physical_plan(tagging.tag_risk(history, tagging.keyword_assigner(keywords(spark)), labels(spark)))
-    assert "LessThanOrEqual(rating,3.0)" in plan and "Python" not in plan and shuffles(plan) == 0
+@pytest.fixture(scope="module")
+def rules(spark):
+    return tagging.keyword_assigner(keywords(spark)), labels(spark)
+
+
+def test_tagging_takes_one_scan_and_needs_neither_python_nor_a_shuffle(history, rules):
+    negative, rated = (physical_plan(tag(history, *rules)) for tag in (tagging.tag_negative_reviews, tagging.tag_risk))
+    assert "LessThanOrEqual(rating,3.0)" in negative
+    assert all(plan.count("FileScan") == 1 and "Python" not in plan and not shuffles(plan) for plan in (negative, rated))
+
+
+def test_risk_kpis_take_one_scan_and_shuffle_only_sums(history, rules):
+    plan = physical_plan(risk_kpis_of_all(tagging.tag_reviews(history, *rules)))
+    assert plan.count("FileScan") == 1 and shuffles(plan) == 2 and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("sample", [sampling.sample_bernoulli, sampling.sample_fraction])
+def test_sampling_shuffles_only_the_rows_that_have_a_copy(history, sample, monkeypatch):
+    grouped = []
+    monkeypatch.setattr(sampling, "dedup_rows", lambda df, count: grouped.append(df.count()) or dedup_rows(df, count))
+    rows_without_copy = physical_plan(sample(history)).partition("FileScan")[0]
+    assert "LeftAnti" in rows_without_copy and shuffles(rows_without_copy) == 0
+    assert grouped == [duplicated_row_count(history)]
+
+
+def test_the_few_years_and_files_are_broadcast_rather_than_joined_on(spark, data_dir, history):
+    catalog, merged_files = load_table(spark, data_dir, "products"), history.select("source_category").distinct()
+    assert re.search(r"BroadcastHashJoin \[year", physical_plan(store_risk_scorecard(catalog, history)))
+    unmerged = joins.anti_join_lookup(history, merged_files.hint("merge"), "source_category")
+    assert "BroadcastHashJoin" in physical_plan(unmerged) and unmerged.isEmpty()
+
+
+def test_the_fallback_translator_runs_in_the_scan(spark, history):
+    spanish = history.withColumn("detected_language", F.lit("es"))
+    plan = physical_plan(language.word_for_word_translator(glossary(spark), "text")(spanish))
+    assert "Python" not in plan and shuffles(plan) == 0
 
 
 def test_text_preparation_cleans_each_text_once_and_only_shuffles_to_drop_reposts(spark, history):

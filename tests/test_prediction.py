@@ -15,6 +15,7 @@ from tests.builders import DAY, THEMES, labels, products, reviews, table, themed
 from tests.support import assert_rows, rows
 
 COMPLAINTS = "complaint_id bigint, topic_id bigint, final_text string"
+RARE = ["zipper", "broke", "teeth", "snapped"] * 2
 CUTOFF = datetime(2023, 1, 1, tzinfo=UTC)
 CUTOFF_MS = int(CUTOFF.timestamp() * 1000)
 
@@ -31,6 +32,12 @@ def test_unread_complaints_get_the_reason_of_their_theme(spark, tmp_path):
     assert spark.range(1).select(NaiveBayes.load(spark, str(tmp_path)).predict(F.lit(["buzz"]))).first()[0] == 1
 
 
+def test_rare_words_and_rare_classes_count_however_many_there_are(spark):
+    common = [(label, [f"w{label}x{number}" for number in range(100)] * 3) for label in range(600)]
+    model = NaiveBayes.fit(table(spark, "label int, words array<string>", [*common, (600, RARE)]), F.col("words"), "label")
+    assert spark.range(1).select(*(model.predict(F.lit(words)) for words in (RARE, common[7][1]))).first() == (600, 7)
+
+
 def test_without_any_labelled_complaint_every_reason_is_noise(spark, tmp_path):
     unread = table(spark, COMPLAINTS, [(1, None, "leak")])
     result = classify_complaints(unread, labels(spark), words(spark), str(tmp_path))

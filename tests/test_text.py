@@ -1,12 +1,16 @@
 """Word lookups, languages, translation, emotions and product names."""
 
+from math import nan
+
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrisk.learning.classifiers import learn_language_detector
 from shelfrisk.operators import emotions, language, lookups
 from shelfrisk.operators.products import core_product_name
-from shelfrisk.plans.reviews import store_prepared_text, store_translated_reviews
-from tests.builders import glossary, reviews, table, words
+from shelfrisk.operators.tagging import keyword_assigner
+from shelfrisk.plans.reviews import store_multilingual_tags, store_prepared_text, store_translated_reviews
+from tests.builders import glossary, keywords, labels, reviews, table, words
 from tests.support import assert_rows
 
 
@@ -89,9 +93,45 @@ def test_a_callers_model_sees_each_foreign_text_once_as_it_was_written(spark, tm
     assert calls.value == 2 and result.report == {"rows_without_language": 1}
 
 
-def test_the_fallback_model_keeps_capitals_punctuation_and_unknown_words(spark):
-    translate = language.word_for_word_model(glossary(spark))()
-    assert translate(["¡Muy rápido, Acme 3!"], "es") == ["¡Very fast, Acme 3!"]
+@pytest.mark.usefixtures("either_lookup")
+def test_the_fallback_translator_keeps_capitals_punctuation_and_unknown_words(spark):
+    df = table(spark, "text string, detected_language string", [("¡Muy rápido, Acme 3!", "es"), ("Muy", "en")])
+    translated = language.word_for_word_translator(glossary(spark), "text")(df)
+    assert_rows(translated, [("¡Very fast, Acme 3!", "es"), ("Muy", "en")])
+
+
+@pytest.fixture(scope="module")
+def detector(spark):
+    taught = [("en", "the lid is leaking"), ("en", "nothing works"), ("de", "Der Deckel ist undicht, sehr schlecht")]
+    return learn_language_detector(table(spark, "lang string, text string", taught))
+
+
+def test_a_learned_detector_keeps_reviews_that_the_glossary_cannot_place(spark, detector, tmp_path):
+    df = reviews(spark, [{"text": "Deckel undicht"}, {"text": "zzz"}])
+    result = store_prepared_text(df, glossary(spark), words(spark), str(tmp_path), detector=detector)
+    assert_rows(result.table.select("review_text", "detected_language"), [("deckel undicht", "de"), ("zzz", "en")])
+
+
+def test_foreign_complaints_get_their_reason_and_reposts_their_lowest_rating(spark, detector, tmp_path):
+    posted = [("Der Deckel ist undicht!", rating) for rating in (5, 2, nan, None)]
+    posted += [("the lid is fine", 4), ("nothing works", nan), ("123 ?", 1), (" ", 1), (None, 1)]
+    meanings = table(spark, "word string, lang string, english string", [("undicht", "de", "leak"), ("der", "de", "the")])
+    result = store_multilingual_tags(
+        reviews(spark, [{"text": body, "rating": rating} for body, rating in posted]),
+        detector,
+        language.glossary_translator(meanings),
+        words(spark, "the"),
+        keyword_assigner(keywords(spark)),
+        labels(spark),
+        str(tmp_path),
+    )
+    expected = [
+        (2.0, "de", "the deckel ist leak", "deckel ist leak", "Leak"),
+        (4.0, "en", "the lid is fine", "lid is fine", "Safe/No Risk"),
+        (None, "en", "nothing works", "nothing works", None),
+    ]
+    assert_rows(result.table.drop(*language.REPOST_KEY), expected)
+    assert result.report == {"rows_per_language": {"de": 1, "en": 2}, "rows_without_word": 1}
 
 
 def test_negated_cues_carry_no_emotion(spark):

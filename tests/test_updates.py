@@ -8,14 +8,16 @@ from datetime import date, datetime
 
 import pytest
 
+from shelfrisk.learning.topic_model import TopicModel, save_topic_model
+from shelfrisk.operators import lookups
 from shelfrisk.operators.reviews import review_kpis
 from shelfrisk.operators.risk import risk_kpis
 from shelfrisk.operators.tagging import keyword_assigner, tag_risk
 from shelfrisk.plans import incremental
 from shelfrisk.sources.files import stream_parquet
 from shelfrisk.sources.keyed_table import KeyedTable
-from shelfrisk.streaming import ingest, kpis
-from tests.builders import DAY, delivery, keywords, labels, products, reviews
+from shelfrisk.streaming import ingest, kpis, topics
+from tests.builders import DAY, delivery, keywords, labels, products, reviews, table, theme_encoder
 from tests.support import assert_rows, failing, rows
 
 
@@ -102,7 +104,8 @@ def test_streamed_review_kpis_equal_the_batch_ones(spark, tmp_path):
     assert_rows(kpis.live_review_kpis(spark, folder).read(), review_kpis(reviews(spark, HISTORY + FIRST + SECOND)))
 
 
-def test_a_late_complaint_counts_in_its_own_month(spark, rules, tmp_path):
+def test_a_late_complaint_counts_in_its_own_month_however_many_cue_words_there_are(spark, rules, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_INLINE_WORDS", 1)
     folder, batches = str(tmp_path / "job"), [reviews(spark, batch) for batch in (HISTORY, FIRST, SECOND)]
     stream_with_a_stop(lambda stream: kpis.start_monthly_risk_drivers(stream, *rules, folder), tmp_path / "in", batches)
     counts = kpis.live_monthly_risk_drivers(spark, folder).read().drop("source_category", "helpful_defects")
@@ -122,3 +125,20 @@ def test_ingest_keeps_the_latest_valid_version_and_quarantines_bad_lines_once(sp
     assert_rows(found, [(1, 3.0, None), (0, 4.0, "late")])
     reasons = ingest.rejected_lines(spark, folder).read().select("reason")
     assert_rows(reasons, [("malformed",), ("rating out of range",), ("no user_id",)])
+
+
+def test_a_batch_that_is_scored_again_after_a_stop_is_stored_once(spark, tmp_path):
+    centres = [(0, [1, 0, 0], "0_leak"), (1, [0, 1, 0], "1_loud")]
+    model = table(spark, "topic_id bigint, vector array<double>, topic_name string", centres)
+    save_topic_model(TopicModel(model, model.select("topic_id")), f"{tmp_path}/model")
+    for day, batch in enumerate(([*FIRST, "{", {"rating": "1"}], [*SECOND, SECOND[1]]), start=1):
+        delivery(spark, day, batch).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        lines = stream_parquet(spark, f"{tmp_path}/in")
+        topics.start_topic_scoring(lines, f"{tmp_path}/model", f"{tmp_path}/job", None, theme_encoder()).awaitTermination()
+        # Without its commit the batch counts as unfinished, as if the job had stopped right after writing it.
+        for commit in (tmp_path / "job/progress/commits").glob(f"*{day - 1}*"):
+            commit.unlink()
+    leak, loud = ("leak", 0, "0_leak", 1), ("loud", 1, "1_loud", 1)
+    expected = [(1000, *leak), (1001, *leak), (1003, "", -1, "General Risk", 1), (2000, *leak), (2001, *loud)]
+    expected += [(2002, "", -2, "Safe/No Risk", 0), (2003, *loud)]
+    assert_rows(topics.live_tagged_reviews(spark, f"{tmp_path}/job").drop("parent_asin", "timestamp", "rating"), expected)
