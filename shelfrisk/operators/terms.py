@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrisk.functions.text import find_all, with_word_pairs
+from shelfrisk.operators.joins import broadcast_if_small, left_join_lookup
 from shelfrisk.operators.lookups import drop_listed_words
 from shelfrisk.operators.ranking import top_k
 from shelfrisk.schemas import NOISE_TOPIC
@@ -48,6 +49,25 @@ def ngram_counts(
     return _prune(count_terms(df, col, stop_words), min_df, max_features)
 
 
+def term_weights(
+    df: DataFrame, col: str, stop_words: DataFrame, min_df: int = MIN_DOCUMENTS, max_features: int = MAX_TERMS
+) -> DataFrame:
+    """The `term_count`, `rarity` and `weight` of each term of the vocabulary in each non-null `topic_id`.
+
+    A term weighs its share of the topic's terms times its rarity ln(1 + A / f), where A is the mean number
+    of terms per topic and f the term's count in all topics (class-based TF-IDF; Grootendorst, 2022).
+    """
+    counts = materialize(count_terms(df.filter(F.isnotnull("topic_id")), col, stop_words, ["topic_id"]))
+    overall = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("term_count", "document_count")))
+    vocabulary = _prune(overall, min_df, max_features).select("term", F.col("term_count").alias("overall_count"))
+    kept = counts.join(F.broadcast(vocabulary), "term")
+    totals = kept.groupBy("topic_id").agg(F.sum("term_count").alias("topic_total"))
+    rarity = F.log(1 + totals.agg(F.avg("topic_total")).scalar() / F.col("overall_count"))
+    weight = (F.col("term_count") / F.col("topic_total") * F.col("rarity")).alias("weight")
+    rated = kept.join(totals, "topic_id").withColumn("rarity", rarity)
+    return rated.select("topic_id", "term", "term_count", "rarity", weight)
+
+
 def topic_terms(
     df: DataFrame,
     col: str,
@@ -56,21 +76,32 @@ def topic_terms(
     min_df: int = MIN_DOCUMENTS,
     max_features: int = MAX_TERMS,
 ) -> DataFrame:
-    """The `top_n` most distinctive terms of each non-null `topic_id`, by class-based TF-IDF.
+    """The `top_n` most distinctive terms of each non-null `topic_id`, by their `term_weights`."""
+    weighted = term_weights(df, col, stop_words, min_df, max_features).drop("rarity")
+    return top_k(weighted, top_n, [F.desc("weight"), "term"], ["topic_id"])
+
+
+def representative_texts(
+    df: DataFrame, id_col: str, col: str, stop_words: DataFrame, k: int = 3, min_df: int = MIN_DOCUMENTS
+) -> DataFrame:
+    """The `k` distinct texts of each topic whose terms are most like the topic's, each under its lowest id.
 
-    A term weighs its share of the topic's terms times ln(1 + A / f), where A is the mean number of
-    terms per topic and f the term's count in all topics (Grootendorst, 2022).
+    `similarity` is the cosine between the topic's `term_weights` and the text's term counts times their rarity.
+    Similarities that agree to nine places tie, and the lowest id wins. A text without a term is no candidate.
     """
-    counts = materialize(count_terms(df.filter(F.isnotnull("topic_id")), col, stop_words, ["topic_id"]))
-    overall = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("term_count", "document_count")))
-    vocabulary = _prune(overall, min_df, max_features).select("term", F.col("term_count").alias("overall_count"))
-    kept = counts.join(F.broadcast(vocabulary), "term")
-    totals = kept.groupBy("topic_id").agg(F.sum("term_count").alias("topic_total"))
-    rarity = F.log(1 + totals.agg(F.avg("topic_total")).scalar() / F.col("overall_count"))
-    weighted = kept.join(totals, "topic_id").select(
-        "topic_id", "term", "term_count", (F.col("term_count") / F.col("topic_total") * rarity).alias("weight")
+    weights = materialize(term_weights(df, col, stop_words, min_df).drop("term_count"))
+    candidates = materialize(df.filter(F.isnotnull("topic_id")).groupBy("topic_id", col).agg(F.min(id_col).alias(id_col)))
+    entry = F.col("term_count") * F.col("rarity")
+    products = (
+        count_terms(candidates, col, stop_words, ["topic_id", id_col])
+        .join(broadcast_if_small(weights), ["topic_id", "term"])
+        .groupBy("topic_id", id_col)
+        .agg((F.sum(entry * F.col("weight")) / F.sqrt(F.sum(entry * entry))).alias("projection"))
     )
-    return top_k(weighted, top_n, [F.desc("weight"), "term"], ["topic_id"])
+    lengths = materialize(weights.groupBy("topic_id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length")))
+    scored = left_join_lookup(products, lengths, "topic_id").withColumn("similarity", F.try_divide("projection", "length"))
+    best = top_k(scored, k, [F.round("similarity", 9).desc(), id_col], ["topic_id"])
+    return best.join(candidates, ["topic_id", id_col]).select("topic_id", "rank", id_col, col, "similarity")
 
 
 def topic_sizes(assigned: DataFrame) -> DataFrame:

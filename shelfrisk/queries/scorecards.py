@@ -2,9 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrisk.operators import reviews, scorecards
+from shelfrisk.operators import prices, reviews, scorecards
+from shelfrisk.operators.columns import union_by_name
+from shelfrisk.plans.ingest import delivered_reviews
 from shelfrisk.queries.cleaning import CLEAN_REVIEWS_SQL
-from shelfrisk.queries.shared_sql import NUMERIC_PRICE, PRODUCTS, REAL_STORE, REVIEWS
+from shelfrisk.queries.shared_sql import (
+    DELIVERED_DIMENSION,
+    NUMERIC_PRICE,
+    PARSED_REVIEWS,
+    PRODUCTS,
+    REAL_STORE,
+    REVIEWS,
+)
+from shelfrisk.sources.json_lines import parse_products
 from shelfrisk.sources.tables import load_table
 
 _RATED = f"(SELECT *, year(epoch_ms(timestamp)) AS year FROM {REVIEWS} WHERE rating IS NOT NULL)"
@@ -96,6 +106,44 @@ RISK_BY_PRICE_BAND_SQL = f"""
 """
 
 
+def price_history_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's prices over time, from the catalog and its deliveries, scored by the reviews written meanwhile.
+
+    This shows whether a price change went with a change in how often buyers are disappointed.
+    """
+    catalog, history = _catalog_and_reviews(spark, data_dir)
+    periods = prices.price_periods(catalog, parse_products(load_table(spark, data_dir, "product_lines")))
+    delivered = delivered_reviews(load_table(spark, data_dir, "review_lines"))
+    return prices.score_periods(periods, union_by_name(history, delivered, fill_missing=True))
+
+
+PRICE_HISTORY_RISK_SQL = f"""
+    WITH quotes AS (
+        SELECT parent_asin, landed_at, arg_max(amount, line_id) AS price
+        FROM (SELECT *, {NUMERIC_PRICE} AS amount FROM {DELIVERED_DIMENSION}) WHERE amount IS NOT NULL GROUP BY ALL
+        UNION ALL SELECT parent_asin, NULL, min({NUMERIC_PRICE}) FROM products GROUP BY parent_asin
+    ),
+    changes AS (
+        FROM quotes WHERE parent_asin IS NOT NULL AND price IS NOT NULL
+        QUALIFY price IS DISTINCT FROM lag(price) OVER (PARTITION BY parent_asin ORDER BY landed_at NULLS FIRST)
+    ),
+    periods AS (
+        SELECT parent_asin, (row_number() OVER in_time)::INTEGER AS period, price, landed_at AS valid_from,
+               lead(landed_at) OVER in_time AS valid_to
+        FROM changes WINDOW in_time AS (PARTITION BY parent_asin ORDER BY landed_at NULLS FIRST)
+    ),
+    written AS (
+        SELECT parent_asin, timestamp, rating FROM {REVIEWS}
+        UNION ALL SELECT parent_asin, timestamp, rating FROM {PARSED_REVIEWS}
+    )
+    SELECT p.*, {_SCORE}
+    FROM periods p LEFT JOIN written w ON w.parent_asin = p.parent_asin AND timestamp IS NOT NULL
+         AND (timestamp >= epoch_us(valid_from) / 1000) IS NOT FALSE
+         AND (timestamp < epoch_us(valid_to) / 1000) IS NOT FALSE
+    GROUP BY ALL
+"""
+
+
 def catalog_review_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that the master table would drop or leave without KPIs, and listed against observed ratings.
 

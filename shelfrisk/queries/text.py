@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrisk.functions.ratings import is_valid_rating
 from shelfrisk.functions.text import is_blank
+from shelfrisk.learning.classifiers import learn_language_detector
 from shelfrisk.operators import emotions, language
 from shelfrisk.operators.columns import union_by_name
 from shelfrisk.operators.profiling import stage_counts
@@ -14,11 +15,13 @@ from shelfrisk.operators.reviews import dedup_reviews
 from shelfrisk.plans.reviews import (
     export_low_rating_corpus,
     store_curated_reviews,
+    store_multilingual_tags,
     store_prepared_text,
     store_translated_reviews,
 )
 from shelfrisk.plans.topics import learn_languages
 from shelfrisk.queries.cleaning import CLEAN_REVIEWS_SQL
+from shelfrisk.queries.risk import load_tagging_rules
 from shelfrisk.queries.shared_sql import FINAL_TEXT, REVIEWS, WHITE_SPACE, topic_text
 from shelfrisk.sources.catalog import sql_over_view
 from shelfrisk.sources.tables import load_spread, load_table
@@ -153,6 +156,18 @@ def machine_translate_reviews(
     return store_translated_reviews(_wordings(spark, data_dir), glossary, target, load_model).table
 
 
+def tag_multilingual_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct review in English with its complaint reason, so that foreign complaints count too.
+
+    The language comes from a model of the labelled samples, so a review needs no word of the glossary to be kept.
+    """
+    reviews, stop_words = load_table(spark, data_dir, "reviews"), load_table(spark, data_dir, "stop_words")
+    detector = learn_language_detector(load_table(spark, data_dir, "language_samples"))
+    translator = language.glossary_translator(load_table(spark, data_dir, "glossary"))
+    rules, target = load_tagging_rules(spark, data_dir), scratch_folder(spark, "multilingual")
+    return store_multilingual_tags(reviews, detector, translator, stop_words, *rules, target).table
+
+
 def translation_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct text that needs translating, with its reviews and the words that the glossary lacks.
 
@@ -220,23 +235,20 @@ CLEANING_STAGE_COUNTS_SQL = f"""
 def review_emotion_tone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The emotional tones in each category's reviews, and how strongly each goes with negative ratings.
 
-    The tone comes from a short list of English cue words, so foreign reviews are mostly `neutral`.
+    The tone comes from the English words of `emotion_lexicon`, so foreign reviews are mostly `neutral`.
     """
-    return emotions.emotion_risk(emotions.detect_emotion(load_spread(spark, data_dir, "reviews")))
+    reviews, lexicon = load_spread(spark, data_dir, "reviews"), load_table(spark, data_dir, "emotion_lexicon")
+    return emotions.emotion_risk(emotions.detect_emotion(reviews, lexicon))
 
 
 _AFFIRMED_TEXT = f"regexp_replace(lower(concat_ws(chr(10), title, text)), $${emotions.NEGATED_PHRASE}$$, ' ', 'g')"
 
 REVIEW_EMOTION_TONE_SQL = f"""
-    WITH cues AS (
-        SELECT emotion, unnest(string_split(words, ' ')) AS word
-        FROM (VALUES {", ".join(map(str, emotions.EMOTION_CUES.items()))}) t(emotion, words)
-    ),
-    numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS id FROM {REVIEWS}),
+    WITH numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS id FROM {REVIEWS}),
     votes AS (
         SELECT id, emotion, count(*) AS n
         FROM (SELECT id, unnest(string_split({topic_text(_AFFIRMED_TEXT)}, ' ')) AS word FROM numbered)
-        JOIN cues USING (word) GROUP BY ALL
+        JOIN emotion_lexicon USING (word) GROUP BY ALL
     ),
     tones AS (
         SELECT source_category, coalesce(strongest, 'neutral') AS emotion, count(*) AS review_count,

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfrisk.learning.topic_model import assign_topics, topic_vectors
 from shelfrisk.operators import terms
+from shelfrisk.operators.reviews import curate_reviews
 from shelfrisk.operators.tagging import label_topics
 from shelfrisk.plans import topics
+from shelfrisk.plans.categories import score_categories
 from shelfrisk.plans.result import finish
 from shelfrisk.sources.files import read_parquet, write_parquet
 from shelfrisk.sources.tables import load_spread, load_table
@@ -62,23 +64,54 @@ def topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.topic_terms(load_spread(spark, data_dir, "complaints"), "final_text", _stop_words(spark, data_dir))
 
 
-TOPIC_TERMS_SQL = f"""
-    WITH occurrences AS MATERIALIZED {_term_occurrences("(FROM complaints WHERE topic_id IS NOT NULL)")},
+_TERM_WEIGHTS = f"""
+    occurrences AS MATERIALIZED {_term_occurrences("(FROM complaints WHERE topic_id IS NOT NULL)")},
     counts AS (
         SELECT topic_id, term, count(*) AS n, term_count AS overall
         FROM occurrences JOIN ({_vocabulary("occurrences")}) USING (term) GROUP BY ALL
     ),
-    weighted AS (
-        SELECT *, n / sum(n) OVER (PARTITION BY topic_id)
-                  * ln(1 + (SELECT sum(n) / count(DISTINCT topic_id) FROM counts) / overall) AS weight
-        FROM counts
-    )
+    rated AS (SELECT *, ln(1 + (SELECT sum(n) / count(DISTINCT topic_id) FROM counts) / overall) AS rarity FROM counts),
+    weighted AS (SELECT *, n / sum(n) OVER (PARTITION BY topic_id) * rarity AS weight FROM rated)
+"""
+
+TOPIC_TERMS_SQL = f"""
+    WITH {_TERM_WEIGHTS}
     SELECT topic_id, row_number() OVER (PARTITION BY topic_id ORDER BY weight DESC, term)::INTEGER AS rank, term,
            n AS term_count, weight
     FROM weighted QUALIFY rank <= 10
 """
 
 
+def representative_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hand-given topic's three most typical complaint texts, for the person who writes the topic labels.
+
+    A text is the more typical the closer its weighted terms are to those of its whole topic.
+    """
+    complaints = load_spread(spark, data_dir, "complaints")
+    return terms.representative_texts(complaints, "complaint_id", "final_text", _stop_words(spark, data_dir))
+
+
+REPRESENTATIVE_COMPLAINTS_SQL = f"""
+    WITH {_TERM_WEIGHTS},
+    candidates AS (SELECT topic_id, final_text, min(complaint_id) AS complaint_id FROM complaints GROUP BY ALL),
+    entries AS (
+        SELECT topic_id, complaint_id, final_text, term, weight, sum(rarity) AS entry
+        FROM candidates JOIN occurrences USING (topic_id, complaint_id) JOIN weighted USING (topic_id, term)
+        GROUP BY ALL
+    ),
+    lengths AS (SELECT topic_id, sum(weight * weight) AS square FROM weighted GROUP BY ALL),
+    scored AS (
+        SELECT topic_id, complaint_id, final_text,
+               sum(entry * weight) / sqrt(sum(entry * entry) * max(square)) AS similarity
+        FROM entries JOIN lengths USING (topic_id) GROUP BY ALL
+    )
+    SELECT topic_id,
+           row_number() OVER (PARTITION BY topic_id ORDER BY round(similarity, 9) DESC, complaint_id)::INTEGER AS rank,
+           complaint_id, final_text, similarity
+    FROM scored QUALIFY rank <= 3
+"""
+
+
 def topic_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of complaints in each hand-given topic other than noise."""
     return terms.topic_distribution(_complaints(spark, data_dir)).withColumnRenamed("size", "complaint_count")
@@ -180,6 +213,17 @@ def discover_review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.discover_review_topics(reviews, _stop_words(spark, data_dir), model_path).table
 
 
+def category_topic_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a complaint topic model for each category, and tag its rated reviews with the reloaded model.
+
+    Clothes and machines fail in different ways, so each category learns from all of its own negative reviews and
+    from no other's. Its tagged reviews and its risk KPIs are stored in a folder of its own.
+    """
+    folder = scratch_folder(spark, "category_topics")
+    write_parquet(curate_reviews(load_spread(spark, data_dir, "reviews")), f"{folder}/curated")
+    return score_categories(spark, f"{folder}/curated", _stop_words(spark, data_dir), f"{folder}/scored").table
+
+
 def classify_complaint_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn complaint reasons from the hand-labelled complaints and give a reason to all unread ones.
 

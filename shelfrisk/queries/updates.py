@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrisk.operators.columns import reorder_columns
 from shelfrisk.operators.reviews import REVIEW_KEY
 from shelfrisk.plans import incremental
+from shelfrisk.plans.topics import train_topic_model
 from shelfrisk.queries import shared_sql
 from shelfrisk.queries.risk import load_tagging_rules
 from shelfrisk.queries.shared_sql import DELIVERED_DIMENSION, LISTED_DIMENSION, PARSED_REVIEWS, REVIEWS
-from shelfrisk.sources.tables import load_table, stream_table
+from shelfrisk.sources.tables import load_spread, load_table, stream_table
 from shelfrisk.sources.workspace import scratch_folder
-from shelfrisk.streaming import ingest, kpis
+from shelfrisk.streaming import ingest, kpis, topics
 
 
 def stream_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +54,15 @@ STREAM_MONTHLY_RISK_DRIVERS_SQL = f"""
 """
 
 
+def stream_topic_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the complaint topic model on the history, then tag the stream of delivered reviews with it."""
+    folder, history = scratch_folder(spark, "live_topics"), load_spread(spark, data_dir, "reviews")
+    train_topic_model(history, load_table(spark, data_dir, "stop_words"), f"{folder}/model")
+    lines = stream_table(spark, data_dir, "review_lines")
+    topics.start_topic_scoring(lines, f"{folder}/model", folder).awaitTermination()
+    return topics.live_tagged_reviews(spark, folder)
+
+
 def merge_risk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the risk KPIs of the history, then merge the deliveries into them without reading it again."""
     path, rules = scratch_folder(spark, "merged_risk_kpis"), load_tagging_rules(spark, data_dir)

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from shelfrisk import schemas
-from shelfrisk.queries import cleaning, product_profile, raw_files, review_profile, risk, text, topics, vectors
+from shelfrisk.queries import cleaning, product_profile, raw_files, review_profile, risk, text, topics, updates, vectors
 from shelfrisk.queries.shared_sql import FINAL_TEXT, NUMERIC_PRICE, PARSED_REVIEWS, REVIEWS
 from tests import brute_force
 from tests.support import assert_rows, rows, run_sql, table_rows
@@ -98,16 +98,37 @@ def test_fitted_topics_match_the_readers_labels(spark, data_dir, complaints, has
         assert prefix == str(number) and len(terms) <= 4 and stop_words.isdisjoint(" ".join(terms).split())
 
 
+def assert_topics_match_cue_words(texts: pd.Series, found: pd.Series, data_dir: str, coverage: float, purity: float):
+    """Judge topics by the texts whose cue words all point to one reason."""
+    cues = frame("FROM topic_keywords", data_dir).groupby("word").topic_id.agg(set).to_dict()
+    cued = texts.map(lambda words: frozenset().union(*(cues.get(word, ()) for word in words.split())))
+    is_clear = cued.map(len) == 1
+    is_placed = is_clear & (found >= 0)
+    assert found.max() + 1 <= len(found) / 80 and is_placed.sum() >= coverage * is_clear.sum()
+    assert brute_force.purity(found[is_placed], cued[is_placed]) >= purity
+
+
 def test_discovered_topics_match_the_cue_words_they_never_saw(spark, data_dir):
     result = topics.discover_review_topics(spark, data_dir)
     assert_rows(result.drop("topic"), table_rows(run_sql(text.LOW_RATING_CORPUS_SQL, data_dir)))
-    found, cues = result.toPandas(), frame("FROM topic_keywords", data_dir).groupby("word").topic_id.agg(set).to_dict()
-    cued = found.text.map(lambda words: set().union(*(cues.get(word, ()) for word in words.split())))
-    judged = found.assign(truth=cued.map(frozenset))[cued.map(len) == 1]
-    placed = judged[judged.topic >= 0]
-    assert found.topic.max() < len(found) / 80
-    assert len(placed) >= 0.3 * len(judged)
-    assert brute_force.purity(placed.topic, placed.truth) >= 0.55
+    found = result.toPandas()
+    assert_topics_match_cue_words(found.text, found.topic, data_dir, coverage=0.3, purity=0.55)
+
+
+def test_the_topics_of_each_category_match_the_cue_words_they_never_saw(spark, data_dir):
+    result = topics.category_topic_models(spark, data_dir)
+    rated = run_sql(f"FROM ({text.CURATE_FINAL_TEXT_SQL}) WHERE rating IS NOT NULL", data_dir)
+    assert_rows(result.select(rated.column_names), table_rows(rated))
+    for _, found in result.filter("is_high_risk = 1").toPandas().groupby("source_category"):
+        assert_topics_match_cue_words(found.final_text, found.predicted_topic, data_dir, coverage=0.7, purity=0.85)
+
+
+def test_streamed_topics_match_the_cue_words_they_never_saw(spark, data_dir):
+    result = updates.stream_topic_scoring(spark, data_dir)
+    lines = f"SELECT line_id, parent_asin, timestamp, rating, {FINAL_TEXT} FROM {PARSED_REVIEWS} WHERE rating NOTNULL"
+    assert_rows(result.select(result.columns[:5]), table_rows(run_sql(lines, data_dir)))
+    found = result.filter("is_high_risk = 1").toPandas()
+    assert_topics_match_cue_words(found.final_text, found.predicted_topic, data_dir, coverage=0.7, purity=0.85)
 
 
 def test_classified_reasons_match_the_most_similar_labelled_complaint(spark, data_dir, complaints, embeddings):
@@ -117,13 +138,11 @@ def test_classified_reasons_match_the_most_similar_labelled_complaint(spark, dat
     assert (found.predicted_topic == complaints.topic_id.to_numpy()[is_read][nearest]).mean() >= 0.7
 
 
-def test_learned_languages_match_the_glossary_they_never_saw(spark, data_dir):
-    result = text.learn_review_language(spark, data_dir)
-    counts = run_sql("SELECT text, count(*) FROM reviews WHERE text IS NOT NULL GROUP BY text", data_dir)
-    assert_rows(result.drop("detected_language"), table_rows(counts))
+def assert_languages_match_the_glossary(detections: list[tuple[str, str]], data_dir: str) -> None:
+    """Judge languages by the texts with five or more telling words, all of one language."""
     telling = "SELECT word, min(lang) FROM glossary GROUP BY word HAVING count(DISTINCT lang) = 1"
     language_of, right, total = dict(table_rows(run_sql(telling, data_dir))), Counter(), Counter()
-    for body, detected, _ in rows(result):
+    for body, detected in detections:
         hints = [language_of[word] for word in re.sub(r"[^a-z\s]", "", body.lower()).split() if word in language_of]
         if len(hints) >= 5 and len(set(hints)) == 1:
             total[hints[0]] += 1
@@ -132,6 +151,21 @@ def test_learned_languages_match_the_glossary_they_never_saw(spark, data_dir):
     assert total and all(right[language] >= 0.95 * count for language, count in total.items() if count >= 20)
 
 
+def test_learned_languages_match_the_glossary_they_never_saw(spark, data_dir):
+    result = text.learn_review_language(spark, data_dir)
+    counts = run_sql("SELECT text, count(*) FROM reviews WHERE text IS NOT NULL GROUP BY text", data_dir)
+    assert_rows(result.drop("detected_language"), table_rows(counts))
+    assert_languages_match_the_glossary(rows(result.drop("review_count")), data_dir)
+
+
+def test_multilingual_tagging_gives_every_review_its_language(spark, data_dir):
+    found = text.tag_multilingual_reviews(spark, data_dir).toPandas()
+    assert found.detected_language.notna().all() and not found.duplicated(list(found.columns[:4])).any()
+    assert_languages_match_the_glossary(zip(found.title.fillna("") + " " + found.text, found.detected_language), data_dir)
+    both = found.merge(frame(text.PREPARE_REVIEW_TEXT_SQL, data_dir), on=[*found.columns[:4], "detected_language"])
+    assert len(both) > 0.95 * len(found) and both.cleaned_review_text_x.equals(both.cleaned_review_text_y)
+
+
 def test_translation_keeps_every_review_with_a_language_and_leaves_english_alone(spark, data_dir):
     result = text.machine_translate_reviews(spark, data_dir)
     kept = f"SELECT user_id, asin, title, text, detected_language FROM ({text.PREPARE_REVIEW_TEXT_SQL})"
@@ -188,9 +222,24 @@ def test_training_sample_of_a_small_pool_is_the_whole_pool_shuffled(spark, data_
             assert (abs(trait.expanding().mean() - trait.mean()) <= 3 / np.sqrt(drawn.draw_order)).all()
 
 
-@pytest.mark.parametrize("query", [risk.half_sample_risk_kpis, risk.learned_risk_kpis])
-def test_kpis_from_half_the_reviews_list_every_product_with_about_half_its_counts(spark, data_dir, query):
-    whole, half = frame(risk.PRODUCT_RISK_KPIS_SQL, data_dir), query(spark, data_dir).toPandas()
+@pytest.fixture(scope="module")
+def half_kpis(spark, data_dir):
+    """The KPIs of the same half of the reviews, tagged by cue words and by learned topics."""
+    queries = {"cued": risk.half_sample_risk_kpis, "learned": risk.learned_risk_kpis}
+    return {name: query(spark, data_dir).toPandas() for name, query in queries.items()}
+
+
+def test_learned_risk_drivers_match_those_of_the_cue_words_they_never_saw(half_kpis):
+    cued, learned = (kpis.set_index("parent_asin").dominant_risk_driver.sort_index() for kpis in half_kpis.values())
+    is_cued, is_learned = (~drivers.isin([schemas.SAFE_LABEL, schemas.NO_DEFECTS]) for drivers in (cued, learned))
+    judged = is_cued & is_learned
+    assert judged.sum() >= 0.7 * is_cued.sum() > 30
+    assert brute_force.purity(learned[judged], cued[judged]) >= 0.7
+
+
+@pytest.mark.parametrize("tagging", ["cued", "learned"])
+def test_kpis_from_half_the_reviews_list_every_product_with_about_half_its_counts(data_dir, half_kpis, tagging):
+    whole, half = frame(risk.PRODUCT_RISK_KPIS_SQL, data_dir), half_kpis[tagging]
     both = whole.merge(half, on="parent_asin", suffixes=("_whole", ""), validate="1:1")
     assert len(both) == len(whole) == len(half)
     for name in ("analyzed_review_count", "defect_count"):

@@ -1,18 +1,20 @@
 """Terms, text vectors and topic models, on texts with planted themes and odd rows."""
 
-from math import log
+from math import hypot, log
 
 import numpy as np
 import pytest
 
 from shelfrisk.learning import topic_model
-from shelfrisk.learning.embedding import ModelEncoder, embed_text
+from shelfrisk.learning.embedding import CorpusEncoder, ModelEncoder, embed_text
 from shelfrisk.operators import terms
 from shelfrisk.plans import refresh
+from shelfrisk.plans.categories import category_folder, score_categories
 from shelfrisk.plans.topics import discover_review_topics, fit_topic_model
-from shelfrisk.schemas import NO_DEFECTS, SAFE_LABEL
+from shelfrisk.schemas import GENERAL_RISK, NO_DEFECTS, SAFE_LABEL
+from shelfrisk.sources.files import read_csv, write_parquet
 from tests import brute_force
-from tests.builders import THEMES, clouds, points, reviews, table, themed_texts, words, write_raw_file
+from tests.builders import THEMES, clouds, points, reviews, table, theme_encoder, themed_texts, words, write_raw_file
 from tests.support import assert_rows, failing, rows
 
 ODD_TEXTS = [None, "", "the the", "x", "unheard"]
@@ -40,6 +42,15 @@ def test_term_weights_names_and_one_star_scores(spark, stop_words):
     assert_rows(terms.weighted_topic_words(df, weighted), [(1, "leak", rarity * 4 / 3), (2, "bad", rarity * 2 / 3)])
 
 
+def test_typical_texts_are_distinct_and_tie_by_their_lowest_id(spark, stop_words):
+    texts = [(0, "leak"), (0, "leak"), (0, "bad"), (0, "the leak"), (0, "the"), (0, None), (-1, "bad"), (None, "bad")]
+    df = table(spark, "id bigint, topic_id bigint, text string", [(9 - at, *row) for at, row in enumerate(texts)])
+    leak, bad = 3 * log(1 + 2.5 / 3), log(1 + 2.5 / 2)
+    expected = [(0, 1, 6, "the leak", leak), (0, 2, 8, "leak", leak), (0, 3, 7, "bad", bad)]
+    expected = [(*row[:-1], row[-1] / hypot(leak, bad)) for row in expected] + [(-1, 1, 3, "bad", 1.0)]
+    assert_rows(terms.representative_texts(df, "id", "text", stop_words, k=4, min_df=1), expected)
+
+
 def test_text_vectors_group_themes_and_are_zero_without_a_usable_word(spark, stop_words):
     themed = themed_texts(40)
     df = table(spark, "text string", [*((text,) for _, text in themed), (themed[0][1],), *zip(ODD_TEXTS)])
@@ -50,6 +61,14 @@ def test_text_vectors_group_themes_and_are_zero_without_a_usable_word(spark, sto
     assert (repeated == encoded[0]).all() and not odd.any()
 
 
+def test_a_text_of_rare_words_gets_a_vector_among_over_50_000_commoner_words(spark, stop_words):
+    common = [(" ".join(f"w{row}x{number}" for number in range(100)),) for row in range(520)] * 3
+    df = table(spark, "text string", [*common, ("zipper broke",), ("zipper broke",)])
+    encoder = CorpusEncoder.fit(df, "text", stop_words, dimensions=4)
+    (vector,) = embed_text(df.filter("text = 'zipper broke'"), "text", stop_words, encoder).select("vector").first()
+    assert np.linalg.norm(vector) == pytest.approx(1)
+
+
 def test_a_callers_encoder_replaces_the_default_one(spark, stop_words):
     encoder = ModelEncoder(lambda: lambda texts: np.array([[len(text), 4] for text in texts]), batch_size=2)
     df = table(spark, "text string", [("abc",), ("",), (None,)]).coalesce(1)
@@ -57,7 +76,9 @@ def test_a_callers_encoder_replaces_the_default_one(spark, stop_words):
     assert found == [pytest.approx([0.6, 0.8]), [0, 0], [0, 0]]
 
 
-def test_ties_go_to_the_lowest_topic_and_zero_vectors_match_nothing(spark):
+@pytest.mark.parametrize("topics_per_pass", [1, 100])
+def test_ties_go_to_the_lowest_topic_and_zero_vectors_match_nothing(spark, monkeypatch, topics_per_pass):
+    monkeypatch.setattr(topic_model, "TOPICS_PER_PASS", topics_per_pass)
     topics = table(spark, "topic_id bigint, vector array<double>", [(4, [0, 9]), (2, [3, 0]), (0, [0, 0])])
     df = points(spark, [[0, 1], [1, 1], [-1, -2], [0, 0]])
     expected = [(0, 4, 1.0), (1, 2, 0.5**0.5), (2, 2, -(0.2**0.5)), (3, -1, None)]
@@ -128,6 +149,46 @@ def test_the_full_refresh_resumes_after_a_stop_and_takes_hand_written_labels(spa
     assert run(labels)["built_stages"] == ["risk_kpis", "master"]
     assert published() == automatic | {"leak": "Leaks"}
 
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(refresh, "write_parquet", lambda df, path: write_parquet(failing(df), path))
+        run(labels)
+    assert published() == automatic | {"leak": "Leaks"}
+
     write_raw_file(tmp_path / "meta/meta_Tools.jsonl", [{"parent_asin": "leak"}])
     assert run(labels)["built_stages"] == ["dimension", "master"]
     assert published() == {"leak": "Leaks"}
+
+
+def test_the_refresh_takes_a_callers_encoder_and_a_sample_and_names_its_stages_after_them(spark, stop_words, tmp_path):
+    complaints = [{"parent_asin": theme, "rating": 1, "text": text} for theme, text in themed_texts(120)]
+    sources = [write_raw_file(tmp_path / name, complaints) for name in ("review.jsonl", "meta.jsonl")]
+    arguments = (spark, *sources, str(tmp_path / "out"), stop_words)
+    with pytest.raises(ValueError, match="encoder_name"):
+        refresh.refresh_risk(*arguments, encoder=theme_encoder())
+    result = refresh.refresh_risk(*arguments, encoder=theme_encoder(), encoder_name="themes", sample_size=330)
+    assert result.report["stage_paths"]["topic_model"].endswith("-themes-330") and result.report["sample_size"] == 330
+    drivers = dict(rows(result.table.select("parent_asin", "dominant_risk_driver")))
+    assert all(drivers[theme].split("_")[1] in THEMES[theme] for theme in THEMES)
+
+
+def test_each_category_learns_its_own_themes_from_files_with_mixed_ratings(spark, stop_words, tmp_path):
+    planted = {"007": ("bigint", {"leak": 130, "noise": 100}), "A/B": ("double", {"size": 130, "leak": 100})}
+    for category, (rating_type, sizes) in planted.items():
+        records = [(kind, 1, text) for theme, n in sizes.items() for kind, text in themed_texts(n) if kind == theme]
+        records += [("liked", 5, "leak"), ("silent", 2, ""), ("unrated", None, "leak")]
+        df = table(spark, f"parent_asin string, rating {rating_type}, final_text string", records)
+        filled = df.selectExpr("*", "'a' AS asin", "1L AS timestamp", f"'{category}' AS source_category")
+        filled.write.mode("append").partitionBy("source_category").parquet(f"{tmp_path}/curated")
+    labels = table(spark, "source_category string, topic_id bigint, label string", [("007", 1, "Too loud")])
+    result = score_categories(spark, f"{tmp_path}/curated", stop_words, f"{tmp_path}/out", labels, encoder=theme_encoder())
+
+    tags = result.table.select("source_category", "parent_asin", "predicted_topic", "risk_category").distinct()
+    found = {(category, product): tag for category, product, *tag in rows(tags)}
+    assert len(found) == tags.count() == 8
+    assert [found["007", key] for key in ("leak", "noise")] == [[0, GENERAL_RISK], [1, "Too loud"]]
+    assert [found["A/B", key] for key in ("liked", "silent")] == [[-2, SAFE_LABEL], [-1, GENERAL_RISK]]
+    for topic, theme in enumerate(planted["A/B"][1]):
+        number, *name = found["A/B", theme][1].split("_")
+        assert number == str(topic) and set(name) < set(THEMES[theme])
+    assert result.report["largest_topics"]["007"][0]["size"] == 130
+    assert read_csv(spark, f"{category_folder(f'{tmp_path}/out', 'A/B')}/kpis/csv").count() == 5
