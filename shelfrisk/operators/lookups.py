@@ -130,7 +130,7 @@ def _look_up_inline(words: Column, entries: Mapping[tuple[int, str], object], en
 def _look_up_by_join(df: DataFrame, words: Column, dictionary: DataFrame, output: str) -> DataFrame:
     """Look up each distinct list of words once, and hand the result to all rows that have this list."""
     if df.isStreaming:
-        raise ValueError(f"A stream can look words up in a table of at most {MAX_INLINE_WORDS} words")
+        raise ValueError(f"Look words up inside foreachBatch if their table has over {MAX_INLINE_WORDS} rows")
     keyed = df.withColumn("_listed", words).withColumn("_list_key", digest(F.to_json("_listed")))
     lists = materialize(keyed.groupBy("_list_key", "_listed").count())
     occurrences = lists.select("_list_key", F.posexplode("_listed").alias("position", "word"))
