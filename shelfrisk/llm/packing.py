@@ -25,7 +25,6 @@ from shelfrisk.llm.words import chunks
 _ROUTES = 1 << 16
 # A document weighs this much more than its text, which bounds the number of tiny documents in a shard.
 _DOCUMENT_BYTES = 256
-_ENCODED_BYTES = 1 << 24
 _PIECE_NUMBERS = ("start", "length", "doc_tokens", "sequence_id", "offset")
 
 
@@ -60,16 +59,16 @@ def pack_documents(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for part in (batch[rows] for batch in batches for rows in chunks(batch["text"], _ENCODED_BYTES)):
+        for batch in batches:
             encoder = encoder or TextEncoder(definition.value)
-            ids = encoder.encode(part["text"])
-            for rows in chunks(part["text"]):
-                terms = count_terms(part["text"][rows])
+            runs = [batch[rows] for rows in chunks(batch["text"])]
+            for run, ids in zip(runs, encoder.encode([run["text"] for run in runs])):
+                terms = count_terms(run["text"])
                 # Routes lie end to end, and a document falls anywhere on its own, so a crowded route spans many shards.
                 routes = _routes(terms)
-                places = route_starts[routes] + part["draw"][rows].to_numpy() % route_bytes[routes]
-                tokens = _to_binary(ids[rows].flatten().to_numpy().astype(id_type), ids[rows].value_lengths().to_numpy())
-                columns = [places // even_shard_bytes, part["doc_id"][rows], tokens, _to_binary(*terms)]
+                places = route_starts[routes] + run["draw"].to_numpy() % route_bytes[routes]
+                tokens = _to_binary(ids.flatten().to_numpy().astype(id_type), ids.value_lengths().to_numpy())
+                columns = [(places // even_shard_bytes).astype(np.int32), run["doc_id"], tokens, _to_binary(*terms)]
                 yield pa.record_batch(columns, ["shard", "doc_id", "tokens", "terms"])
 
     def pack(shard: pa.Table) -> pa.Table:
@@ -86,9 +85,11 @@ def pack_documents(
         return pa.table(columns, ["doc_id", *_PIECE_NUMBERS, "token_ids"])
 
     drawn = texts.withColumn("draw", F.xxhash64("doc_id", "text"))
-    encoded = drawn.mapInArrow(encode, "shard bigint, doc_id bigint, tokens binary, terms binary")
+    encoded = drawn.mapInArrow(encode, "shard int, doc_id bigint, tokens binary, terms binary")
     schema = ", ".join([*(f"{name} bigint" for name in ("doc_id", *_PIECE_NUMBERS)), "token_ids binary"])
-    return encoded.groupBy("shard").applyInArrow(pack, schema)
+    # Shards are equally large, so dealing them out in turn loads the tasks more evenly than hashing them would.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return encoded.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(pack, schema)
 
 
 def fill_windows(lengths: np.ndarray, index: InvertedIndex, window: int) -> Iterator[tuple[int, int, int]]:

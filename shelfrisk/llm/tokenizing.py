@@ -1,7 +1,7 @@
 """Turn a task's texts into token ids with a vocabulary file of the `tokenizers` library."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -12,9 +12,10 @@ from tokenizers import Tokenizer, pre_tokenizers
 from shelfrisk.learning.matrices import to_lists
 from shelfrisk.llm.words import chunks
 
-_LETTERS_THEN_MARKS = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]*$"
+# ASCII punctuation, but for the marks that can begin a contraction or a special token.
+_MARK = r"[!-&(-/:;=?@]"
+_LETTERS_THEN_MARKS = rf"^[A-Za-zÀ-ÖØ-öø-ÿ]+{_MARK}*$"
 _LOWER_CASE_WORD = r"^[a-zß-öø-ÿ]+$"
-_MARKS = ".,;:!?"
 _WORDS_PER_CALL = 256
 _PROBE = "Éclair's  ÜBER-groß naïve,\tcafé?! 12,50 € <|endoftext|> Don't\r\n\nstop... ΟΔΟΣ 東京 x́ the the. ÿ; a:"
 
@@ -39,11 +40,11 @@ class TextEncoder:
         vocabulary = self._tokenizer.get_vocab() if suffix else {}
         self._word_ends = np.array([number for token, number in vocabulary.items() if token.endswith(suffix)])
         probe = pa.array([_PROBE])
-        self.works_by_word = bool(suffix) and self._by_word(probe).equals(self._one_by_one(probe))
+        self.works_by_word = bool(suffix) and next(self._by_word([probe])).equals(self._one_by_one(probe))
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each whole text, which must not be null."""
-        return self._by_word(texts) if self.works_by_word else self._one_by_one(texts)
+    def encode(self, runs: Sequence[pa.Array]) -> Iterator[pa.ListArray]:
+        """The ids of each whole text, which must not be null. They come run by run, as they outweigh the texts."""
+        return self._by_word(runs) if self.works_by_word else map(self._one_by_one, runs)
 
     def _one_by_one(self, texts: pa.Array, tokenizer: Tokenizer | None = None) -> pa.ListArray:
         encode, parts = (tokenizer or self._tokenizer).encode_batch_fast, [pa.array([], pa.list_(pa.uint32()))]
@@ -52,14 +53,18 @@ class TextEncoder:
             parts.append(to_lists(np.fromiter(chain.from_iterable(ids), np.uint32), list(map(len, ids))))
         return pa.concat_arrays(parts)
 
-    def _by_word(self, texts: pa.Array) -> pa.ListArray:
-        return _encode_distinct_words(texts, self._encode_spellings)
+    def _by_word(self, runs: Sequence[pa.Array]) -> Iterator[pa.ListArray]:
+        return _encode_distinct_words(runs, self._encode_spellings)
 
     def _encode_spellings(self, words: pa.Array) -> pa.ListArray:
         """Let `Word`, `word` and `word,` share the work on their letters."""
-        parted = pc.replace_substring_regex(pc.utf8_lower(words), f"[{_MARKS}]+$", r" \0")
-        is_plain = pc.match_substring_regex(words, _LETTERS_THEN_MARKS)
-        return _encode_distinct_words(pc.if_else(is_plain, parted, words), self._encode_stems)
+
+        def part(run: pa.Array) -> pa.Array:
+            parted = pc.replace_substring_regex(pc.utf8_lower(run), f"{_MARK}+$", r" \0")
+            return pc.if_else(pc.match_substring_regex(run, _LETTERS_THEN_MARKS), parted, run)
+
+        runs = [part(words[rows]) for rows in chunks(words)] or [words]
+        return pa.concat_arrays(_encode_distinct_words(runs, self._encode_stems))
 
     def _encode_stems(self, words: pa.Array) -> pa.ListArray:
         """Lower-case words need no normalising and go to the model in long rows. All others take the full way."""
@@ -74,8 +79,14 @@ class TextEncoder:
         return both.take(np.argsort(np.argsort(is_simple, kind="stable"), kind="stable"))
 
 
-def _encode_distinct_words(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
-    words = pc.ascii_split_whitespace(texts)
-    numbered = words.flatten().dictionary_encode()
-    ids = encode(numbered.dictionary).take(numbered.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+def _encode_distinct_words(runs: Sequence[pa.Array], encode: Callable[[pa.Array], pa.Array]) -> Iterator[pa.ListArray]:
+    """Encode each distinct word of all runs once, then string the ids together for each run's texts."""
+    numbered = [(words.offsets, words.flatten().dictionary_encode()) for words in map(pc.ascii_split_whitespace, runs)]
+    overall = pa.concat_arrays(words.dictionary for _, words in numbered).dictionary_encode()
+    # Arrow would hold on to the memory of its hash table while the tokenizer allocates its own.
+    pa.default_memory_pool().release_unused()
+    known, start = encode(overall.dictionary), 0
+    for offsets, words in numbered:
+        ids = known.take(overall.indices[start:].take(words.indices))
+        start += len(words.dictionary)
+        yield pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values)

@@ -19,7 +19,7 @@ from shelfrisk.llm.tokenizing import TextEncoder
 from tests.llm.corpus import documents, prose, vocabulary
 from tests.support import rows, run_sql, table_rows
 
-FRAGMENTS = [*"aZéÀßÿİΣ.,!?'s 1\t\n\x1c\x85 ́̌😀", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*"aZéÀßÿİΣ.,!?*)-@'s 1\t\n\x1c\x85 ́̌😀", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
 TEXTS = st.lists(st.text(max_size=20) | st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join), max_size=5)
 
 
@@ -51,12 +51,14 @@ def sequence_lengths(pieces):
 @given(texts=TEXTS)
 def test_encoding_word_by_word_gives_the_tokenizers_own_ids(encoder, ids_of, texts):
     assert encoder.works_by_word
-    assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == list(map(ids_of, texts))
+    runs = [pa.array(run, pa.string()) for run in (texts[:2], texts[2:])]
+    assert [ids for run in encoder.encode(runs) for ids in run.to_pylist()] == list(map(ids_of, texts))
 
 
 def test_a_vocabulary_that_keeps_white_space_is_given_whole_texts(path):
     definition, text = Path(path).with_name("byte_bpe_50k.json").read_text("utf-8"), "Two  spaces,\nOne line"
-    assert TextEncoder(definition).encode(pa.array([text])).to_pylist() == [Tokenizer.from_str(definition).encode(text).ids]
+    (ids,) = TextEncoder(definition).encode([pa.array([text])])
+    assert ids.to_pylist() == [Tokenizer.from_str(definition).encode(text).ids]
 
 
 def test_index_scores_follow_the_formula():
@@ -106,7 +108,8 @@ def test_windows_keep_to_one_theme(spark, path):
 
 def test_the_query_checksums_every_piece_and_pads_little(spark, data_root, ids_of):
     folder = f"{data_root}/sf0.001"
-    whole = {doc_id: [*ids_of(text), 2] for doc_id, text in table_rows(run_sql("SELECT doc_id, text FROM documents", folder))}
+    records = table_rows(run_sql("SELECT doc_id, text FROM documents", folder))
+    whole = {doc_id: [*ids_of(text), 2] for doc_id, text in records}
     pieces = queries.packed_pieces(spark, folder).collect()
     for piece in pieces:
         assert piece.ids_crc32 == zlib.crc32(np.array(whole[piece.doc_id][piece.start :][: piece.length], "<u4"))
