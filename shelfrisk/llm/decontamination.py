@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrisk.llm.documents import document_key, id_and_text, join_findings, text_or_empty
-from shelfrisk.operators.joins import broadcast_if_small
+from shelfrisk.operators.joins import bloom_filter, broadcast_if_small, join_bloom_filter
 from shelfrisk.sources.workspace import materialize, release, unique_name
 
 # English numbers that are written as words.
@@ -45,7 +45,6 @@ _TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*+|[\p{N}\p{Sc}°%]"
 _CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
 # In a reading, a word is its hash, and a placeholder is one of these numbers.
 _NUMBER, _UNIT, _NAME = 1, 2, 3
-_FILTER_BLOCK_BITS = 20
 
 
 def find_leaks(
@@ -59,13 +58,13 @@ def find_leaks(
     each value of the item is replaced by the same value throughout, and different names by different ones.
 
     Half of a template window must be ordinary words. Items shorter than a window are matched whole, unless they have
-    fewer than `min_item_tokens`, which would match by chance. Null and empty texts match nothing. Repeated rows on either
-    side count once, a null id is an id like any other, and other columns are ignored.
+    fewer than `min_item_tokens`, which would match by chance. Null and empty texts match nothing. Repeated rows on
+    either side count once, a null id is an id like any other, and other columns are ignored.
     """
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
     items = _read(benchmark.select(item, text_or_empty().alias("text")).distinct()).withColumn("size", F.size("words"))
-    sized = items.filter(F.col("size") >= min(window, min_item_tokens)).withColumn("width", F.least("size", F.lit(window)))
-    described = _windows(sized).select(
+    telling = items.filter(F.col("size") >= min(window, min_item_tokens))
+    described = _windows(telling.withColumn("width", F.least("size", F.lit(window)))).select(
         "key", "item", "size", "start", _in_window("words").alias("values"), _in_window("reading").alias("kinds")
     )
     index = materialize(described.filter(2 * F.size(F.filter("kinds", _is_slot)) <= F.size("kinds")).distinct())
@@ -73,7 +72,8 @@ def find_leaks(
 
     texts = _read(id_and_text(documents).select(document_key().alias("document"), "text"))
     windows = _windows(texts.withColumn("width", F.explode(F.lit(widths).cast("array<int>"))))
-    suspects = _may_be_in(windows, index).select(
+    # Only windows that pass the filter are shuffled. Adaptive execution splits the join of a much-copied item.
+    suspects = join_bloom_filter(windows, F.col("key"), bloom_filter(index, F.col("key"))).select(
         "key", "document", F.col("start").alias("place"), _in_window("words").alias("found")
     )
     leaks = materialize(_judge(suspects.join(index, "key"), min_tokens))
@@ -109,14 +109,15 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **matching: in
     return documents.join(keys, document_key() == F.col(leaked), "left_anti")
 
 
-def _placeholder(token: Column, word: Column) -> Column:
-    """The kind of slot that a token is, given also in lower case; null for an ordinary word."""
+def _canonical(token: Column, word: Column) -> Column:
+    """The placeholder for a token, which is given also in lower case, or the hash of an ordinary word."""
     units = [*UNIT_FORMS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES)]
     starts_with_digit = (word >= "0") & (word < ":")
     return (
         F.when(starts_with_digit | word.isin(NUMBER_WORDS), _NUMBER)
         .when(word.isin(units), _UNIT)
         .when((token != word) & ~word.isin(SENTENCE_OPENERS) & token.rlike(_CAPITALISED), _NAME)
+        .otherwise(F.xxhash64(word))
     )
 
 
@@ -129,7 +130,7 @@ def _read(texts: DataFrame) -> DataFrame:
     tokens = texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0)).drop("text")
     words = tokens.withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
     literal = F.transform("words", lambda word: F.xxhash64(word))
-    template = F.zip_with("tokens", "words", lambda token, word: F.coalesce(_placeholder(token, word), F.xxhash64(word)))
+    template = F.zip_with("tokens", "words", _canonical)
     return words.withColumn("reading", F.explode(F.array(literal, template))).drop("tokens")
 
 
@@ -144,19 +145,6 @@ def _windows(readings: DataFrame) -> DataFrame:
     return started.withColumn("key", F.xxhash64(_in_window("reading")))
 
 
-def _may_be_in(windows: DataFrame, index: DataFrame) -> DataFrame:
-    """Drop nearly all windows that the benchmark lacks before anything is shuffled.
-
-    The benchmark's keys are put into a Bloom filter, kept as a table of 64-bit blocks. It has at most
-    `2 ** _FILTER_BLOCK_BITS` rows, so it can be broadcast however large the benchmark is.
-    """
-    block = F.shiftrightunsigned("key", 64 - _FILTER_BLOCK_BITS)
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in (0, 6, 12)))
-    blocks = index.groupBy(block.alias("block")).agg(F.bit_or(bits).alias("bits"))
-    is_listed = (block == F.col("block")) & (F.col("bits").bitwiseAND(bits) == bits)
-    return windows.join(F.broadcast(blocks), is_listed, "left_semi")
-
-
 def _judge(matches: DataFrame, min_tokens: int) -> DataFrame:
     """Gather matching windows into passages, check their slots, and keep the items that are covered far enough."""
 

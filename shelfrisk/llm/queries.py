@@ -99,7 +99,7 @@ FROM captures
 
 
 def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents with the standard vocabulary, found in `tokenizer_dir` or the folder that `TOKENIZER_DIR` names."""
+    """Pack documents with the standard vocabulary, from `tokenizer_dir` or else the folder in `TOKENIZER_DIR`."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")

@@ -51,11 +51,11 @@ def test_an_empty_table_passes_through_every_stage(spark, folder):
 
 def test_emptied_documents_go_and_lengths_follow_the_text(spark, folder):
     untouched = [(1, "menu\nfirst"), (1, "menu\nfirst"), (4, None), (5, " "), (None, "")]
-    found = corpus_pipeline.remove_repeated_lines(spark, corpus(spark, [*untouched, (2, "menu\nown"), (3, "menu\n")]), folder)
-    assert_rows(found, corpus(spark, [*untouched, (2, "own")]))
+    docs = corpus(spark, [*untouched, (2, "menu\nown"), (3, "menu\n")])
+    assert_rows(corpus_pipeline.remove_repeated_lines(spark, docs, folder), corpus(spark, [*untouched, (2, "own")]))
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, folder):
     kept = [(1, text(1)), (3, None), (4, ""), (5, ""), (None, text(1))]
-    found = corpus_pipeline.keep_one_of_each_group(spark, corpus(spark, [*kept, kept[0], (2, f"{text(1)} end")]), folder)
-    assert_rows(found, corpus(spark, kept))
+    docs = corpus(spark, [*kept, kept[0], (2, f"{text(1)} end")])
+    assert_rows(corpus_pipeline.keep_one_of_each_group(spark, docs, folder), corpus(spark, kept))

@@ -39,7 +39,8 @@ def test_an_update_equals_fingerprinting_the_new_text(spark):
 
 def test_the_fingerprints_of_parts_add_up_to_that_of_the_whole(spark):
     parts = [prose(random.Random(number), WORDS, 5) for number in range(200)]
-    df = fingerprints.fingerprint_documents(documents(spark, [*((None, part) for part in parts), (1, "\n".join(parts))]))
+    records = [*((None, part) for part in parts), (1, "\n".join(parts))]
+    df = fingerprints.fingerprint_documents(documents(spark, records))
     merged = dict(fingerprints.merge_fingerprints(df, ["doc_id"]).collect())
     assert merged[None] == merged[1] == df.filter("doc_id = 1").first().fingerprint
     assert fingerprints.merge_fingerprints(df.limit(0)).first().fingerprint == ZEROS

@@ -52,7 +52,7 @@ def tangled_corpus():
 
 
 @pytest.mark.parametrize("width, threshold, group_size, broadcast_rows", [(3, 0.9, 4, 0), (5, 0.8, 256, 10**6)])
-def test_components_are_exact_however_small_the_groups(spark, monkeypatch, width, threshold, group_size, broadcast_rows):
+def test_components_are_exact_at_any_group_size(spark, monkeypatch, width, threshold, group_size, broadcast_rows):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     records = tangled_corpus()
     found = jaccard.similarity_components(documents(spark, records), width, threshold, group_size)

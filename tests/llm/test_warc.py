@@ -58,7 +58,7 @@ def test_large_copies_revisit_the_last_page_and_small_ones_do_not(spark, tmp_pat
     }
     pages = [*expected, (1, large), (3, large)]
     urls = {4: None, 5: "http://a.invalid/\r\nWARC-Type: forged"}
-    found = captures_of(spark, tmp_path, [(number, urls.get(number, "http://é.invalid"), html) for number, html in pages])
+    found = captures_of(spark, tmp_path, [(page, urls.get(page, "http://é.invalid"), html) for page, html in pages])
     payloads = [(html or "").encode() for _, html in pages]
     assert_rows(
         found.drop("url"),
