@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrisk.operators.joins import fits_broadcast, left_join_skewed
 from shelfrisk.sources.workspace import materialize, release
 
 # The most edges that one task is given.
@@ -30,11 +31,19 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 
 def contract(edges: DataFrame, components: DataFrame) -> DataFrame:
-    """Move both ends of each edge to their `component`, if they have one, and drop edges that become loops."""
+    """Move both ends of each edge to their `component`, if they have one, and drop edges that become loops.
+
+    Both tables should be stored. A hub may have most of the edges.
+    """
+    moved, is_small = edges, fits_broadcast(components)
     for end in ("a", "b"):
         moves = components.select(F.col("node").alias(end), "component")
-        edges = edges.join(moves, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
-    return edges.filter(F.col("a") != F.col("b")).withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
+        if is_small:
+            moved = moved.join(F.broadcast(moves), end, "left")
+        else:
+            moved = left_join_skewed(moved, moves, end, key_counts=edges.groupBy(end).count())
+        moved = moved.withColumn(end, F.coalesce("component", end)).drop("component")
+    return moved.filter(F.col("a") != F.col("b")).withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -52,17 +61,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         priority_of_a, priority_of_b = (F.xxhash64(F.lit(len(steps)), end) for end in ("a", "b"))
         better = F.when(priority_of_a < priority_of_b, F.col("a")).otherwise(F.col("b"))
         leader = F.min_by(better, F.least(priority_of_a, priority_of_b)).alias("leader")
-        followers = both_directions(edges).groupBy(F.col("a").alias("node")).agg(leader)
+        followers = materialize(both_directions(edges).groupBy(F.col("a").alias("node")).agg(leader))
         names = followers.groupBy("leader").agg(F.min("node").alias("component"))
-        steps.append(materialize(followers.join(names, "leader").drop("leader")))
+        steps.append(materialize(left_join_skewed(followers, names, "leader").drop("leader")))
         earlier, edges = edges, materialize(contract(edges, steps[-1]).distinct())
-        release(earlier)
+        release(earlier, followers)
 
     components = edges.withColumn("task", F.lit(0)).groupBy("task").applyInArrow(label, "node bigint, component bigint")
     for step in reversed(steps):
-        onward = components.toDF("component", "final")
+        onward = materialize(components.toDF("component", "final"))
         final = F.coalesce("final", "component").alias("component")
-        components = step.join(onward, "component", "left").select("node", final)
+        components = left_join_skewed(step, onward, "component").select("node", final)
     return components
 
 

@@ -26,7 +26,7 @@ from shelfrisk.learning.matrices import distance_blocks, to_matrix
 from shelfrisk.learning.merge_tree import Branch, MergeTree
 from shelfrisk.learning.neighbours import nearest_points
 from shelfrisk.learning.points import PointCloud, number_clusters, sample_points
-from shelfrisk.operators.joins import broadcast_if_small
+from shelfrisk.operators.joins import left_join_lookup
 from shelfrisk.schemas import DEFAULT_SEED, NOISE_TOPIC
 from shelfrisk.sources.workspace import materialize, release
 
@@ -141,14 +141,13 @@ def _grow_fragments(points: DataFrame, edges: DataFrame, fragment_size: int) ->
         followed = materialize(lightest.join(light, "a", "left_semi").select("a", "edge.*"))
         lifts = followed.select(F.col("a").alias("node"), F.col("level").alias("lift"))
         moves = materialize(connected_components(followed).join(lifts, "node", "left"))
-        lookup = broadcast_if_small(moves)
-        grown = members.join(lookup.withColumnRenamed("node", "fragment"), "fragment", "left").select(
+        grown = left_join_lookup(members, moves.withColumnRenamed("node", "fragment"), "fragment").select(
             "id",
             "weight",
             F.greatest("level", "lift").alias("level"),
             F.coalesce("component", "fragment").alias("fragment"),
         )
-        earlier, members, edges = members, materialize(grown), _contracted(edges, lookup)
+        earlier, members, edges = members, materialize(grown), _contracted(edges, moves)
         release(earlier, followed, moves)
         if edges.count() <= BAND_EDGES:
             break
