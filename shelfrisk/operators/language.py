@@ -119,7 +119,7 @@ def model_translator(
 
 
 def word_for_word_translator(glossary: DataFrame, col: str) -> Translator:
-    """A fallback for callers without a translation model. It keeps the punctuation, capitals and word order of `col`."""
+    """A fallback for callers without a model. It keeps the punctuation, capitals and word order of `col`."""
 
     def in_english(piece: Column, meaning: Column) -> Column:
         capitalised = F.concat(F.upper(F.left(meaning, F.lit(1))), F.substr(meaning, F.lit(2)))

@@ -90,7 +90,8 @@ def representative_texts(
     Similarities that agree to nine places tie, and the lowest id wins. A text without a term is no candidate.
     """
     weights = materialize(term_weights(df, col, stop_words, min_df).drop("term_count"))
-    candidates = materialize(df.filter(F.isnotnull("topic_id")).groupBy("topic_id", col).agg(F.min(id_col).alias(id_col)))
+    by_text = df.filter(F.isnotnull("topic_id")).groupBy("topic_id", col)
+    candidates = materialize(by_text.agg(F.min(id_col).alias(id_col)))
     entry = F.col("term_count") * F.col("rarity")
     products = (
         count_terms(candidates, col, stop_words, ["topic_id", id_col])
@@ -99,7 +100,8 @@ def representative_texts(
         .agg((F.sum(entry * F.col("weight")) / F.sqrt(F.sum(entry * entry))).alias("projection"))
     )
     lengths = materialize(weights.groupBy("topic_id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length")))
-    scored = left_join_lookup(products, lengths, "topic_id").withColumn("similarity", F.try_divide("projection", "length"))
+    cosine = F.col("projection") / F.col("length")
+    scored = left_join_lookup(products, lengths, "topic_id").withColumn("similarity", cosine)
     best = top_k(scored, k, [F.round("similarity", 9).desc(), id_col], ["topic_id"])
     return best.join(candidates, ["topic_id", id_col]).select("topic_id", "rank", id_col, col, "similarity")
 

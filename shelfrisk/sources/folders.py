@@ -66,7 +66,7 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 
 
 class TemporaryFolder:
-    """A folder that is created here, and removed on request or, unless it may `outlive` it, when the application ends."""
+    """A new folder that is removed on request, or with the application unless it may `outlive` that."""
 
     def __init__(self, spark: SparkSession, path: str, outlive: bool = False) -> None:
         self.path = path

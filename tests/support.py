@@ -2,7 +2,8 @@
 
 import io
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
@@ -73,8 +74,17 @@ def _kind(data_type: pa.DataType) -> str:
     return str(data_type).removeprefix("large_").partition("<")[0].partition("[")[0]
 
 
-def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
-    """The DataFrame has the columns, types and rows that the SQL gives."""
-    actual, expected = df.toArrow(), run_sql(sql, data_dir)
+def run_together(request, queries: Mapping[str, Callable], data_dir: str) -> dict[str, Future]:
+    """Run the queries that the module's selected tests `name`, several at a time, each into an Arrow table."""
+    spark = request.getfixturevalue("spark")
+    cases = [test for test in request.session.items if test.module is request.module and hasattr(test, "callspec")]
+    names = dict.fromkeys(case.callspec.params["name"] for case in cases)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda run: run(spark, data_dir).toArrow(), queries[name]) for name in names}
+
+
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
+    """The result has the columns, types and rows that the SQL gives."""
+    actual, expected = result.toArrow() if isinstance(result, DataFrame) else result, run_sql(sql, data_dir)
     assert [(f.name, _kind(f.type)) for f in actual.schema] == [(f.name, _kind(f.type)) for f in expected.schema]
     assert_rows(table_rows(actual), table_rows(expected))

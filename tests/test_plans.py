@@ -45,7 +45,8 @@ def rules(spark):
 def test_tagging_takes_one_scan_and_needs_neither_python_nor_a_shuffle(history, rules):
     negative, rated = (physical_plan(tag(history, *rules)) for tag in (tagging.tag_negative_reviews, tagging.tag_risk))
     assert "LessThanOrEqual(rating,3.0)" in negative
-    assert all(plan.count("FileScan") == 1 and "Python" not in plan and not shuffles(plan) for plan in (negative, rated))
+    for plan in (negative, rated):
+        assert plan.count("FileScan") == 1 and "Python" not in plan and shuffles(plan) == 0
 
 
 def test_risk_kpis_take_one_scan_and_shuffle_only_sums(history, rules):

@@ -34,7 +34,8 @@ def test_unread_complaints_get_the_reason_of_their_theme(spark, tmp_path):
 
 def test_rare_words_and_rare_classes_count_however_many_there_are(spark):
     common = [(label, [f"w{label}x{number}" for number in range(100)] * 3) for label in range(600)]
-    model = NaiveBayes.fit(table(spark, "label int, words array<string>", [*common, (600, RARE)]), F.col("words"), "label")
+    examples = table(spark, "label int, words array<string>", [*common, (600, RARE)])
+    model = NaiveBayes.fit(examples, F.col("words"), "label")
     assert spark.range(1).select(*(model.predict(F.lit(words)) for words in (RARE, common[7][1]))).first() == (600, 7)
 
 

@@ -21,7 +21,8 @@ def test_a_period_is_a_run_of_equal_prices_and_includes_only_its_start(spark, ha
         return delivery(spark, day, [{"parent_asin": key, "price": price} for key, price in prices])
 
     catalog = table(spark, "parent_asin string, price string", [("a", "$10"), ("a", "12"), ("b", "-"), (None, "1")])
-    lines = quotes(1, ("a", 10.0)).union(quotes(2, ("a", 7), ("a", "8"), ("a", None), ("b", 5))).union(quotes(3, ("a", 10)))
+    busy_day = quotes(2, ("a", 7), ("a", "8"), ("a", None), ("b", 5))
+    lines = quotes(1, ("a", 10.0)).union(busy_day).union(quotes(3, ("a", 10)))
     if not has_zone:
         lines = lines.withColumn("landed_at", F.convert_timezone(None, F.lit("UTC"), "landed_at"))
     written = [("a", CHANGE_MS - 1, 5), *[("a", CHANGE_MS, 3)] * 2, ("a", None, 1), ("a", 0, nan), ("b", 0, 1)]

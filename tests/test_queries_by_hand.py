@@ -66,7 +66,12 @@ EXPECTED = {
         (None, None, 1, None, None, None, None, None, 1),
     ],
     "price_by_rating": [(4.0, 3, 2, 500.0), (None, 2, 1, 100.0)],
-    "category_rating_stats": [(1, "Fans", 4.0, None), (2, "Taps", 4.0, 21), (3, None, 4.0, 10), (4, "Unrated", None, 3)],
+    "category_rating_stats": [
+        (1, "Fans", 4.0, None),
+        (2, "Taps", 4.0, 21),
+        (3, None, 4.0, 10),
+        (4, "Unrated", None, 3),
+    ],
     "yearly_review_trend": [
         ("Tools", 1970, 3, 4 / 3),
         ("Tools", 1971, 3, 1.5),

@@ -1,14 +1,18 @@
-"""Every query that has a SQL statement returns exactly what DuckDB computes from it."""
+"""Every query that SQL can state gives the same rows as DuckDB."""
 
 import pytest
 
 from shelfrisk.queries.index import all_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_together
 
-STATED_IN_SQL = {name: query for name, query in all_queries().items() if query.sql}
+STATED = {name: query for name, query in all_queries().items() if query.sql}
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    query, sql = STATED_IN_SQL[name]
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+@pytest.fixture(scope="module")
+def results(request, data_dir):
+    return run_together(request, {name: query.run for name, query in STATED.items()}, data_dir)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(results, data_dir, name):
+    assert_matches_sql(results[name].result(), STATED[name].sql, data_dir)

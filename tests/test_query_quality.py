@@ -161,7 +161,8 @@ def test_learned_languages_match_the_glossary_they_never_saw(spark, data_dir):
 def test_multilingual_tagging_gives_every_review_its_language(spark, data_dir):
     found = text.tag_multilingual_reviews(spark, data_dir).toPandas()
     assert found.detected_language.notna().all() and not found.duplicated(list(found.columns[:4])).any()
-    assert_languages_match_the_glossary(zip(found.title.fillna("") + " " + found.text, found.detected_language), data_dir)
+    bodies = found.title.fillna("") + " " + found.text
+    assert_languages_match_the_glossary(list(zip(bodies, found.detected_language)), data_dir)
     both = found.merge(frame(text.PREPARE_REVIEW_TEXT_SQL, data_dir), on=[*found.columns[:4], "detected_language"])
     assert len(both) > 0.95 * len(found) and both.cleaned_review_text_x.equals(both.cleaned_review_text_y)
 

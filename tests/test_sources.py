@@ -109,7 +109,8 @@ def test_a_table_stays_whole_if_overwriting_its_folder_fails(spark, tmp_path, mo
     path = str(tmp_path / "a table")
     catalog.create_table_as(spark.range(2), "replaced", path)
     assert catalog.create_external_table(spark, "replaced", "id bigint", f"{path}/").count() == 2
-    monkeypatch.setattr(catalog, "write_parquet", lambda df, to: files.write_parquet(failing(df) if to == path else df, to))
+    write = files.write_parquet
+    monkeypatch.setattr(catalog, "write_parquet", lambda df, to: write(failing(df) if to == path else df, to))
     with pytest.raises(Exception, match="stopped on purpose"):
         catalog.create_table_as(spark.range(3), "replaced", path)
     assert spark.table("replaced").count() == 3

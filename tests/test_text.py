@@ -115,7 +115,7 @@ def test_a_learned_detector_keeps_reviews_that_the_glossary_cannot_place(spark,
 def test_foreign_complaints_get_their_reason_and_reposts_their_lowest_rating(spark, detector, tmp_path):
     posted = [("Der Deckel ist undicht!", rating) for rating in (5, 2, nan, None)]
     posted += [("the lid is fine", 4), ("nothing works", nan), ("123 ?", 1), (" ", 1), (None, 1)]
-    meanings = table(spark, "word string, lang string, english string", [("undicht", "de", "leak"), ("der", "de", "the")])
+    meanings = table(spark, glossary(spark).schema, [("undicht", "de", "leak"), ("der", "de", "the")])
     result = store_multilingual_tags(
         reviews(spark, [{"text": body, "rating": rating} for body, rating in posted]),
         detector,

@@ -180,7 +180,8 @@ def test_each_category_learns_its_own_themes_from_files_with_mixed_ratings(spark
         filled = df.selectExpr("*", "'a' AS asin", "1L AS timestamp", f"'{category}' AS source_category")
         filled.write.mode("append").partitionBy("source_category").parquet(f"{tmp_path}/curated")
     labels = table(spark, "source_category string, topic_id bigint, label string", [("007", 1, "Too loud")])
-    result = score_categories(spark, f"{tmp_path}/curated", stop_words, f"{tmp_path}/out", labels, encoder=theme_encoder())
+    target = f"{tmp_path}/out"
+    result = score_categories(spark, f"{tmp_path}/curated", stop_words, target, labels, encoder=theme_encoder())
 
     tags = result.table.select("source_category", "parent_asin", "predicted_topic", "risk_category").distinct()
     found = {(category, product): tag for category, product, *tag in rows(tags)}
@@ -191,4 +192,4 @@ def test_each_category_learns_its_own_themes_from_files_with_mixed_ratings(spark
         number, *name = found["A/B", theme][1].split("_")
         assert number == str(topic) and set(name) < set(THEMES[theme])
     assert result.report["largest_topics"]["007"][0]["size"] == 130
-    assert read_csv(spark, f"{category_folder(f'{tmp_path}/out', 'A/B')}/kpis/csv").count() == 5
+    assert read_csv(spark, f"{category_folder(target, 'A/B')}/kpis/csv").count() == 5

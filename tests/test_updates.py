@@ -133,12 +133,12 @@ def test_a_batch_that_is_scored_again_after_a_stop_is_stored_once(spark, tmp_pat
     save_topic_model(TopicModel(model, model.select("topic_id")), f"{tmp_path}/model")
     for day, batch in enumerate(([*FIRST, "{", {"rating": "1"}], [*SECOND, SECOND[1]]), start=1):
         delivery(spark, day, batch).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
-        lines = stream_parquet(spark, f"{tmp_path}/in")
-        topics.start_topic_scoring(lines, f"{tmp_path}/model", f"{tmp_path}/job", None, theme_encoder()).awaitTermination()
+        lines, folder = stream_parquet(spark, f"{tmp_path}/in"), f"{tmp_path}/job"
+        topics.start_topic_scoring(lines, f"{tmp_path}/model", folder, encoder=theme_encoder()).awaitTermination()
         # Without its commit the batch counts as unfinished, as if the job had stopped right after writing it.
         for commit in (tmp_path / "job/progress/commits").glob(f"*{day - 1}*"):
             commit.unlink()
     leak, loud = ("leak", 0, "0_leak", 1), ("loud", 1, "1_loud", 1)
     expected = [(1000, *leak), (1001, *leak), (1003, "", -1, "General Risk", 1), (2000, *leak), (2001, *loud)]
     expected += [(2002, "", -2, "Safe/No Risk", 0), (2003, *loud)]
-    assert_rows(topics.live_tagged_reviews(spark, f"{tmp_path}/job").drop("parent_asin", "timestamp", "rating"), expected)
+    assert_rows(topics.live_tagged_reviews(spark, folder).drop("parent_asin", "timestamp", "rating"), expected)
