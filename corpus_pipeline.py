@@ -4,6 +4,8 @@ Every stage takes the session, all documents that the stage before it kept, and
 return the columns that they were given, whatever those are called, and an empty table gives an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from shelfrisk.llm.jaccard import drop_near_duplicates
 from shelfrisk.llm.line_dedup import dedup_lines
 from shelfrisk.llm.quality import score_quality
 from shelfrisk.llm.queries import MIN_QUALITY, quality_model, training_pieces
+from shelfrisk.session import build_session
 from shelfrisk.sources.tables import load_table
 from shelfrisk.sources.workspace import materialize, release, unique_name
 
@@ -71,3 +74,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         given, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(given)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a corpus for training.")
+    parser.add_argument("data_dir", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("target", help="new folder for the pieces of the training sequences")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.target)
+
+
+if __name__ == "__main__":
+    main()
