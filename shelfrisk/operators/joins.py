@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrisk.sources.workspace import materialize
+
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_ROWS = 1_000_000
@@ -77,10 +79,9 @@ def left_join_skewed(
     """
     counts = rows.groupBy(key).count() if key_counts is None else key_counts
     hottest = counts.filter(F.col("count") >= hot_rows).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).select(key)
-    hot_keys = hottest.collect()
-    if not hot_keys:
+    if not hottest.collect():
         return rows.join(lookup, key, "left")
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys, hottest.schema))
+    hot = F.broadcast(materialize(hottest))
     hot_lookup = F.broadcast(lookup.join(hot, key, "left_semi"))
     in_place = join_null_safe(rows, hot, [key], "left_semi").join(hot_lookup, key, "left")
     return in_place.unionByName(join_null_safe(rows, hot, [key], "left_anti").join(lookup, key, "left"))

@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from shelfrisk.sources.files import write_parquet
 from shelfrisk.sources.folders import TemporaryFolder, qualified_path
-from shelfrisk.sources.workspace import unique_name
 
 
 def create_external_table(spark: SparkSession, name: str, schema: StructType | str, path: str) -> DataFrame:
@@ -44,7 +43,7 @@ def create_table_as(df: DataFrame, name: str, path: str) -> DataFrame:
     table is dropped only then. While `path` is overwritten the name stands for that draft, which stays if this fails.
     """
     spark = df.sparkSession
-    draft = TemporaryFolder(spark, unique_name(f"{qualified_path(spark, path)}_draft"), outlive=True)
+    draft = TemporaryFolder(spark, f"{qualified_path(spark, path)}_draft", outlive=True)
     try:
         stored = write_parquet(df, draft.path)
     except Exception:

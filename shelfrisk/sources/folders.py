@@ -1,5 +1,6 @@
 """Folders on whatever file system Spark is configured for."""
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -66,13 +67,16 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 
 
 class TemporaryFolder:
-    """A new folder that is removed on request, or with the application unless it may `outlive` that."""
+    """A new folder that is removed on request, or with the application unless it may `outlive` that.
 
-    def __init__(self, spark: SparkSession, path: str, outlive: bool = False) -> None:
-        self.path = path
-        self._file_system, self._location = _locate(spark, path)
+    Its path is `prefix` and a random ending, so nothing that was there before can ever be removed.
+    """
+
+    def __init__(self, spark: SparkSession, prefix: str, outlive: bool = False) -> None:
+        self.path = f"{prefix}_{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
         if self._file_system.exists(self._location):
-            raise FileExistsError(path)
+            raise FileExistsError(self.path)
         self._file_system.mkdirs(self._location)
         if not outlive:
             self._file_system.deleteOnExit(self._location)

@@ -38,6 +38,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(purpose)}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    """A new folder in the shared folder that goes with the application, or earlier on request."""
+    return TemporaryFolder(spark, f"{shared_folder(spark)}/{purpose}")
+
+
 def unique_name(purpose: str) -> str:
     """A name for a folder, table or view that cannot clash with another run's."""
     return f"{purpose}_{uuid.uuid4().hex[:12]}"
@@ -65,7 +70,7 @@ def materialize(df: DataFrame) -> DataFrame:
     columns and knows its true size, by which it decides whether to broadcast it.
     """
     spark = df.sparkSession
-    folder = TemporaryFolder(spark, scratch_folder(spark, "intermediate"))
+    folder = temporary_folder(spark, "intermediate")
     with freeing_shuffles(spark):
         df.write.mode("append").parquet(folder.path)
     table = spark.read.schema(df.schema).parquet(folder.path)
