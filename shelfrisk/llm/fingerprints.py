@@ -83,9 +83,9 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return let(F.array(first, second), cosine)
 
 
-def fingerprint_text(lanes: Column | str) -> Column:
+def fingerprint_text(lanes: Column) -> Column:
     """A fingerprint as one string, its lanes between commas."""
-    return F.array_join(F.concat(lanes).cast("array<string>"), ",")
+    return F.array_join(lanes.cast("array<string>"), ",")
 
 
 def _wrap(number: Column) -> Column:

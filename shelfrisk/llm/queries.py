@@ -14,9 +14,8 @@ from shelfrisk.llm.packing import pack_documents
 from shelfrisk.llm.quality import QualityModel, score_quality, train_quality_model
 from shelfrisk.llm.secret_scan import MODEL_KIND, RULES, label_tokens, scan_secrets, train_secret_model
 from shelfrisk.llm.warc import archive_pages, list_captures, read_warc_files, write_warc_files
-from shelfrisk.sources.folders import TemporaryFolder
 from shelfrisk.sources.tables import load_table
-from shelfrisk.sources.workspace import scratch_folder
+from shelfrisk.sources.workspace import temporary_folder
 
 MIN_QUALITY = 0.3
 TOKENIZER_FILE, END_OF_DOCUMENT = "word_bpe_49k.json", 2
@@ -77,7 +76,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages by content, rebuild WARC files from the archive, and list what those files hold."""
-    folder = TemporaryFolder(spark, scratch_folder(spark, "pages"))
+    folder = temporary_folder(spark, "pages")
     archive_pages(load_table(spark, data_dir, "pages"), f"{folder.path}/archive")
     write_warc_files(restore_records(spark, f"{folder.path}/archive"), f"{folder.path}/warc")
     captures = list_captures(read_warc_files(spark, f"{folder.path}/warc"))

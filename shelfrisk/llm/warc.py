@@ -80,9 +80,9 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(parse, "head binary, payload binary")
 
 
-def header_field(name: str, head: Column | str = "head") -> Column:
-    """The value of a field of the WARC header, whatever the case of its name; null if it is absent or empty."""
-    warc_header = F.substring_index(F.concat(head).cast("string"), _RECORD_END.decode(), 1)
+def header_field(name: str) -> Column:
+    """The value of a WARC header field in `head`, whatever the case of its name; null if it is absent or empty."""
+    warc_header = F.substring_index(F.col("head").cast("string"), _RECORD_END.decode(), 1)
     return F.get(F.regexp_extract_all(warc_header, F.lit(rf"\r\n(?i:{re.escape(name)}):[ \t]*+([^\r\n]+)"), 1), 0)
 
 
