@@ -104,7 +104,7 @@ def assert_topics_match_cue_words(texts: pd.Series, found: pd.Series, data_dir:
     cued = texts.map(lambda words: frozenset().union(*(cues.get(word, ()) for word in words.split())))
     is_clear = cued.map(len) == 1
     is_placed = is_clear & (found >= 0)
-    assert found.max() + 1 <= len(found) / 80 and is_placed.sum() >= coverage * is_clear.sum()
+    assert is_placed.sum() >= coverage * is_clear.sum()
     assert brute_force.purity(found[is_placed], cued[is_placed]) >= purity
 
 
@@ -112,6 +112,7 @@ def test_discovered_topics_match_the_cue_words_they_never_saw(spark, data_dir):
     result = topics.discover_review_topics(spark, data_dir)
     assert_rows(result.drop("topic"), table_rows(run_sql(text.LOW_RATING_CORPUS_SQL, data_dir)))
     found = result.toPandas()
+    assert found.topic.max() + 1 <= len(found) / 80
     assert_topics_match_cue_words(found.text, found.topic, data_dir, coverage=0.3, purity=0.55)
 
 
@@ -120,6 +121,7 @@ def test_the_topics_of_each_category_match_the_cue_words_they_never_saw(spark, d
     rated = run_sql(f"FROM ({text.CURATE_FINAL_TEXT_SQL}) WHERE rating IS NOT NULL", data_dir)
     assert_rows(result.select(rated.column_names), table_rows(rated))
     for _, found in result.filter("is_high_risk = 1").toPandas().groupby("source_category"):
+        assert found.predicted_topic.max() + 1 <= len(found) / 80
         assert_topics_match_cue_words(found.final_text, found.predicted_topic, data_dir, coverage=0.7, purity=0.85)
 
 
