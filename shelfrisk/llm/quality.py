@@ -20,6 +20,8 @@ from shelfrisk.llm.words import WORDS_AND_MARKS, Words, chunks, split_words, to_
 from shelfrisk.sources.workspace import materialize, release
 
 _WINDOW = 2
+# Different words with like uses have like vectors, but rarely a cosine above this.
+_ALIKE = 0.99
 _POOLED_WORDS = 1 << 14
 
 
@@ -56,7 +58,7 @@ def learn_word_vectors(documents: DataFrame, buckets: int, dimensions: int) -> n
 
 
 def pool_word_vectors(texts: pa.Array, word_vectors: np.ndarray) -> np.ndarray:
-    """A row per text: the mean and spread of its word vectors, how alike nearby ones are, and its log length."""
+    """A row per text: the mean and spread of its word vectors, how often nearby ones are alike, and its log length."""
     dimensions = word_vectors.shape[1]
     sums, squares = np.zeros((2, len(texts), dimensions))
     likeness, lengths = np.zeros((len(texts), _WINDOW)), np.zeros((len(texts), 1))
@@ -72,7 +74,7 @@ def pool_word_vectors(texts: pa.Array, word_vectors: np.ndarray) -> np.ndarray:
                 squares[row] += np.einsum("ij,ij->j", vectors, vectors)
                 for gap in range(_WINDOW):
                     later = with_next[gap + 1 :][:_POOLED_WORDS]
-                    likeness[row, gap] += np.einsum("ij,ij->", later, vectors[: len(later)])
+                    likeness[row, gap] += np.count_nonzero(np.einsum("ij,ij->i", later, vectors[: len(later)]) > _ALIKE)
     means = sums / np.maximum(lengths, 1)
     spreads = np.sqrt(np.maximum(squares / np.maximum(lengths, 1) - means * means, 0))
     return np.hstack([means, spreads, likeness / np.maximum(lengths, 1), np.log1p(lengths)])
