@@ -22,11 +22,18 @@ from shelfrisk.learning.matrices import to_lists
 from shelfrisk.llm.documents import id_and_text
 from shelfrisk.llm.shingles import link_to_group, rare_shingles, reaches, set_digest, shingle_sets, unpack_groups
 from shelfrisk.llm.words import chunks, odd_multipliers
-from shelfrisk.operators.joins import broadcast_if_small, left_join_lookup, left_join_skewed
+from shelfrisk.operators.joins import (
+    bloom_filter,
+    broadcast_if_small,
+    join_bloom_filter,
+    left_join_lookup,
+    left_join_skewed,
+)
 from shelfrisk.sources.workspace import materialize, release, unique_name
 
 _MIN_HASHES = 4
 _SET_OVERHEAD = 256
+_GROUPS_PER_TASK = 16
 _SALTS = 64
 
 
@@ -75,7 +82,8 @@ def drop_near_duplicates(documents: DataFrame, words_per_shingle: int = 5, thres
     """
     components = similarity_components(documents, words_per_shingle, threshold)
     copy, rank = unique_name("copy"), unique_name("rank")
-    copies = materialize(components.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(copy)))
+    is_copy = F.col("doc_id") != F.col("component_id")
+    copies = materialize(components.filter(is_copy).select(F.col("doc_id").alias(copy)))
     of_id = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"))
     ranked = documents.filter(F.col("doc_id").isNotNull()).withColumn(rank, F.row_number().over(of_id))
     kept = ranked.filter(F.col(rank) == 1).drop(rank).join(copies, F.col("doc_id") == F.col(copy), "left_anti")
@@ -148,15 +156,19 @@ def _sets_with_possible_partner(
 def _tie_crowds(sets: DataFrame, threshold: Fraction, group_size: int) -> DataFrame:
     """Store the `crowd` of each `node` that is proven to be connected with the node of that number.
 
-    Where more sets share a min-hash than fit a group, each is compared with the most ordinary one among them.
+    Where more sets share a min-hash than fit a group, each is compared with the most ordinary one among them,
+    of which every task's worth of sets gets its own copy.
     """
     hashed = sets.withColumn("min_hash", F.explode("min_hashes"))
     pivot = F.min(F.struct("own_share", "node"))["node"].alias("node")
     families = hashed.groupBy("min_hash").agg(pivot, F.count("*").alias("size"))
-    large = materialize(families.filter(F.col("size") > group_size).drop("size"))
-    lookup = broadcast_if_small(large)
-    pivots = sets.join(lookup, "node").select("min_hash", F.struct("node", "shingles").alias("pivot"))
-    compared = hashed.join(lookup, "min_hash", "left_semi").join(pivots.hint("merge"), "min_hash")
+    large = materialize(families.filter(F.col("size") > group_size))
+    salts = F.ceil(F.col("size") / (_GROUPS_PER_TASK * group_size))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
+    pivots = sets.join(broadcast_if_small(large), "node").withColumn("pivot", F.struct("node", "shingles"))
+    crowded = left_join_lookup(hashed, large.drop("node"), "min_hash").dropna(subset="size")
+    salted = crowded.withColumn("salt", F.pmod(F.xxhash64("node"), salts))
+    compared = salted.join(pivots.select("min_hash", "pivot", every_salt).hint("merge"), ["min_hash", "salt"])
     overlap = F.size(F.array_intersect("shingles", "pivot.shingles")).cast("bigint")
     similar = compared.filter(reaches(overlap, F.size("shingles") + F.size("pivot.shingles"), threshold))
     ties = materialize(similar.select(F.col("pivot.node").alias("a"), F.col("node").alias("b")))
@@ -195,7 +207,9 @@ def _groups_to_consider(groups: DataFrame, threshold: Fraction) -> DataFrame:
     rows = matrix.groupBy("shingle").agg(F.count("*").alias("holders"), is_shared)
     shared_rows = materialize(rows.filter("is_shared").drop("is_shared"))
     entries = F.sort_array(F.collect_list(F.struct("shingle", "holders"))).alias("shared")
-    shared = matrix.join(broadcast_if_small(shared_rows), "shingle").groupBy("group").agg(entries)
+    likely = join_bloom_filter(matrix, F.col("shingle"), bloom_filter(shared_rows, F.col("shingle")))
+    held = left_join_skewed(likely, shared_rows, "shingle", shared_rows.withColumnRenamed("holders", "count"))
+    shared = held.dropna(subset="holders").groupBy("group").agg(entries)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,7 +217,8 @@ def _groups_to_consider(groups: DataFrame, threshold: Fraction) -> DataFrame:
             shingles, looks_up = zip(*(rare_shingles(*row, threshold) for row in inputs))
             owners = np.repeat(np.arange(batch.num_rows), [len(chosen) for chosen in shingles])
             carried = {name: batch[name].take(owners) for name in ("group", "side")}
-            yield pa.record_batch({**carried, "shingle": np.concatenate(shingles), "looks_up": np.concatenate(looks_up)})
+            found = {"shingle": np.concatenate(shingles), "looks_up": np.concatenate(looks_up)}
+            yield pa.record_batch(carried | found)
 
     described = groups.join(shared, "group").select("group", "side", "members", "shared.shingle", "shared.holders")
     rare = materialize(described.mapInArrow(choose, "group bigint, side bigint, shingle bigint, looks_up boolean"))
