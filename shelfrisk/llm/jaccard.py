@@ -38,7 +38,11 @@ _SALTS = 64
 
 
 def similarity_components(
-    documents: DataFrame, words_per_shingle: int = 5, threshold: float = 0.8, group_size: int = 256
+    documents: DataFrame,
+    words_per_shingle: int = 5,
+    threshold: float = 0.8,
+    group_size: int = 256,
+    count_links: bool = False,
 ) -> DataFrame:
     """For each row `doc_id`, `n_shingles` and `component_id`, the lowest id that a chain of links leads to.
 
@@ -47,9 +51,12 @@ def similarity_components(
     shingle is one shingle. `group_size` is the most sets that a group is meant to hold, fewer if they are
     large. It changes the work, never the result.
 
+    `count_links` adds `n_links`, the number of other documents that a document links with. Pairs are still not listed,
+    but the groups of a crowd of near copies then have to be compared with each other.
+
     A text that is null or has no word has no shingle and links with nothing. Repeated rows each get a result,
     and rows that share an id may connect through it. A row without an id is never a link in a chain; it gets the
-    component of a document with the same set, or else null. Other columns are ignored.
+    results of a document with the same set, or else no component. Other columns are ignored.
     """
     exact = Fraction(threshold).limit_denominator(1_000_000)
     if not 0 < exact <= 1 or words_per_shingle < 1:
@@ -57,21 +64,25 @@ def similarity_components(
     texts = id_and_text(documents)
     summaries = materialize(_summarize(texts, words_per_shingle))
     named = summaries.dropna().groupBy("digest", "n_shingles")
-    nodes = materialize(named.agg(F.min("doc_id").alias("node")))
+    nodes = materialize(named.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
 
     sets = _sets_with_possible_partner(texts, nodes, words_per_shingle, exact)
-    crowds = _tie_crowds(sets, exact, group_size)
+    crowds = _tie_crowds(sets.limit(0) if count_links else sets, exact, group_size)
     groups = _partition(sets, crowds, group_size)
     release(sets)
     pairs = _groups_to_consider(groups, exact)
-    links = materialize(_open_groups(groups, pairs, exact).union(crowds.select("crowd", "node")))
+    links = materialize(_open_groups(groups, pairs, exact).union(crowds.select("crowd", "node", F.lit(0))))
     release(groups, pairs, crowds)
 
     linked = nodes.join(connected_components(links), "node", "left")
-    components = materialize(linked.select("digest", F.coalesce("component", "node").alias("component")))
+    results = {"component_id": F.coalesce("component", "node", "doc_id")}
+    if count_links:
+        tallies = links.groupBy(F.col("b").alias("node")).agg(F.sum("links").alias("links"))
+        linked = linked.join(tallies, "node", "left")
+        results["n_links"] = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
+    by_set = materialize(linked.drop("n_shingles"))
     release(links, nodes)
-    found = left_join_skewed(summaries, components, "digest")
-    return found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    return left_join_skewed(summaries, by_set, "digest").withColumns(results).select("doc_id", "n_shingles", *results)
 
 
 def drop_near_duplicates(documents: DataFrame, words_per_shingle: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -119,7 +130,7 @@ def _summarize(texts: DataFrame, words_per_shingle: int) -> DataFrame:
 def _sets_with_possible_partner(
     texts: DataFrame, nodes: DataFrame, words_per_shingle: int, threshold: Fraction
 ) -> DataFrame:
-    """Store `node`, `shingles`, `min_hashes` and `own_share` of all sets but those that cannot have a partner.
+    """Store `node`, `copies`, `shingles`, `min_hashes` and `own_share` of all sets that may have a partner.
 
     A set has none if more than `1 - threshold` of its shingles occur nowhere else. For most sets a slice of the
     hash range holds enough of those, so only that slice is counted here. Any set left in doubt goes on, whole.
@@ -137,17 +148,17 @@ def _sets_with_possible_partner(
     shared = F.col("n_shingles") - F.col("own")
     in_doubt = counted.filter(reaches(shared, F.col("n_shingles") + shared, threshold))
     own_share = (F.col("own") / F.col("n_shingles")).alias("own_share")
-    candidates = materialize(in_doubt.select("node", F.col("digest").alias("wanted"), own_share))
+    candidates = materialize(in_doubt.select("node", "copies", F.col("digest").alias("wanted"), own_share))
 
     def whole(rows: pa.RecordBatch, sets: list[np.ndarray]) -> dict:
         orders = odd_multipliers(_MIN_HASHES).view(np.int64)[:, None]
         min_hashes = [(shingles * orders).min(axis=1, initial=2**63 - 1) for shingles in sets]
-        carried = {name: rows[name] for name in ("node", "wanted", "own_share")}
+        carried = {name: rows[name] for name in ("node", "copies", "wanted", "own_share")}
         return {**carried, "shingles": _as_column(sets), "min_hashes": _as_column(min_hashes)}
 
     chosen = texts.withColumnRenamed("doc_id", "node").join(broadcast_if_small(candidates), "node").distinct()
-    schema = "node bigint, wanted binary, own_share double, shingles array<bigint>, min_hashes array<bigint>"
-    sets = _map_sets(chosen, words_per_shingle, whole, schema)
+    schema = "node bigint, copies bigint, wanted binary, own_share double"
+    sets = _map_sets(chosen, words_per_shingle, whole, f"{schema}, shingles array<bigint>, min_hashes array<bigint>")
     stored = materialize(sets.filter(F.col("digest") == F.col("wanted")).drop("digest", "wanted"))
     release(candidates)
     return stored
@@ -188,7 +199,7 @@ def _partition(sets: DataFrame, crowds: DataFrame, group_size: int) -> DataFrame
     large = materialize(placed.groupBy("family").agg(parts).filter(F.col("parts") > 1))
     part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
     grouped = left_join_lookup(placed, large, "family").groupBy("crowd", F.xxhash64("family", part).alias("group"))
-    groups = grouped.agg(F.collect_list(F.struct("node", "shingles")).alias("members")).select(
+    groups = grouped.agg(F.collect_list(F.struct("node", "copies", "shingles")).alias("members")).select(
         "group",
         F.coalesce("crowd", "group").alias("side"),
         F.col("crowd").isNotNull().alias("is_tied"),
@@ -232,7 +243,7 @@ def _groups_to_consider(groups: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _open_groups(groups: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    """Edges `a`, `b` that connect the same nodes as all links within groups and between paired groups."""
+    """Edges `a`, `b` that connect the same nodes as all links within and between paired groups, and `b`'s `links`."""
     asking = groups.select("group", F.col("members").alias("queries"))
     asked = groups.select(F.col("group").alias("other"), "union", "members")
     between = pairs
@@ -248,9 +259,9 @@ def _open_groups(groups: DataFrame, pairs: DataFrame, threshold: Fraction) -> Da
         for batch in batches:
             rows = zip(unpack_groups(batch["queries"]), _arrays(batch["union"]), unpack_groups(batch["members"]))
             edges = np.concatenate([link_to_group(*row, threshold) for row in rows])
-            yield pa.record_batch({"a": edges[:, 0], "b": edges[:, 1]})
+            yield pa.record_batch(list(edges.T), ["a", "b", "links"])
 
-    return within.union(between.select(*within.columns)).mapInArrow(link, "a bigint, b bigint")
+    return within.union(between.select(*within.columns)).mapInArrow(link, "a bigint, b bigint, links bigint")
 
 
 def _arrays(lists: pa.ListArray) -> np.ndarray:

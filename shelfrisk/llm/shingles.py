@@ -14,9 +14,10 @@ from shelfrisk.llm.words import count_sorted, odd_multipliers, split_words, to_u
 
 
 class Sets(NamedTuple):
-    """Several non-empty sets in a row: the node that each stands for, its size, and all their sorted shingles."""
+    """Several non-empty sets in a row: the node, documents and size of each, and all their sorted shingles."""
 
     nodes: np.ndarray
+    copies: np.ndarray
     sizes: np.ndarray
     shingles: np.ndarray
 
@@ -46,13 +47,14 @@ def set_digest(shingles: np.ndarray) -> bytes | None:
 
 
 def unpack_groups(members: pa.ListArray) -> Iterator[Sets]:
-    """The sets of each row of a column of lists of `node` and `shingles`."""
+    """The sets of each row of a column of lists of `node`, `copies` and `shingles`."""
     records = members.flatten()
-    nodes, lists = records.field("node").to_numpy(), records.field("shingles")
+    nodes, copies = (records.field(name).to_numpy() for name in ("node", "copies"))
+    lists = records.field("shingles")
     offsets, shingles = lists.offsets.to_numpy().astype(np.int64), lists.values.to_numpy()
     sizes, bounds = np.diff(offsets), members.offsets.to_numpy()
     for start, end in pairwise((bounds - bounds[0]).tolist()):
-        yield Sets(nodes[start:end], sizes[start:end], shingles[offsets[start] : offsets[end]])
+        yield Sets(nodes[start:end], copies[start:end], sizes[start:end], shingles[offsets[start] : offsets[end]])
 
 
 def reaches(overlap, total_size, threshold: Fraction):
@@ -82,23 +84,29 @@ def rare_shingles(
 
 
 def link_to_group(queries: Sets, union: np.ndarray, members: Sets, threshold: Fraction) -> np.ndarray:
-    """Rows of two nodes that connect each query with its similar members, at most one row per node.
+    """A row for each node that has a link here: the lowest node it is connected with, itself, and its linked documents.
 
-    A query shares no more with any member than with the group's `union`. The group is opened only
-    for the queries that this bound lets through, and their overlaps are then counted exactly.
+    A query shares no more with any member than with the group's `union`. The group is opened only for the queries
+    that this bound lets through, and their overlaps are then counted exactly. A link counts where its smaller set is
+    the query, so it is found exactly once.
     """
     places, is_inside = _locate(queries.shingles, union)
     owners = queries.owners()[is_inside]
     bounds = np.bincount(owners, minlength=len(queries.sizes))
     qualifying = np.flatnonzero(reaches(bounds, queries.sizes + np.maximum(members.sizes.min(), bounds), threshold))
     if not len(qualifying):
-        return np.empty((0, 2), np.int64)
+        return np.empty((0, 3), np.int64)
     query_bits = _bit_rows(owners, places[is_inside], len(queries.sizes), len(union))
     member_bits = _bit_rows(members.owners(), np.searchsorted(union, members.shingles), len(members.sizes), len(union))
     overlaps = np.array([np.bitwise_count(member_bits & query_bits[row]).sum(axis=1) for row in qualifying], np.int64)
-    asking, found = np.nonzero(reaches(overlaps, queries.sizes[qualifying, None] + members.sizes, threshold))
-    nodes, lowest = label_components(queries.nodes[qualifying[asking]], members.nodes[found])
-    return np.column_stack([lowest, nodes])[lowest != nodes]
+    sizes, own_nodes = queries.sizes[qualifying, None], queries.nodes[qualifying, None]
+    is_smaller = np.where(sizes == members.sizes, own_nodes < members.nodes, sizes < members.sizes)
+    rows, found = np.nonzero(is_smaller & reaches(overlaps, sizes + members.sizes, threshold))
+    ends = queries.nodes[qualifying[rows]], members.nodes[found]
+    nodes, lowest = label_components(*ends)
+    partners = np.append(members.copies[found], queries.copies[qualifying[rows]])
+    links = np.bincount(np.searchsorted(nodes, np.append(*ends)), partners, len(nodes))
+    return np.column_stack([lowest, nodes, links.astype(np.int64)])
 
 
 def _locate(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

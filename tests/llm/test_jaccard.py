@@ -1,6 +1,7 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -16,15 +17,16 @@ from tests.support import assert_rows, run_sql, table_rows
 WORDS = vocabulary(2000)
 
 
-def all_pairs(records, width, threshold):
-    sets, groups, threshold = {}, DisjointSets(), Fraction(str(threshold))
+def all_pairs(records, width, threshold, count_links=False):
+    sets, links, groups, threshold = {}, Counter(), DisjointSets(), Fraction(str(threshold))
     for doc_id, text in records:
         words = (text or "").encode().lower().split()
         sets[doc_id] = {b" ".join(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
     for (a, left), (b, right) in combinations(sets.items(), 2):
         if (common := len(left & right)) and common >= threshold * (len(left) + len(right) - common):
             groups.join(*sorted([groups.find(a), groups.find(b)], reverse=True))
-    return [(doc_id, len(sets[doc_id]), groups.find(doc_id)) for doc_id, _ in records]
+            links.update([a, b])
+    return [(doc_id, len(sets[doc_id]), groups.find(doc_id), links[doc_id])[: 3 + count_links] for doc_id, _ in records]
 
 
 def edited(chance, text, edits):
@@ -59,6 +61,12 @@ def test_components_are_exact_at_any_group_size(spark, monkeypatch, width, thres
     assert_rows(found, all_pairs(records, width, threshold))
 
 
+def test_every_link_is_counted_once_on_request(spark):
+    records = tangled_corpus()
+    found = jaccard.similarity_components(documents(spark, records), group_size=8, count_links=True)
+    assert_rows(found, all_pairs(records, 5, 0.8, count_links=True))
+
+
 def test_a_pair_exactly_at_the_threshold_links_and_odd_ids_keep_their_rows(spark):
     ten, nine, eight = (" ".join(WORDS[:size]) for size in (10, 9, 8))
     records = [(1, ten), (2, nine), (2, nine), (3, eight), (None, nine), (None, "alone"), (4, "first"), (4, None)]
@@ -81,8 +89,8 @@ def test_the_groups_of_a_crowd_are_not_compared_with_each_other(spark, monkeypat
 
 def test_a_group_stays_closed_if_its_union_rules_the_query_out(monkeypatch):
     monkeypatch.delattr(shingles, "_bit_rows")
-    query = shingles.Sets(np.array([1]), np.array([10]), np.arange(10))
-    members = shingles.Sets(np.array([2]), np.array([10]), np.arange(2, 12))
+    query = shingles.Sets(np.array([1]), np.array([1]), np.array([10]), np.arange(10))
+    members = shingles.Sets(np.array([2]), np.array([1]), np.array([10]), np.arange(2, 12))
     assert not len(shingles.link_to_group(query, members.shingles, members, Fraction(4, 5)))
 
 
