@@ -85,7 +85,8 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, **matching: i
     """Add what `find_leaks`, with the `matching` options, finds in each row. Every row is kept.
 
     The columns are `contaminated`, the numbers of `leaked_items` and of `reparameterised_items` among them, and the
-    lowest `first_item_id`. With an empty benchmark no document is contaminated.
+    lowest `first_item_id`. They replace columns of those names. With an empty benchmark no document is contaminated,
+    and an empty table stays empty.
     """
     leaks = find_leaks(documents, benchmark, **matching)
     counts = {"leaked_items": F.count("*"), "reparameterised_items": F.count_if(~F.col("is_verbatim"))}

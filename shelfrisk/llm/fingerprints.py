@@ -41,7 +41,11 @@ def fingerprint(text: Column | str) -> Column:
 
 
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
-    """Add the `fingerprint` of each `text`. Every row is kept, repeats included, and nothing is shuffled."""
+    """Add the `fingerprint` of each whole `text`, which is all zeros for a null or empty one. Nothing is shuffled.
+
+    Every row is kept, repeats included, and an empty table stays empty. A column that is called `fingerprint` is
+    replaced, and all others are kept.
+    """
     return documents.withColumn("fingerprint", fingerprint("text"))
 
 

@@ -56,7 +56,8 @@ def similarity_components(
 
     A text that is null or has no word has no shingle and links with nothing. Repeated rows each get a result,
     and rows that share an id may connect through it. A row without an id is never a link in a chain; it gets the
-    results of a document with the same set, or else no component. Other columns are ignored.
+    results of a document with the same set, or else no component. Texts of any length are read whole, other columns
+    are ignored, and an empty table gives no rows.
     """
     exact = Fraction(threshold).limit_denominator(1_000_000)
     if not 0 < exact <= 1 or words_per_shingle < 1:

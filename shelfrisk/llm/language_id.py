@@ -152,7 +152,8 @@ def identify_language(documents: DataFrame, filters: LanguageFilters) -> DataFra
     A filter with false positive rate `f` reports `s + (1 - s) * f` for a true share `s`. Solving for `s`
     keeps fuller filters from winning by chance. Ties go to the language with the most training text.
     A text that is null or has no letter gets `und` and 0, as does any text if the filters have no language.
-    Every row is kept, repeats included, and nothing is shuffled.
+    Every row is kept, repeats included, and an empty table stays empty. Columns with the two new names are replaced,
+    and all others kept. Nothing is shuffled.
     """
     shared_masks = documents.sparkSession.sparkContext.broadcast(filters.masks)
     languages, noise = filters.languages, filters.false_positive_rates()

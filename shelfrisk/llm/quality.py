@@ -121,7 +121,8 @@ def score_quality(documents: DataFrame, model: QualityModel, score_col: str = "s
     """Add the calibrated chance that each whole text is of good quality. Nothing is shuffled.
 
     The score depends on the text alone, so every row keeps its place, repeats included. A null text
-    is scored as the empty one, whose pooled vector is zero.
+    is scored as the empty one, whose pooled vector is zero. An empty table stays empty. Other columns are kept,
+    except one that is called `score_col`, which is replaced.
     """
     shared_vectors, network = documents.sparkSession.sparkContext.broadcast(model.word_vectors), model.network
 

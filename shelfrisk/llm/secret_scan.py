@@ -82,7 +82,8 @@ def scan_secrets(documents: DataFrame, model: SecretModel, min_evidence: float =
     The model adds, as `random`, the other tokens of 16 or more letters, digits and `+/_-` whose log-likelihood ratio
     reaches `min_evidence`. Spans of different kinds may overlap. They are ordered by start, then by kind as listed.
 
-    A null or empty text has no span. Every row is kept, repeats included.
+    A null or empty text has no span. Every row is kept, repeats included, and an empty table stays empty. A column
+    that is called `secrets` is replaced, and all others are kept.
     """
 
     def has_long_value(match: Column) -> Column:
