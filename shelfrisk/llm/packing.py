@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from shelfrisk.learning.matrices import sum_over_batches
 from shelfrisk.llm.bm25 import FREQUENCY_BUCKETS, InvertedIndex, Terms, count_terms, inverse_frequencies
@@ -51,8 +50,7 @@ def pack_documents(
     if window < 1:
         raise ValueError("A window must hold at least one token")
     texts, context = id_and_text(documents), documents.sparkSession.sparkContext
-    definition = context.broadcast(Path(tokenizer_path).read_text("utf-8"))
-    id_type = np.min_scalar_type(max(end_id, *Tokenizer.from_str(definition.value).get_vocab().values()))
+    definition = context.broadcast(Path(tokenizer_path).read_bytes())
     term_weights, mean_length, route_bytes = _corpus_statistics(texts)
     shared_weights, route_starts = context.broadcast(term_weights), np.cumsum(route_bytes) - route_bytes
     even_shard_bytes = route_bytes.sum() // max(1, round(route_bytes.sum() / shard_bytes)) + 1
@@ -60,21 +58,24 @@ def pack_documents(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in batches:
-            encoder = encoder or TextEncoder(definition.value)
+            encoder = encoder or TextEncoder(definition.value.decode())
+            id_type = np.min_scalar_type(max(end_id, encoder.highest_id))
             runs = [batch[rows] for rows in chunks(batch["text"])]
-            for run, ids in zip(runs, encoder.encode([run["text"] for run in runs])):
+            for run, ids in zip(runs, encoder.encode([run["text"] for run in runs]), strict=True):
                 terms = count_terms(run["text"])
                 # Routes lie end to end, and a document falls anywhere on its own, so a crowded route spans many shards.
                 routes = _routes(terms)
                 places = route_starts[routes] + run["draw"].to_numpy() % route_bytes[routes]
                 tokens = _to_binary(ids.flatten().to_numpy().astype(id_type), ids.value_lengths().to_numpy())
-                columns = [(places // even_shard_bytes).astype(np.int32), run["doc_id"], tokens, _to_binary(*terms)]
-                yield pa.record_batch(columns, ["shard", "doc_id", "tokens", "terms"])
+                shards, id_types = (places // even_shard_bytes).astype(np.int32), pa.repeat(id_type.str, len(run))
+                columns = [shards, run["doc_id"], id_types, tokens, _to_binary(*terms)]
+                yield pa.record_batch(columns, ["shard", "doc_id", "id_type", "tokens", "terms"])
 
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([(name, "ascending") for name in ("doc_id", "tokens", "terms")])
         terms = [np.frombuffer(packed, np.uint32) for packed in shard["terms"].to_pylist()]
         index = InvertedIndex(Terms(np.concatenate(terms), _sizes(terms)), shared_weights.value, mean_length)
+        id_type = shard["id_type"][0].as_py()
         ending = np.array([end_id], id_type).tobytes()
         ids = [np.frombuffer(tokens + ending, id_type) for tokens in shard["tokens"].to_pylist()]
         rows, starts, lengths = np.array(pieces := list(fill_windows(_sizes(ids), index, window))).T
@@ -85,7 +86,7 @@ def pack_documents(
         return pa.table(columns, ["doc_id", *_PIECE_NUMBERS, "token_ids"])
 
     drawn = texts.withColumn("draw", F.xxhash64("doc_id", "text"))
-    encoded = drawn.mapInArrow(encode, "shard int, doc_id bigint, tokens binary, terms binary")
+    encoded = drawn.mapInArrow(encode, "shard int, doc_id bigint, id_type string, tokens binary, terms binary")
     schema = ", ".join([*(f"{name} bigint" for name in ("doc_id", *_PIECE_NUMBERS)), "token_ids binary"])
     # Shards are equally large, so dealing them out in turn loads the tasks more evenly than hashing them would.
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))

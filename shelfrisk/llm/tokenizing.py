@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,8 @@ _MARK = r"[!-&(-/:;=?@]"
 _LETTERS_THEN_MARKS = rf"^[A-Za-zÀ-ÖØ-öø-ÿ]+{_MARK}*$"
 _LOWER_CASE_WORD = r"^[a-zß-öø-ÿ]+$"
 _WORDS_PER_CALL = 256
+# This many runs of texts share one list of distinct words. More would save time but take more memory.
+_RUNS_TOGETHER = 16
 _PROBE = "Éclair's  ÜBER-groß naïve,\tcafé?! 12,50 € <|endoftext|> Don't\r\n\nstop... ΟΔΟΣ 東京 x́ the the. ÿ; a:"
 
 
@@ -24,7 +26,7 @@ class TextEncoder:
     """Gives the ids of `Tokenizer.encode` without special tokens, for many texts at once.
 
     Some vocabularies ignore case and white space and mark the ends of words. With those, each distinct word of
-    a batch is encoded only once, which is many times faster. A probe text decides whether that gives the same ids.
+    many texts is encoded only once, which is many times faster. A probe text decides whether that gives the same ids.
     """
 
     def __init__(self, definition: str) -> None:
@@ -37,14 +39,17 @@ class TextEncoder:
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._word_tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        vocabulary = self._tokenizer.get_vocab() if suffix else {}
-        self._word_ends = np.array([number for token, number in vocabulary.items() if token.endswith(suffix)])
+        vocabulary = self._tokenizer.get_vocab()
+        self.highest_id = max(vocabulary.values())
+        self._word_ends = np.array([vocabulary[token] for token in vocabulary if suffix and token.endswith(suffix)])
         probe = pa.array([_PROBE])
         self.works_by_word = bool(suffix) and next(self._by_word([probe])).equals(self._one_by_one(probe))
 
     def encode(self, runs: Sequence[pa.Array]) -> Iterator[pa.ListArray]:
         """The ids of each whole text, which must not be null. They come run by run, as they outweigh the texts."""
-        return self._by_word(runs) if self.works_by_word else map(self._one_by_one, runs)
+        for together in batched(runs, _RUNS_TOGETHER):
+            yield from self._by_word(together) if self.works_by_word else map(self._one_by_one, together)
+            pa.default_memory_pool().release_unused()
 
     def _one_by_one(self, texts: pa.Array, tokenizer: Tokenizer | None = None) -> pa.ListArray:
         encode, parts = (tokenizer or self._tokenizer).encode_batch_fast, [pa.array([], pa.list_(pa.uint32()))]
