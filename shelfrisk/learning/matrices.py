@@ -14,7 +14,7 @@ _BLOCK_ENTRIES = 1 << 18
 _SCREENED_COORDINATES = 22
 _SCREENED_ROWS = 1 << 10
 
-MAX_COLLECTED_ENTRIES = 1 << 23
+MAX_COLLECTED_ENTRIES = 1 << 21
 _SLICE_ENTRIES = 1 << 13
 _FAN_IN = 64
 
