@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfrisk.functions.nested import digest, let
 from shelfrisk.llm.documents import document_key, id_and_text, join_findings
-from shelfrisk.operators.joins import broadcast_if_small, left_join_lookup
+from shelfrisk.operators.joins import bloom_filter, broadcast_if_small, join_bloom_filter, left_join_lookup
 from shelfrisk.sources.workspace import materialize, release
 
 _SHORT_STRETCH = 32
@@ -43,8 +43,8 @@ def repeated_lines(documents: DataFrame, max_edits: int = 1, min_chars: int = 16
     if max_edits == 1:
         stretches = _editable_stretches(lines, firsts)
     else:
-        distinct = lines.filter(is_long & F.lit(max_edits > 0)).groupBy("digest", F.col("line").alias("stretch"))
-        stretches = materialize(distinct.agg(F.min("place").alias("place")).withColumn("context", F.lit(0)))
+        distinct = _distinct_lines(lines.filter(is_long & F.lit(max_edits > 0)))
+        stretches = materialize(distinct.withColumn("context", F.lit(0)))
     near = _near_an_earlier_line(stretches, max_edits).withColumn("is_near", F.lit(True))
     judged = firsts.join(near, "digest", "left").filter((F.col("uses") > 1) | F.col("is_near"))
     verdicts = materialize(judged.select("digest", "first", "is_near"))
@@ -86,10 +86,16 @@ def _lines(documents: DataFrame) -> DataFrame:
     """Each `line` that is not blank, with its `length`, its `digest` and its `place` in the corpus."""
     keyed = id_and_text(documents).select(document_key().alias("document"), "text")
     lines = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    trimmed = lines.select(F.struct("document", "line_no").alias("place"), F.btrim("line", F.lit(" \t\r")).alias("line"))
+    place = F.struct("document", "line_no").alias("place")
+    trimmed = lines.select(place, F.btrim("line", F.lit(" \t\r")).alias("line"))
     return trimmed.filter(F.col("line") != "").withColumns({"digest": digest("line"), "length": F.length("line")})
 
 
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each line once, at its first `place` and with all its text as the `stretch`."""
+    return lines.groupBy("digest").agg(F.any_value("line").alias("stretch"), F.min("place").alias("place"))
+
+
 def _half_keys() -> Column:
     """Hashes of a line's two halves, for partners of its own length and for those one shorter.
 
@@ -108,8 +114,10 @@ def _editable_stretches(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     halves = firsts.select("digest", F.explode("half_keys").alias("key"))
     shared = materialize(halves.groupBy("key").count().filter(F.col("count") > 1).select("key"))
     suspects = materialize(halves.join(broadcast_if_small(shared), "key", "left_semi").select("digest").distinct())
-    texts = lines.join(broadcast_if_small(suspects), "digest", "left_semi")
-    distinct = texts.groupBy("digest", F.col("line").alias("stretch")).agg(F.min("place").alias("place"))
+    # Copies of a line are merged before the exact join, so a very common line never meets it in bulk.
+    hashed = F.xxhash64("digest")
+    likely = _distinct_lines(join_bloom_filter(lines, hashed, bloom_filter(suspects, hashed)))
+    distinct = likely.join(suspects, "digest")
     # `surplus` is 1 where the line plays the part of the one with a character more.
     whole = distinct.select("*", F.lit(0).alias("context"), F.explode(F.array(F.lit(0), F.lit(1))).alias("surplus"))
     stretches = _narrow_down(whole)
