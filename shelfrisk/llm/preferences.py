@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrisk.functions.nested import running_totals
+from shelfrisk.functions.nested import digest, running_totals
 from shelfrisk.llm.documents import text_or_empty
 from shelfrisk.operators.joins import left_join_skewed
 from shelfrisk.sources.workspace import materialize
@@ -42,18 +42,22 @@ def format_preferences(
     text is empty, a null role is `unknown`, a null turn is turn -1, and null ids form one conversation. Repeated rows
     count once. Different rows with the same turn are all rendered, ordered by role and text. Other columns are ignored.
     """
-    sided = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
-    turns = materialize(sided.groupBy("pair", "turn", "role", "text").agg(*(F.max(side).alias(side) for side in SIDES)))
-    fork = F.min(F.when(F.col("chosen") != F.col("rejected"), F.col("turn"))).alias("fork")
-    forks = materialize(turns.groupBy("pair").agg(fork, F.min("turn").alias("first_turn"), F.count("*").alias("count")))
+    turns = _turns(chosen, is_chosen=True).union(_turns(rejected, is_chosen=False))
+    # The sides are compared by digests, so their texts are shuffled only once, to be rendered.
+    versions = turns.groupBy("pair", "turn", digest("role", "text")).agg(
+        (F.min("is_chosen") == F.max("is_chosen")).alias("is_one_sided"), F.count("*").alias("count")
+    )
+    fork = F.min(F.when(F.col("is_one_sided"), F.col("turn"))).alias("fork")
+    first_turn, size = F.min("turn").alias("first_turn"), F.sum("count").alias("count")
+    forks = materialize(versions.groupBy("pair").agg(fork, first_turn, size))
 
     placed = left_join_skewed(turns, forks.drop("count"), "pair", key_counts=forks)
-    is_prompt = F.col("fork").isNull() | (F.col("turn") < F.col("fork"))
-    parts = {"prompt": is_prompt, **{side: F.col(side) & ~is_prompt for side in SIDES}}
+    is_prompt, is_chosen = F.col("fork").isNull() | (F.col("turn") < F.col("fork")), F.col("is_chosen")
+    parts = {"prompt": is_prompt & is_chosen, "chosen": ~is_prompt & is_chosen, "rejected": ~is_prompt & ~is_chosen}
     segment = F.floor((F.col("turn").cast("double") - F.col("first_turn")) / turns_per_row).alias("segment")
     turn = F.struct("turn", "role", "text")
     collected = placed.groupBy("pair", segment).agg(
-        *(F.sort_array(F.collect_list(F.when(belongs, turn))).alias(name) for name, belongs in parts.items())
+        *(F.sort_array(F.collect_set(F.when(belongs, turn))).alias(name) for name, belongs in parts.items())
     )
     return collected.select(
         "pair.conv_id",
@@ -64,14 +68,14 @@ def format_preferences(
     )
 
 
-def _turns(conversations: DataFrame, side: str) -> DataFrame:
+def _turns(conversations: DataFrame, is_chosen: bool) -> DataFrame:
     return conversations.select(
         # Inside a record, a null id matches itself in joins.
         F.struct("conv_id").alias("pair"),
         F.coalesce(F.col("turn").cast("bigint"), F.lit(-1)).alias("turn"),
         F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
         text_or_empty().alias("text"),
-        *(F.lit(name == side).alias(name) for name in SIDES),
+        F.lit(is_chosen).alias("is_chosen"),
     )
 
 
