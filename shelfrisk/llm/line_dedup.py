@@ -64,7 +64,8 @@ def dedup_lines(
 
     Every row is kept, even if no line is left. Blank lines are never repeats, and null and empty texts stay as they
     are. Rows with the same id and text are one document and get the same result. Null ids come before all others,
-    and different texts with the same id are ordered by their hash.
+    and different texts with the same id are ordered by their hash. Lines may be of any length, and an empty table stays
+    empty. A column that is called `count_col` is replaced, and all others are kept.
     """
     repeats = repeated_lines(documents, max_edits, min_chars)
     joined, found = join_findings(documents, repeats.groupBy("document").agg(F.collect_set("line_no").alias("numbers")))

@@ -45,7 +45,7 @@ def pack_documents(
 
     A null or empty text is just `end_id`. A text longer than a window fills several. Every row is packed, also if it is
     repeated or has no id. Equal scores go to the lowest id, so the result does not depend on partitioning. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives no pieces.
     """
     if window < 1:
         raise ValueError("A window must hold at least one token")

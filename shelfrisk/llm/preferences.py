@@ -41,6 +41,7 @@ def format_preferences(
     Equal sides give empty completions; a missing side gives an empty prompt and one empty completion. A null
     text is empty, a null role is `unknown`, a null turn is turn -1, and null ids form one conversation. Repeated rows
     count once. Different rows with the same turn are all rendered, ordered by role and text. Other columns are ignored.
+    Texts are never cut, and two empty tables give no rows.
     """
     turns = _turns(chosen, is_chosen=True).union(_turns(rejected, is_chosen=False))
     # The sides are compared by digests, so their texts are shuffled only once, to be rendered.
