@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrisk.operators.joins import fits_broadcast, left_join_skewed
-from shelfrisk.sources.workspace import materialize, release
+from shelfrisk.sources.workspace import materialize, release, row_count
 
 # The most edges that one task is given.
 TASK_EDGES = 500_000
@@ -56,8 +56,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def label(task_edges: pa.Table) -> pa.Table:
         return pa.table(label_components(task_edges["a"].to_numpy(), task_edges["b"].to_numpy()), ["node", "component"])
 
-    steps, edges = [], edges.select("a", "b")
-    while edges.count() > TASK_EDGES:
+    steps, size, edges = [], row_count(edges), edges.select("a", "b")
+    while size > TASK_EDGES:
         priority_of_a, priority_of_b = (F.xxhash64(F.lit(len(steps)), end) for end in ("a", "b"))
         better = F.when(priority_of_a < priority_of_b, F.col("a")).otherwise(F.col("b"))
         leader = F.min_by(better, F.least(priority_of_a, priority_of_b)).alias("leader")
@@ -66,6 +66,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         steps.append(materialize(left_join_skewed(followers, names, "leader").drop("leader")))
         earlier, edges = edges, materialize(contract(edges, steps[-1]).distinct())
         release(earlier, followers)
+        size = row_count(edges)
 
     components = edges.withColumn("task", F.lit(0)).groupBy("task").applyInArrow(label, "node bigint, component bigint")
     for step in reversed(steps):

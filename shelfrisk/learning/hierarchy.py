@@ -28,7 +28,7 @@ from shelfrisk.learning.neighbours import nearest_points
 from shelfrisk.learning.points import PointCloud, number_clusters, sample_points
 from shelfrisk.operators.joins import left_join_lookup
 from shelfrisk.schemas import DEFAULT_SEED, NOISE_TOPIC
-from shelfrisk.sources.workspace import materialize, release
+from shelfrisk.sources.workspace import materialize, release, row_count
 
 LANDMARKS = 2_048
 BAND_EDGES = 250_000
@@ -149,7 +149,7 @@ def _grow_fragments(points: DataFrame, edges: DataFrame, fragment_size: int) ->
         )
         earlier, members, edges = members, materialize(grown), _contracted(edges, moves)
         release(earlier, followed, moves)
-        if edges.count() <= BAND_EDGES:
+        if row_count(edges) <= BAND_EDGES:
             break
         weights = members.groupBy("fragment").agg(F.sum("weight").alias("weight"))
     return members, edges

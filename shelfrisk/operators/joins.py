@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrisk.sources.workspace import materialize
+from shelfrisk.sources.workspace import materialize, release, row_count
 
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
@@ -16,7 +16,7 @@ _FILTER_BLOCK_BITS = 21
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether a stored table of keys or other short values has few enough rows to be broadcast."""
-    return df.count() <= MAX_BROADCAST_ROWS
+    return row_count(df) <= MAX_BROADCAST_ROWS
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -71,17 +71,52 @@ def _bloom_place(hashed: Column) -> tuple[Column, Column]:
 def left_join_skewed(
     rows: DataFrame, lookup: DataFrame, key: str, key_counts: DataFrame | None = None, hot_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
-    """Left join to a table of any size that has one or a few rows per key, when one key may hold most of `rows`.
+    """Left join to a narrow table of any size, when one key may hold most of `rows`.
 
     The lookup rows of the most frequent keys, `MAX_HOT_KEYS` at most, are broadcast, so their
     partners are never shuffled to one task. Rows without a key stay in place too. All other keys
-    take an ordinary join. `key_counts` (`key`, `count`) spares counting where the caller has it.
+    take an ordinary join. If those lookup rows are too many to broadcast, the join is salted instead.
+    `key_counts` (`key`, `count`) spares counting where the caller has it.
     """
-    counts = rows.groupBy(key).count() if key_counts is None else key_counts
-    hottest = counts.filter(F.col("count") >= hot_rows).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).select(key)
-    if not hottest.collect():
+    hottest = _hottest_keys(rows.groupBy(key).count() if key_counts is None else key_counts, key, hot_rows)
+    if hottest is None:
         return rows.join(lookup, key, "left")
-    hot = F.broadcast(materialize(hottest))
-    hot_lookup = F.broadcast(lookup.join(hot, key, "left_semi"))
-    in_place = join_null_safe(rows, hot, [key], "left_semi").join(hot_lookup, key, "left")
+    hot = F.broadcast(hottest.select(key))
+    hot_lookup = materialize(lookup.join(hot, key, "left_semi"))
+    if not fits_broadcast(hot_lookup):
+        release(hot_lookup)
+        return _join_by_salts(rows, lookup, key, "left", hottest, spread_by=())
+    in_place = join_null_safe(rows, hot, [key], "left_semi").join(F.broadcast(hot_lookup), key, "left")
     return in_place.unionByName(join_null_safe(rows, hot, [key], "left_anti").join(lookup, key, "left"))
+
+
+def join_salted(
+    rows: DataFrame, partners: DataFrame, key: str, how: str, spread_by: Sequence[str], hot_rows: int
+) -> DataFrame:
+    """Inner or left join of a stored table in which one key may hold most rows, to partners too wide to broadcast.
+
+    The rows of the most frequent keys, `MAX_HOT_KEYS` at most, are dealt into shares of about `hot_rows` by their
+    `spread_by` columns and their partition. Each share gets its own copy of the key's partners.
+    """
+    hottest = _hottest_keys(rows.groupBy(key).count(), key, hot_rows)
+    if hottest is None:
+        return rows.join(partners, key, how)
+    return _join_by_salts(rows, partners, key, how, hottest, spread_by)
+
+
+def _hottest_keys(counts: DataFrame, key: str, hot_rows: int) -> DataFrame | None:
+    """Store the most frequent keys that have `hot_rows`, with the `_salts` that each needs. None if no key has."""
+    hottest = counts.filter(F.col("count") >= hot_rows).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
+    salts = hottest.groupBy(key).agg(F.ceil(F.sum("count") / hot_rows).alias("_salts"))
+    return materialize(salts) if hottest.select("count").collect() else None
+
+
+def _join_by_salts(
+    rows: DataFrame, partners: DataFrame, key: str, how: str, hottest: DataFrame, spread_by: Sequence[str]
+) -> DataFrame:
+    hot, salts = F.broadcast(hottest), F.coalesce("_salts", F.lit(1))
+    # Unlike a random number, this salt is the same when a lost task is run again.
+    own_salt = F.pmod(F.spark_partition_id() + F.shiftright(F.xxhash64(key, *spread_by), 1), salts)
+    salted = join_null_safe(rows, hot, [key], "left").withColumn("_salt", own_salt)
+    copied = partners.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(copied.drop("_salts").hint("merge"), [key, "_salt"], how).drop("_salt")

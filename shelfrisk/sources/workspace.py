@@ -7,7 +7,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrisk.sources.folders import TemporaryFolder
 
@@ -15,6 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _intermediates: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_row_counts: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
 _earlier_settings: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 _cleanup_lock = threading.Lock()
 
@@ -70,14 +72,19 @@ def materialize(df: DataFrame) -> DataFrame:
     columns and knows its true size, by which it decides whether to broadcast it.
     """
     spark = df.sparkSession
-    folder = temporary_folder(spark, "intermediate")
+    folder, written = temporary_folder(spark, "intermediate"), Observation()
     with freeing_shuffles(spark):
-        df.write.mode("append").parquet(folder.path)
+        df.observe(written, F.count("*").alias("rows")).write.mode("append").parquet(folder.path)
     table = spark.read.schema(df.schema).parquet(folder.path)
-    _intermediates[table] = folder
+    _intermediates[table], _row_counts[table] = folder, written
     return table
 
 
+def row_count(df: DataFrame) -> int:
+    """The number of rows. A table that `materialize` returned was counted as it was written, so it takes no job."""
+    return _row_counts[df].get["rows"] if df in _row_counts else df.count()
+
+
 def release(*tables: DataFrame) -> None:
     """Free tables that `materialize` returned and nothing will read again. Any other table is left alone."""
     for table in tables:

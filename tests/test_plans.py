@@ -15,6 +15,7 @@ from shelfrisk.operators.scorecards import store_risk_scorecard
 from shelfrisk.plans.ingest import delivered_reviews
 from shelfrisk.sources.json_lines import OK, parse_products, parse_reviews
 from shelfrisk.sources.tables import load_table
+from shelfrisk.sources.workspace import materialize, release, row_count
 from tests.builders import glossary, keywords, labels
 from tests.support import assert_rows, physical_plan
 
@@ -116,3 +117,44 @@ def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, monkeypatch):
         joined = joins.left_join_lookup(facts, lookup, "id")
         assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
         assert_rows(joined, [(0, True), (1, True), (2, None)])
+
+
+@pytest.fixture
+def fixed_partitions(spark):
+    """Sixteen shuffle partitions that Spark neither merges nor splits."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    earlier = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("hot_key", [-1, None])
+def test_a_salted_join_splits_even_identical_rows_and_loses_none(spark, fixed_partitions, hot_key):
+    keys = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(hot_key).alias("id")
+    facts = spark.range(3000, numPartitions=10).select(keys)
+    partners = spark.range(-1, 2000).withColumn("side", F.explode(F.lit(["left", "right"])))
+    joined = joins.join_salted(facts, partners, "id", "left", spread_by=(), hot_rows=100)
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("id").eqNullSafe(hot_key)).alias("hot"))
+    assert per_task.agg(F.max("hot") / F.sum("hot")).first()[0] <= 0.4
+    assert_rows(joined, facts.join(partners, "id", "left"))
+
+
+def test_a_hot_key_with_too_many_lookup_rows_is_salted_rather_than_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+    facts = spark.range(30).select(F.greatest("id", F.lit(25)).alias("id"))
+    lookup = spark.range(25, 28).withColumn("entry", F.explode(F.lit([1, 2, 3])))
+    joined = joins.left_join_skewed(facts, lookup, "id", hot_rows=10)
+    assert re.search(r"SortMergeJoin \[id#\d+L, _salt", physical_plan(joined))
+    assert_rows(joined, facts.join(lookup, "id", "left"))
+
+
+def test_a_stored_table_is_counted_without_being_read(spark):
+    numbers = spark.range(50)
+    unmatched = numbers.join(spark.range(50, 60).distinct(), "id")
+    for df, size in ((numbers, 50), (numbers.orderBy(F.desc("id")), 50), (numbers.limit(0), 0), (unmatched, 0)):
+        stored = materialize(df)
+        release(stored)
+        assert row_count(stored) == row_count(df) == size
