@@ -16,7 +16,7 @@ from shelfrisk.operators.duplicates import dedup_rows
 from shelfrisk.operators.joins import bloom_filter, fits_broadcast, join_bloom_filter, left_join_skewed
 from shelfrisk.operators.ranking import bucket_offsets, running_total
 from shelfrisk.schemas import DEFAULT_SEED
-from shelfrisk.sources.workspace import materialize, release
+from shelfrisk.sources.workspace import materialize, release, row_count
 
 COPIES_PER_TASK = 100_000
 
@@ -54,13 +54,16 @@ def _number_copies(distinct: DataFrame) -> DataFrame:
     return few.unionByName(many).withColumn("_copy", F.explode(numbers)).drop("_copies", "_first")
 
 
-def _drawn_rows(df: DataFrame, digests: DataFrame, seed: int) -> DataFrame:
-    """Every row with its `_draw`. Only the few that may have a copy are shuffled, in order to be numbered."""
-    content, key = fingerprint(df.schema.fields), F.xxhash64("_content")
-    repeated = materialize(bloom_filter(digests.filter(F.col("_copies") > 1), key))
-    alone, doubtful = (
-        join_bloom_filter(df.withColumn("_content", content), key, repeated, how) for how in ("left_anti", "left_semi")
-    )
+def _drawn_rows(df: DataFrame, counts: DataFrame, seed: int, key: str = "_content") -> DataFrame:
+    """Every row with its `_draw`, given the `_copies` of each `key`.
+
+    Only the few rows that may have a copy are shuffled, in order to be numbered.
+    """
+    rows, hashed = df.withColumn("_content", fingerprint(df.schema.fields)), F.xxhash64(key)
+    repeated = materialize(bloom_filter(counts.filter(F.col("_copies") > 1), hashed))
+    if not row_count(repeated):
+        return _with_draw(rows.withColumn("_copy", F.lit(1).cast("bigint")), seed)
+    alone, doubtful = (join_bloom_filter(rows, hashed, repeated, how) for how in ("left_anti", "left_semi"))
     numbered = _number_copies(dedup_rows(doubtful, "_copies"))
     return _with_draw(alone.withColumn("_copy", F.lit(1)).unionByName(numbered), seed)
 
@@ -71,9 +74,14 @@ def _bucketed_draws(digests: DataFrame, seed: int) -> DataFrame:
     return draws.withColumn("bucket", F.shiftright("_draw", _DRAW_BITS - _BUCKET_BITS))
 
 
-def with_random_ids(df: DataFrame, id_col: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Every row with its draw as an id of 62 random bits, for algorithms that need one. Copies get different ids."""
-    return _drawn_rows(df, _count_digests(df), seed).select(F.col("_draw").alias(id_col), *df.columns)
+def with_random_ids(df: DataFrame, id_col: str, seed: int = DEFAULT_SEED, key: str | None = None) -> DataFrame:
+    """Every row with its draw as an id of 62 random bits, for algorithms that need one. Copies get different ids.
+
+    If few rows share their value of some column, name it as `key`. Only that column is then read to look for
+    copies. The ids are the same either way.
+    """
+    counts = df.groupBy(key).agg(F.count("*").alias("_copies")) if key else _count_digests(df)
+    return _drawn_rows(df, counts, seed, key or "_content").select(F.col("_draw").alias(id_col), *df.columns)
 
 
 def sample_bernoulli(df: DataFrame, fraction: float = 0.1, seed: int = DEFAULT_SEED) -> DataFrame:

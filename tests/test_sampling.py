@@ -62,3 +62,10 @@ def test_the_training_sample_holds_only_negative_reviews_and_reports_their_numbe
     result = store_training_sample(df, str(tmp_path / "sample"), size=3)
     assert result.report == {"negative_reviews": 4}
     assert [(row.final_text, row.rating <= 3) for row in result.table.collect()] == [("bad", True)] * 3
+
+
+@pytest.mark.parametrize("condition", ["true", "shelf = 'b'"])
+def test_random_ids_are_unique_and_the_same_whichever_key_finds_the_copies(pool, condition):
+    chosen = pool.filter(condition)
+    whole, *keyed = (rows(sampling.with_random_ids(chosen, "id", key=key)) for key in (None, "shelf", "number"))
+    assert keyed == [whole, whole] and len({row[0] for row in whole}) == chosen.count()
