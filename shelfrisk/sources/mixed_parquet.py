@@ -7,12 +7,11 @@ from urllib.parse import unquote, urlsplit
 import pandas as pd
 import pyarrow.fs
 import pyarrow.parquet
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from shelfrisk.operators.columns import cast_columns, union_by_name
-from shelfrisk.sources.folders import is_file
 
 # Hadoop's names for file systems that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -31,13 +30,12 @@ def _literal_path(uri: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
 
 
-def _scan(spark: SparkSession, root: str, paths: list[str], casts: Mapping[str, str]) -> DataFrame:
-    """Scan files of one kind. Folder names are read as the type in `casts`, so a category `007` does not become 7."""
-    schema = spark.read.parquet(paths[0]).schema
+def _reader(spark: SparkSession, example: str, casts: Mapping[str, str]) -> DataFrameReader:
+    """A reader for files like `example`. Folder names get the type in `casts`, so a category `007` is not read as 7."""
+    schema = spark.read.parquet(_literal_path(example)).schema
     for name in casts.keys() - set(schema.names):
         schema.add(name, DataType.fromDDL(casts[name]))
-    reader = spark.read.schema(schema)
-    return (reader if is_file(spark, root) else reader.option("basePath", root)).parquet(*paths)
+    return spark.read.schema(schema)
 
 
 def read_stored_reviews(spark: SparkSession, path: str) -> DataFrame:
@@ -50,6 +48,7 @@ def read_parquet_unified(spark: SparkSession, path: str, casts: Mapping[str, str
 
     Spark cannot scan files together if one stores a column as integer and another as double. So
     executors read the footers, and each kind of file gets its own scan, with pruning and pushdown.
+    If all files are of one kind, the folder is scanned as a whole.
     """
     files = spark.read.schema(StructType()).parquet(path).inputFiles()
     if not files:
@@ -61,6 +60,10 @@ def read_parquet_unified(spark: SparkSession, path: str, casts: Mapping[str, str
 
     listing = spark.createDataFrame(pd.DataFrame({"uri": files}))
     kinds = listing.select("uri", F.xxhash64(column_types("uri")).alias("kind")).toPandas()
-    paths_by_kind = kinds["uri"].map(_literal_path).groupby(kinds["kind"])
-    scans = [_scan(spark, path, list(paths), casts) for _, paths in paths_by_kind]
+    if kinds["kind"].nunique() == 1:
+        return cast_columns(_reader(spark, files[0], casts).parquet(path), casts, strict=True)
+    scans = [
+        _reader(spark, uris.iloc[0], casts).option("basePath", path).parquet(*uris.map(_literal_path))
+        for _, uris in kinds.groupby("kind")["uri"]
+    ]
     return union_by_name(*(cast_columns(scan, casts, strict=True) for scan in scans), fill_missing=True)
