@@ -7,8 +7,12 @@ An archive is a folder of two Parquet tables. `payloads` has each distinct `payl
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrisk.operators.joins import join_salted
 from shelfrisk.sources.workspace import freeing_shuffles
 
+# The records of a common payload are restored in shares of about this many.
+RECORDS_PER_SHARE = 10_000
+
 _SCHEMAS = {"heads": "head binary, address string", "payloads": "address string, payload binary"}
 
 
@@ -49,8 +53,9 @@ def restore_records(spark: SparkSession, path: str) -> DataFrame:
     heads, payloads = _table(spark, path, "heads"), _table(spark, path, "payloads")
     is_intact = payload_address() == F.col("address")
     verified = payloads.withColumn("payload", F.when(is_intact, F.col("payload")))
-    # Both sides are plain shuffles, so adaptive execution can split the records of a very common payload.
-    joined = heads.filter(F.col("address").isNotNull()).join(verified.hint("merge"), "address", "left")
+    addressed = heads.filter(F.col("address").isNotNull())
+    # Payloads compress so well that their stored size would mislead Spark into broadcasting them.
+    joined = join_salted(addressed, verified.hint("merge"), "address", "left", ["head"], RECORDS_PER_SHARE)
     failure = F.raise_error(F.concat(F.lit("Missing or damaged payload "), "address"))
     bare = heads.filter(F.col("address").isNull()).select("head", F.lit(b"").alias("payload"))
     return joined.select("head", F.coalesce("payload", failure).alias("payload")).union(bare)

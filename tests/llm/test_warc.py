@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfrisk.llm import archive, queries, warc
 from tests.builders import table
 from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_matches_sql, assert_rows, rows
+from tests.support import assert_matches_sql, assert_rows, physical_plan, rows
 
 PAGES, RECORDS = "page_id bigint, url string, html string", "head binary, payload binary"
 
@@ -68,6 +68,15 @@ def test_large_copies_revisit_the_last_page_and_small_ones_do_not(spark, tmp_pat
     assert (listed[4], listed[5]) == ("about:blank", "http://a.invalid/%0D%0AWARC-Type: forged")
 
 
+def test_a_payload_in_a_third_of_the_records_is_restored_in_shares(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "RECORDS_PER_SHARE", 10)
+    originals = [(b"head %d" % number, b"page %d" % number if number % 3 else b"not found") for number in range(300)]
+    archive.store_records(table(spark, RECORDS, originals), str(tmp_path))
+    restored = archive.restore_records(spark, str(tmp_path))
+    assert "_salt" in physical_plan(restored)
+    assert_rows(restored, originals)
+
+
 def test_no_pages_give_no_captures(spark, tmp_path):
     assert captures_of(spark, tmp_path, []).count() == 0
 
