@@ -20,6 +20,7 @@ from shelfrisk.llm.bm25 import FREQUENCY_BUCKETS, InvertedIndex, Terms, count_te
 from shelfrisk.llm.documents import id_and_text
 from shelfrisk.llm.tokenizing import TextEncoder
 from shelfrisk.llm.words import chunks
+from shelfrisk.operators.sampling import with_random_ids
 
 _ROUTES = 1 << 16
 # A document weighs this much more than its text, which bounds the number of tiny documents in a shard.
@@ -44,8 +45,8 @@ def pack_documents(
     but not consecutive. A shard, which one task packs, holds about `shard_bytes` of text.
 
     A null or empty text is just `end_id`. A text longer than a window fills several. Every row is packed, also if it is
-    repeated or has no id. Equal scores go to the lowest id, so the result does not depend on partitioning. Other
-    columns are ignored, and an empty table gives no pieces.
+    repeated or has no id, and many repeats of a row fill many shards. Equal scores go to the lowest id, so the result
+    does not depend on partitioning. Other columns are ignored, and an empty table gives no pieces.
     """
     if window < 1:
         raise ValueError("A window must hold at least one token")
@@ -85,7 +86,7 @@ def pack_documents(
         columns = [shard["doc_id"].take(rows), *numbers, _to_binary(tokens, lengths)]
         return pa.table(columns, ["doc_id", *_PIECE_NUMBERS, "token_ids"])
 
-    drawn = texts.withColumn("draw", F.xxhash64("doc_id", "text"))
+    drawn = with_random_ids(texts, "draw", key="doc_id")
     encoded = drawn.mapInArrow(encode, "shard int, doc_id bigint, id_type string, tokens binary, terms binary")
     schema = ", ".join([*(f"{name} bigint" for name in ("doc_id", *_PIECE_NUMBERS)), "token_ids binary"])
     # Shards are equally large, so dealing them out in turn loads the tasks more evenly than hashing them would.

@@ -97,6 +97,15 @@ def test_every_id_is_in_one_piece_and_only_a_shards_last_window_is_short(spark,
     assert rows(pack_documents(df.repartition(2), path, 2, 64, 4000)) == rows(map(tuple, pieces))
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_repeated_a_thousand_times_fills_many_shards(spark, path, ids_of, doc_id):
+    text = "the same row again and again"
+    pieces = pack_documents(documents(spark, [(doc_id, text)] * 1000), path, 2, window=64, shard_bytes=28_400).collect()
+    rows_per_shard = Counter(piece.sequence_id >> 32 for piece in pieces if piece.start == 0)
+    assert len(rows_per_shard) == 10 and max(rows_per_shard.values()) < 150
+    assert sequence_lengths(pieces).total() == 1000 * (len(ids_of(text)) + 1)
+
+
 def test_windows_keep_to_one_theme(spark, path):
     chance, words = random.Random(2), vocabulary(240)
     records = [(number, prose(chance, words[number % 6 :: 6], 15)) for number in range(360)]
