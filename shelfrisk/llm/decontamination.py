@@ -1,15 +1,17 @@
 """Find benchmark items in a corpus, also where their numbers, names and units have been changed.
 
-Every text is read twice: word for word, and as a template in which those three kinds of tokens are typed
-placeholders. Hashed windows of both readings are joined with the benchmark's. A template match counts only if the
-slots are filled consistently, as they are in a re-parameterised question. Only built-in Spark functions are used.
+Every text is read word for word, and as a template in which those three kinds of tokens are typed placeholders. If it
+has names or numbers of several words, it is read once more with a single placeholder for each. Hashed windows of all
+readings are joined with the benchmark's. A template match counts only if the slots are filled consistently, as they
+are in a re-parameterised question. Only built-in Spark functions are used.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrisk.functions.nested import let
 from shelfrisk.llm.documents import document_key, id_and_text, join_findings, text_or_empty
-from shelfrisk.operators.joins import bloom_filter, broadcast_if_small, join_bloom_filter
+from shelfrisk.operators.joins import bloom_filter, broadcast_if_small, join_bloom_filter, join_salted
 from shelfrisk.sources.workspace import materialize, release, unique_name
 
 # English numbers that are written as words.
@@ -41,10 +43,15 @@ SENTENCE_OPENERS = """
     is are was were do does did can will find calculate compute suppose let given
 """.split()
 
+# The occurrences of a much-copied window are joined in shares of about this many.
+WINDOWS_PER_SHARE = 50_000
+
 _TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*+|[\p{N}\p{Sc}°%]"
 _CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
 # In a reading, a word is its hash, and a placeholder is one of these numbers.
 _NUMBER, _UNIT, _NAME = 1, 2, 3
+# Flags for what one entry of a reading stands for. Two readings are compared if they have a flag in common.
+_BY_TOKEN, _BY_VALUE = 1, 2
 
 
 def find_leaks(
@@ -55,7 +62,9 @@ def find_leaks(
     Tokens are words, numbers and unit signs; case and punctuation do not matter. An item has leaked if matching windows
     cover `min_tokens` of its tokens, or all of a shorter item. It `is_verbatim` if unchanged windows cover as much as
     all do. Windows at the same distance from the item's start form one passage. Its template windows count only if
-    each value of the item is replaced by the same value throughout, and different names by different ones.
+    each value of the item is replaced by the same value throughout, and different names by different ones. Passages
+    add up if that also holds between them; otherwise the longest counts. A name or number may be replaced by one of
+    more or fewer words, as `12` by `twenty-five`, and then counts as one token.
 
     Half of a template window must be ordinary words. Items shorter than a window are matched whole, unless they have
     fewer than `min_item_tokens`, which would match by chance. Null and empty texts match nothing. Repeated rows on
@@ -64,20 +73,23 @@ def find_leaks(
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
     items = _read(benchmark.select(item, text_or_empty().alias("text")).distinct()).withColumn("size", F.size("words"))
     telling = items.filter(F.col("size") >= min(window, min_item_tokens))
-    described = _windows(telling.withColumn("width", F.least("size", F.lit(window)))).select(
-        "key", "item", "size", "start", _in_window("words").alias("values"), _in_window("reading").alias("kinds")
-    )
-    index = materialize(described.filter(2 * F.size(F.filter("kinds", _is_slot)) <= F.size("kinds")).distinct())
+    known = _windows(telling.withColumn("width", F.least("size", F.lit(window))))
+    item_grain, kinds = F.col("grain").alias("item_grain"), _entries().alias("kinds")
+    described = known.select("key", "item", "size", "start", item_grain, kinds, *_quotation())
+    worded = described.filter(2 * F.size(F.filter("kinds", _is_slot)) <= F.size("kinds"))
+    filled = worded.withColumns({"values": _values(), "covered": _first_tokens()})
+    index = materialize(filled.drop("bounds", "words").distinct())
     widths = [width for (width,) in index.select(F.size("kinds")).distinct().collect()]
 
     texts = _read(id_and_text(documents).select(document_key().alias("document"), "text"))
     windows = _windows(texts.withColumn("width", F.explode(F.lit(widths).cast("array<int>"))))
-    # Only windows that pass the filter are shuffled. Adaptive execution splits the join of a much-copied item.
-    suspects = join_bloom_filter(windows, F.col("key"), bloom_filter(index, F.col("key"))).select(
-        "key", "document", F.col("start").alias("place"), _in_window("words").alias("found")
-    )
-    leaks = materialize(_judge(suspects.join(index, "key"), min_tokens))
-    release(index)
+    # Only windows that pass the filter are stored and shuffled.
+    likely = join_bloom_filter(windows, F.col("key"), bloom_filter(index, F.col("key")))
+    suspects = materialize(likely.select("key", "document", F.col("start").alias("place"), "grain", *_quotation()))
+    found = suspects.withColumn("found", _values()).drop("bounds", "words")
+    matches = join_salted(found, index, "key", "inner", ["document"], WINDOWS_PER_SHARE)
+    leaks = materialize(_judge(matches.filter(F.col("grain").bitwiseAND(F.col("item_grain")) > 0), min_tokens))
+    release(index, suspects)
     return leaks
 
 
@@ -127,23 +139,65 @@ def _is_slot(kind: Column) -> Column:
 
 
 def _read(texts: DataFrame) -> DataFrame:
-    """Replace `text` by its lower-case `words`, in two rows: with the literal `reading` and with the template."""
+    """Replace `text` by its lower-case `words`, in a row for each `reading` with its `grain`.
+
+    Where entries may stand for several words, `bounds` says at which word each begins, from 1, and where the last ends.
+    """
+
+    def reading(entries: Column, grain: Column | int, bounds: Column | None = None) -> Column:
+        fields = entries.alias("reading"), F.lit(grain).alias("grain"), F.lit(bounds).cast("array<int>").alias("bounds")
+        return F.struct(*fields)
+
+    def templates(kinds: Column) -> Column:
+        def begins_value(place: Column) -> Column:
+            kind = F.get(kinds, place - 1)
+            return ~((kind == F.get(kinds, place - 2)) & kind.isin(_NUMBER, _NAME)).eqNullSafe(True)
+
+        def by_token_and_value(bounds: Column) -> Column:
+            merged = F.transform(F.slice(bounds, 1, F.size(bounds) - 1), lambda place: F.get(kinds, place - 1))
+            both = F.array(reading(kinds, _BY_TOKEN), reading(merged, _BY_VALUE, bounds))
+            one_for_both = F.array(reading(kinds, _BY_TOKEN | _BY_VALUE))
+            return F.when(F.size(bounds) <= F.size(kinds), both).otherwise(one_for_both)
+
+        return let(F.filter(F.sequence(F.lit(1), F.size(kinds) + 1), begins_value), by_token_and_value)
+
     tokens = texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0)).drop("text")
     words = tokens.withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-    literal = F.transform("words", lambda word: F.xxhash64(word))
-    template = F.zip_with("tokens", "words", _canonical)
-    return words.withColumn("reading", F.explode(F.array(literal, template))).drop("tokens")
+    literal = reading(F.transform("words", lambda word: F.xxhash64(word)), _BY_TOKEN)
+    readings = F.concat(F.array(literal), let(F.zip_with("tokens", "words", _canonical), templates))
+    return words.select("*", F.inline(readings)).drop("tokens")
 
 
-def _in_window(name: str) -> Column:
-    return F.slice(name, F.col("start"), F.col("width"))
+def _entries() -> Column:
+    return F.slice("reading", F.col("start"), F.col("width"))
+
+
+def _quotation() -> tuple[Column, Column]:
+    """The `bounds` and the `words` of a window alone."""
+    start, width = F.col("start"), F.col("width")
+    bounds = F.coalesce(F.slice("bounds", start, width + 1), F.sequence(start, start + width))
+    first, end = F.get(bounds, 0), F.get(bounds, width)
+    return bounds.alias("bounds"), F.slice("words", first, end - first).alias("words")
+
+
+def _first_tokens() -> Column:
+    return F.slice("bounds", 1, F.size("bounds") - 1)
+
+
+def _values() -> Column:
+    """What each entry of a window stands for, from its `_quotation`."""
+
+    def value(first: Column, at: Column) -> Column:
+        return F.array_join(F.slice("words", first - F.get("bounds", 0) + 1, F.get("bounds", at + 1) - first), "_")
+
+    return F.transform(_first_tokens(), value)
 
 
 def _windows(readings: DataFrame) -> DataFrame:
     """A row for each window of a reading's `width`, with its `start` from 1 and its hash as `key`."""
     last_start = F.size("reading") - F.col("width") + 1
     started = readings.withColumn("start", F.explode(F.when(last_start > 0, F.sequence(F.lit(1), last_start))))
-    return started.withColumn("key", F.xxhash64(_in_window("reading")))
+    return started.withColumn("key", F.xxhash64(_entries()))
 
 
 def _judge(matches: DataFrame, min_tokens: int) -> DataFrame:
@@ -162,15 +216,21 @@ def _judge(matches: DataFrame, min_tokens: int) -> DataFrame:
         values = F.transform(name, lambda filling: F.substring_index(filling, " ", side))
         return F.size(F.array_distinct(values)) == F.size(name)
 
-    covered = F.sequence("start", F.col("start") + F.size("kinds") - 1)
-    passages = matches.groupBy("document", "item", "size", F.col("place") - F.col("start")).agg(
-        merged(covered).alias("covered"),
+    by_item, covered = ("document", "item", "size"), F.col("covered")
+    by_reading, is_consistent = (*by_item, "grain", "item_grain"), each_once("slots", 1) & each_once("names", -1)
+    passages = matches.groupBy(*by_reading, F.col("place") - F.col("start")).agg(
+        F.sort_array(merged(covered)).alias("covered"),
         merged(F.when(F.col("values") == F.col("found"), covered)).alias("unchanged"),
         fillings(_NUMBER, _UNIT, _NAME).alias("slots"),
         fillings(_NAME).alias("names"),
     )
-    trusted = F.when(each_once("slots", 1) & each_once("names", -1), F.col("covered")).otherwise(F.col("unchanged"))
-    items = passages.groupBy("document", "item", "size").agg(
+    readings = passages.groupBy(*by_reading).agg(
+        *(merged(F.when(is_consistent, F.col(name))).alias(name) for name in ("covered", "slots", "names")),
+        F.max(F.when(is_consistent, F.struct(F.size(covered), covered)))["covered"].alias("longest"),
+        merged(F.col("unchanged")).alias("unchanged"),
+    )
+    trusted = F.concat(F.when(is_consistent, covered).otherwise(F.col("longest")), "unchanged")
+    items = readings.groupBy(*by_item).agg(
         F.size(merged(trusted)).alias("matched_tokens"), F.size(merged(F.col("unchanged"))).alias("unchanged_tokens")
     )
     leaked = items.filter(F.col("matched_tokens") >= F.least("size", F.lit(min_tokens)))

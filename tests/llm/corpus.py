@@ -12,6 +12,7 @@ from tests.builders import table
 CLASHING = """
     score lang_pred line line_no place digest document key found word words tokens reading start width count node
     component group shard draw label item size secrets fingerprint contaminated lines_removed pair fork payload address
+    grain bounds
 """.split()
 
 

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from shelfrisk.llm import queries
+from shelfrisk.llm import decontamination, queries
 from shelfrisk.llm.decontamination import drop_contaminated, flag_contamination
 from tests.builders import table
 from tests.llm.corpus import documents, prose, vocabulary, with_clashing_columns
@@ -35,6 +35,9 @@ def test_leaks_are_flagged_and_lookalikes_are_not(spark, benchmark):
         QUESTION.format("Ann", 5, "miles", "Ann", "Ann", 2, "miles", "Ann"): CLEAN,
         QUESTION.format("Ann", 5, "miles", "Lena", "Ann", 2, "hours", "Ann"): CLEAN,
         QUESTION.format(5, "Ann", "Lena", "km", 5, "Ann", "Lena", 5): CLEAN,
+        "Ann walks 5 miles to school with Lena, slowly. On the way home Ann stops after 2 miles.": CHANGED,
+        "Ann walks 5 miles to school with Lena, slowly. On the way home Bob stops after 2 miles.": CLEAN,
+        " and ".join(ITEM.replace("Mira", name) for name in ("Ann", "Bob")): CHANGED,
         " ".join(ITEM.split()[4:16]): CLEAN,
         "Please name the longest river of Atlantis.": (True, 1, 0, None),
         " ".join(map(str, range(20))): (True, 1, 0, 11),
@@ -52,6 +55,35 @@ def test_leaks_are_flagged_and_lookalikes_are_not(spark, benchmark):
     )
 
 
+def test_names_and_numbers_may_change_their_number_of_words(spark):
+    def question(walker, friend, whole, part, last=None):
+        return QUESTION.format(walker, whole, "km", friend, walker, part, "km", last or walker)
+
+    wordy = question("Mary Ann", "Li Wei Chen", "twenty-five", "one dozen")
+    texts = {
+        question("Ana Sofia Reyes", "Jo Park", "three hundred six", "forty two"): CHANGED,
+        question("Ana Sofia Reyes", "Jo Park", "three hundred six", "forty two", last="Ana Sofia Ruiz"): CLEAN,
+        question("Ana Sofia Reyes", "Ana Sofia Reyes", "three hundred six", "forty two"): CLEAN,
+    }
+    for item, other in ((ITEM, wordy), (wordy, ITEM)):
+        expected = {**texts, item: VERBATIM, other: CHANGED}
+        # A heading runs into the first name, but the reading token by token still fits.
+        expected["Question: " + item.replace("Mira", "Eva").replace("Mary", "Eva")] = CHANGED
+        items = table(spark, "item_id bigint, text string", [(7, item)])
+        found = flag_contamination(documents(spark, list(enumerate(expected))), items)
+        assert_rows(
+            found.select("doc_id", "contaminated", "leaked_items", "reparameterised_items", "first_item_id"),
+            [(doc_id, *verdict) for doc_id, verdict in enumerate(expected.values())],
+        )
+
+
+def test_an_item_in_a_third_of_all_documents_is_found_in_each(spark, benchmark, monkeypatch):
+    monkeypatch.setattr(decontamination, "WINDOWS_PER_SHARE", 10)
+    records = [(doc_id, "nothing to see" if doc_id % 3 else ITEM) for doc_id in range(300)]
+    kept = drop_contaminated(documents(spark, records), benchmark)
+    assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id in range(300) if doc_id % 3])
+
+
 def test_an_empty_benchmark_drops_nothing(spark, benchmark):
     df = documents(spark, [(1, ITEM), (2, None)])
     assert_rows(drop_contaminated(df, benchmark.limit(0)), df)
