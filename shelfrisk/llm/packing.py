@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfrisk.learning.matrices import sum_over_batches
 from shelfrisk.llm.bm25 import FREQUENCY_BUCKETS, InvertedIndex, Terms, count_terms, inverse_frequencies
 from shelfrisk.llm.documents import id_and_text
-from shelfrisk.llm.tokenizing import TextEncoder
+from shelfrisk.llm.tokenizing import worker_encoder
 from shelfrisk.llm.words import chunks
 from shelfrisk.operators.sampling import with_random_ids
 
@@ -57,9 +57,8 @@ def pack_documents(
     even_shard_bytes = route_bytes.sum() // max(1, round(route_bytes.sum() / shard_bytes)) + 1
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or TextEncoder(definition.value.decode())
+            encoder = worker_encoder(definition.value)
             id_type = np.min_scalar_type(max(end_id, encoder.highest_id))
             runs = [batch[rows] for rows in chunks(batch["text"])]
             for run, ids in zip(runs, encoder.encode([run["text"] for run in runs]), strict=True):

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from itertools import batched, chain
 
 import numpy as np
@@ -19,6 +20,8 @@ _LOWER_CASE_WORD = r"^[a-zß-öø-ÿ]+$"
 _WORDS_PER_CALL = 256
 # This many runs of texts share one list of distinct words. More would save time but take more memory.
 _RUNS_TOGETHER = 16
+# The ids of the most recent words are remembered, up to this many bytes of words.
+_REMEMBERED_BYTES = 1 << 23
 _PROBE = "Éclair's  ÜBER-groß naïve,\tcafé?! 12,50 € <|endoftext|> Don't\r\n\nstop... ΟΔΟΣ 東京 x́ the the. ÿ; a:"
 
 
@@ -42,6 +45,7 @@ class TextEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self.highest_id = max(vocabulary.values())
         self._word_ends = np.array([vocabulary[token] for token in vocabulary if suffix and token.endswith(suffix)])
+        self._recent_words, self._recent_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
         probe = pa.array([_PROBE])
         self.works_by_word = bool(suffix) and next(self._by_word([probe])).equals(self._one_by_one(probe))
 
@@ -69,7 +73,24 @@ class TextEncoder:
             return pc.if_else(pc.match_substring_regex(run, _LETTERS_THEN_MARKS), parted, run)
 
         runs = [part(words[rows]) for rows in chunks(words)] or [words]
-        return pa.concat_arrays(_encode_distinct_words(runs, self._encode_stems))
+        return pa.concat_arrays(_encode_distinct_words(runs, self._recall_or_encode))
+
+    def _recall_or_encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, of which only those that were not seen lately go to the tokenizer."""
+        recent_words, recent_ids = self._recent_words.cast(words.type), self._recent_ids
+        places = pc.index_in(recent_words, value_set=words)
+        recalled, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[recalled] = False
+        order = np.empty(len(words), np.int64)
+        order[np.append(recalled, np.flatnonzero(is_new))] = np.arange(len(words))
+        both = pa.concat_arrays([recent_ids.filter(places.is_valid()), self._encode_stems(words.filter(is_new))])
+        ids = both.take(order)
+
+        newest_first = pa.concat_arrays([words, recent_words.filter(places.is_null())])
+        kept = next(chunks(newest_first, _REMEMBERED_BYTES), slice(0))
+        self._recent_words = newest_first[kept]
+        self._recent_ids = pa.concat_arrays([ids, recent_ids.filter(places.is_null())])[kept]
+        return ids
 
     def _encode_stems(self, words: pa.Array) -> pa.ListArray:
         """Lower-case words need no normalising and go to the model in long rows. All others take the full way."""
@@ -84,6 +105,12 @@ class TextEncoder:
         return both.take(np.argsort(np.argsort(is_simple, kind="stable"), kind="stable"))
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(definition: bytes) -> TextEncoder:
+    """One encoder for all tasks that a Python worker runs, so that they share its vocabulary and its recent words."""
+    return TextEncoder(definition.decode())
+
+
 def _encode_distinct_words(runs: Sequence[pa.Array], encode: Callable[[pa.Array], pa.Array]) -> Iterator[pa.ListArray]:
     """Encode each distinct word of all runs once, then string the ids together for each run's texts."""
     numbered = [(words.offsets, words.flatten().dictionary_encode()) for words in map(pc.ascii_split_whitespace, runs)]

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shelfrisk.llm import bm25, queries
+from shelfrisk.llm import bm25, queries, tokenizing
 from shelfrisk.llm.packing import pack_documents
 from shelfrisk.llm.tokenizing import TextEncoder
 from tests.llm.corpus import documents, prose, vocabulary
@@ -55,6 +55,14 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(encoder, ids_of, tex
     assert [ids for run in encoder.encode(runs) for ids in run.to_pylist()] == list(map(ids_of, texts))
 
 
+def test_words_get_the_same_ids_whether_remembered_or_forgotten(encoder, ids_of, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 300)
+    chance, words = random.Random(3), vocabulary(100)
+    for string_type in [pa.string(), pa.large_string()] * 10:
+        text = prose(chance, words, chance.randint(0, 60))
+        assert next(encoder.encode([pa.array([text], string_type)])).to_pylist() == [ids_of(text)]
+
+
 def test_a_vocabulary_that_keeps_white_space_is_given_whole_texts(path):
     definition, text = Path(path).with_name("byte_bpe_50k.json").read_text("utf-8"), "Two  spaces,\nOne line"
     (ids,) = TextEncoder(definition).encode([pa.array([text])])
