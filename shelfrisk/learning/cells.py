@@ -3,16 +3,19 @@
 A cell is the region nearest to one of a bounded set of k-means centres. A search sends each *probe*
 to the cells that may hold its neighbours. Adjacent small cells form a *pack*, so that a probe is sent
 once for all of them. A crowded pack is cut into tiles, each a task's worth of probes and points.
-Tasks reduce their distances at once, so pairs of vectors are never emitted.
+Tasks reduce their distances at once, so pairs of vectors are never emitted. Where probes visit many
+cells, a task holds a much larger run of them, a *shard*, and lets the probes stream past.
 """
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from shelfrisk.learning.matrices import nearest_rows, to_matrix
 from shelfrisk.learning.points import PointCloud, sample_points
@@ -23,15 +26,18 @@ MIN_CELL_POINTS = 500
 TILE_ROWS = 32_768
 # A task may hold a flag for every pair of this many points.
 SLICE_ROWS = 8_192
+# A task that lets its probes stream past may hold this many bytes of points.
+SHARD_BYTES = 192 << 20
 
 _SAMPLE_PER_CELL = 64
 _MAX_SAMPLE = 131_072
 _KMEANS_STEPS = 6
+_BYTES_BESIDE_VECTOR = 64
 _TILE = ("pack", "probe_slice", "point_slice")
 
 
-def fit_cell_centres(cloud: PointCloud, seed: int, min_points: int = 1) -> np.ndarray:
-    """About as many centres as there are points per cell, fitted on a sample of bounded size.
+def fit_cells(cloud: PointCloud, seed: int, min_points: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """About as many centres as there are points per cell, and the cells' sizes, both from a sample of bounded size.
 
     Centres with similar numbers lie close together, so a run of cells is a compact region.
     Every cell holds at least `min_points`, or all points, since it holds that many of the sample.
@@ -46,7 +52,9 @@ def fit_cell_centres(cloud: PointCloud, seed: int, min_points: int = 1) -> np.nd
         np.add.at(sums, cells, sample)
         centres[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
     sizes = np.bincount(nearest_rows(sample, centres, 1)[0][:, 0], minlength=count)
-    return _order_by_halving(centres[sizes >= min_points] if sizes.max() >= min_points else centres[:1])
+    centres = _order_by_halving(centres[sizes >= min_points] if sizes.max() >= min_points else centres[:1])
+    sizes = np.bincount(nearest_rows(sample, centres, 1)[0][:, 0], minlength=len(centres))
+    return centres, sizes * (cloud.size / len(sample))
 
 
 def _order_by_halving(centres: np.ndarray) -> np.ndarray:
@@ -58,6 +66,29 @@ def _order_by_halving(centres: np.ndarray) -> np.ndarray:
     return np.vstack([_order_by_halving(centres[side]) for side in (~is_beyond, is_beyond)])
 
 
+@dataclass(frozen=True)
+class Shards:
+    """Which tasks hold which points: those of cell i are dealt over `counts[i]` shards, from `firsts[i]` on."""
+
+    firsts: np.ndarray
+    counts: np.ndarray
+    total: int
+
+
+def cut_into_shards(cloud: PointCloud, centres: np.ndarray, sizes: np.ndarray) -> Shards:
+    """Cut the run of cells into shards of about equal size.
+
+    There are two shards per core until they are full, so that more points do not mean that a probe is sent
+    to more of them.
+    """
+    number_bytes = 4 if cloud.points.schema["vector"].dataType.elementType == FloatType() else 8
+    most = SHARD_BYTES / (number_bytes * centres.shape[1] + _BYTES_BESIDE_VECTOR)
+    usual = min(0.8 * most, cloud.size / (2 * cloud.points.sparkSession.sparkContext.defaultParallelism))
+    _, packs = np.unique((np.cumsum(sizes) - sizes / 2) // usual, return_inverse=True)
+    counts = (np.bincount(packs, sizes) // most + 1).astype(np.int64)
+    return Shards((np.cumsum(counts) - counts)[packs], counts[packs], int(counts.sum()))
+
+
 def rows_per_pack(points: DataFrame, size: int) -> int:
     """How many of `size` points to pack into one task: a full tile, unless that would leave cores idle."""
     return min(TILE_ROWS, math.ceil(size / (2 * points.sparkSession.sparkContext.defaultParallelism)))

@@ -55,7 +55,7 @@ def density_cluster(
     cloud = PointCloud.of(df, id_col, F.col(vector_col), copies=min_samples)
     if not cloud.size:
         return df.sparkSession.createDataFrame([], f"{id_col} bigint, cluster bigint, is_core boolean")
-    centres = cells.fit_cell_centres(cloud, DEFAULT_SEED)
+    centres, _ = cells.fit_cells(cloud, DEFAULT_SEED)
     points = _cluster_within_cells(cloud.points, centres, eps, min_samples)
     others = _possible_neighbours(points, eps)
     settled = _settle_doubtful_points(points, others, centres, eps, min_samples)

@@ -3,11 +3,14 @@
 How many cells a probe has to visit depends on the data. So the true neighbours of a small sample
 are found first, by one exact scan, and the search is made just wide enough to reach the wanted
 share of them.
+
+A task holds the points of one shard of cells, and its probes stream past them a few at a time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrisk.learning.cells import compare_in_tiles, fit_cell_centres, rows_per_pack
+from shelfrisk.learning.cells import Shards, cut_into_shards, fit_cells
 from shelfrisk.learning.matrices import (
+    concatenated_ranges,
     distance_blocks,
     nearest_rows,
     squared_distances,
@@ -28,7 +32,9 @@ from shelfrisk.learning.matrices import (
 from shelfrisk.learning.points import PointCloud, sample_points
 from shelfrisk.operators.ranking import top_k
 from shelfrisk.schemas import DEFAULT_SEED
-from shelfrisk.sources.workspace import materialize
+
+# A task works on this many pairs of a probe and a cell at a time, however wide the search is.
+VISITS_AT_A_TIME = 1 << 18
 
 _TRIAL_PROBES = 512
 _CELLS_ALWAYS_VISITED = 4
@@ -41,6 +47,10 @@ class _Reach:
     cells: int
     stretch: float
 
+    def portions(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, VISITS_AT_A_TIME // max(self.cells, _CELLS_ALWAYS_VISITED))
+        return (batch.slice(start, step) for batch in batches for start in range(0, batch.num_rows, step))
+
     def visits(self, vectors: np.ndarray, centres: np.ndarray) -> pa.ListArray:
         cells, distances = nearest_rows(vectors, centres, max(self.cells, _CELLS_ALWAYS_VISITED))
         visited = distances <= self.stretch * distances[:, :1]
@@ -89,43 +99,100 @@ def _improve(best: np.ndarray, squares: np.ndarray, positions: np.ndarray) -> np
     return np.sort(np.hstack([best, fresh]), axis=1, kind="stable")[:, :k]
 
 
-def _search_tile(k: int, probes: pa.Table, points: pa.Table) -> pa.Table:
-    """Each probe's up to `k` nearest among the points whose `home` is one of its `cells`."""
-    queries, vectors, homes = to_matrix(probes["vector"]), to_matrix(points["vector"]), points["home"].to_numpy()
-    visitors, visited = pc.list_parent_indices(probes["cells"]).to_numpy(), pc.list_flatten(probes["cells"]).to_numpy()
-    best = np.full((len(queries), k), np.inf, np.complex64)
-    for cell in np.unique(homes):
-        guests, members = visitors[visited == cell], np.flatnonzero(homes == cell)
-        for rows, squares in distance_blocks(queries[guests], vectors[members]):
-            # Single precision drops the rounding noise that would keep equal distances from tying.
-            best[guests[rows]] = _improve(best[guests[rows]], squares.astype(np.float32), members)
-    is_found = np.isfinite(best)
-    distances, ids = np.sqrt(best[is_found].real), points["id"].to_numpy()[best[is_found].imag.astype(np.int64)]
-    found = pa.StructArray.from_arrays([distances, ids], ["distance", "id"])
-    return pa.table({"id": probes["id"], "nearest": to_lists(found, is_found.sum(axis=1))})
+def _route(
+    reach: _Reach, centres: np.ndarray, shards: Shards, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A row for each point and `shard` that it visits, with only that shard's `cells`. One is its `own_shard`."""
+    for points in reach.portions(batches):
+        visits = reach.visits(to_matrix(points["vector"]), centres)
+        homes, visitors = pc.list_element(visits, 0).to_numpy(), pc.list_parent_indices(visits).to_numpy()
+        cells = np.sort(visitors * len(centres) + visits.values.to_numpy()) % len(centres)
+        starts = np.flatnonzero(np.diff(visitors * shards.total + shards.firsts[cells], prepend=-1))
+        firsts, counts = shards.firsts[cells[starts]], shards.counts[cells[starts]]
+        copies = np.repeat(np.arange(len(starts)), counts)
+        rows = visitors[starts][copies]
+        own_shards = shards.firsts[homes] + points["draw"].to_numpy() % shards.counts[homes]
+        yield pa.record_batch(
+            {
+                **{name: points[name].take(rows) for name in ("id", "weight", "vector")},
+                "home": homes[rows],
+                "own_shard": own_shards[rows].astype(np.int32),
+                "shard": concatenated_ranges(firsts, counts).astype(np.int32),
+                "cells": to_lists(cells.astype(np.int16), np.diff(starts, append=len(cells))).take(copies),
+            }
+        )
+
+
+def _search_shard(k: int, reach: _Reach, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each probe's up to `k` nearest in its `cells`. The first probes are the shard's own points, by `home`."""
+    held, size = [], 0
+    for batch in batches:
+        own = pc.equal(batch["shard"], batch["own_shard"]).true_count
+        held.append(batch)
+        size += own
+        if own < batch.num_rows:
+            break
+    if not size:
+        return
+    points = pa.Table.from_batches(held).slice(0, size)
+    homes, (ids, positions) = points["home"].to_numpy(), np.unique(points["id"].to_numpy(), return_inverse=True)
+    for probes in reach.portions(chain(held, batches)):
+        queries, best = to_matrix(probes["vector"]), np.full((probes.num_rows, k), np.inf, np.complex64)
+        visitors = np.repeat(np.arange(probes.num_rows), probes["cells"].value_lengths().to_numpy())
+        visited = probes["cells"].flatten().to_numpy()
+        for cell in np.unique(visited):
+            guests, (start, end) = visitors[visited == cell], np.searchsorted(homes, np.int32([cell, cell + 1]))
+            if start == end:
+                continue
+            for rows, squares in distance_blocks(queries[guests], to_matrix(points["vector"][start:end])):
+                # Single precision drops the rounding noise that would keep equal distances from tying.
+                best[guests[rows]] = _improve(best[guests[rows]], squares.astype(np.float32), positions[start:end])
+        is_found = np.isfinite(best)
+        found, lengths = best[is_found], is_found.sum(axis=1)
+        yield pa.record_batch(
+            {
+                **{name: probes[name] for name in ("id", "weight", "home", "own_shard")},
+                "distances": to_lists(np.sqrt(found.real), lengths),
+                "ids": to_lists(ids[found.imag.astype(np.int64)], lengths),
+            }
+        )
+
+
+def _merge_lists(k: int, found: pa.Table) -> pa.Table:
+    """The `k` nearest of all that the shards found for each point."""
+    own_ids, firsts, owners = np.unique(found["id"].to_numpy(), return_index=True, return_inverse=True)
+    owners = np.repeat(owners, pc.list_value_length(found["ids"]).to_numpy())
+    distances, ids = (pc.list_flatten(found[name]).to_numpy() for name in ("distances", "ids"))
+    counts = np.bincount(owners, minlength=len(own_ids))
+    lengths = np.minimum(counts, k)
+    kept = np.lexsort((ids, distances, owners))[concatenated_ranges(np.cumsum(counts) - counts, lengths)]
+    nearest = pa.StructArray.from_arrays([distances[kept], ids[kept]], ["distance", "id"])
+    return pa.table({"id": own_ids, "weight": found["weight"].take(firsts), "nearest": to_lists(nearest, lengths)})
 
 
 def nearest_points(cloud: PointCloud, k: int, seed: int, recall: float) -> DataFrame:
-    """For each point's `id`, its `nearest` k points as (`distance`, `id`), nearest first. It is one of them itself.
+    """Each point's `id`, `weight` and `nearest` k points as (`distance`, `id`), nearest first, itself among them.
 
     About `recall` of them are the true ones. No cell has fewer than k points, so no list comes up short.
+    The rows come cell by cell, so most neighbours of a point are in rows close to its own.
     """
-    centres = fit_cell_centres(cloud, seed, min_points=k)
+    centres, sizes = fit_cells(cloud, seed, min_points=k)
     is_measured = len(centres) > _CELLS_ALWAYS_VISITED
     reach = _measure_reach(cloud, centres, k, recall, seed) if is_measured else _Reach(_CELLS_ALWAYS_VISITED, 1.0)
-    visits = F.arrow_udf(lambda vectors: reach.visits(to_matrix(vectors), centres), "array<int>")
-    routed = materialize(cloud.points.select("id", "vector", visits("vector").alias("cells")))
-
-    cells_per_pack = max(1, rows_per_pack(cloud.points, cloud.size) * len(centres) // cloud.size)
-    packs = F.transform("cells", lambda cell: F.floor(cell / cells_per_pack))
-    per_tile = compare_in_tiles(
-        routed.withColumn("pack", F.explode(F.array_distinct(packs))),
-        routed.select("id", "vector", F.get("cells", 0).alias("home"), F.get(packs, 0).alias("pack")),
-        partial(_search_tile, k),
-        "id bigint, nearest array<struct<distance: float, id: bigint>>",
+    shards, vector_type = cut_into_shards(cloud, centres, sizes), cloud.points.schema["vector"].dataType.simpleString()
+    routed = cloud.points.select("id", "weight", "vector", F.xxhash64("id").alias("draw")).mapInArrow(
+        partial(_route, reach, centres, shards),
+        f"id bigint, weight bigint, vector {vector_type}, home int, own_shard int, shard int, cells array<smallint>",
+    )
+    is_guest = F.col("shard") != F.col("own_shard")
+    in_shards = routed.repartitionById(shards.total, "shard")
+    found = in_shards.sortWithinPartitions(is_guest.cast("int") * len(centres) + F.col("home")).mapInArrow(
+        partial(_search_shard, k, reach),
+        "id bigint, weight bigint, home int, own_shard int, distances array<float>, ids array<bigint>",
     )
-    merged = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, k)
-    return per_tile.groupBy("id").agg(merged.alias("nearest"))
+    by_cell = found.repartitionById(shards.total, "own_shard").groupBy("own_shard", "home")
+    schema = "id bigint, weight bigint, nearest array<struct<distance: float, id: bigint>>"
+    return by_cell.applyInArrow(lambda lists: _merge_lists(k, lists), schema)
 
 
 def cosine_neighbours(
