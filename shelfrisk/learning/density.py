@@ -102,8 +102,9 @@ def _core_pieces(eps: float, min_samples: int, members: pa.Table) -> pa.Table:
 
 def _possible_neighbours(points: DataFrame, eps: float) -> DataFrame:
     """The points that may be neighbours of a doubtful point, which is one without a component."""
-    isolated = isolated_points(points.filter(F.isnull("component")), eps, DEFAULT_SEED)
-    return materialize(points.join(isolated, "id", "left_anti"))
+    doubtful = points.filter(F.isnull("component"))
+    accompanied = doubtful.join(isolated_points(doubtful, eps, DEFAULT_SEED), "id", "left_anti")
+    return materialize(points.filter(F.isnotnull("component")).unionByName(accompanied))
 
 
 def _settle_doubtful_points(

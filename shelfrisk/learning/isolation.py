@@ -4,58 +4,94 @@ Scattered points in many dimensions are about equally far from all cell centres,
 them apart. Random grids can (Datar, Immorlica, Indyk and Mirrokni, 2004): two neighbours share a
 bucket of a grid with a known probability, whatever the data. So many grids are used that the chance
 of calling even one point isolated by mistake is below `ERROR_CHANCE`.
+
+The grids are laid inside tasks, so a vector is not shuffled once for each. The points are dealt into
+slices, and a task looks for neighbours within one slice or between two.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrisk.learning.matrices import distance_blocks, squared_distances, to_matrix, to_vectors
+from shelfrisk.learning.matrices import distance_blocks, squared_distances, to_matrix
 from shelfrisk.learning.points import sample_points
-from shelfrisk.operators.joins import left_join_lookup
-from shelfrisk.sources.workspace import materialize
 
 ERROR_CHANCE = 1e-9
 TYPICAL_BUCKET_ROWS = 256
 MAX_BUCKET_ROWS = 16_384
+# The vectors of a slice take about this many bytes at most.
+SLICE_BYTES = 128 << 20
 
 # Along one random direction, two neighbours fall into the same slot of this many radii at least this often.
 _SLOT_RADII = 4
 _SAME_SLOT_CHANCE = 0.8
 _MAX_DIRECTIONS = 40
 _SAMPLE_SIZE = 1_024
+_MIN_SLICE_ROWS = 4_096
+_ROWS_PER_COMPARISON = 128
+_ROWS_PER_PLACEMENT = 2_048
 
 
 def isolated_points(points: DataFrame, radius: float, seed: int) -> DataFrame:
     """The `id`s of stored points that have no other point within `radius`, as far as uncrowded buckets show it.
 
-    Each point is shuffled once per grid, and the number of grids grows slowly with the number of points.
+    Each point is shuffled once per slice. There are just enough slices to keep the cores busy, until they are full.
     """
-    size = points.count()
+    size, cores = points.count(), points.sparkSession.sparkContext.defaultParallelism
     if size < 2:
         return points.select("id")
-    sample = to_matrix(sample_points(points, size, _SAMPLE_SIZE, seed)["vector"])
-    directions = _directions_per_grid(sample, size, _SLOT_RADII * radius)
+    sample = sample_points(points, size, _SAMPLE_SIZE, seed)["vector"]
+    full_slices = math.ceil(size * sample.nbytes / len(sample) / SLICE_BYTES)
+    slices = max(full_slices, min(math.isqrt(cores) + 1, math.ceil(size / _MIN_SLICE_ROWS)))
+    slot, crowd = _SLOT_RADII * radius, MAX_BUCKET_ROWS
+    directions = _directions_per_grid(to_matrix(sample), size // slices, slot)
     grids = math.ceil(math.log(ERROR_CHANCE / size) / math.log(1 - _SAME_SLOT_CHANCE**directions))
 
-    def accompanied(members: pa.Table) -> pa.Table:
-        ids, rows = np.unique(members["id"].to_numpy(), return_index=True)
-        vectors = to_matrix(members["vector"])[rows]
-        near = [(block <= radius * radius).sum(axis=1) for _, block in distance_blocks(vectors, vectors)]
-        return pa.table({"id": ids[np.concatenate(near) > 1]})
+    def not_isolated(members: pa.Table) -> pa.Table:
+        vectors = pc.list_flatten(members["vector"]).to_numpy().reshape(members.num_rows, -1)
+        is_second = members["slice"].to_numpy() > pc.min(members["slice"]).as_py()
+        random, is_excluded = np.random.default_rng(seed), np.zeros(len(vectors), bool)
+        for _ in range(grids):
+            is_excluded |= _accompanied(vectors, is_second, _buckets(vectors, directions, slot, random), radius, crowd)
+        return members.select(["id"]).filter(is_excluded)
+
+    low, high = F.least("slice", "other"), F.greatest("slice", "other")
+    placed = (
+        points.withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(slices)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+        .select("id", "vector", "slice", (high * (high + 1) / 2 + low).cast("int").alias("task"))
+    )
+    tasks = placed.repartitionById(slices * (slices + 1) // 2, "task").groupBy("task")
+    return points.select("id").join(tasks.applyInArrow(not_isolated, "id bigint").distinct(), "id", "left_anti")
 
-    buckets = _buckets(sample.shape[1], grids, directions, _SLOT_RADII * radius, seed)
-    entries = points.select("id", "vector", F.explode(buckets).alias("bucket"))
-    crowded = materialize(entries.groupBy("bucket").count().filter(F.col("count") > MAX_BUCKET_ROWS))
-    sized, is_crowded = left_join_lookup(entries, crowded, "bucket"), F.isnotnull("count")
-    # Most buckets are tiny, so several share a call.
-    calls = sized.filter(~is_crowded).withColumn("call", F.pmod("bucket", 1 + size * grids // TYPICAL_BUCKET_ROWS))
-    not_isolated = calls.groupBy("call").applyInArrow(accompanied, "id bigint")
-    unexamined = sized.filter(is_crowded).select("id")
-    return points.select("id").join(not_isolated.union(unexamined).distinct(), "id", "left_anti")
+
+def _accompanied(
+    vectors: np.ndarray, is_second: np.ndarray, buckets: np.ndarray, radius: float, crowd: int
+) -> np.ndarray:
+    """True for the points with a neighbour in their bucket, and for all points of a bucket of more than `crowd`.
+
+    If some points are of a second slice, only neighbours from different slices count.
+    """
+    order, found, has_two = np.argsort(buckets), np.zeros(len(vectors), bool), is_second.any()
+    sizes = np.diff(np.flatnonzero(np.diff(buckets[order])) + 1, prepend=0, append=len(order))
+    is_crowded = np.repeat(sizes > crowd, sizes)
+    found[order[is_crowded]] = True
+    ends = np.cumsum(sizes[sizes <= crowd])
+    # Most buckets are tiny, so several share a comparison.
+    for members in np.split(order[~is_crowded], ends[:-1][np.diff(ends // _ROWS_PER_COMPARISON) > 0]):
+        left = members[~is_second[members]]
+        right = members[is_second[members]] if has_two else left
+        if not len(right):
+            continue
+        for rows, block in distance_blocks(vectors[left].astype(np.float64), vectors[right].astype(np.float64)):
+            own, other = np.divmod(np.flatnonzero(block <= radius * radius), len(right))
+            own, other = left[rows][own], right[other]
+            found[own[own != other]] = found[other[own != other]] = True
+    return found
 
 
 def _directions_per_grid(sample: np.ndarray, size: int, slot: float) -> int:
@@ -68,15 +104,10 @@ def _directions_per_grid(sample: np.ndarray, size: int, slot: float) -> int:
     return _MAX_DIRECTIONS
 
 
-def _buckets(dimensions: int, grids: int, directions: int, slot: float, seed: int) -> Column:
-    """The bucket of the `vector` in each of the random grids."""
-
-    @F.arrow_udf("array<bigint>")
-    def place(vectors: pa.Array) -> pa.Array:
-        matrix, random, buckets = to_matrix(vectors), np.random.default_rng(seed), []
-        for _ in range(grids):
-            slots = np.floor(matrix @ random.normal(size=(dimensions, directions)) / slot + random.random(directions))
-            buckets.append(slots.astype(np.int64) @ random.integers(2**62, size=directions) + random.integers(2**62))
-        return to_vectors(np.column_stack(buckets))
-
-    return place("vector")
+def _buckets(vectors: np.ndarray, directions: int, slot: float, random: np.random.Generator) -> np.ndarray:
+    """The bucket of each vector in the next random grid."""
+    normals, shifts = random.normal(size=(vectors.shape[1], directions)), random.random(directions)
+    factors, offset = random.integers(2**62, size=directions), random.integers(2**62)
+    parts = (vectors[start : start + _ROWS_PER_PLACEMENT] for start in range(0, len(vectors), _ROWS_PER_PLACEMENT))
+    slots = (np.floor(part.astype(np.float64) @ normals / slot + shifts).astype(np.int64) for part in parts)
+    return np.concatenate([part @ factors + offset for part in slots])
