@@ -24,6 +24,25 @@ def label_components(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return nodes, nodes[roots]
 
 
+def spanning_forest(a: np.ndarray, b: np.ndarray, levels: np.ndarray, node_count: int) -> np.ndarray:
+    """Which of a task's edges make up their minimum spanning forest (Borůvka, 1926). Nodes are numbered from 0.
+
+    At every level, these edges connect the same nodes as all do. Ties go to the edge with the lowest ends.
+    """
+    edges, is_kept = np.lexsort((np.maximum(a, b), np.minimum(a, b), levels)), np.zeros(len(a), bool)
+    a, b = a[edges], b[edges]
+    while (is_open := a != b).any():
+        edges, a, b = edges[is_open], a[is_open], b[is_open]
+        lightest, moves = np.full(node_count, len(edges)), np.arange(node_count, dtype=a.dtype)
+        for ends in (a, b):
+            np.minimum.at(lightest, ends, np.arange(len(edges)))
+        chosen = lightest[lightest < len(edges)]
+        nodes, roots = label_components(a[chosen], b[chosen])
+        is_kept[edges[chosen]], moves[nodes] = True, roots
+        a, b = moves[a], moves[b]
+    return is_kept
+
+
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each edge once from `a` to `b` and once the other way."""
     ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))

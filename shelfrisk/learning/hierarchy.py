@@ -4,7 +4,8 @@ Two points are connected at the *level* of their mutual reachability: the greate
 and their two core distances. The hierarchy is how connected sets grow with the level.
 
 1. A sparse graph stands in for all pairs: each point's nearest neighbours, plus long edges through a
-   sample of landmarks, which tell at what level distant clouds meet.
+   sample of landmarks, which tell at what level distant clouds meet. If it is larger than a band, each task
+   keeps only a spanning forest of its edges, which connects the same points at every level.
 2. Joins contract the graph into *fragments*. A fragment smaller than a cluster may follow its
    lightest edge without changing the hierarchy, if each point remembers the level at which it joined.
 3. The tree over the fragments is condensed from the bottom up, in *bands* of the lightest edges left.
@@ -18,10 +19,11 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrisk.learning.graphs import both_directions, connected_components, contract
+from shelfrisk.learning.graphs import both_directions, connected_components, contract, spanning_forest
 from shelfrisk.learning.matrices import distance_blocks, to_matrix
 from shelfrisk.learning.merge_tree import Branch, MergeTree
 from shelfrisk.learning.neighbours import nearest_points
@@ -32,12 +34,16 @@ from shelfrisk.sources.workspace import materialize, release, row_count
 
 LANDMARKS = 2_048
 BAND_EDGES = 250_000
+# A task reduces about this many edges at a time to a forest.
+FOREST_EDGES = 1_000_000
 
 _GRAPH_NEIGHBOURS = 16
 # Equal vectors are at distance 0, which would make their density infinite.
 _LOWEST_LEVEL = 1e-9
 # Points of one tree node are summed together if their levels differ by less than this factor.
 _LEVEL_STEP = 1.2
+# A band costs by its fragments, and thinned edges have about this many times as many of them.
+_THINNING = 8
 _BRANCHES = "fragment bigint, size bigint, mass double, stability_below double"
 
 
@@ -62,10 +68,12 @@ def hierarchical_cluster(
         return df.select(F.col(id_col).cast("bigint"), F.lit(NOISE_TOPIC).cast("bigint").alias("cluster"))
 
     core_distance = F.greatest(F.get("nearest.distance", min_samples - 1).cast("double"), F.lit(_LOWEST_LEVEL))
-    lists = nearest_points(cloud, neighbours, seed, recall)
-    points = materialize(cloud.points.drop("digest").join(lists, "id").withColumn("level", core_distance))
-    edges = materialize(_neighbour_edges(points).unionByName(_landmark_edges(points, cloud.size, seed)))
-    members, edges = _grow_fragments(points.select("id", "weight", "level"), edges, min_cluster_size)
+    points = materialize(nearest_points(cloud, neighbours, seed, recall).withColumn("level", core_distance))
+    is_thinned = cloud.size * neighbours > BAND_EDGES
+    near = _thinned_neighbour_edges(points, neighbours) if is_thinned else _neighbour_edges(points)
+    far = _landmark_edges(cloud.points.join(points.select("id", "level"), "id"), cloud.size, seed)
+    edges = materialize(near.unionByName(far))
+    members, edges = _grow_fragments(points.select("id", "weight", "level"), edges, min_cluster_size, is_thinned)
     release(points)
     clustered = number_clusters(_choose_groups(members, edges, min_cluster_size), min_cluster_size)
     return cloud.to_rows(clustered).select(F.col("id").alias(id_col), "cluster")
@@ -80,6 +88,59 @@ def _neighbour_edges(points: DataFrame) -> DataFrame:
     )
 
 
+def _thinned_neighbour_edges(points: DataFrame, neighbours: int) -> DataFrame:
+    """Few edges that connect the points at the same levels as the `_neighbour_edges` do.
+
+    A task knows the levels of its own points, so it reduces the edges among them to a forest. Only edges
+    to other points are shuffled, to learn the level of their far end.
+    """
+    run_points = max(1, FOREST_EDGES // neighbours)
+
+    def thin(run: pa.Table) -> pa.RecordBatch:
+        run = run.sort_by("id")
+        ids, own_levels, listed = run["id"].to_numpy(), run["level"].to_numpy(), pc.list_flatten(run["nearest"])
+        distances, others = (pc.struct_field(listed, name).to_numpy() for name in ("distance", "id"))
+        a = np.repeat(np.arange(len(ids), dtype=np.int32), pc.list_value_length(run["nearest"]).to_numpy())
+        b = np.searchsorted(ids[:-1], others).astype(np.int32)
+        leaves = ids[b] != others
+        b[leaves] = a[leaves]
+        levels = np.maximum(np.maximum(own_levels[a], own_levels[b]), distances)
+        kept = leaves | spanning_forest(a, b, levels, len(ids))
+        return pa.record_batch({"a": ids[a[kept]], "b": others[kept], "level": levels[kept], "leaves": leaves[kept]})
+
+    schema = "a bigint, b bigint, level double, leaves boolean"
+    edges = materialize(points.mapInArrow(lambda batches: map(thin, _runs(batches, run_points)), schema))
+    leaving = edges.filter("leaves").join(points.select(F.col("id").alias("b"), F.col("level").alias("far")), "b")
+    completed = leaving.select("a", "b", F.greatest("level", "far").alias("level"))
+    return edges.filter(~F.col("leaves")).drop("leaves").unionByName(completed)
+
+
+def _runs(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Consecutive batches, put together until they have `rows`."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= rows:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held)
+
+
+def _thinned(edges: DataFrame) -> DataFrame:
+    """A spanning forest of each run of edges."""
+    run_edges = FOREST_EDGES // 2
+
+    def thin(run: pa.Table) -> pa.RecordBatch:
+        a, b, levels = (run[name].to_numpy() for name in ("a", "b", "level"))
+        nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+        kept = spanning_forest(*ends.astype(np.int32).reshape(2, -1), levels, len(nodes))
+        return pa.record_batch({"a": a[kept], "b": b[kept], "level": levels[kept]})
+
+    return edges.mapInArrow(lambda batches: map(thin, _runs(batches, run_edges)), "a bigint, b bigint, level double")
+
+
 def _landmark_edges(points: DataFrame, size: int, seed: int) -> DataFrame:
     """A few edges that connect the points at the same levels as would edges from all points to all landmarks.
 
@@ -120,14 +181,17 @@ def _dense_spanning_tree(costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sources, cheapest
 
 
-def _contracted(edges: DataFrame, moves: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, moves: DataFrame, is_thinned: bool = False) -> DataFrame:
     """Store the lightest edge between each two fragments after the `moves`, in place of `edges`."""
-    lightest = materialize(contract(edges, moves).groupBy("a", "b").agg(F.min("level").alias("level")))
+    lightest = contract(edges, moves).groupBy("a", "b").agg(F.min("level").alias("level"))
+    lightest = materialize(_thinned(lightest) if is_thinned else lightest)
     release(edges)
     return lightest
 
 
-def _grow_fragments(points: DataFrame, edges: DataFrame, fragment_size: int) -> tuple[DataFrame, DataFrame]:
+def _grow_fragments(
+    points: DataFrame, edges: DataFrame, fragment_size: int, is_thinned: bool
+) -> tuple[DataFrame, DataFrame]:
     """Give each point a `fragment`, and return the points and the lightest edges between fragments.
 
     In each step, every fragment lighter than `fragment_size` follows its lightest edge, which at least doubles
@@ -147,9 +211,9 @@ def _grow_fragments(points: DataFrame, edges: DataFrame, fragment_size: int) ->
             F.greatest("level", "lift").alias("level"),
             F.coalesce("component", "fragment").alias("fragment"),
         )
-        earlier, members, edges = members, materialize(grown), _contracted(edges, moves)
+        earlier, members, edges = members, materialize(grown), _contracted(edges, moves, is_thinned)
         release(earlier, followed, moves)
-        if row_count(edges) <= BAND_EDGES:
+        if row_count(edges) * (_THINNING if is_thinned else 1) <= BAND_EDGES:
             break
         weights = members.groupBy("fragment").agg(F.sum("weight").alias("weight"))
     return members, edges
