@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrisk.functions.nested import digest
-from shelfrisk.operators.joins import left_join_skewed
+from shelfrisk.operators.joins import anti_join_lookup, fits_broadcast, left_join_lookup, left_join_skewed
 from shelfrisk.operators.ranking import bucket_offsets, running_total, top_k
 from shelfrisk.schemas import NOISE_TOPIC
-from shelfrisk.sources.workspace import materialize
+from shelfrisk.sources.workspace import materialize, row_count
 
 
 @dataclass(frozen=True)
@@ -20,37 +20,46 @@ class PointCloud:
     A search for the k nearest cannot tell k equal vectors from a million, so the rest need not take
     part. `points` has `id`, `vector` and `weight`; the first point of a group also carries the weight
     of those it represents. `to_rows` hands every original row the result of its group.
+    `repeated` has the `digest`, `count` and `first` id of each group of two or more.
     """
 
     rows: DataFrame
+    repeated: DataFrame
     points: DataFrame
     size: int
     weight: int
 
     @classmethod
     def of(cls, df: DataFrame, id_col: str, vector: Column, copies: int) -> "PointCloud":
-        """Keep up to `copies` of each vector of `df`, whose `id_col` is a unique whole number."""
+        """Keep up to `copies` of each vector of `df`, whose `id_col` is a unique whole number.
+
+        Each vector is computed and stored once. Only those of larger groups are shuffled.
+        """
         rows = df.select(F.col(id_col).cast("bigint").alias("id"), vector.alias("vector"))
-        rows = rows.withColumn("digest", digest("vector"))
-        crowded = rows.groupBy("digest").count().filter(F.col("count") > copies)
-        is_first = F.col("rank") == 1
-        weight = F.coalesce(F.when(is_first, F.col("count") - (copies - 1)), F.lit(1))
-        points = materialize(
-            top_k(rows, copies, ["id"], ["digest"])
-            .join(crowded, "digest", "left")
-            .select("id", "vector", weight.alias("weight"), F.when(is_first, F.col("digest")).alias("digest"))
-        )
-        size, total = points.agg(F.count("*"), F.sum("weight")).first()
-        return cls(rows.drop("vector"), points, size, total or 0)
+        rows = materialize(rows.withColumn("digest", digest("vector")))
+        groups = rows.groupBy("digest").agg(F.count("*").alias("count"), F.min("id").alias("first"))
+        repeated = materialize(groups.filter(F.col("count") > 1))
+        crowded, one = repeated.filter(F.col("count") > copies), F.lit(1).cast("bigint").alias("weight")
+        total, surplus = row_count(rows), crowded.agg(F.sum(F.col("count") - copies)).first()[0]
+        if not surplus:
+            return cls(rows.drop("vector"), repeated, rows.select("id", "vector", one), total, total)
+
+        crowded = materialize(crowded)
+        in_crowds = left_join_lookup(rows, crowded, "digest").filter(F.isnotnull("count"))
+        weight = F.when(F.col("rank") == 1, F.col("count") - (copies - 1)).otherwise(one).alias("weight")
+        kept = materialize(top_k(in_crowds, copies, ["id"], ["digest"]).select("id", "vector", weight))
+        points = anti_join_lookup(rows, crowded, "digest").select("id", "vector", one).union(kept)
+        points = points if fits_broadcast(crowded) else materialize(points)
+        return cls(rows.drop("vector"), repeated, points, total - surplus, total)
 
     def to_rows(self, results: DataFrame) -> DataFrame:
         """Every original `id` with the columns that `results` has for a point with the same vector."""
         if self.size == self.weight:
             return results
-        firsts = self.points.filter(F.isnotnull("digest"))
-        by_digest = firsts.select("id", "digest").join(results, "id").drop("id")
-        sizes = firsts.select("digest", F.col("weight").alias("count"))
-        return left_join_skewed(self.rows, by_digest, "digest", key_counts=sizes).drop("digest")
+        grouped = left_join_lookup(self.rows, self.repeated, "digest")
+        firsts = grouped.select("id", F.coalesce("first", "id").alias("first"))
+        by_first = results.withColumnRenamed("id", "first")
+        return left_join_skewed(firsts, by_first, "first", key_counts=self.repeated).drop("first")
 
 
 def sample_points(points: DataFrame, total: int, size: int, seed: int) -> pa.Table:
