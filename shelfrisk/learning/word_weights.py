@@ -48,11 +48,19 @@ class Occurrences:
 
     def sum_by_text(self, word_rows: np.ndarray) -> np.ndarray:
         """For each text, the sum of the rows of its words."""
-        return _scatter_sum(word_rows, self.words, self.texts, self.text_count)
+        used, places = self._used_words()
+        return _scatter_sum(word_rows[used], places, self.texts, self.text_count)
 
     def sum_by_word(self, text_rows: np.ndarray) -> np.ndarray:
         """For each word, the sum of the rows of the texts it occurs in."""
-        return _scatter_sum(text_rows, self.texts, self.words, self.word_count)
+        (used, places), sums = self._used_words(), np.zeros((self.word_count, text_rows.shape[1]))
+        sums[used] = _scatter_sum(text_rows, self.texts, places, len(used))
+        return sums
+
+    def _used_words(self) -> tuple[np.ndarray, np.ndarray]:
+        """The words that occur, which are few of a large vocabulary, and the place of each occurrence among them."""
+        is_used = np.bincount(self.words, minlength=self.word_count) > 0
+        return np.flatnonzero(is_used), (np.cumsum(is_used) - 1)[self.words]
 
 
 def _scatter_sum(rows: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
