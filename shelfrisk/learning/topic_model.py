@@ -137,7 +137,8 @@ def fit_topics(
     if settings.texts_per_topic:
         clusters = clusters.filter(F.col("cluster") < documents.count() // settings.texts_per_topic)
     topic = F.coalesce("cluster", F.lit(NOISE_TOPIC)).alias("topic_id")
-    assigned = materialize(documents.join(clusters, id_col, "left").select(*documents.columns, topic))
+    # Terms need only the texts and means only the vectors, so neither is stored a second time.
+    assigned = documents.join(materialize(clusters), id_col, "left").select(*documents.columns, topic)
     terms = materialize(topic_terms(assigned, text_col, stop_words))
     topics = materialize(name_topics(topic_vectors(assigned, vector_col), terms))
     return TopicModel(topics, terms), assigned.select(id_col, "topic_id")
