@@ -8,6 +8,7 @@ and their two core distances. The hierarchy is how connected sets grow with the
    keeps only a spanning forest of its edges, which connects the same points at every level.
 2. Joins contract the graph into *fragments*. A fragment smaller than a cluster may follow its
    lightest edge without changing the hierarchy, if each point remembers the level at which it joined.
+   In a large graph, most points do so in the task that lists their neighbours, before any edge is shuffled.
 3. The tree over the fragments is condensed from the bottom up, in *bands* of the lightest edges left.
    Points and unfinished branches stay in tables; only a band's edges and a few sums per node are
    collected. More data makes more bands, never a coarser hierarchy.
@@ -15,16 +16,17 @@ and their two core distances. The hierarchy is how connected sets grow with the
 
 from collections.abc import Iterator
 from dataclasses import astuple
+from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrisk.learning.graphs import both_directions, connected_components, contract, spanning_forest
-from shelfrisk.learning.matrices import distance_blocks, to_matrix
+from shelfrisk.learning.graphs import both_directions, connected_components, contract, label_components, spanning_forest
+from shelfrisk.learning.matrices import distance_blocks, to_lists, to_matrix
 from shelfrisk.learning.merge_tree import Branch, MergeTree
 from shelfrisk.learning.neighbours import nearest_points
 from shelfrisk.learning.points import PointCloud, number_clusters, sample_points
@@ -44,6 +46,12 @@ _LOWEST_LEVEL = 1e-9
 _LEVEL_STEP = 1.2
 # A band costs by its fragments, and thinned edges have about this many times as many of them.
 _THINNING = 8
+# Two computations of one distance differ by less than this factor.
+_ROUNDING = 1.0001
+_SETTLED = (
+    "id bigint, weight bigint, level double, fragment bigint, is_open boolean, "
+    "edges array<struct<b: bigint, level: double, b_fragment: bigint, a_may_follow: boolean, b_may_follow: boolean>>"
+)
 _BRANCHES = "fragment bigint, size bigint, mass double, stability_below double"
 
 
@@ -68,12 +76,16 @@ def hierarchical_cluster(
         return df.select(F.col(id_col).cast("bigint"), F.lit(NOISE_TOPIC).cast("bigint").alias("cluster"))
 
     core_distance = F.greatest(F.get("nearest.distance", min_samples - 1).cast("double"), F.lit(_LOWEST_LEVEL))
-    points = materialize(nearest_points(cloud, neighbours, seed, recall).withColumn("level", core_distance))
+    points = nearest_points(cloud, neighbours, seed, recall).withColumn("level", core_distance)
     is_thinned = cloud.size * neighbours > BAND_EDGES
-    near = _thinned_neighbour_edges(points, neighbours) if is_thinned else _neighbour_edges(points)
-    far = _landmark_edges(cloud.points.join(points.select("id", "level"), "id"), cloud.size, seed)
-    edges = materialize(near.unionByName(far))
-    members, edges = _grow_fragments(points.select("id", "weight", "level"), edges, min_cluster_size, is_thinned)
+    points = materialize(_settled(points, neighbours, min_cluster_size) if is_thinned else points)
+    landmarks = sample_points(points.drop("nearest", "edges"), cloud.size, LANDMARKS, seed)
+    far = _landmark_edges(cloud, points.select("id", "level"), landmarks)
+    if is_thinned:
+        members, edges = points.drop("is_open", "edges"), _fragment_edges(points, landmarks, far)
+    else:
+        members, edges = points.withColumn("fragment", F.col("id")), _neighbour_edges(points).unionByName(far)
+    members, edges = _grow_fragments(members, materialize(edges), min_cluster_size, is_thinned)
     release(points)
     clustered = number_clusters(_choose_groups(members, edges, min_cluster_size), min_cluster_size)
     return cloud.to_rows(clustered).select(F.col("id").alias(id_col), "cluster")
@@ -88,31 +100,115 @@ def _neighbour_edges(points: DataFrame) -> DataFrame:
     )
 
 
-def _thinned_neighbour_edges(points: DataFrame, neighbours: int) -> DataFrame:
-    """Few edges that connect the points at the same levels as the `_neighbour_edges` do.
+def _settled(points: DataFrame, neighbours: int, fragment_size: int) -> DataFrame:
+    """Give each point a first `fragment`, and in place of its `nearest` only the `edges` that still matter.
 
-    A task knows the levels of its own points, so it reduces the edges among them to a forest. Only edges
-    to other points are shuffled, to learn the level of their far end.
+    No edge is lighter than the level of its ends, so a task that knows an edge at a point's own level lets the point
+    follow it. A point `is_open` if it has yet to follow one; a fragment has one such point at most. An edge to
+    a point of another run has no `b_fragment`, and its `level` is a lower bound.
     """
-    run_points = max(1, FOREST_EDGES // neighbours)
+    settle, run_points = partial(_settle, fragment_size), max(1, FOREST_EDGES // neighbours)
+    return points.mapInArrow(lambda batches: map(settle, _runs(batches, run_points)), _SETTLED)
+
+
+def _settle(fragment_size: int, run: pa.Table) -> pa.RecordBatch:
+    run = run.sort_by("id")
+    ids, weights, own_levels = (run[name].to_numpy() for name in ("id", "weight", "level"))
+    listed = pc.list_flatten(run["nearest"])
+    distances, others = (pc.struct_field(listed, name).to_numpy() for name in ("distance", "id"))
+    a = np.repeat(np.arange(len(ids), dtype=np.int32), pc.list_value_length(run["nearest"]).to_numpy())
+    b = np.searchsorted(ids[:-1], others).astype(np.int32)
+    leaves = ids[b] != others
+    b[leaves] = a[leaves]
+    levels = np.maximum(np.maximum(own_levels[a], own_levels[b]), distances)
+    kept = leaves | spanning_forest(a, b, levels, len(ids))
+    a, b, others, levels, leaves = (column[kept] for column in (a, b, others, levels, leaves))
+
+    is_open, fragments = weights < fragment_size, np.arange(len(ids))
+    for_a, for_b = _may_be_lightest(ids, a, b, others, levels, leaves)
+    is_sure = is_open & (np.bincount(a[for_a & leaves], minlength=len(ids)) == 0)
+    a_follows, b_follows = (may & is_sure[end] & (levels == own_levels[end]) for may, end in ((for_a, a), (for_b, b)))
+    nodes, roots = label_components(a[a_follows | b_follows], b[a_follows | b_follows])
+    is_open[a[a_follows]], is_open[b[b_follows]], fragments[nodes] = False, False, roots
+    edges = {
+        "b": others,
+        "level": levels,
+        "b_fragment": pa.array(ids[fragments[b]], mask=leaves),
+        "a_may_follow": for_a & is_open[a],
+        "b_may_follow": for_b & is_open[b],
+    }
+
+    # Of the edges from one fragment to one point, the lightest stays the lightest whatever that point's level is.
+    lightest = _firsts(np.unique(others, return_inverse=True)[1] * len(ids) + fragments[a], levels, a)
+    kept = edges["a_may_follow"] | edges["b_may_follow"]
+    kept[lightest] |= (leaves | (fragments[a] != fragments[b]))[lightest]
+    listed = to_lists(pa.record_batch(edges).filter(kept).to_struct_array(), np.bincount(a[kept], minlength=len(ids)))
+    columns = {"id": ids, "weight": weights, "level": own_levels, "fragment": ids[fragments], "is_open": is_open}
+    return pa.record_batch({**columns, "edges": listed})
+
+
+def _may_be_lightest(
+    ids: np.ndarray, a: np.ndarray, b: np.ndarray, others: np.ndarray, levels: np.ndarray, leaves: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each edge may be the lightest of its end `a`, and of `b`: no edge within the run is lighter.
+
+    Ties go to the lowest id at the other end.
+    """
+    ends, is_within = np.concatenate([a, b]), np.tile(~leaves, 2)
+    ranks = np.lexsort((np.concatenate([others, ids[a]]), np.tile(levels, 2))).argsort()
+    best = np.full(len(ids), len(ranks))
+    np.minimum.at(best, ends[is_within], ranks[is_within])
+    for_a, for_b = np.split(ranks <= best[ends], 2)
+    return for_a, for_b & ~leaves
 
-    def thin(run: pa.Table) -> pa.RecordBatch:
-        run = run.sort_by("id")
-        ids, own_levels, listed = run["id"].to_numpy(), run["level"].to_numpy(), pc.list_flatten(run["nearest"])
-        distances, others = (pc.struct_field(listed, name).to_numpy() for name in ("distance", "id"))
-        a = np.repeat(np.arange(len(ids), dtype=np.int32), pc.list_value_length(run["nearest"]).to_numpy())
-        b = np.searchsorted(ids[:-1], others).astype(np.int32)
-        leaves = ids[b] != others
-        b[leaves] = a[leaves]
-        levels = np.maximum(np.maximum(own_levels[a], own_levels[b]), distances)
-        kept = leaves | spanning_forest(a, b, levels, len(ids))
-        return pa.record_batch({"a": ids[a[kept]], "b": others[kept], "level": levels[kept], "leaves": leaves[kept]})
-
-    schema = "a bigint, b bigint, level double, leaves boolean"
-    edges = materialize(points.mapInArrow(lambda batches: map(thin, _runs(batches, run_points)), schema))
-    leaving = edges.filter("leaves").join(points.select(F.col("id").alias("b"), F.col("level").alias("far")), "b")
-    completed = leaving.select("a", "b", F.greatest("level", "far").alias("level"))
-    return edges.filter(~F.col("leaves")).drop("leaves").unionByName(completed)
+
+def _firsts(keys: np.ndarray, levels: np.ndarray, ties: np.ndarray) -> np.ndarray:
+    """The position of each key's lowest level; of equal levels, that with the lowest of `ties`."""
+    order = np.lexsort((ties, levels, keys))
+    return order[np.unique(keys[order], return_index=True)[1]]
+
+
+def _fragment_edges(points: DataFrame, landmarks: pa.Table, far: DataFrame) -> DataFrame:
+    """Few edges that connect the fragments of the `_settled` points at the same levels as their own and the `far` do.
+
+    Edges with a `target` are those that the open point of fragment `a` may follow, to that point of fragment `b`.
+    """
+
+    def as_end(end: str) -> tuple[Column, ...]:
+        names = {"id": end, "fragment": f"{end}_fragment", "is_open": f"{end}_may_follow"}
+        return tuple(F.col(name).alias(alias) for name, alias in names.items())
+
+    near = points.select(F.col("id").alias("a"), F.col("fragment").alias("a_fragment"), F.inline("edges"))
+    leaving = near.filter(F.isnull("b_fragment")).drop("b_fragment", "b_may_follow")
+    far = far.join(F.broadcast(points.sparkSession.createDataFrame(landmarks).select(*as_end("a"))), "a")
+    completed = (
+        leaving.unionByName(far)
+        .join(points.select(*as_end("b"), F.col("level").alias("b_level")), "b")
+        .withColumn("level", F.greatest("level", "b_level"))
+    )
+    edges, run_edges = near.filter(F.isnotnull("b_fragment")).unionByName(completed.drop("b_level")), FOREST_EDGES // 2
+    schema = "a bigint, b bigint, level double, target bigint"
+    return edges.mapInArrow(lambda batches: map(_between_fragments, _runs(batches, run_edges)), schema)
+
+
+def _between_fragments(run: pa.Table) -> pa.RecordBatch:
+    """A spanning forest of the fragments in a run of edges, then the lightest edge of each open point."""
+
+    def both_ways(one: str, other: str) -> np.ndarray:
+        return np.concatenate([run[one].to_numpy(), run[other].to_numpy()])
+
+    forest = np.flatnonzero(_in_forest(*(run[name].to_numpy() for name in ("a_fragment", "b_fragment", "level"))))
+    a, b = both_ways("a_fragment", "b_fragment"), both_ways("b_fragment", "a_fragment")
+    levels, targets = both_ways("level", "level"), both_ways("b", "a")
+    choices = np.flatnonzero(both_ways("a_may_follow", "b_may_follow"))
+    kept = np.concatenate([forest, choices[_firsts(a[choices], levels[choices], targets[choices])]])
+    targets = pa.array(targets[kept], mask=np.arange(len(kept)) < len(forest))
+    return pa.record_batch({"a": a[kept], "b": b[kept], "level": levels[kept], "target": targets})
+
+
+def _in_forest(a: np.ndarray, b: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    return spanning_forest(*ends.astype(np.int32).reshape(2, -1), levels, len(nodes))
 
 
 def _runs(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
@@ -134,21 +230,31 @@ def _thinned(edges: DataFrame) -> DataFrame:
 
     def thin(run: pa.Table) -> pa.RecordBatch:
         a, b, levels = (run[name].to_numpy() for name in ("a", "b", "level"))
-        nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-        kept = spanning_forest(*ends.astype(np.int32).reshape(2, -1), levels, len(nodes))
+        kept = _in_forest(a, b, levels)
         return pa.record_batch({"a": a[kept], "b": b[kept], "level": levels[kept]})
 
     return edges.mapInArrow(lambda batches: map(thin, _runs(batches, run_edges)), "a bigint, b bigint, level double")
 
 
-def _landmark_edges(points: DataFrame, size: int, seed: int) -> DataFrame:
-    """A few edges that connect the points at the same levels as would edges from all points to all landmarks.
+def _landmark_edges(cloud: PointCloud, levels: DataFrame, landmarks: pa.Table) -> DataFrame:
+    """A few edges that connect the points at the same levels as would edges from all landmarks `a` to all points.
 
     Each point is tied to its best landmark. Its way to any other landmark then counts as a way
     between the two landmarks, and each task keeps only a spanning tree of those.
+
+    A point's own level matters only if a landmark lies within it. Such points are a few per landmark, however large
+    the table is, so their levels are brought to the vectors and no vector is shuffled.
     """
-    sample = sample_points(points.select("id", "vector", "level"), size, LANDMARKS, seed)
-    ids, vectors, squared_levels = sample["id"].to_numpy(), to_matrix(sample["vector"]), sample["level"].to_numpy() ** 2
+    ids, squared_levels = landmarks["id"].to_numpy(), landmarks["level"].to_numpy() ** 2
+    points = cloud.points.select("id", "vector")
+    sample = points.join(F.broadcast(points.sparkSession.createDataFrame(landmarks.select(["id"]))), "id").toArrow()
+    vectors = to_matrix(sample["vector"].take(pc.index_in(landmarks["id"], sample["id"])))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = distance_blocks(to_matrix(batch["vector"]), vectors)
+            squares = np.concatenate([np.maximum(block, squared_levels, out=block).min(axis=1) for _, block in blocks])
+            yield pa.record_batch({"id": batch["id"], "to_landmark": np.sqrt(squares)})
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ways = np.full((len(ids), len(ids)), np.inf)
@@ -160,13 +266,15 @@ def _landmark_edges(points: DataFrame, size: int, seed: int) -> DataFrame:
                 best = squares.argmin(axis=1)
                 for landmark, to_others in zip(best, squares):
                     np.minimum(ways[landmark], to_others, out=ways[landmark])
-                yield pa.record_batch({"a": own_ids[rows], "b": ids[best], "level": np.sqrt(squares.min(axis=1))})
+                yield pa.record_batch({"a": ids[best], "b": own_ids[rows], "level": np.sqrt(squares.min(axis=1))})
         if np.isfinite(ways[:, 0]).any():
             sources, squares = _dense_spanning_tree(np.minimum(ways, ways.T))
             yield pa.record_batch({"a": ids[1:], "b": ids[sources[1:]], "level": np.sqrt(squares[1:])})
 
-    edges = points.select("id", "vector", "level").mapInArrow(connect, "a bigint, b bigint, level double")
-    return edges.filter(F.col("a") != F.col("b"))
+    measured = points.mapInArrow(measure, "id bigint, to_landmark double").join(levels, "id")
+    close = materialize(measured.filter(F.col("to_landmark") < F.col("level") * _ROUNDING).select("id", "level"))
+    levelled = left_join_lookup(points, close, "id").fillna(0.0, ["level"])
+    return levelled.mapInArrow(connect, "a bigint, b bigint, level double").filter(F.col("a") != F.col("b"))
 
 
 def _dense_spanning_tree(costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -190,19 +298,24 @@ def _contracted(edges: DataFrame, moves: DataFrame, is_thinned: bool = False) ->
 
 
 def _grow_fragments(
-    points: DataFrame, edges: DataFrame, fragment_size: int, is_thinned: bool
+    members: DataFrame, edges: DataFrame, fragment_size: int, is_thinned: bool
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each point a `fragment`, and return the points and the lightest edges between fragments.
+    """Let each point's `fragment` grow, and return the points and the lightest edges between fragments.
 
     In each step, every fragment lighter than `fragment_size` follows its lightest edge, which at least doubles
     the lightest weight. This only saves work, so it stops early once the edges fit into one band.
+    In a thinned graph, only the open points have yet to take the first step.
     """
-    members = points.withColumn("fragment", F.col("id"))
     weights = members.select("fragment", "weight")
-    for _ in range(fragment_size.bit_length()):
-        light = weights.filter(F.col("weight") < fragment_size).select(F.col("fragment").alias("a"))
-        lightest = both_directions(edges).groupBy("a").agg(F.min(F.struct("level", "b")).alias("edge"))
-        followed = materialize(lightest.join(light, "a", "left_semi").select("a", "edge.*"))
+    for step in range(fragment_size.bit_length()):
+        if is_thinned and step == 0:
+            choices = edges.filter(F.isnotnull("target"))
+            lightest = choices.groupBy("a").agg(F.min(F.struct("level", "target", "b")).alias("edge"))
+        else:
+            light = weights.filter(F.col("weight") < fragment_size).select(F.col("fragment").alias("a"))
+            lightest = both_directions(edges).groupBy("a").agg(F.min(F.struct("level", "b")).alias("edge"))
+            lightest = lightest.join(light, "a", "left_semi")
+        followed = materialize(lightest.select("a", "edge.level", "edge.b"))
         lifts = followed.select(F.col("a").alias("node"), F.col("level").alias("lift"))
         moves = materialize(connected_components(followed).join(lifts, "node", "left"))
         grown = left_join_lookup(members, moves.withColumnRenamed("node", "fragment"), "fragment").select(
