Count each text's terms in place in representative_complaints

Symptom: representative_complaints shuffled five times its input: 139 MB written and 145 MB read for 27 MB of complaints (200,000 rows).
Evidence: Counting terms per text shuffled 3,177,305 rows (63 MB) and scattered each text over the tasks, so adding up its score shuffled another 1,120,413 rows (28 MB).
Fix: count_terms counts within each row when the grouping columns are unique, so only one pair of sums per text is shuffled. Texts that share an id are still grouped as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 636 -> 489 s, shuffle 1.41 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.45 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 537 -> 135 MB; at 6 GB of input CPU 1912 -> 1184 s, shuffle 8.83 -> 1.50 GB, spill 2.97 -> 0.00 GB, read 2.35 -> 2.38 GB, longest task 58 -> 37 s, peak JVM execution memory of a task 866 -> 185 MB; with hot keys, at 1 GB of input CPU 532 -> 462 s, shuffle 1.41 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.45 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 537 -> 135 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrisk.functions.text import find_all, with_word_pairs
@@ -10,7 +10,7 @@ from shelfrisk.operators.joins import broadcast_if_small, left_join_lookup
 from shelfrisk.operators.lookups import drop_listed_words
 from shelfrisk.operators.ranking import top_k
 from shelfrisk.schemas import NOISE_TOPIC
-from shelfrisk.sources.workspace import materialize
+from shelfrisk.sources.workspace import materialize, row_count
 
 MIN_DOCUMENTS = 15
 MAX_TERMS = 50_000
@@ -23,12 +23,17 @@ def content_words(df: DataFrame, col: str, stop_words: DataFrame, output: str =
     return drop_listed_words(df, find_all(F.lower(F.coalesce(col, F.lit(""))), "[a-z0-9]{2,}"), stop_words, output)
 
 
-def count_terms(df: DataFrame, col: str, stop_words: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def count_terms(
+    df: DataFrame, col: str, stop_words: DataFrame, by: Sequence[str] = (), by_is_unique: bool = False
+) -> DataFrame:
     """For each word and adjacent pair: its occurrences as `term_count` and its texts as `document_count`.
 
     Sorting a text's terms brings repeats together, so texts are counted without an id or a second shuffle.
+    `by_is_unique` promises that no two rows share their `by` values. Then nothing is shuffled at all.
     """
     terms = content_words(df, col, stop_words).select(*by, F.sort_array(with_word_pairs(F.col("words"))).alias("term"))
+    if by_is_unique:
+        return _count_within_rows(terms, by)
     previous = F.array_prepend("term", F.lit("")).alias("previous")
     return (
         terms.select(*by, F.inline(F.arrays_zip("term", previous)))
@@ -38,6 +43,24 @@ def count_terms(df: DataFrame, col: str, stop_words: DataFrame, by: Sequence[str
     )
 
 
+def _count_within_rows(terms: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Count each row's sorted list `term` on its own: a term occurs as often as its run in the list is long."""
+
+    def end_of_run(term: Column, at: Column) -> Column:
+        return F.when(~term.eqNullSafe(F.get("terms", at + 1)), at)
+
+    def counted(end: Column, run: Column) -> Column:
+        length = end - F.coalesce(F.get("ends", run - 1), F.lit(-1))
+        return F.struct(F.get("terms", end).alias("term"), length.cast("bigint").alias("term_count"))
+
+    ends = F.array_compact(F.transform("terms", end_of_run))
+    return (
+        terms.withColumnRenamed("term", "terms")
+        .withColumn("ends", ends)
+        .select(*by, F.inline(F.transform("ends", counted)), F.lit(1).cast("bigint").alias("document_count"))
+    )
+
+
 def _prune(counts: DataFrame, min_df: int, max_features: int) -> DataFrame:
     return counts.filter(F.col("document_count") >= min_df).orderBy(F.desc("term_count"), "term").limit(max_features)
 
@@ -92,9 +115,10 @@ def representative_texts(
     weights = materialize(term_weights(df, col, stop_words, min_df).drop("term_count"))
     by_text = df.filter(F.isnotnull("topic_id")).groupBy("topic_id", col)
     candidates = materialize(by_text.agg(F.min(id_col).alias(id_col)))
+    ids_are_unique = candidates.select("topic_id", id_col).distinct().count() == row_count(candidates)
     entry = F.col("term_count") * F.col("rarity")
     products = (
-        count_terms(candidates, col, stop_words, ["topic_id", id_col])
+        count_terms(candidates, col, stop_words, ["topic_id", id_col], by_is_unique=ids_are_unique)
         .join(broadcast_if_small(weights), ["topic_id", "term"])
         .groupBy("topic_id", id_col)
         .agg((F.sum(entry * F.col("weight")) / F.sqrt(F.sum(entry * entry))).alias("projection"))
