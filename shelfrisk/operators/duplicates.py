Drop single reviews before grouping in repeat_reviewers

Symptom: repeat_reviewers wrote and read 72 MB of shuffle for three columns of a 52 MB table (1,000,000 reviews), to return 30,211 rows.
Evidence: Nearly every pair of user and variation occurs once, so neither grouping merged much: the first shuffled 981,346 rows with a digest each (45 MB), the second 977,699 rows (27 MB).
Fix: The new possible_repeats drops such rows in one narrow shuffle, ahead of duplicate_keys. An extra scan of the two key columns lists at most 10,000 frequent keys, whose rows are spread over the tasks and all kept.
Effect: at 1 GB of input CPU 187 -> 230 s, shuffle 0.73 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.29 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 136 MB; at 6 GB of input CPU 556 -> 449 s, shuffle 4.36 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.77 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 273 MB; with hot keys, at 1 GB of input CPU 238 -> 242 s, shuffle 0.70 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.29 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 138 MB.

@@ -1,7 +1,7 @@
 """Find, measure and remove repeated rows and keys.
 
 Rows are identical if all columns are equal: null equals null, NaN equals NaN, lists compare in
-order and maps in any order. Copies are merged within each task before any shuffle.
+order and maps in any order. Grouping merges copies within each task before it shuffles them.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfrisk.functions.nested import comparable_columns, fingerprint, from_comparable, to_comparable
 from shelfrisk.functions.numbers import sum_or_zero
+from shelfrisk.operators.joins import MAX_HOT_KEYS
 
 
 def distinct_values(df: DataFrame, col: str, drop_null: bool = True) -> DataFrame:
@@ -40,6 +41,26 @@ def dedup_by_keys(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]
     return df.withColumn("_position", position).filter(F.col("_position") == 1).drop("_position")
 
 
+def possible_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row that shares its `keys` with another, and a few more. For narrow rows, which it shuffles once.
+
+    Where most keys occur once, grouping merges next to nothing, so it pays to drop those keys first.
+    A scan of the keys lists up to `MAX_HOT_KEYS` that may be too frequent for one task. Their rows
+    are spread over the tasks and all kept.
+    """
+    hashed = F.xxhash64(*keys)
+    frequent = df.select(hashed.alias("key")).freqItems(["key"], support=1 / MAX_HOT_KEYS)
+    hot_keys, is_hot = frequent.select(F.explode("key_freqItems").alias("_hot")), F.isnotnull("_hot")
+    salt = F.when(is_hot, F.hash(F.spark_partition_id(), *comparable_columns(df.schema.fields)))
+    return (
+        df.join(F.broadcast(hot_keys), hashed == F.col("_hot"), "left")
+        .select(*df.columns, salt.alias("_salt"))
+        .withColumn("_rows", F.count("*").over(Window.partitionBy(*keys, "_salt")))
+        .filter((F.col("_rows") > 1) | F.isnotnull("_salt"))
+        .select(*df.columns)
+    )
+
+
 def _count_copies(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """The `by` columns and the `copies` of each distinct row. Only a digest of the other columns is shuffled."""
     content = fingerprint([field for field in df.schema if field.name not in by])

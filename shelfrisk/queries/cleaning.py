@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfrisk.functions.nested import array_length
 from shelfrisk.operators.columns import nans_to_nulls, reorder_columns
-from shelfrisk.operators.duplicates import dedup_rows, duplicate_keys, duplicate_stats
+from shelfrisk.operators.duplicates import dedup_rows, duplicate_keys, duplicate_stats, possible_repeats
 from shelfrisk.operators.reviews import REVIEW_KEY
 from shelfrisk.operators.sampling import sample_bernoulli, sample_fraction
 from shelfrisk.plans.reviews import export_clean_reviews, store_training_sample
@@ -64,7 +64,8 @@ def repeat_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows that share a timestamp point to a faulty delivery, and different times to a real second review.
     """
-    repeats = duplicate_keys(load_table(spark, data_dir, "reviews").select(*REVIEW_KEY), ["user_id", "asin"])
+    keys = ["user_id", "asin"]
+    repeats = duplicate_keys(possible_repeats(load_table(spark, data_dir, "reviews").select(*REVIEW_KEY), keys), keys)
     return repeats.withColumnsRenamed(
         {
             "row_count": "review_count",
