@@ -47,10 +47,14 @@ def build_review_kpis(spark: SparkSession, source: str, target: str) -> JobResul
 
 
 def export_clean_reviews(reviews: DataFrame, target: str, single_file: bool = False) -> JobResult:
-    """Write the cleaned reviews as JSON Lines to a `target` that must not exist yet."""
-    cleaned, counts = count_in_passing(clean_reviews(reviews), rows_after=F.lit(True))
+    """Write the cleaned reviews as JSON Lines to a `target` that must not exist yet.
+
+    `rows_before` is counted in the export's own scan, so a split that is read again after a failure counts again.
+    """
+    raw, raw_counts = count_in_passing(reviews, rows_before=F.lit(True))
+    cleaned, counts = count_in_passing(clean_reviews(raw), rows_after=F.lit(True))
     stored = write_new(cleaned, target, "json", single_file)
-    return finish("clean reviews", stored, rows_before=reviews.count(), **counts())
+    return finish("clean reviews", stored, **raw_counts(), **counts())
 
 
 def store_curated_reviews(reviews: DataFrame, target: str) -> JobResult:

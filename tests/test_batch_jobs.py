@@ -141,6 +141,28 @@ def test_cleaning_reports_zero_when_no_review_survives(spark, tmp_path, single_f
     assert result.report == {"rows_before": 1, "rows_after": 0}
 
 
+@pytest.mark.parametrize("single_file", [False, True])
+def test_cleaning_counts_the_reviews_in_the_pass_that_exports_them(spark, tmp_path, single_file):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def reading(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    df = reviews(spark, [{"rating": 4}, {"rating": 4}, {}, {"user_id": "ann", "rating": 2}, {"user_id": "bo"}])
+    result = review_jobs.export_clean_reviews(df.mapInArrow(reading, df.schema), str(tmp_path / "clean"), single_file)
+    assert result.report == {"rows_before": 5, "rows_after": 2} and rows_read.value == 5
+
+
+@pytest.mark.parametrize("single_file", [False, True])
+@pytest.mark.parametrize("size", [0, 3])
+def test_cleaning_counts_a_stored_table_without_a_valid_review(spark, tmp_path, single_file, size):
+    reviews(spark, [{"rating": nan}] * size).write.parquet(source := str(tmp_path / "raw"))
+    result = review_jobs.export_clean_reviews(spark.read.parquet(source), str(tmp_path / "clean"), single_file)
+    assert result.report == {"rows_before": size, "rows_after": 0} and result.table.isEmpty()
+
+
 def test_each_category_of_the_curated_reviews_can_be_read_alone(spark, tmp_path):
     review_jobs.store_curated_reviews(reviews(spark, [{"source_category": "Gone"}]), str(tmp_path))
     df = reviews(spark, [{"title": "Too", "text": "LOUD!"}, {"source_category": "007"}])
