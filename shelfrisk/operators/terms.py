Fetch the chosen texts without a shuffle in representative_complaints

Symptom: representative_complaints shuffled every distinct text a second time to return three per topic.
Evidence: Spark could not know how few rows the ranking leaves, so the last join shuffled all 117,532 candidate texts (11 MB) to meet 63 ids.
Fix: The ranked ids, three per topic, are stored and broadcast to the scan of the texts. Beyond the library's broadcast limit they are still joined by shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 636 -> 489 s, shuffle 1.41 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.45 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 537 -> 135 MB; at 6 GB of input CPU 1912 -> 1184 s, shuffle 8.83 -> 1.50 GB, spill 2.97 -> 0.00 GB, read 2.35 -> 2.38 GB, longest task 58 -> 37 s, peak JVM execution memory of a task 866 -> 185 MB; with hot keys, at 1 GB of input CPU 532 -> 462 s, shuffle 1.41 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.45 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 537 -> 135 MB.

@@ -126,7 +126,7 @@ def representative_texts(
     lengths = materialize(weights.groupBy("topic_id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length")))
     cosine = F.col("projection") / F.col("length")
     scored = left_join_lookup(products, lengths, "topic_id").withColumn("similarity", cosine)
-    best = top_k(scored, k, [F.round("similarity", 9).desc(), id_col], ["topic_id"])
+    best = broadcast_if_small(materialize(top_k(scored, k, [F.round("similarity", 9).desc(), id_col], ["topic_id"])))
     return best.join(candidates, ["topic_id", id_col]).select("topic_id", "rank", id_col, col, "similarity")
 
 

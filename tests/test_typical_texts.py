@@ -5,7 +5,7 @@ from math import sqrt
 
 import pytest
 
-from shelfrisk.operators import ranking, terms
+from shelfrisk.operators import joins, ranking, terms
 from tests.builders import table, themed_texts, words
 from tests.support import assert_rows, physical_plan
 
@@ -26,6 +26,19 @@ def test_texts_are_split_once_and_scored_without_shuffling_their_terms(spark, st
     assert scoring.count("sort_array") == 1 and not re.search(r"hashpartitioning\([^)]*term#", scoring)
 
 
+@pytest.mark.parametrize(("limit", "is_shuffled"), [(2, False), (1, True)])
+def test_the_best_ids_fetch_their_texts_without_a_shuffle_if_few(spark, stop_words, monkeypatch, limit, is_shuffled):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+    df = table(spark, TEXTS, [(1, 0, "leak"), (2, 0, "the leak"), (3, 1, "loud")])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        typical = terms.representative_texts(df, "id", "text", stop_words, k=1, min_df=1)
+        assert ("hashpartitioning" in physical_plan(typical)) == is_shuffled
+        assert_rows(typical, [(0, 1, 1, "leak", 1.0), (1, 1, 3, "loud", 1.0)])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_counting_within_rows_gives_what_grouping_gives(spark, stop_words):
     odd = [None, "", "the", "x", "leak", "Leak the leak, LEAK", "aa bb aa bb zz zz", "lid leak " * 5000]
     texts = [*odd, *(text for _, text in themed_texts(10))]
